@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoplake.changes.snapshots import Pulls
 from hoplake.operators.gates import require_non_empty
 from hoplake.operators.grouping import first_per_key
 from hoplake.plans.lake import Lake
-from hoplake.changes.snapshots import Pulls
 from hoplake.schemas import DATE, TEXT, schema_of
 from hoplake.sources.parquet import PartitionedTable
 from hoplake.sources.scratch import materialize, scratch_scope
@@ -53,7 +53,7 @@ def merge_snapshot(lake: Lake, snapshot: DataFrame, snapshot_date: date) -> None
 
     Merging the same pull again changes nothing, also after a stop halfway.
     """
-    history, today = version_history(lake), F.lit(snapshot_date)
+    history, today = version_history(lake).recovered(), F.lit(snapshot_date)
     require_non_empty(snapshot, f"the pull of {snapshot_date}")
     recent = history.read().where(F.isnull("valid_to") | (F.col("valid_to") >= today))
     if not recent.where(F.greatest("valid_from", "valid_to") > today).isEmpty():

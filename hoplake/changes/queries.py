@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoplake.changes import history, snapshots, updates
+from hoplake.plans.inputs import lake_with_silver, silver_rows
 from hoplake.plans.lake import Lake
-from hoplake.plans.queries import lake_with_silver, silver_rows
 from hoplake.sources.tables import load
 
 

@@ -1,12 +1,12 @@
 """Comparing and loading the daily full pulls. Days without a pull are simply skipped."""
 
-import json
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoplake.functions.logic import constant_array, single_bit
 from hoplake.operators.columns import null_if_empty
 from hoplake.plans.lake import Lake
 from hoplake.schemas import DATE, RECORD_FIELDS, schema_of
@@ -23,16 +23,17 @@ class Pulls:
 
     @classmethod
     def of(cls, snapshots: DataFrame) -> "Pulls":
-        return cls(tuple(sorted(row[0] for row in snapshots.select("snapshot_date").distinct().collect())))
+        days = snapshots.select("snapshot_date").distinct().collect()
+        return cls(tuple(sorted(row.snapshot_date for row in days)))
 
     def number_of(self, day: str) -> Column:
-        first = min(self.dates, default=date.today())
+        first = min(self.dates, default=date(1970, 1, 1))
         numbers = {(pulled - first).days: number for number, pulled in enumerate(self.dates)}
-        by_day = [numbers.get(offset) for offset in range(max(numbers, default=0) + 1)]
-        return F.get(F.from_json(F.lit(json.dumps(by_day)), "array<int>"), F.datediff(day, F.lit(first)))
+        by_day = map(numbers.get, range(max(numbers, default=0) + 1))
+        return F.get(constant_array(by_day, "int"), F.datediff(day, F.lit(first)))
 
     def as_array(self) -> Column:
-        return F.from_json(F.lit(json.dumps([str(day) for day in self.dates])), "array<date>")
+        return constant_array(self.dates, "date")
 
     def date_of(self, number: Column) -> Column:
         """Null before the first pull and after the last."""
@@ -53,8 +54,7 @@ def differences(snapshots: DataFrame) -> DataFrame:
         return F.floor(number / _PULLS_PER_WORD).cast("int")
 
     def bit(number: Column) -> Column:
-        single = F.call_function("shiftleft", F.lit(1).cast("long"), number % _PULLS_PER_WORD)
-        return F.when(word(number) == F.col("word"), single).otherwise(0)
+        return F.when(word(number) == F.col("word"), single_bit(number)).otherwise(0)
 
     content = F.unhex(F.sha2(F.to_json(F.array(*RECORD_FIELDS)), 256))
     per_content = (

@@ -1,5 +1,6 @@
 WITH daily AS (
-    SELECT DISTINCT ON (id, snapshot_date) id, snapshot_date, country, state, city, brewery_type, name
+    SELECT DISTINCT ON (id, snapshot_date)
+        id, snapshot_date, country, state, city, brewery_type, name
     FROM brewery_snapshots
     WHERE id IS NOT NULL
     ORDER BY ALL

@@ -1,4 +1,4 @@
-"""Applying re-fetched and deleted listings to stored silver and gold, instead of rebuilding them."""
+"""Applying re-fetched and deleted listings to stored silver and gold, with no rebuild."""
 
 from dataclasses import replace
 
@@ -25,7 +25,7 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 def apply_updates(lake: Lake, updates: DataFrame) -> None:
     """Bring stored gold and silver up to date. Safe to repeat, also after a stop halfway."""
     # Gold goes first, because it needs the silver rows that are about to be replaced.
-    update_gold(lake, lake.silver.read(), updates)
+    update_gold(lake, lake.silver.recovered().read(), updates)
     upsert_silver(lake, updates)
 
 
@@ -33,7 +33,7 @@ def apply_updates(lake: Lake, updates: DataFrame) -> None:
 def upsert_silver(lake: Lake, updates: DataFrame) -> None:
     """Let each winning update replace, or delete, all stored rows of its id in any country."""
     winners = materialize(lake.dataset.refine(winning_updates(updates)))
-    lake.silver.merge(winners, ["id"], deleted="is_deleted")
+    lake.silver.recovered().merge(winners, ["id"], deleted="is_deleted")
 
 
 @scratch_scope()
@@ -43,7 +43,7 @@ def update_gold(lake: Lake, listings: DataFrame, updates: DataFrame) -> None:
     Only the changed listings are aggregated, and groups that reach 0 are removed. Adding is not
     idempotent, so each adjusted group stores a fingerprint of the change and refuses it next time.
     """
-    gold, keys = _tracked_gold(lake), list(lake.dataset.gold_keys)
+    gold, keys = _tracked_gold(lake).recovered(), list(lake.dataset.gold_keys)
     winners = lake.dataset.refine(winning_updates(updates))
     replaced = skew_join(listings, winners.select("id", "update_id"), ["id"])
     moves = replaced.select(*keys, "update_id", F.lit(-1).alias("move")).union(

@@ -1,5 +1,6 @@
-"""Conditions over several columns."""
+"""Small building blocks: constants, bits, and conditions over several columns."""
 
+import json
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -14,6 +15,16 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """An array literal of any length, sent to the JVM in one piece rather than value by value."""
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
+
+
+def single_bit(position: Column) -> Column:
+    """A 64-bit word in which only the bit `position`, taken modulo 64, is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 

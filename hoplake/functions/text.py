@@ -50,9 +50,12 @@ def words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.lower(composed(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def trigrams(text: ColumnOrName) -> Column:
-    """Every stretch of three successive code points, repeats included."""
-    return F.regexp_extract_all(text, F.lit(r"(?s)(?=(.{3}))."), 1)
+def trigram_hashes(characters: ColumnOrName) -> Column:
+    """The distinct 64-bit hashes of all stretches of three, given an array of three or more."""
+    characters = as_column(characters)
+    starts = F.sequence(F.lit(0), F.size(characters) - 3)
+    hashes = F.transform(starts, lambda at: F.xxhash64(*(characters[at + i] for i in range(3))))
+    return F.array_distinct(hashes)
 
 
 def digits(text: ColumnOrName) -> Column:

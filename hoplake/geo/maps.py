@@ -13,19 +13,19 @@ from hoplake.operators.joins import skew_join
 from hoplake.operators.quantiles import exact_percentiles
 from hoplake.operators.sampling import stratified_sample
 from hoplake.schemas import CITY_KEYS
+from hoplake.sources.scratch import materialize
 
 
 def grid_density(records: DataFrame, zooms: Sequence[int] = (0, 3, 6)) -> DataFrame:
     """Located records per grid cell. At zoom z a cell is 2 ** -z degrees wide and high."""
-    finest = max(zooms)
-    cell_y, cell_x = (F.floor(F.col(name) * 2**finest).cast("int") for name in POINT)
-    cells = located(records).groupBy(cell_y.alias("cell_y"), cell_x.alias("cell_x")).count()
+    finest, axes = max(zooms), {"cell_y": "latitude", "cell_x": "longitude"}
+    cell = [F.floor(F.col(degrees) * 2**finest).alias(axis) for axis, degrees in axes.items()]
+    cells = located(records).groupBy(*cell).count()
     # Coarser cells are sums of the finest ones, so the records are counted only once.
     width = F.pow(2, finest - F.col("zoom"))
     return (
         cells.withColumn("zoom", F.explode(F.lit(list(zooms))))
-        .withColumns({name: F.floor(F.col(name) / width).cast("int") for name in ("cell_y", "cell_x")})
-        .groupBy("zoom", "cell_y", "cell_x")
+        .groupBy("zoom", *(F.floor(F.col(axis) / width).cast("int").alias(axis) for axis in axes))
         .agg(F.sum("count").alias("count"))
     )
 
@@ -49,7 +49,7 @@ def city_markers(records: DataFrame) -> DataFrame:
 
 def misplaced(records: DataFrame, max_km: float = 100, min_located: int = 5) -> DataFrame:
     """Records more than `max_km` from their city's marker, in cities with enough points to tell."""
-    centres = (
+    centres = materialize(
         city_markers(records)
         .where(F.col("located") >= min_located)
         .select(*CITY_KEYS, F.struct(*POINT).alias("centre"))

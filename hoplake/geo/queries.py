@@ -10,7 +10,7 @@ from hoplake.sources.scratch import materialize
 from hoplake.sources.tables import load
 
 
-def brewery_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stored_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """One point per located brewery, stored because every spatial search reads it repeatedly."""
     return materialize(sites(load(spark, data_dir, "brewery_records")))
 
@@ -37,15 +37,17 @@ def map_stratified_sample(spark: SparkSession, data_dir: str, seed: int = 0) ->
 
 def nearest_brewery(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every located brewery, the closest other one and the distance to it."""
-    return nearest_neighbours(brewery_sites(spark, data_dir))
+    return nearest_neighbours(_stored_sites(spark, data_dir))
 
 
-def breweries_within_radius(spark: SparkSession, data_dir: str, radius_km: float = 0.5) -> DataFrame:
+def breweries_within_radius(
+    spark: SparkSession, data_dir: str, radius_km: float = 0.5
+) -> DataFrame:
     """Local competition: for every located brewery, how many others lie within 500 metres."""
-    return count_within(brewery_sites(spark, data_dir), radius_km)
+    return count_within(_stored_sites(spark, data_dir), radius_km)
 
 
 def brewery_districts(spark: SparkSession, data_dir: str, hop_km: float = 0.25) -> DataFrame:
     """Districts in which one can walk from brewery to brewery in hops of 250 metres."""
-    districts = chain_within(brewery_sites(spark, data_dir), hop_km)
+    districts = chain_within(_stored_sites(spark, data_dir), hop_km)
     return districts.toDF("id", "district_id", "district_size")

@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoplake.marts import locations, sketches
 from hoplake.operators.grouping import drill_up
+from hoplake.plans.inputs import gold_rows
 from hoplake.plans.lake import Lake
-from hoplake.plans.queries import count_by_location
 from hoplake.schemas import GOLD_KEYS
 from hoplake.sources.tables import load
 
 
 def location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts by type within city, with subtotals per city, state and country and a grand total."""
-    return drill_up(count_by_location(spark, data_dir), GOLD_KEYS)
+    return drill_up(gold_rows(spark, data_dir), GOLD_KEYS)
 
 
 def gold_sql_drill_down(spark: SparkSession, data_dir: str, country: str = "Veldoria") -> DataFrame:
     """One country's cities and their shares, answered in SQL from stored gold."""
     lake = Lake.temporary(spark)
-    lake.gold.overwrite(count_by_location(spark, data_dir))
+    lake.gold.overwrite(gold_rows(spark, data_dir))
     locations.serve_gold(lake)
     return locations.city_shares(spark, country)
 
@@ -30,12 +30,12 @@ def gold_normalized_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cross table with one row per state and one count column per brewery type."""
-    return locations.type_mix(count_by_location(spark, data_dir))
+    return locations.type_mix(gold_rows(spark, data_dir))
 
 
 def top_cities_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's ten leading brewery cities and the commonest type in each."""
-    return locations.top_cities(count_by_location(spark, data_dir))
+    return locations.top_cities(gold_rows(spark, data_dir))
 
 
 def shared_website_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ if they are not. It is fitted to, and applied to, all pairs, without ever listin
   one brewery, which takes one link per listing.
 """
 
-import json
+import logging
 import math
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
@@ -35,6 +35,8 @@ from hoplake.operators.joins import skew_join
 from hoplake.quality.repair import most_complete_versions
 from hoplake.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 EVIDENCE = ("name", "address", "phone", "website", "position")
 # Words that vary between listings of one brewery: the article and legal forms.
 NAME_NOISE = ("the", "co", "company", "gmbh", "inc", "limited", "llc", "ltd")
@@ -46,6 +48,18 @@ _MAX_OWN_PAGES = 5
 # Chains share a name or a website and neighbours a position, so one agreement never decides.
 _MIN_AGREEMENTS = 2
 _FITTING_STEPS = 200
+_MERGED_TOGETHER = (
+    ("name",),
+    ("brewery_type",),
+    ("country",),
+    ("state", "state_province"),
+    ("city",),
+    ("address_1", "address_2", "address_3"),
+    ("postal_code",),
+    ("phone",),
+    ("website_url",),
+    POINT,
+)
 
 Pattern = tuple[str, ...]
 PATTERNS: list[Pattern] = [
@@ -80,25 +94,18 @@ class MatchModel:
         ]
         return [pattern for pattern in enough if not any(set(p) < set(pattern) for p in enough)]
 
-    def to_json(self) -> str:
-        return json.dumps(asdict(self))
-
-    @classmethod
-    def from_json(cls, text: str) -> "MatchModel":
-        return cls(**json.loads(text))
-
 
 def listings_of(records: DataFrame) -> DataFrame:
-    """The most complete version of each id, with its valid `point` in place of the coordinates."""
-    return with_point(most_complete_versions(records))
+    """The most complete version of each id, with coordinates only if they are a valid point."""
+    return with_point(most_complete_versions(records)).select("*", "point.*").drop("point")
 
 
 def evidence_of(listings: DataFrame) -> DataFrame:
-    """Per `id`, a hash of each kind of evidence in its comparable form, or null if it is lacking."""
+    """Per `id`, a hash of each kind of evidence in its comparable form, or null if it lacks it."""
     pages = listings.withColumns(
         {"host": website_host("website_url"), "path": website_path("website_url")}
     )
-    platforms = (
+    platforms = materialize(
         pages.groupBy("host")
         .agg((F.count_distinct("path") > _MAX_OWN_PAGES).alias("is_platform"))
         .where("is_platform")
@@ -112,7 +119,7 @@ def evidence_of(listings: DataFrame) -> DataFrame:
             F.col("host"),
             F.when(F.col("is_platform"), empty_to_null("path")).otherwise(""),
         ],
-        "position": [F.floor(F.col(f"point.{axis}") * _CELLS_PER_DEGREE) for axis in POINT],
+        "position": [F.floor(F.col(axis) * _CELLS_PER_DEGREE) for axis in POINT],
     }
     comparable = skew_join(pages, platforms, ["host"], "left").select(
         "id", *(F.array(*parts[kind]).alias(kind) for kind in EVIDENCE)
@@ -122,8 +129,20 @@ def evidence_of(listings: DataFrame) -> DataFrame:
     )
 
 
-def pattern_counts(evidence: DataFrame) -> dict[Pattern, int]:
-    """For each pattern, the number of pairs of listings that agree on exactly that evidence."""
+def shared_evidence(evidence: DataFrame) -> DataFrame:
+    """`evidence` without the values that only one listing has, and without listings left bare.
+
+    Such values cannot agree with anything, and they are the great majority.
+    """
+    values = evidence.unpivot("id", EVIDENCE, "kind", "value").where(F.isnotnull("value"))
+    shared = materialize(values.groupBy("value").count().where(F.col("count") > 1).drop("count"))
+    value_of = [F.max(F.when(F.col("kind") == kind, F.col("value"))) for kind in EVIDENCE]
+    per_listing = values.join(shared, "value", "left_semi").groupBy("id").agg(*value_of)
+    return per_listing.toDF("id", *EVIDENCE)
+
+
+def pattern_counts(evidence: DataFrame, listings: int) -> dict[Pattern, int]:
+    """For each pattern, the number of pairs among all `listings` that agree on exactly it."""
     size = F.col("count").cast("decimal(18,0)")
     at_least = (
         _keys(evidence, PATTERNS)
@@ -133,6 +152,7 @@ def pattern_counts(evidence: DataFrame) -> dict[Pattern, int]:
         .agg(F.sum(size * (size - 1)))
     )
     pairs = {PATTERNS[number]: int(doubled) // 2 for number, doubled in at_least.collect()}
+    pairs[()] = math.comb(listings, 2)
     return {
         pattern: sum(
             (-1) ** (len(wider) - len(pattern)) * count
@@ -161,18 +181,20 @@ def fit(counts: Mapping[Pattern, int]) -> MatchModel:
     return model
 
 
-def match(evidence: DataFrame, model: MatchModel, threshold: float = 0.5) -> DataFrame:
-    """Per `id`: the `brewery_id` it belongs to, its smallest id, and that brewery's `listings`."""
+def matching_links(evidence: DataFrame, model: MatchModel, threshold: float = 0.5) -> DataFrame:
+    """Links that connect all pairs of ids to which the model gives at least `threshold`."""
     keys = _keys(evidence, model.sufficient_patterns(threshold))
-    links = links_by_key(keys.select("id", F.struct("key", "pattern").alias("key")))
-    clusters = label_clusters(evidence.select("id", F.col("id").alias("node")), links)
-    return clusters.toDF("id", "brewery_id", "listings")
+    return links_by_key(keys.select("id", F.struct("key", "pattern").alias("key")))
 
 
-def learn_and_match(listings: DataFrame) -> DataFrame:
-    """Fit a model to the listings and `match` them with it."""
-    evidence = materialize(evidence_of(listings))
-    return match(evidence, fit(pattern_counts(evidence)))
+def learn_and_match(listings: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Per `id`: the `brewery_id` it belongs to, its smallest id, and that brewery's `listings`."""
+    evidence = materialize(shared_evidence(materialize(evidence_of(listings))))
+    model = fit(pattern_counts(evidence, listings.count()))
+    log.info("Fitted %s", model)
+    members = listings.select("id", F.col("id").alias("node"))
+    clusters = label_clusters(members, matching_links(evidence, model, threshold))
+    return clusters.toDF("id", "brewery_id", "listings")
 
 
 def merge_listings(listings: DataFrame, matches: DataFrame) -> DataFrame:
@@ -180,34 +202,25 @@ def merge_listings(listings: DataFrame, matches: DataFrame) -> DataFrame:
 
     Fields that only make sense together, such as the lines of an address, come from one listing.
     """
-    groups = [
-        ["name"],
-        ["brewery_type"],
-        ["country"],
-        ["state"],
-        ["city"],
-        ["address_1", "address_2", "address_3"],
-        ["postal_code"],
-        ["phone"],
-        ["website_url"],
-        ["point"],
-    ]
-    usable = {name: F.trim(name) != "" for name, *_ in groups if name != "point"}
+    usable = {lead: F.trim(lead) != "" for lead, *_ in _MERGED_TOGETHER if lead != "latitude"}
     usable["phone"] = phone_digits("phone").isNotNull()
     usable["website_url"] = website_host("website_url").isNotNull()
     cleaned = listings.withColumns({name: F.when(ok, F.col(name)) for name, ok in usable.items()})
 
-    rank = F.struct(null_count(name for group in groups for name in group), "id")
+    fields = [name for group in _MERGED_TOGETHER for name in group]
+    doubles = materialize(matches.where(F.col("listings") > 1))
+    single = cleaned.join(doubles, "id", "left_anti").select("id", F.lit(1), *fields)
     best = [
-        F.min_by(F.struct(*group), F.struct(F.isnull(group[0]), "rank")).alias(group[0])
-        for group in groups
+        F.min_by(F.struct(*group), F.struct(F.isnull(group[0]), "gaps", "id")).alias(group[0])
+        for group in _MERGED_TOGETHER
     ]
     return (
-        cleaned.withColumn("rank", rank)
-        .join(matches, "id")
+        cleaned.join(doubles, "id")
+        .withColumn("gaps", null_count(fields))
         .groupBy("brewery_id", "listings")
         .agg(*best)
-        .select("brewery_id", "listings", *(f"{group[0]}.*" for group in groups))
+        .select("brewery_id", "listings", *(f"{lead}.*" for lead, *_ in _MERGED_TOGETHER))
+        .union(single)
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.functions.logic import all_filled
-from hoplake.functions.text import lower_trimmed, phone_digits, trigrams
+from hoplake.functions.text import lower_trimmed, phone_digits, trigram_hashes
 from hoplake.operators.components import label_clusters, links_by_key
 from hoplake.operators.similarity import similar_sets
 from hoplake.schemas import CITY_KEYS
@@ -34,16 +34,19 @@ def similar_names(records: DataFrame, threshold: Fraction = Fraction(4, 5)) -> D
     An id with several names scores by its best. Each distinct name of a city is compared once,
     however many ids bear it.
     """
-    city = F.struct(*CITY_KEYS)
-    listings = materialize(
+    listings = (
         records.where(F.isnotnull("id") & all_filled(CITY_KEYS))
-        .select("id", city.alias("block"), F.lower("name").alias("name"))
+        .select("id", F.struct(*CITY_KEYS).alias("block"), F.lower("name").alias("name"))
         .where(F.length("name") >= 3)
-        .distinct()
         .withColumn("item", F.unhex(F.md5(F.to_json(F.struct("block", "name")))))
     )
-    names = listings.groupBy("item", "block", "name").agg(F.count("*").alias("ids"))
-    alike = similar_sets(names.withColumn("tokens", F.array_distinct(trigrams("name"))), threshold)
+    listings = materialize(listings.distinct())
+    names = materialize(
+        listings.groupBy("item", "block", "name")
+        .agg(F.count("*").alias("ids"), F.split("name", "").alias("characters"))
+        .select("item", "block", "ids", trigram_hashes("characters").alias("tokens"))
+    )
+    alike = similar_sets(names, threshold)
     equal = names.where(F.col("ids") > 1).select("item", "item", F.lit(1.0))
 
     pairs = alike.union(equal)

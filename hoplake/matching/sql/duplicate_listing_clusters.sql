@@ -2,7 +2,8 @@ WITH RECURSIVE contacts AS (
     SELECT
         id,
         regexp_extract_all(phone, '[0-9]') AS digits,
-        [nullif(lower(trim(part, ' ')), '') FOR part IN [country, state, city, address_1]] AS address
+        [nullif(lower(trim(part, ' ')), '') FOR part IN [country, state, city, address_1]]
+            AS address
     FROM brewery_records
     WHERE id IS NOT NULL
 ),

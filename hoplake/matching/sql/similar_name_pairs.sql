@@ -4,7 +4,8 @@ WITH names AS (
     WHERE id IS NOT NULL AND country <> '' AND state <> '' AND city <> ''
 ),
 sets AS MATERIALIZED (
-    SELECT id, place, list_distinct([substr(name, i, 3) FOR i IN range(1, length(name) - 1)]) AS grams
+    SELECT
+        id, place, list_distinct([substr(name, i, 3) FOR i IN range(1, length(name) - 1)]) AS grams
     FROM names
     WHERE length(name) >= 3
 ),

@@ -7,21 +7,24 @@ so that a word seen only a few times says next to nothing.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoplake.functions.logic import constant_array
 from hoplake.functions.text import empty_to_null, lower_trimmed, words
 from hoplake.models.folds import counts_outside_fold, fold_of
 from hoplake.operators.joins import skew_join
 from hoplake.sources.scratch import materialize
 
 # The model chooses among this many of the commonest types. Rarer ones are misspellings.
-MAX_TYPES = 32
+MAX_TYPES = 16
 # How many imaginary listings of the usual mix of types each feature starts with.
 _SMOOTHING = 30.0
+# Against that smoothing, a feature of fewer listings would only make the model larger.
+_MIN_LISTINGS = 5
 # Every listing has this feature, so its counts are the overall mix of types.
 _EVERY_LISTING = ""
 _DETAILS = ("address_1", "phone", "website_url", "latitude")
 
 
-def predict_types(records: DataFrame) -> DataFrame:
+def predict_types(records: DataFrame, max_types: int = MAX_TYPES) -> DataFrame:
     """Per non-null id: its `known_type`, and the `predicted_type` with the model's `confidence`.
 
     No row of an id takes part in training the model that scores it, so a confident prediction
@@ -30,27 +33,28 @@ def predict_types(records: DataFrame) -> DataFrame:
     listings = materialize(_listings(records))
     labelled = listings.where(F.isnotnull("known_type"))
     by_frequency = labelled.groupBy("known_type").count().orderBy(F.desc("count"), "known_type")
-    types = [row.known_type for row in by_frequency.limit(MAX_TYPES).collect()]
-    if not types:
-        nothing = {"predicted_type": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        return listings.select("id", "known_type").withColumns(nothing)
+    types = [row.known_type for row in by_frequency.limit(max_types).collect()]
 
     features = listings.select("id", "known_type", "fold", F.explode("features").alias("feature"))
-    weights = _weights(features.where(F.col("known_type").isin(types)), types)
+    weights = materialize(_weights(features.where(F.col("known_type").isin(types)), types))
     sums = F.array(*(F.sum(F.col("weights")[index]) for index in range(len(types))))
     scored = (
         skew_join(features, weights, ["feature", "fold"], "left")
         .groupBy("id", "known_type")
-        .agg(sums.alias("scores"))
+        .agg(sums.cast("array<double>").alias("scores"))
         .withColumn("best", F.array_max("scores"))
     )
-    relative = F.transform(F.array_compact("scores"), lambda score: F.exp(score - F.col("best")))
+    odds = F.aggregate(
+        F.array_compact("scores"),
+        F.lit(0.0),
+        lambda total, score: total + F.exp(score - F.col("best")),
+    )
     winner = F.array_position("scores", F.col("best")).cast("int") - 1
     return scored.select(
         "id",
         "known_type",
-        F.get(F.lit(types), winner).alias("predicted_type"),
-        F.try_divide(F.lit(1.0), _total(relative)).alias("confidence"),
+        F.get(constant_array(types, "string"), winner).alias("predicted_type"),
+        F.try_divide(F.lit(1.0), odds).alias("confidence"),
     )
 
 
@@ -67,44 +71,37 @@ def _listings(records: DataFrame) -> DataFrame:
         )
     )
     # Listed details go together (a planned brewery has none), so they form a single feature.
-    details = F.concat_ws(",", *(F.when(F.col(name), name) for name in _DETAILS))
-    others = F.array(
-        F.lit(_EVERY_LISTING),
-        F.concat_ws(":", F.lit("country"), lower_trimmed("country"), F.lit("")),
-        F.concat(F.lit("details:"), details),
+    details = F.concat_ws(" ", F.lit("has:"), *(F.when(F.col(name), name) for name in _DETAILS))
+    country = F.concat_ws(" ", F.lit("in:"), lower_trimmed("country"))
+    features = F.array_union(
+        F.coalesce(words("name"), F.array()), F.array(F.lit(_EVERY_LISTING), country, details)
+    )
+    return per_id.select(
+        "id", "known_type", fold_of("id").alias("fold"), features.alias("features")
     )
-    features = F.array_union(F.coalesce(words("name"), F.array()), others)
-    return per_id.select("id", "known_type", fold_of("id").alias("fold"), features.alias("features"))
 
 
 def _weights(examples: DataFrame, types: list[str]) -> DataFrame:
     """Per `feature` and `fold`, what it adds to the log-probability of each of `types`."""
-    by_type = F.map_from_entries(F.collect_list(F.struct("known_type", "count")))
-    counts = materialize(
-        counts_outside_fold(examples.withColumn("count", F.lit(1.0)), ["feature", "known_type"])
+    examples = examples.withColumn("count", F.lit(1))
+    by_type = [F.sum(F.when(F.col("known_type") == kind, F.col("count"))) for kind in types]
+    counts = (
+        counts_outside_fold(examples, ["feature", "known_type"])
         .groupBy("feature", "fold")
-        .agg(by_type.alias("by_type"), F.sum("count").alias("total"))
-        .where((F.col("total") > 1) | (F.col("feature") == _EVERY_LISTING))
+        .agg(F.array(*by_type).cast("array<long>").alias("by_type"), F.sum("count").alias("total"))
     )
-
-    def count_of(kind: Column) -> Column:
-        return F.zeroifnull(F.try_element_at("by_type", kind))
-
-    # One row per fold.
-    priors = counts.where(F.col("feature") == _EVERY_LISTING).select(
-        "fold", F.transform(F.lit(types), lambda kind: count_of(kind) / F.col("total")).alias("priors")
+    is_prior = F.col("feature") == _EVERY_LISTING
+    # One row per fold. A type that the other folds lack has a null prior and is never predicted.
+    priors = counts.where(is_prior).select(
+        "fold", F.transform("by_type", lambda count: count / F.col("total")).alias("priors")
     )
 
-    def weight(kind: Column, prior: Column) -> Column:
-        smoothed = (count_of(kind) + _SMOOTHING * prior) / (F.col("total") + _SMOOTHING)
-        lift = F.try_divide(smoothed, prior)
-        # The logarithm of 0 is null, so a type that the other folds lack is never predicted.
-        return F.log(F.when(F.col("feature") == _EVERY_LISTING, prior).otherwise(lift))
+    def weight(count: Column, prior: Column) -> Column:
+        smoothed = (F.zeroifnull(count) + _SMOOTHING * prior) / (F.col("total") + _SMOOTHING)
+        return F.log(F.when(is_prior, prior).otherwise(smoothed / prior))
 
-    return counts.join(F.broadcast(priors), "fold").select(
-        "feature", "fold", F.zip_with(F.lit(types), "priors", weight).alias("weights")
+    return (
+        counts.where(is_prior | (F.col("total") >= _MIN_LISTINGS))
+        .join(F.broadcast(priors), "fold")
+        .select("feature", "fold", F.zip_with("by_type", "priors", weight).alias("weights"))
     )
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -17,7 +17,7 @@ def fold_of(key: str) -> Column:
 
 
 def counts_outside_fold(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per `keys` and `fold`, the sum of `count` over the examples of all other folds, if above 0."""
+    """Per `keys` and `fold`, the sum of `count` over the examples of the other folds, if any."""
     others = [F.sum(F.when(F.col("fold") != fold, F.col("count"))) for fold in range(FOLDS)]
     return (
         examples.groupBy(*keys)

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoplake.geo.queries import brewery_sites
+from hoplake.geo.sites import sites
 from hoplake.models import brewery_type, failure_risk, run_duration, states, territories
 from hoplake.sources.scratch import materialize, scratch_folder
 from hoplake.sources.tables import load
@@ -25,10 +25,13 @@ def state_from_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_territory_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All located breweries divided into 25 compact territories, regardless of borders."""
-    return territories.assign_territories(brewery_sites(spark, data_dir))
+    located = materialize(sites(load(spark, data_dir, "brewery_records")))
+    return territories.assign_territories(located)
 
 
-def run_failure_risk(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_END) -> DataFrame:
+def run_failure_risk(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_END
+) -> DataFrame:
     """The probability that each run from the cutoff on fails, by a model of the runs before."""
     features = materialize(failure_risk.run_features(load(spark, data_dir, "dag_run")))
     model_path = f"{scratch_folder(spark, 'model')}/failure_risk"

@@ -68,7 +68,10 @@ def score(runs: DataFrame, since: datetime, model_path: str) -> DataFrame:
         skew_join(coming, model, ["dag_id", "weekday"], "left")
         .join(F.broadcast(unseen), "weekday")
         .select(
-            "id", "dag_id", "actual_seconds", F.coalesce("seconds", "usual").alias("predicted_seconds")
+            "id",
+            "dag_id",
+            "actual_seconds",
+            F.coalesce("seconds", "usual").alias("predicted_seconds"),
         )
     )
 

@@ -17,7 +17,7 @@ _SUMMARY_STEPS = 100
 
 
 def assign_territories(
-    sites: DataFrame, territories: int = 25, tolerance: float = 0.002, seed: int = 0
+    sites: DataFrame, territories: int = 25, tolerance: float = 0.005, seed: int = 0
 ) -> DataFrame:
     """Per site `id`: its `territory` from 0, and that territory's centre in degrees.
 
@@ -57,7 +57,9 @@ def _with_nearest(sites: DataFrame, centres: np.ndarray) -> DataFrame:
     )
 
 
-def _settle(sites: DataFrame, centres: np.ndarray, territories: int, tolerance: float) -> np.ndarray:
+def _settle(
+    sites: DataFrame, centres: np.ndarray, territories: int, tolerance: float
+) -> np.ndarray:
     """Steps over all sites, until no territory is missing and the next step would gain little."""
     while True:
         assigned = _with_nearest(sites, centres)

@@ -105,7 +105,9 @@ def streaks(runs: DataFrame) -> DataFrame:
             "last_failed",
             F.col("recovery.execution_date").alias("recovered_at"),
         )
-        .withColumn("recovery_seconds", seconds_between("first_failed", "recovered_at").cast("double"))
+        .withColumn(
+            "recovery_seconds", seconds_between("first_failed", "recovered_at").cast("double")
+        )
     )
 
 
@@ -120,7 +122,7 @@ def missed_days(catalog: DataFrame, runs: DataFrame) -> DataFrame:
         & F.col("is_active")
         & ~F.col("is_paused").eqNullSafe(True)
     )
-    dated = runs.where(F.isnotnull("execution_date")).withColumn("run_day", utc_day("execution_date"))
+    dated = runs.withColumn("run_day", utc_day("execution_date")).where(F.isnotnull("run_day"))
     days = dated.groupBy("dag_id", "run_day").agg(
         F.struct(
             F.count("*").alias("runs"),

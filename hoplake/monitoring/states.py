@@ -23,7 +23,7 @@ def runs_in_state(runs: DataFrame, *states: str) -> DataFrame:
 
 
 def is_timed() -> Column:
-    """Successful, with a start and an end that is not before it. Only such durations are telling."""
+    """Successful, with a start and an end that is not before it. Only such durations count."""
     return in_state(SUCCESS) & (F.col("end_date") >= F.col("start_date"))
 
 
@@ -34,4 +34,7 @@ def timed_seconds() -> Column:
 
 def outcome_counts() -> list[Column]:
     """The aggregates `fail` and `success`."""
-    return [F.count_if(in_state(FAILED)).alias("fail"), F.count_if(in_state(SUCCESS)).alias("success")]
+    return [
+        F.count_if(in_state(FAILED)).alias("fail"),
+        F.count_if(in_state(SUCCESS)).alias("success"),
+    ]

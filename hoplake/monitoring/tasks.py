@@ -49,7 +49,7 @@ def duration_quantiles(instances: DataFrame, accuracy: int = 2000) -> DataFrame:
 
 
 def restart_tasks(instances: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per run, its failed steps and every step downstream, with the fewest `hops` from a failure."""
+    """Per run, its failed steps and all steps downstream, with the fewest `hops` from a failure."""
     failed = instances.where(in_state(FAILED)).select(*_AS_NODES).withColumnsRenamed(_AS_NODES)
     return hops_from(failed, _as_graphs(edges)).toDF(*_AS_NODES, "hops")
 

@@ -13,7 +13,7 @@ _HOUR = timedelta(hours=1)
 
 
 def duration_percentiles(runs: DataFrame) -> DataFrame:
-    """Per workflow, the exact typical and worst durations of successful runs and their mean wait."""
+    """Per workflow, exact typical and worst durations of successful runs, and their mean wait."""
     timed = runs.where(is_timed() & F.isnotnull("dag_id")).select(
         "dag_id",
         seconds_between("start_date", "end_date").cast("double").alias("seconds"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hoplake.functions.logic import ColumnOrName, any_null
 from hoplake.operators.joins import skew_join, union_all
+from hoplake.sources.scratch import materialize
 
 
 def count_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,7 +41,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     A ranking window would send all tied rows of a key to one task; this join can be split.
     """
     dated = df.where(~any_null([*keys, time]))
-    return skew_join(dated, max_per_key(dated, keys, time), [*keys, time], "left_semi")
+    latest = materialize(max_per_key(dated, keys, time))
+    return skew_join(dated, latest, [*keys, time], "left_semi")
 
 
 def first_per_key(

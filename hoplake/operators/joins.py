@@ -20,6 +20,9 @@ def skew_join(
     summarises `rows`. Packing the keys into one struct gives the join a shuffle of its own, so the
     split always applies. Unlike a salt it also spreads rows that are exact copies of each other.
 
+    Give it a stored `lookup` where that is usually small: Spark then knows the size beforehand and
+    does not shuffle `rows` at all.
+
     `how` is "inner", "left", "left_semi" or "left_anti". The columns of `rows` come first.
     """
     key = F.struct(*keys)

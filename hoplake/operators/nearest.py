@@ -127,7 +127,8 @@ def _search(searches: DataFrame, points: DataFrame, levels: list[int], strategy:
         return F.floor(position * F.col("cubes_per_unit"))
 
     cubes_per_unit = F.pow(4.0, F.col("level") - 1)
-    probes = searches.where(F.col("level").isin(levels)).withColumn("cubes_per_unit", cubes_per_unit)
+    probes = searches.where(F.col("level").isin(levels))
+    probes = probes.withColumn("cubes_per_unit", cubes_per_unit)
     for axis in AXES:
         span = F.sequence(cube(F.col(axis) - F.col("radius")), cube(F.col(axis) + F.col("radius")))
         probes = probes.withColumn(f"cube_{axis}", F.explode(span))

@@ -1,17 +1,18 @@
 """Which sites on the globe lie within a fixed distance of each other.
 
 Sites are first collapsed into distinct points and the points grouped into cubes. Pairs of nearby
-cubes are then compared by their bounding boxes: a pair is out of reach, wholly within reach, or
-undecided. Undecided pairs are compared point by point if that takes at most `max_comparisons`;
-larger ones are split into finer cubes and looked at again. Ordinary data needs no splitting, and
-a crowd of any size is settled mostly in bulk instead of pair by pair.
+cubes are then judged by their bounding boxes: a pair is out of reach, wholly within reach, or
+undecided. Undecided cubes of at most `max_points` points are compared as arrays inside a task;
+fuller ones are split into finer cubes and judged again. Ordinary data needs no splitting, a crowd
+is settled mostly in bulk, and pairs of points never become rows.
 """
 
 import itertools
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,51 +21,65 @@ from hoplake.operators.components import label_clusters
 from hoplake.operators.joins import skew_join, union_all
 from hoplake.sources.scratch import materialize, materialize_counted
 
-MAX_COMPARISONS = 100_000
-# Each level halves the cubes' edge. By this one they are far smaller than any position is exact.
-_LAST_LEVEL = 30
+MAX_POINTS = 2000
+# The first cubes are this many radii wide, and each level halves them.
+_FIRST_EDGE = 8
+# By this level cubes are smaller than a position can be exact, so splitting has no more to give.
+_LAST_LEVEL = 40
 _PATCH_BITS = 21
 _CUBE = tuple(f"cube_{axis}" for axis in AXES)
 
+_Box = tuple[list[Column], list[Column]]
+_Arrays = dict[str, np.ndarray]
+# Given the points of two cubes and the matrix of which are close, gives the columns of some rows.
+_Summary = Callable[[_Arrays, _Arrays, np.ndarray], _Arrays]
+
 
-def count_within(
-    sites: DataFrame, radius_km: float, max_comparisons: int = MAX_COMPARISONS
-) -> DataFrame:
+def count_within(sites: DataFrame, radius_km: float, max_points: int = MAX_POINTS) -> DataFrame:
     """`id` and `neighbours`, the number of other sites at most `radius_km` away.
 
     `sites` has a unique `id`, `latitude` and `longitude`.
     """
-    sites, points = _locate(sites, radius_km)
+    reach = chord_of(radius_km)
+    sites, points = _locate(sites, reach)
     shares = []
-    for level in _levels(points, chord_of(radius_km), max_comparisons):
-        in_bulk = level.within_reach.groupBy(*_side("a", _CUBE)).agg(
-            F.sum("b_sites").alias("b_sites")
-        )
-        for part in (level.points_of("a", in_bulk), level.close_points()):
-            shares.append(part.select(*(F.col(f"a_{axis}").alias(axis) for axis in AXES), "b_sites"))
-    # Every site has found itself too.
-    counts = union_all(shares).groupBy(*AXES).agg((F.sum("b_sites") - 1).alias("neighbours"))
+    for level in _levels(points, reach, max_points):
+        in_bulk = level.within_reach.groupBy(*_cube("a")).agg(F.sum("b_sites").alias("reached"))
+        shares.append(level.points.join(in_bulk, list(_CUBE)).select(*AXES, "reached"))
+        shares.append(level.compare(_sites_reached, "x double, y double, z double, reached long"))
+    # Every site has reached itself too.
+    counts = union_all(shares).groupBy(*AXES).agg((F.sum("reached") - 1).alias("neighbours"))
     return skew_join(sites, counts, AXES).select("id", "neighbours")
 
 
-def chain_within(
-    sites: DataFrame, radius_km: float, max_comparisons: int = MAX_COMPARISONS
-) -> DataFrame:
+def chain_within(sites: DataFrame, radius_km: float, max_points: int = MAX_POINTS) -> DataFrame:
     """`id`, `cluster_id` and `cluster_size` of the groups that hops of `radius_km` connect.
 
-    All points of one patch, a cube whose diagonal is the radius, are connected to begin with, so
-    the graph has a node per patch and at most 124 links per node.
+    All points of one patch, a cube half a radius wide, are connected to begin with. The graph
+    therefore has a node per patch, and a bounded number of links per node however dense the sites.
     """
-    sites, points = _locate(sites, radius_km)
+    reach = chord_of(radius_km)
+    sites, points = _locate(sites, reach)
     links = []
-    for level in _levels(points, chord_of(radius_km), max_comparisons, links_only=True):
+    for level in _levels(points, reach, max_points, links_only=True):
         # Each point of a cube reaches all of the other cube, so one patch can stand for the latter.
-        in_bulk = level.within_reach.select(*_side("a", _CUBE), "b_first_patch").distinct()
-        links.append(level.points_of("a", in_bulk).select("a_patch", "b_first_patch"))
-        across = level.close_points().where(F.col("a_patch") < F.col("b_patch"))
-        links.append(across.select("a_patch", "b_patch"))
-    members = sites.select("id", F.col("patch").alias("node"))
-    return label_clusters(members, union_all(part.toDF("a", "b") for part in links))
+        in_bulk = level.within_reach.select(*_cube("a"), "b_first_patch").distinct()
+        patches = level.points.select(*_CUBE, "patch").distinct().join(in_bulk, list(_CUBE))
+        links.append(patches.select("patch", "b_first_patch").toDF("a", "b"))
+        links.append(level.compare(_patches_linked, "a long, b long"))
+    return label_clusters(sites.select("id", F.col("patch").alias("node")), union_all(links))
+
+
+def _sites_reached(a: _Arrays, b: _Arrays, close: np.ndarray) -> _Arrays:
+    return {**{axis: a[axis] for axis in AXES}, "reached": np.einsum("ij,j", close, b["sites"])}
+
+
+def _patches_linked(a: _Arrays, b: _Arrays, close: np.ndarray) -> _Arrays:
+    a_patches, a_starts = np.unique(a["patch"], return_index=True)
+    b_patches, b_starts = np.unique(b["patch"], return_index=True)
+    any_in = np.logical_or.reduceat
+    in_a, in_b = np.nonzero(any_in(any_in(close, b_starts, axis=1), a_starts, axis=0))
+    return {"a": a_patches[in_a], "b": b_patches[in_b]}
 
 
 @dataclass(frozen=True)
@@ -76,75 +91,106 @@ class _Level:
     to_compare: DataFrame
     reach: float
 
-    def points_of(self, side: str, pairs: DataFrame) -> DataFrame:
-        """Each row of `pairs` once for every point in its cube `side`."""
-        return _as_side(side, self.points).join(pairs, _side(side, _CUBE))
-
-    def close_points(self) -> DataFrame:
-        """The pairs of points within reach of each other, from the undecided pairs of cubes."""
-        position = [F.col(f"a_{axis}") for axis in AXES]
-        probes = self.points_of("a", self.to_compare.drop("a_sites", "b_sites")).where(
-            _least_gap((position, position), _box("b")) <= self.reach**2
+    def compare(self, summary: _Summary, schema: str) -> DataFrame:
+        """The rows that `summary` makes of each undecided pair. Points come sorted by patch."""
+        packed = (
+            self.points.join(self.to_compare.select(*_cube("a")), list(_CUBE), "left_semi")
+            .groupBy(*_CUBE)
+            .agg(F.sort_array(F.collect_list(F.struct("patch", *AXES, "sites"))))
+        )
+        pairs = self.to_compare
+        for side in "ab":
+            # Comparing costs far more than moving, so even a small input is spread by cube.
+            cube = _side(side, _CUBE)
+            pairs = pairs.join(packed.toDF(*cube, side).hint("merge"), cube)
+        reach = self.reach
+        return pairs.select("a", "b").mapInArrow(
+            lambda batches: (_compare_batch(batch, reach, summary) for batch in batches), schema
         )
-        gap = squared_length([F.col(f"a_{axis}") - F.col(f"b_{axis}") for axis in AXES])
-        # Comparing costs far more than moving the rows, so even a small input is spread by cube.
-        return self.points_of("b", probes.hint("merge")).where(gap <= self.reach**2)
 
 
-def _locate(sites: DataFrame, radius_km: float) -> tuple[DataFrame, DataFrame]:
+def _compare_batch(pairs: pa.RecordBatch, reach: float, summary: _Summary) -> pa.RecordBatch:
+    parts = []
+    for a, b in zip(_unpack(pairs["a"]), _unpack(pairs["b"])):
+        # Measured from a nearby origin, |p - q|² = |p|² + |q|² - 2pq loses no precision.
+        p, q = a["position"] - a["position"][0], b["position"] - a["position"][0]
+        gaps = p @ (-2 * q.T)
+        gaps += (q * q).sum(axis=1)
+        parts.append(summary(a, b, gaps <= reach**2 - (p * p).sum(axis=1, keepdims=True)))
+    return pa.record_batch({name: np.concatenate([p[name] for p in parts]) for name in parts[0]})
+
+
+def _unpack(cubes: pa.ListArray) -> Iterator[_Arrays]:
+    points = cubes.values
+    columns = {field.name: points.field(field.name).to_numpy() for field in points.type}
+    columns["position"] = np.column_stack([columns[axis] for axis in AXES])
+    for start, end in itertools.pairwise(cubes.offsets.to_numpy().tolist()):
+        yield {name: column[start:end] for name, column in columns.items()}
+
+
+def _locate(sites: DataFrame, reach: float) -> tuple[DataFrame, DataFrame]:
     """The sites with their unit vector and patch, and the distinct points with their `sites`."""
-    edge = chord_of(radius_km) / math.sqrt(3) * (1 - 1e-9)
-    if not edge * (1 << _PATCH_BITS) > 2:
-        raise ValueError("the radius must be at least 11 metres")
-    x, y, z = (F.floor((F.col(axis) + 1) / edge) for axis in AXES)
+    patches_per_unit, offset = 2 / reach if reach > 0 else float("inf"), 1 << (_PATCH_BITS - 1)
+    if patches_per_unit >= offset:
+        raise ValueError("the radius must be at least 13 metres")
+    x, y, z = (F.floor(F.col(axis) * patches_per_unit) + offset for axis in AXES)
     patch = F.shiftleft(x, 2 * _PATCH_BITS) + F.shiftleft(y, _PATCH_BITS) + z
     sites = sites.withColumns(unit_vector("latitude", "longitude")).withColumn("patch", patch)
     return sites, materialize(sites.groupBy(*AXES, "patch").agg(F.count("*").alias("sites")))
 
 
 def _levels(
-    points: DataFrame, reach: float, max_comparisons: int, links_only: bool = False
+    points: DataFrame, reach: float, max_points: int, links_only: bool = False
 ) -> Iterator[_Level]:
     """Settle every pair of points at exactly one level.
 
-    With `links_only`, crowded pairs that cannot add a new link between patches are left out.
+    With `links_only`, pairs that cannot link two more patches are left out once cubes are as small
+    as patches.
     """
-    crowded = None
+    crowded = linked = None
     for depth in itertools.count():
-        cubes_per_unit = 2**depth / (4 * reach)
-        placed = points.withColumns(
+        cubes_per_unit = 2**depth / (_FIRST_EDGE * reach)
+        points = points.withColumns(
             {name: F.floor(F.col(axis) * cubes_per_unit) for name, axis in zip(_CUBE, AXES)}
         )
-        cubes = placed.groupBy(*_CUBE).agg(
-            F.count("*").alias("points"),
-            F.sum("sites").alias("sites"),
-            F.min("patch").alias("first_patch"),
-            F.max("patch").alias("last_patch"),
-            *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
-            *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
-        )
         if crowded is None:
-            pairs = _neighbouring_cubes(cubes, cubes_per_unit, reach)
+            pairs = _neighbouring_cubes(_cubes(points), cubes_per_unit, reach)
         else:
-            pairs = _parts_of(crowded, cubes)
+            pairs = _parts_of(crowded, _cubes(points))
 
-        too_large = F.col("a_points").cast("double") * F.col("b_points") > max_comparisons
+        too_large = F.greatest("a_points", "b_points") > max_points
         pairs, to_split = materialize_counted(
             pairs.where(_least_gap(_box("a"), _box("b")) <= reach**2)
             .withColumn("whole", _greatest_gap(_box("a"), _box("b")) <= reach**2)
             .withColumn("split", ~F.col("whole") & too_large & F.lit(depth < _LAST_LEVEL)),
             where="split",
         )
-        within_reach = pairs.where("whole")
-        yield _Level(placed, within_reach, pairs.where(~F.col("whole") & ~F.col("split")), reach)
+        within_reach, undecided = pairs.where("whole"), pairs.where(~F.col("whole"))
+        if links_only and 2**depth > _FIRST_EDGE:
+            found = within_reach.select("a_first_patch", "b_first_patch")
+            linked = found if linked is None else linked.union(found)
+            undecided = materialize(_not_yet_linked(undecided, linked))
+
+        yield _Level(points, within_reach, undecided.where(~F.col("split")), reach)
         if not to_split:
             return
-        crowded = pairs.where("split")
-        if links_only:
-            crowded = _not_yet_linked(crowded, within_reach)
+        crowded = undecided.where("split")
+        points = materialize(points.join(crowded.select(*_cube("a")), list(_CUBE), "left_semi"))
+
+
+def _cubes(points: DataFrame) -> DataFrame:
+    return points.groupBy(*_CUBE).agg(
+        F.count("*").alias("points"),
+        F.sum("sites").alias("sites"),
+        F.min("patch").alias("first_patch"),
+        F.max("patch").alias("last_patch"),
+        *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
+        *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
+    )
 
 
 def _neighbouring_cubes(cubes: DataFrame, cubes_per_unit: float, reach: float) -> DataFrame:
+    """Each cube paired with itself and with those of its 26 neighbours that it may reach."""
     margin = reach * (1 + 1e-9)
     pairs = _as_side("a", cubes)
     for axis in AXES:
@@ -165,26 +211,25 @@ def _parts_of(crowded: DataFrame, finer_cubes: DataFrame) -> DataFrame:
     return pairs
 
 
-def _not_yet_linked(crowded: DataFrame, within_reach: DataFrame) -> DataFrame:
+def _not_yet_linked(pairs: DataFrame, linked: DataFrame) -> DataFrame:
     """Leave out pairs whose cubes each lie in one patch, if it is the same or already linked."""
-    patches = ["a_first_patch", "b_first_patch"]
-    linked = within_reach.select(*patches).distinct().withColumn("linked", F.lit(True))
-    several_patches = (F.col("a_first_patch") != F.col("a_last_patch")) | (
-        F.col("b_first_patch") != F.col("b_last_patch")
-    )
-    is_new = (F.col("a_first_patch") != F.col("b_first_patch")) & F.col("linked").isNull()
-    return crowded.join(linked, patches, "left").where(several_patches | is_new)
+    a, b = F.col("a_first_patch"), F.col("b_first_patch")
+    several_patches = (a != F.col("a_last_patch")) | (b != F.col("b_last_patch"))
+    marked = pairs.join(linked.distinct().withColumn("linked", F.lit(True)), linked.columns, "left")
+    return marked.where(several_patches | ((a != b) & F.isnull("linked")))
 
 
-def _side(side: str, names) -> list[str]:
+def _side(side: str, names: Iterable[str]) -> list[str]:
     return [f"{side}_{name}" for name in names]
 
 
-def _as_side(side: str, df: DataFrame) -> DataFrame:
-    return df.toDF(*_side(side, df.columns))
+def _cube(side: str) -> list[Column]:
+    """The cube of one side of a pair, under the names that points use."""
+    return [F.col(f"{side}_{name}").alias(name) for name in _CUBE]
 
 
-_Box = tuple[list[Column], list[Column]]
+def _as_side(side: str, df: DataFrame) -> DataFrame:
+    return df.toDF(*_side(side, df.columns))
 
 
 def _box(side: str) -> _Box:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake.operators.joins import skew_join
+from hoplake.sources.scratch import materialize
 
 SKETCH_ACCURACY = 10_000
 
@@ -27,24 +28,16 @@ def exact_percentiles(
     less than 8 / `accuracy` of the group.
     """
     margin = 3 / accuracy
-    brackets = df.groupBy(*keys).agg(
-        *(
-            F.percentile_approx(
-                column, [max(0.0, percent / 100 - margin), min(1.0, percent / 100 + margin)], accuracy
-            ).alias(f"_{name}_bracket")
-            for name, (column, percent) in wanted.items()
-        )
-    )
-    clamped = [
-        F.struct(
-            F.lit(name).alias("_name"),
-            F.lit(percent).alias("_percent"),
-            F.least(
-                F.greatest(column, F.col(f"_{name}_bracket")[0]), F.col(f"_{name}_bracket")[1]
-            ).alias("_value"),
-        )
-        for name, (column, percent) in wanted.items()
-    ]
+    sketches, clamped = [], []
+    for name, (column, percent) in wanted.items():
+        around = [max(0.0, percent / 100 - margin), min(1.0, percent / 100 + margin)]
+        sketches.append(F.percentile_approx(column, around, accuracy).alias(f"_{name}_bracket"))
+        low, high = (F.col(f"_{name}_bracket")[end] for end in (0, 1))
+        value = F.least(F.greatest(column, low), high).alias("_value")
+        label = [F.lit(name).alias("_name"), F.lit(percent).alias("_percent")]
+        clamped.append(F.struct(*label, value))
+
+    brackets = materialize(df.groupBy(*keys).agg(*sketches))
     counted = (
         skew_join(df, brackets, keys)
         .select(*keys, F.inline(F.array(*clamped)))
@@ -54,10 +47,6 @@ def exact_percentiles(
     group = Window.partitionBy(*keys, "_name")
     reached = F.sum("_rows").over(group.orderBy("_value")) * 100
     needed = F.sum("_rows").over(group) * F.col("_percent")
-    return (
-        counted.repartition(*keys)
-        .withColumn("_enough", reached >= needed)
-        .where("_enough")
-        .groupBy(*keys)
-        .agg(*(F.min(F.when(F.col("_name") == name, F.col("_value"))).alias(name) for name in wanted))
-    )
+    picks = [F.min(F.when(F.col("_name") == name, F.col("_value"))).alias(name) for name in wanted]
+    ranked = counted.repartition(*keys).withColumn("_enough", reached >= needed)
+    return ranked.where("_enough").groupBy(*keys).agg(*picks)

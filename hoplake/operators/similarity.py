@@ -6,20 +6,25 @@ can pass over only a few tokens, its slack, before it reaches one that it shares
 set. So each set goes into a bucket for each of its first slack + 1 tokens, and only sets in one
 bucket are compared. The same holds for the second shared token and the third, which is how
 crowded buckets are split without losing a pair.
+
+Within a bucket, a 64-bit signature rejects almost every dissimilar pair inside the join (Sandes,
+Teodoro and Melo, "Bitmap filter", 2020), so hardly any but true pairs become rows.
 """
 
 import itertools
-import json
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoplake.functions.logic import constant_array, single_bit
 from hoplake.operators.joins import skew_join, union_all
 from hoplake.sources.scratch import materialize, materialize_counted
 
-MAX_BUCKET = 128
-_MAX_SHARED_TOKENS = 5
+MAX_BUCKET = 1000
+_MAX_SHARED_TOKENS = 4
+# Listing a set in one more bucket costs about as much as this share of a full bucket's comparisons.
+_COST_OF_A_COPY = 1 / 8
 # Tokens are counted in this many hash slots. Rarity only steers the work, so collisions are fine.
 _SLOT_BITS = 14
 _TOKEN_BITS = 63 - _SLOT_BITS
@@ -28,45 +33,52 @@ _TOKEN_BITS = 63 - _SLOT_BITS
 def similar_sets(sets: DataFrame, threshold: Fraction, max_bucket: int = MAX_BUCKET) -> DataFrame:
     """All pairs `a` < `b` of one block whose Jaccard `similarity` is at least `threshold`.
 
-    `sets` has a unique `item`, a `block` and `tokens`, a non-empty array without repeats. Tokens
-    are told apart by 63 bits of their hash.
+    `sets` has a unique `item`, a `block` and `tokens`, a non-empty array of distinct 64-bit
+    hashes. It is read twice.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    sets = materialize(sets.select("item", "block", _rarest_first(sets).alias("tokens")))
-    candidates = union_all(_candidates(sets, threshold, max_bucket)).distinct()
+    signature = F.aggregate(
+        "tokens", F.lit(0).cast("long"), lambda bits, token: bits.bitwiseXOR(single_bit(token))
+    )
+    sets = materialize(
+        sets.select("item", "block", _rarest_first(sets).alias("tokens"), signature.alias("bits"))
+    )
+    candidates = materialize(union_all(_candidates(sets, threshold, max_bucket)).distinct())
 
     for side in "ab":
-        details = sets.toDF(side, f"{side}_block", f"{side}_tokens")
-        candidates = candidates.join(details, side)
-    shared = F.col("shared")
-    either = F.size("a_tokens") + F.size("b_tokens") - shared
+        details = sets.select("item", "block", "tokens")
+        candidates = candidates.join(details.toDF(side, f"{side}_block", f"{side}_tokens"), side)
+    shared, sizes = F.col("shared"), F.size("a_tokens") + F.size("b_tokens")
     return (
         candidates.withColumn("shared", F.size(F.array_intersect("a_tokens", "b_tokens")))
-        .where(shared * threshold.denominator >= either * threshold.numerator)
-        .where(F.col("a_block") == F.col("b_block"))
-        .select("a", "b", (shared / either).alias("similarity"))
+        .where(_reaches(threshold, shared, sizes) & (F.col("a_block") == F.col("b_block")))
+        .select("a", "b", (shared / (sizes - shared)).alias("similarity"))
     )
 
 
+def _reaches(threshold: Fraction, shared: Column, sizes: Column) -> Column:
+    """Whether two sets of these `sizes` together are similar if they share that many tokens."""
+    return shared * threshold.denominator >= (sizes - shared) * threshold.numerator
+
+
 def _rarest_first(sets: DataFrame) -> Column:
-    """`tokens` as ascending numbers whose top bits are the rank of the token's frequency."""
+    """`tokens` in ascending order, their top bits replaced by the rank of their frequency."""
 
-    def slot(token_hash: Column) -> Column:
-        return F.shiftrightunsigned(token_hash, 64 - _SLOT_BITS).cast("int")
+    def slot(token: Column) -> Column:
+        return F.shiftrightunsigned(token, 64 - _SLOT_BITS).cast("int")
 
     tokens = sets.select(F.explode("tokens").alias("token"))
-    counts = dict(tokens.groupBy(slot(F.xxhash64("token"))).count().collect())
+    counts = dict(tokens.groupBy(slot(F.col("token"))).count().collect())
     ranks = [0] * (1 << _SLOT_BITS)
     for rank, used_slot in enumerate(sorted(counts, key=lambda key: (counts[key], key))):
         ranks[used_slot] = rank
-    rank_of = F.from_json(F.lit(json.dumps(ranks)), "array<long>")
 
-    def code(token_hash: Column) -> Column:
-        rank = F.get(rank_of, slot(token_hash))
-        return F.shiftleft(rank, _TOKEN_BITS) + token_hash.bitwiseAND((1 << _TOKEN_BITS) - 1)
+    def ranked(token: Column) -> Column:
+        rank = F.get(constant_array(ranks, "long"), slot(token))
+        return F.shiftleft(rank, _TOKEN_BITS) + token.bitwiseAND((1 << _TOKEN_BITS) - 1)
 
-    return F.sort_array(F.transform(F.transform("tokens", lambda token: F.xxhash64(token)), code))
+    return F.sort_array(F.transform("tokens", ranked))
 
 
 def _candidates(sets: DataFrame, threshold: Fraction, max_bucket: int) -> list[DataFrame]:
@@ -76,6 +88,7 @@ def _candidates(sets: DataFrame, threshold: Fraction, max_bucket: int) -> list[D
     pending = sets.select(
         "item",
         "tokens",
+        "bits",
         F.xxhash64("block").alias("bucket"),
         size.alias("size"),
         slack.cast("int").alias("slack"),
@@ -85,7 +98,7 @@ def _candidates(sets: DataFrame, threshold: Fraction, max_bucket: int) -> list[D
     for depth in itertools.count():
         # Past the end of a short set the token is null, which all sets that end there share.
         next_token = F.get("tokens", F.col("skipped") + depth)
-        entries = materialize(
+        entries = (
             pending.withColumn("skipped", F.explode(F.sequence("skipped", "slack")))
             .withColumn("bucket", F.xxhash64("bucket", next_token))
             .drop("tokens")
@@ -93,28 +106,27 @@ def _candidates(sets: DataFrame, threshold: Fraction, max_bucket: int) -> list[D
         # Splitting lists a member once per token it may yet skip. For very long sets that costs
         # more than the comparisons it saves.
         members, copies = F.count("*"), F.avg(F.col("slack") - F.col("skipped") + 1)
-        split = (members > max_bucket) & (members > copies * max_bucket / 16)
-        buckets, to_split = materialize_counted(
+        pays = members > copies * max_bucket * _COST_OF_A_COPY
+        split = pays & F.lit(depth + 1 < _MAX_SHARED_TOKENS)
+        crowded, to_split = materialize_counted(
             entries.groupBy("bucket")
-            .agg(
-                members.alias("members"),
-                (split & F.lit(depth + 1 < _MAX_SHARED_TOKENS)).alias("split"),
-            )
-            .where(F.col("members") > 1),
+            .agg(F.ceil(members / max_bucket).alias("slices"), split.alias("split"))
+            .where(F.col("slices") > 1),
             where="split",
         )
-        entries = skew_join(entries, buckets, ["bucket"])
-        found.append(_pairs_in_buckets(entries.where(~F.col("split")), threshold, max_bucket))
+        entries = skew_join(entries, crowded, ["bucket"], "left")
+        entries = entries.fillna({"slices": 1, "split": False})
+        found.append(_pairs_in_buckets(entries.where(~F.col("split")), threshold))
         if not to_split:
             return found
-        crowded = entries.where("split").drop("members", "split")
-        pending = crowded.join(sets.select("item", "tokens"), "item")
+        pending = entries.where("split").drop("slices", "split")
+        pending = materialize(pending.join(sets.select("item", "tokens"), "item"))
 
 
-def _pairs_in_buckets(entries: DataFrame, threshold: Fraction, max_bucket: int) -> DataFrame:
-    """The pairs of a bucket that can still reach the threshold despite the tokens they skipped.
+def _pairs_in_buckets(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of a bucket that neither their signatures nor their skipped tokens rule out.
 
-    A large bucket that could not be split is compared in slices, each in a task of its own.
+    A crowded bucket that could not be split is compared in slices, spread over the tasks.
     """
 
     def as_side(side: str, slice_number: Column) -> DataFrame:
@@ -122,14 +134,19 @@ def _pairs_in_buckets(entries: DataFrame, threshold: Fraction, max_bucket: int)
             "bucket",
             slice_number.alias("slice"),
             F.col("item").alias(side),
+            F.col("bits").alias(f"{side}_bits"),
             F.col("size").alias(f"{side}_size"),
             (F.col("size") - F.col("skipped")).alias(f"{side}_left"),
         )
 
-    slices = F.ceil(F.col("members") / max_bucket)
-    a = as_side("a", F.pmod(F.xxhash64("item"), slices))
-    b = as_side("b", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)))
-    shared = F.least("a_left", "b_left")
-    either = F.col("a_size") + F.col("b_size") - shared
-    possible = shared * threshold.denominator >= either * threshold.numerator
-    return b.join(a, ["bucket", "slice"]).where((F.col("a") < F.col("b")) & possible).select("a", "b")
+    a = as_side("a", F.pmod(F.xxhash64("item"), "slices"))
+    b = as_side("b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
+    sizes = F.col("a_size") + F.col("b_size")
+    # Every bit in which the signatures differ stands for a token that only one of the sets has.
+    unshared = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits")))
+    most_shared = F.least(F.shiftright(sizes - unshared, 1), "a_left", "b_left")
+    return (
+        b.join(a.hint("merge"), ["bucket", "slice"])
+        .where(_reaches(threshold, most_shared, sizes) & (F.col("a") < F.col("b")))
+        .select("a", "b")
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hoplake.operators import gates
 from hoplake.operators.columns import cast_columns, drop_columns
 from hoplake.plans import daily, stages
+from hoplake.plans.inputs import gold_rows, lake_with_bronze, lake_with_silver, silver_rows
 from hoplake.plans.lake import BREWERIES, Lake
 from hoplake.plans.ledger import Stage
 from hoplake.plans.quarantine import publish_with_quarantine, quarantine_summary
@@ -14,25 +15,6 @@ from hoplake.sources.api import RecordedApi
 from hoplake.sources.tables import load
 
 
-def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full pull as silver would hold it, without storing it."""
-    return BREWERIES.refine(load(spark, data_dir, "brewery_records"))
-
-
-def lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
-    """A temporary lake whose bronze holds the landed pages."""
-    lake = Lake.temporary(spark)
-    lake.bronze.land(load(spark, data_dir, "bronze_pages").select("line_id", "payload"))
-    return lake
-
-
-def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
-    """A temporary lake whose silver holds the full pull."""
-    lake = Lake.temporary(spark)
-    lake.silver.overwrite(silver_rows(spark, data_dir))
-    return lake
-
-
 def _recorded_api(spark: SparkSession, data_dir: str) -> RecordedApi:
     return RecordedApi(load(spark, data_dir, "api_responses"))
 
@@ -115,7 +97,7 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold's counts straight from the full pull, with nothing stored on the way."""
-    return BREWERIES.aggregate(silver_rows(spark, data_dir))
+    return gold_rows(spark, data_dir)
 
 
 def scan_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:

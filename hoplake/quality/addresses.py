@@ -1,7 +1,8 @@
 """Consistent parts and formats for address lines, postal codes and phone numbers.
 
 No table of national rules is needed: how a country writes its postal codes, and its calling code
-and phone number length, are learned from the majority of its own records.
+and phone number length, are learned from the majority of its own records. Records without a
+country are treated as one more country.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from hoplake.functions.text import (
     single_spaced,
 )
 from hoplake.operators.joins import skew_join
+from hoplake.sources.scratch import materialize
 
 # Street types and kinds of unit, each with its usual abbreviations.
 STREET_TYPES = {
@@ -66,7 +68,8 @@ def standardize_addresses(records: DataFrame) -> DataFrame:
     phone numbers are in E.164 form wherever the calling code is known.
     """
     cleaned = _clean_codes(records.withColumn("country_key", normalized("country")))
-    with_formats = skew_join(cleaned, country_formats(cleaned), ["country_key"], "left")
+    formats = materialize(country_formats(cleaned))
+    with_formats = skew_join(cleaned, formats, ["country_key"], "left")
     return _format_phone(_format_postal_code(_split_address(with_formats))).select(
         "id",
         empty_to_null("country").alias("country"),
@@ -97,8 +100,7 @@ def country_formats(cleaned: DataFrame) -> DataFrame:
         "local_length": F.when(~international, length),
     }
     votes = (
-        cleaned.where(F.col("country_key").isNotNull())
-        .withColumns(traits)
+        cleaned.withColumns(traits)
         .unpivot("country_key", list(traits), "trait", "value")
         .groupBy("country_key", "trait", "value")
         .agg(F.count("value").alias("votes"))
@@ -148,7 +150,7 @@ def _split_address(records: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "house_number": F.upper(
-                    F.coalesce(_extract("line", _LEADING_NUMBER), _extract("line", _TRAILING_NUMBER))
+                    F.coalesce(*(_extract("line", n) for n in (_LEADING_NUMBER, _TRAILING_NUMBER)))
                 ),
                 "line": F.when(leading, F.regexp_replace("line", _LEADING_NUMBER, "")).otherwise(
                     F.regexp_replace("line", _TRAILING_NUMBER, "")
@@ -166,7 +168,7 @@ def _split_address(records: DataFrame) -> DataFrame:
 
 
 def _format_postal_code(records: DataFrame) -> DataFrame:
-    """Re-space a code to its country's shape, restore a lost leading zero, split off an extension."""
+    """Space a code as its country does, restore a lost leading zero, split off an extension."""
     code, shape, compact = F.col("postal_code"), F.col("usual_shape"), F.col("compact")
     bare_shape = F.col("bare_shape")
     length = F.length(bare_shape)
@@ -175,7 +177,8 @@ def _format_postal_code(records: DataFrame) -> DataFrame:
     has_extension = code.contains("-") & (_shape(first_part) == shape)
 
     gap = F.regexp_instr(shape, F.lit("[ -]"))
-    spaced = F.concat(F.left(compact, gap - 1), F.substr(shape, gap, F.lit(1)), F.substr(compact, gap))
+    separator = F.substr(shape, gap, F.lit(1))
+    spaced = F.concat(F.left(compact, gap - 1), separator, F.substr(compact, gap))
     fitted = F.when(_shape(compact) == bare_shape, F.when(gap > 0, spaced).otherwise(compact))
     status = (
         F.when(code.isNull(), "missing")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hoplake.plans import stages
+from hoplake.plans.inputs import lake_with_bronze
 from hoplake.plans.lake import BREWERIES, Lake
-from hoplake.plans.queries import lake_with_bronze
 from hoplake.quality import addresses, bronze, records, repair
 from hoplake.sources.tables import load
 

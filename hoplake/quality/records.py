@@ -9,6 +9,7 @@ from hoplake.functions.text import lower_trimmed, to_double
 from hoplake.operators.columns import null_if_empty
 from hoplake.operators.joins import skew_join
 from hoplake.schemas import GOLD_KEYS, RECORD_FIELDS
+from hoplake.sources.scratch import materialize
 
 
 def profile_columns(records: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def repeated_ids(records: DataFrame) -> DataFrame:
     """Ids with several `records`: in how many different `versions` and `gold_groups` they occur."""
     named = records.where(F.col("id").isNotNull())
     # Few ids repeat. Finding them from the id column alone spares grouping every whole record.
-    repeated = named.groupBy("id").count().where(F.col("count") > 1)
+    repeated = materialize(named.groupBy("id").count().where(F.col("count") > 1))
     versions = skew_join(named, repeated, ["id"], "left_semi").groupBy(*RECORD_FIELDS).count()
     groups = (
         null_if_empty(versions, "country")

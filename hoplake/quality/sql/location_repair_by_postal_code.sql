@@ -8,7 +8,7 @@ LEFT JOIN LATERAL (
     SELECT donor.state, donor.city
     FROM brewery_records AS donor
     WHERE donor.country = record.country AND donor.postal_code = record.postal_code
-        AND donor.country <> '' AND donor.postal_code <> '' AND donor.state <> '' AND donor.city <> ''
+        AND '' NOT IN (donor.country, donor.postal_code, donor.state, donor.city)
         AND donor.state = coalesce(record.state, donor.state)
         AND donor.city = coalesce(record.city, donor.city)
     GROUP BY donor.state, donor.city

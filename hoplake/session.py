@@ -19,7 +19,8 @@ def build_session(
     name: str = "hoplake", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the library's defaults. Without `master`, spark-submit decides."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    settings = {**DEFAULT_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(name).config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -43,7 +43,8 @@ class RecordedApi:
 
     def run_dates(self) -> list[date]:
         """The recorded dates in ascending order; at most one per calendar day."""
-        return sorted(row.run_date for row in self.responses.select("run_date").distinct().collect())
+        dates = self.responses.select("run_date").distinct()
+        return sorted(row.run_date for row in dates.collect())
 
     def fetch(self, run_date: date) -> DataFrame:
         return self._replay(self.responses.where(F.col("run_date") == run_date))

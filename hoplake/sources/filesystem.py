@@ -19,7 +19,7 @@ class TemporaryFolder(NamedTuple):
 
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, for which PySpark has no wrapper."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,6 +28,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names of a folder's entries that match a glob pattern."""
+    files, location = _locate(spark, f"{folder}/{pattern}")
+    return [status.getPath().getName() for status in files.globStatus(location) or ()]
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    files, location = _locate(spark, path)
+    if not files.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     files, location = _locate(spark, path)
     stream = files.create(location, True)

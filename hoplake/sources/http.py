@@ -2,10 +2,10 @@
 
 import json
 import logging
-import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from http.client import HTTPException
+from time import sleep
 from typing import Any, NamedTuple
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
@@ -62,7 +62,7 @@ def http_get(request: Mapping[str, Any], attempt: int, timeout_s: float) -> Resp
     except (HTTPException, ValueError) as error:
         raise ConnectionError(repr(error)) from error
     try:
-        return Response(status, content.decode(charset).removeprefix("﻿"))
+        return Response(status, content.decode(charset).removeprefix("\N{BYTE ORDER MARK}"))
     except (UnicodeDecodeError, LookupError):
         return Response(status, None)
 
@@ -96,7 +96,7 @@ def fetch_json(
 def _fetch_page(request: Mapping[str, Any], policy: RetryPolicy, transport: Transport) -> dict:
     for attempt in range(1, policy.attempts + 1):
         if attempt > 1:
-            time.sleep(policy.delay_s)
+            sleep(policy.delay_s)
         try:
             status, body = transport(request, attempt, policy.timeout_s)
         except OSError as error:

@@ -4,14 +4,19 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoplake.operators.columns import empty_frame
 from hoplake.operators.joins import skew_join
+from hoplake.session import overridden
 from hoplake.sources import filesystem
 
+# Opening a file takes a while however little goes into it, so small partitions should not all be
+# given to one task.
+_WRITE_IN_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -45,7 +50,7 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. Partitions that `rows` lack disappear."""
-        _overwriting(self._balanced(rows), "static").parquet(self.path, partitionBy=self.partition_by)
+        self._write(self._balanced(rows), "static")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows` and leave the files of all others alone.
@@ -53,7 +58,7 @@ class PartitionedTable:
         Spark swaps the new folders in only after every task has succeeded, so `rows` may be
         computed from this same table and a failed job changes nothing.
         """
-        _overwriting(self._balanced(rows), "dynamic").parquet(self.path, partitionBy=self.partition_by)
+        self._write(self._balanced(rows), "dynamic")
 
     def replace_partitions(self, rows: DataFrame, values: Collection) -> None:
         """Make the given partitions hold exactly their share of `rows`, even if that is nothing."""
@@ -61,7 +66,7 @@ class PartitionedTable:
         # Wrapped in a struct because collect_set skips nulls.
         partitions = F.collect_set(F.struct(self.partition_by)).alias("partitions")
         rows = self._balanced(rows.where(self._partition_in(values))).observe(written, partitions)
-        _overwriting(rows, "dynamic").parquet(self.path, partitionBy=self.partition_by)
+        self._write(rows, "dynamic")
         if emptied := set(values).difference(row[0] for row in written.get["partitions"]):
             self._truncate_partitions(emptied)
 
@@ -70,8 +75,7 @@ class PartitionedTable:
 
         A table that is written this way cannot also be overwritten by partition or merged into.
         """
-        numbered = self._balanced(rows).withColumn("batch", F.lit(batch_id))
-        _overwriting(numbered, "dynamic").parquet(self.path, partitionBy=[self.partition_by, "batch"])
+        self._write(self._balanced(rows).withColumn("batch", F.lit(batch_id)), "dynamic", "batch")
 
     def merge(self, changes: DataFrame, keys: Sequence[str], deleted: str | None = None) -> None:
         """Remove every stored row whose `keys` occur in `changes`, then add the rows of `changes`.
@@ -96,6 +100,23 @@ class PartitionedTable:
             kept = skew_join(stored, changed_keys, keys, "left_anti")
             self.replace_partitions(kept.union(added), touched)
 
+    def recovered(self) -> "PartitionedTable":
+        """This table, ready for a job that rewrites it from its own rows. Needs a single writer.
+
+        Spark swaps a partition in by dropping the old folder and then renaming the staged one. If
+        the application died between the two, the staged folder is the only copy and is put in
+        place now. Every partition is then whole, in its old state or its new one.
+        """
+        for job in filesystem.names_in(self.spark, self.path, ".spark-staging-*"):
+            staging = f"{self.path}/{job}"
+            if not filesystem.exists(self.spark, f"{staging}/_SUCCESS"):
+                continue
+            for folder in filesystem.names_in(self.spark, staging, f"{self.partition_by}=*"):
+                if not filesystem.exists(self.spark, f"{self.path}/{folder}"):
+                    filesystem.rename(self.spark, f"{staging}/{folder}", f"{self.path}/{folder}")
+            filesystem.rename(self.spark, f"{staging}/_SUCCESS", f"{staging}/_RECOVERED")
+        return self
+
     def _partition_in(self, values: Collection) -> Column:
         column = F.col(self.partition_by)
         named = column.isin([value for value in values if value is not None])
@@ -105,6 +126,11 @@ class PartitionedTable:
         """Gives a small partition one file and spreads a dominant one over many tasks."""
         return rows.select(*self.schema.names).hint("rebalance", self.partition_by)
 
+    def _write(self, rows: DataFrame, mode: str, *subfolders: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+        with overridden(rows.sparkSession, _WRITE_IN_PARALLEL):
+            writer.partitionBy(self.partition_by, *subfolders).parquet(self.path)
+
     def _truncate_partitions(self, values: Collection) -> None:
         """Overwrite partitions with no rows, which a dynamic overwrite has no way to express."""
         if not self.exists():
@@ -113,7 +139,3 @@ class PartitionedTable:
         nothing = empty_frame(self.spark, self.schema).drop(self.partition_by)
         for (uri,) in self.read_partitions(values).select(folder).distinct().collect():
             nothing.write.mode("overwrite").parquet(unquote(uri))
-
-
-def _overwriting(rows: DataFrame, mode: str) -> DataFrameWriter:
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", mode)

@@ -6,11 +6,13 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from hoplake.plans.lake import Lake
 from hoplake.schemas import INPUT_TABLES
 from hoplake.session import overridden
 from hoplake.sources import filesystem
+from hoplake.sources.parquet import PartitionedTable
 from hoplake.sources.scratch import materialize, scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -40,6 +42,12 @@ class StreamJob(ABC):
     def __init__(self, lake: Lake, buckets: int = 64):
         self.lake = lake
         self.buckets = buckets
+        self._tables: list[PartitionedTable] = []
+        self.declare_tables()
+
+    @abstractmethod
+    def declare_tables(self) -> None:
+        """Set an attribute, made by `own_table`, for each table that the job keeps."""
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """The streaming part of the job. Its new and updated rows make up each batch."""
@@ -63,6 +71,8 @@ class StreamJob(ABC):
         """
         spark, folder = self.lake.spark, f"{self.lake.root}/checkpoints/{self.name}"
         self._require_same_buckets(f"{folder}/buckets")
+        for table in self._tables:
+            table.recovered()
         rows = spark.readStream.schema(INPUT_TABLES[self.feed]).parquet(inbox)
         writer = (
             self.transform(rows)
@@ -77,6 +87,11 @@ class StreamJob(ABC):
         with overridden(spark, settings):
             return writer.start()
 
+    def own_table(self, name: str, schema: StructType, partition_by: str) -> PartitionedTable:
+        """A table of the lake that only this job writes."""
+        self._tables.append(self.lake.table(name, schema, partition_by))
+        return self._tables[-1]
+
     def bucket_of(self, key: str) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 

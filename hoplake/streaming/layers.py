@@ -10,7 +10,6 @@ from hoplake.functions.clock import hour_start, utc_day
 from hoplake.functions.logic import any_null
 from hoplake.operators.gates import complete_rows, rows_missing_any
 from hoplake.schemas import DATE, FLAG, INT, LONG, TIME, schema_of
-from hoplake.sources.parquet import PartitionedTable
 from hoplake.sources.raw import parse_pages
 from hoplake.streaming.job import StreamJob
 
@@ -23,15 +22,13 @@ class BronzeToSilver(StreamJob):
     name = "bronze_to_silver"
     feed = "bronze_pages"
 
-    @property
-    def silver(self) -> PartitionedTable:
-        schema = schema_of(schema_of(line_id=LONG), self.lake.silver.schema)
-        return self.lake.table("streamed_silver", schema)
-
-    @property
-    def quarantine(self) -> PartitionedTable:
-        like = self.lake.quarantine
-        return self.lake.table("streamed_quarantine", like.schema, like.partition_by)
+    def declare_tables(self) -> None:
+        silver, quarantine = self.lake.silver, self.lake.quarantine
+        traced = schema_of(schema_of(line_id=LONG), silver.schema)
+        self.silver = self.own_table("streamed_silver", traced, silver.partition_by)
+        self.quarantine = self.own_table(
+            "streamed_quarantine", quarantine.schema, quarantine.partition_by
+        )
 
     def transform(self, rows: DataFrame) -> DataFrame:
         dataset = self.lake.dataset
@@ -56,10 +53,9 @@ class SilverUpsert(StreamJob):
     name = "silver_upsert"
     feed = "brewery_updates"
 
-    @property
-    def table(self) -> PartitionedTable:
+    def declare_tables(self) -> None:
         schema = schema_of(self.lake.silver.schema, update_id=LONG, fetched_at=TIME, bucket=INT)
-        return self.lake.table("current_silver", schema, partition_by="bucket")
+        self.table = self.own_table("current_silver", schema, "bucket")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         updates = self.lake.dataset.refine(rows.where(F.isnotnull("id")).drop("published_at"))
@@ -80,28 +76,31 @@ class GoldCounts(StreamJob):
     name = "gold_counts"
     feed = "brewery_records"
 
+    def declare_tables(self) -> None:
+        gold = self.lake.gold
+        self.table = self.own_table("streamed_gold", gold.schema, gold.partition_by)
+
     def transform(self, rows: DataFrame) -> DataFrame:
         dataset = self.lake.dataset
         return dataset.aggregate(complete_rows(dataset.refine(rows), dataset.required))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.lake.gold.merge(batch, self.lake.dataset.gold_keys)
+        self.table.merge(batch, self.lake.dataset.gold_keys)
 
     def result(self) -> DataFrame:
-        return self.lake.gold.read()
+        return self.table.read()
 
 
 class ValidationWindows(StreamJob):
-    """Counts all, invalid and late updates per hour of fetching. Repeats and deletes are left out."""
+    """Counts all, invalid and late updates per hour of fetching, without repeats and deletes."""
 
     name = "validation_windows"
     feed = "brewery_updates"
 
-    @property
-    def table(self) -> PartitionedTable:
+    def declare_tables(self) -> None:
         counts = dict.fromkeys(("records", "invalid_records", "late_records"), LONG)
         schema = schema_of(hour_start=TIME, **counts, passed=FLAG, day=DATE)
-        return self.lake.table("validation_windows", schema, partition_by="day")
+        self.table = self.own_table("validation_windows", schema, "day")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         dataset = self.lake.dataset

@@ -1,6 +1,7 @@
 """Feeding a stored table through a streaming job, as a backfill does."""
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,17 +9,22 @@ from pyspark.sql import functions as F
 from hoplake.functions.clock import slot_number
 from hoplake.plans.lake import Lake
 from hoplake.streaming.job import StreamJob
-from datetime import timedelta
 
 DELIVERIES = 3
-# The column that tells when a row of each feed arrived. Other feeds arrive in no particular order.
-_ARRIVAL = {"bronze_pages": "landed_at", "brewery_updates": "published_at", "run_events": "published_at"}
+# The column that tells when a row of a feed arrived. Other feeds arrive in no particular order.
+_ARRIVAL = {
+    "bronze_pages": "landed_at",
+    "brewery_updates": "published_at",
+    "run_events": "published_at",
+}
 _ROWS_PER_PARTITION = 100_000
 _MAX_BUCKETS = 4096
 
 
-def replay(job_type: type[StreamJob], lake: Lake, rows: DataFrame, deliveries: int = DELIVERIES) -> StreamJob:
-    """Deliver all of `rows` to a new job in several parts, in order of arrival.
+def replay(
+    job_type: type[StreamJob], lake: Lake, rows: DataFrame, deliveries: int = DELIVERIES
+) -> StreamJob:
+    """Deliver all of `rows` to a new job in parts of about equal size, in order of arrival.
 
     The job stops after each delivery and resumes from its checkpoint for the next. Its state and
     tables are partitioned to suit the number of rows.
@@ -35,11 +41,10 @@ def replay(job_type: type[StreamJob], lake: Lake, rows: DataFrame, deliveries: i
 
 
 def _plan_deliveries(rows: DataFrame, arrival: str | None, deliveries: int) -> tuple[int, Column]:
-    """The number of rows, and each row's delivery: one of equal spans of the arrival time."""
+    """The number of rows, and the number of the delivery that each row belongs to."""
     if arrival is None:
         return rows.count(), F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
-    second = slot_number(arrival, timedelta(seconds=1))
-    count, first, last = rows.agg(F.count("*"), F.min(second), F.max(second)).first()
-    if first is None:
-        return count, F.lit(0)
-    return count, F.zeroifnull(F.floor((second - first) * deliveries / (last - first + 1)))
+    second = F.zeroifnull(slot_number(arrival, timedelta(seconds=1)))
+    shares = [(number + 1) / deliveries for number in range(deliveries)]
+    count, ends = rows.agg(F.count("*"), F.percentile_approx(second, shares, 100)).first()
+    return count, sum(((second > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))

@@ -12,7 +12,6 @@ from hoplake.monitoring.run_table import EVENT_ORDER, run_block
 from hoplake.monitoring.states import FAILED, FINISHED, in_state, outcome_counts
 from hoplake.operators.joins import skew_join, union_all
 from hoplake.schemas import DATE, INT, LONG, TEXT, TIME, schema_of
-from hoplake.sources.parquet import PartitionedTable
 from hoplake.sources.scratch import materialize
 from hoplake.streaming.job import StreamJob
 
@@ -21,18 +20,14 @@ _DAY = timedelta(days=1)
 
 
 class LatestStatus(StreamJob):
-    """Keeps each workflow's latest runs and their current state. A run's newest event describes it."""
+    """Keeps each workflow's latest runs, each as its newest event describes it."""
 
     name = "latest_status"
     feed = "run_events"
 
-    @property
-    def runs(self) -> PartitionedTable:
-        return self.lake.table("streamed_runs", schema_of(_RUN, block=INT), partition_by="block")
-
-    @property
-    def status(self) -> PartitionedTable:
-        return self.lake.table("latest_status", schema_of(_RUN, bucket=INT), partition_by="bucket")
+    def declare_tables(self) -> None:
+        self.runs = self.own_table("streamed_runs", schema_of(_RUN, block=INT), "block")
+        self.status = self.own_table("latest_status", schema_of(_RUN, bucket=INT), "bucket")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*_RUN.names), F.struct(*EVENT_ORDER))
@@ -46,7 +41,8 @@ class LatestStatus(StreamJob):
         # A leader whose workflow or date was corrected may hand its place back to an older run.
         # Only then do the other stored runs have to be read.
         identity = ["dag_run_id", "dag_id", "execution_date"]
-        corrected = leaders.join(batch, "dag_run_id", "left_semi").join(batch, identity, "left_anti")
+        updated = leaders.join(batch, "dag_run_id", "left_semi")
+        corrected = updated.join(batch, identity, "left_anti")
         if not corrected.isEmpty():
             workflows = corrected.select("dag_id").distinct()
             older = skew_join(self.runs.read().drop("block"), workflows, ["dag_id"], "left_semi")
@@ -65,10 +61,9 @@ class OutcomeWindows(StreamJob):
     name = "outcome_windows"
     feed = "run_events"
 
-    @property
-    def table(self) -> PartitionedTable:
+    def declare_tables(self) -> None:
         schema = schema_of(window_start=TIME, fail=LONG, success=LONG, day=DATE)
-        return self.lake.table("outcome_windows", schema, partition_by="day")
+        self.table = self.own_table("outcome_windows", schema, "day")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return (
@@ -98,17 +93,13 @@ class RunCompletion(StreamJob):
     name = "run_completion"
     feed = "run_events"
 
-    @property
-    def events(self) -> PartitionedTable:
-        schema = schema_of(event_id=LONG, dag_run_id=LONG, state=TEXT, event_time=TIME, day=DATE)
-        return self.lake.table("completion_events", schema, partition_by="day")
-
-    @property
-    def outcomes(self) -> PartitionedTable:
-        schema = schema_of(
+    def declare_tables(self) -> None:
+        event = schema_of(event_id=LONG, dag_run_id=LONG, state=TEXT, event_time=TIME, day=DATE)
+        outcome = schema_of(
             event_id=LONG, dag_run_id=LONG, started_at=TIME, ended_at=TIME, outcome=TEXT, day=DATE
         )
-        return self.lake.table("run_completions", schema, partition_by="day")
+        self.events = self.own_table("completion_events", event, "day")
+        self.outcomes = self.own_table("run_completions", outcome, "day")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("day", utc_day("event_time")).select(*self.events.schema.names)
@@ -141,17 +132,13 @@ class FailureIncidents(StreamJob):
     name = "failure_incidents"
     feed = "run_events"
 
-    @property
-    def failures(self) -> PartitionedTable:
-        schema = schema_of(event_id=LONG, dag_run_id=LONG, dag_id=TEXT, event_time=TIME, day=DATE)
-        return self.lake.table("failure_events", schema, partition_by="day")
-
-    @property
-    def table(self) -> PartitionedTable:
-        schema = schema_of(
+    def declare_tables(self) -> None:
+        failure = schema_of(event_id=LONG, dag_run_id=LONG, dag_id=TEXT, event_time=TIME, day=DATE)
+        incident = schema_of(
             dag_id=TEXT, first_failure=TIME, last_failure=TIME, failures=LONG, runs=LONG, bucket=INT
         )
-        return self.lake.table("failure_incidents", schema, partition_by="bucket")
+        self.failures = self.own_table("failure_events", failure, "day")
+        self.table = self.own_table("failure_incidents", incident, "bucket")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         failures = rows.where(in_state(FAILED) & F.isnotnull("dag_id"))

@@ -1,13 +1,17 @@
 """Building small tables and comparing results."""
 
+import io
+import itertools
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -64,6 +68,29 @@ def assert_matches_statement(df: DataFrame, name: str, data_dir: str) -> None:
     assert_same_rows(df, result.fetchall())
 
 
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def stopping_after(
+    owner: type, method: str, calls: int, surfaces_as: type[Exception] = RuntimeError
+) -> Iterator[None]:
+    """Make the block die right after a method's n-th call, and check that it did."""
+    original, counter = getattr(owner, method), itertools.count(1)
+
+    def stopping(*args):
+        original(*args)
+        if next(counter) == calls:
+            raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(surfaces_as, match="stopped by"):
+        patch.setattr(owner, method, stopping)
+        yield
+
+
 def data_files(folder: str | Path) -> dict[str, int]:
     """The data files below a folder with their modification times, to see what a job rewrote."""
     files = Path(folder).rglob("part-*")
