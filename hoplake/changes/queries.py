@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from hoplake.changes import history, snapshots, updates
 from hoplake.plans.inputs import lake_with_silver, silver_rows
-from hoplake.plans.lake import Lake
+from hoplake.plans.lake import BREWERIES, Lake
+from hoplake.quality.repair import most_complete_versions
 from hoplake.sources.tables import load
 
 
@@ -24,6 +25,14 @@ def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.gold_with_previous_counts(lake)
 
 
+def update_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields the updates would fill, clear or alter, to catch a bad feed before merging."""
+    known = most_complete_versions(load(spark, data_dir, "brewery_records"))
+    newest = updates.winning_updates(load(spark, data_dir, "brewery_updates"))
+    updated = newest.where(~F.col("is_deleted"))
+    return updates.field_changes(BREWERIES.refine(known), BREWERIES.refine(updated))
+
+
 def silver_replace_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored silver after each daily pull has replaced the countries that it contains."""
     lake, pulls = Lake.temporary(spark), load(spark, data_dir, "brewery_snapshots")
@@ -49,10 +58,15 @@ def silver_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts per country and type for every pull. Sudden drops expose incomplete pulls."""
+    """Counts per country and type for every pull, with the change since the pull before."""
     return snapshots.daily_trend(load(spark, data_dir, "brewery_snapshots"))
 
 
+def incomplete_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pulls that lack over half of a country, and would wipe it out if they replaced silver."""
+    return snapshots.shortfalls(load(spark, data_dir, "brewery_snapshots"))
+
+
 def type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How breweries move between types, such as from planned to open or from open to closed."""
     return snapshots.transitions(load(spark, data_dir, "brewery_snapshots"))

@@ -90,20 +90,24 @@ def differences(snapshots: DataFrame) -> DataFrame:
 def daily_trend(snapshots: DataFrame) -> DataFrame:
     """Rows per pull, country and type, 0 included, with the change since the pull before."""
     keys = ["country", "brewery_type"]
-    series = (
-        null_if_empty(snapshots, "country")
-        .groupBy(*keys, "snapshot_date")
-        .count()
-        .groupBy(*keys)
-        .agg(F.map_from_entries(F.collect_list(F.struct("snapshot_date", "count"))).alias("counts"))
-    )
     earlier = F.lag("count").over(Window.partitionBy(*keys).orderBy("snapshot_date"))
     change = F.col("count") - earlier
-    count = F.zeroifnull(F.try_element_at("counts", "snapshot_date"))
+    return _counts_per_pull(snapshots, keys).withColumns(
+        {"count_change": change, "change_rate": F.try_divide(change, earlier)}
+    )
+
+
+def shortfalls(snapshots: DataFrame, min_share: float = 0.5, recent_pulls: int = 7) -> DataFrame:
+    """Countries of which a pull has under `min_share` of the most that a recent pull had.
+
+    Unlike the change since the pull before, this also flags the second bad pull in a row.
+    """
+    recent = Window.partitionBy("country").orderBy("snapshot_date").rowsBetween(-recent_pulls, -1)
     return (
-        series.withColumn("snapshot_date", F.explode(Pulls.of(snapshots).as_array()))
-        .select("snapshot_date", *keys, count.alias("count"))
-        .withColumns({"count_change": change, "change_rate": F.try_divide(change, earlier)})
+        _counts_per_pull(snapshots, ["country"])
+        .withColumnRenamed("count", "records")
+        .withColumn("expected_records", F.max("records").over(recent))
+        .where(F.col("records") < min_share * F.col("expected_records"))
     )
 
 
@@ -132,3 +136,17 @@ def dated_silver(lake: Lake) -> PartitionedTable:
 def replace_countries(lake: Lake, snapshot: DataFrame) -> None:
     """Load one pull, replacing the countries it contains. Files of the others are not touched."""
     dated_silver(lake).overwrite_partitions(lake.dataset.refine(snapshot))
+
+
+def _counts_per_pull(snapshots: DataFrame, keys: list[str]) -> DataFrame:
+    """A `count` for every pull and every combination of `keys` that occurs in any of them."""
+    series = (
+        null_if_empty(snapshots, "country")
+        .groupBy(*keys, "snapshot_date")
+        .count()
+        .groupBy(*keys)
+        .agg(F.map_from_entries(F.collect_list(F.struct("snapshot_date", "count"))).alias("counts"))
+    )
+    count = F.zeroifnull(F.try_element_at("counts", "snapshot_date"))
+    every_pull = series.withColumn("snapshot_date", F.explode(Pulls.of(snapshots).as_array()))
+    return every_pull.select("snapshot_date", *keys, count.alias("count"))

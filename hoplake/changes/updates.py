@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.operators.grouping import first_per_key
@@ -72,6 +72,31 @@ def gold_with_previous_counts(lake: Lake) -> DataFrame:
     return gold.withColumn("previous_count", F.coalesce("previous_count", "count"))
 
 
+def field_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per field, for how many of the ids in both tables it was filled, cleared or altered.
+
+    Each table has one row per `id`, and `after` has all columns of `before`.
+    """
+
+    def change(name: str) -> Column:
+        old, new = F.col(f"before.{name}"), F.col(f"after.{name}")
+        return F.struct(
+            F.lit(name).alias("field_name"),
+            (old.isNull() & new.isNotNull()).alias("filled"),
+            (old.isNotNull() & new.isNull()).alias("cleared"),
+            (old != new).alias("altered"),
+        )
+
+    kinds = (F.count_if(kind).alias(kind) for kind in ("filled", "cleared", "altered"))
+    return (
+        before.alias("before")
+        .join(after.alias("after"), "id")
+        .select(F.inline(F.array(*(change(name) for name in before.columns if name != "id"))))
+        .groupBy("field_name")
+        .agg(F.count("*").alias("listings"), *kinds)
+    )
+
+
 def _tracked_gold(lake: Lake) -> PartitionedTable:
     """Gold with two more columns, which are null after a rebuild and which other readers ignore."""
     gold = lake.gold

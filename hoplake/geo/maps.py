@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.functions.logic import all_filled
-from hoplake.functions.sphere import great_circle_km
 from hoplake.geo.sites import POINT, located, with_point
 from hoplake.operators.columns import null_if_empty
-from hoplake.operators.joins import skew_join
 from hoplake.operators.quantiles import exact_percentiles
 from hoplake.operators.sampling import stratified_sample
 from hoplake.schemas import CITY_KEYS
-from hoplake.sources.scratch import materialize
 
 
 def grid_density(records: DataFrame, zooms: Sequence[int] = (0, 3, 6)) -> DataFrame:
@@ -47,22 +44,6 @@ def city_markers(records: DataFrame) -> DataFrame:
     return sizes.join(medians, list(CITY_KEYS), "left")
 
 
-def misplaced(records: DataFrame, max_km: float = 100, min_located: int = 5) -> DataFrame:
-    """Records more than `max_km` from their city's marker, in cities with enough points to tell."""
-    centres = materialize(
-        city_markers(records)
-        .where(F.col("located") >= min_located)
-        .select(*CITY_KEYS, F.struct(*POINT).alias("centre"))
-    )
-    rows = located(records.where(all_filled(CITY_KEYS)))
-    distance = great_circle_km(*POINT, "centre.latitude", "centre.longitude")
-    return (
-        skew_join(rows, centres, CITY_KEYS)
-        .select("id", *CITY_KEYS, *POINT, distance.alias("distance_km"))
-        .where(F.col("distance_km") > max_km)
-    )
-
-
 def sample_by_country(records: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
     """Up to `size` located listings per country, with the `weight` that each one stands for."""
     listings = located(null_if_empty(records, "country").where(F.isnotnull("id")))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoplake.geo import maps
+from hoplake.geo import maps, misplaced
 from hoplake.geo.sites import sites
 from hoplake.operators.nearest import nearest_neighbours
 from hoplake.operators.proximity import chain_within, count_within
@@ -27,7 +27,12 @@ def city_map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def misplaced_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records plotted over 100 km from the rest of their city, as after swapping the axes."""
-    return maps.misplaced(load(spark, data_dir, "brewery_records"))
+    return misplaced.far_from_city(load(spark, data_dir, "brewery_records"))
+
+
+def coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusable and misplaced coordinates, corrected where a simple slip explains them."""
+    return misplaced.corrections(load(spark, data_dir, "brewery_records"))
 
 
 def map_stratified_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

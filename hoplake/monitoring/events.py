@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hoplake.functions.clock import slot_number
 from hoplake.monitoring.states import FINISHED, RUNNING, in_state
 from hoplake.operators.joins import skew_join
-from hoplake.operators.ordered import fill_backward
+from hoplake.operators.ordered import next_value
 
 RUN_DEADLINE = timedelta(hours=1)
 INCIDENT_GAP = timedelta(hours=6)
@@ -31,7 +31,7 @@ def completions(events: DataFrame, now: Column, deadline: timedelta = RUN_DEADLI
         F.when(is_end, F.struct("event_time", "state")).alias("end"),
     )
     # Starts sort before ends of the same moment, so such an end still counts.
-    matched = fill_backward(marks, ["dag_run_id"], ["event_time", "is_end", "event_id"], "end")
+    matched = next_value(marks, ["dag_run_id"], ["event_time", "is_end", "event_id"], "end")
     due = F.col("event_time") + deadline
     end = F.when(F.col("end.event_time") <= due, F.col("end"))
     return matched.where(~F.col("is_end")).select(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hoplake.functions.clock import seconds_between, utc_day
 from hoplake.functions.logic import any_null
 from hoplake.monitoring.states import FAILED, FINISHED, PENDING, SUCCESS, in_state, runs_in_state
-from hoplake.operators.ordered import fill_backward
+from hoplake.operators.ordered import next_value
 
 
 def overview(catalog: DataFrame, runs: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def streaks(runs: DataFrame) -> DataFrame:
         .where(~any_null(["dag_id", "execution_date"]))
         .select("dag_id", *order, "state", F.when(in_state(SUCCESS), position).alias("recovery"))
     )
-    failures = runs_in_state(fill_backward(finished, ["dag_id"], order, "recovery"), FAILED)
+    failures = runs_in_state(next_value(finished, ["dag_id"], order, "recovery"), FAILED)
     return (
         failures.groupBy("dag_id", "recovery")
         .agg(

@@ -107,6 +107,16 @@ def run_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.duration_percentiles(load(spark, data_dir, "dag_run"))
 
 
+def stuck_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queued and running runs that have taken far longer than their workflow usually does."""
+    return timing.stuck(load(spark, data_dir, "dag_run"))
+
+
+def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that overlapped their workflow's next run, so that both wrote to the same tables."""
+    return timing.overlaps(load(spark, data_dir, "dag_run"))
+
+
 def run_concurrency_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greatest number of runs active at once in each hour, to see when schedules pile up."""
     return timing.concurrency_peaks(load(spark, data_dir, "dag_run"))

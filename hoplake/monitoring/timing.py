@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake.functions.clock import hour_start, seconds_between, slot_number
-from hoplake.monitoring.states import is_timed
+from hoplake.monitoring.states import PENDING, is_timed, runs_in_state
+from hoplake.operators.joins import skew_join
+from hoplake.operators.ordered import next_value
 from hoplake.operators.quantiles import exact_percentiles
 
 _HOUR = timedelta(hours=1)
@@ -39,6 +41,36 @@ def duration_percentiles(runs: DataFrame) -> DataFrame:
     )
 
 
+def stuck(runs: DataFrame, factor: float = 3, at_least: timedelta = _HOUR) -> DataFrame:
+    """Pending runs older than both `at_least` and `factor` times their workflow's 95th percentile.
+
+    Age is taken at the history's latest update, so an old extract does not make every run stuck.
+    """
+    usual = duration_percentiles(runs).select("dag_id", "p95_seconds")
+    since = F.coalesce("start_date", "queued_at")
+    age = seconds_between(since, runs.select(F.max("updated_at")).scalar()).cast("double")
+    pending = runs_in_state(runs, *PENDING).select(
+        "id", "dag_id", "state", since.alias("pending_since"), age.alias("pending_seconds")
+    )
+    limit = F.greatest(factor * F.col("p95_seconds"), F.lit(at_least.total_seconds()))
+    return skew_join(pending, usual, ["dag_id"], "left").where(F.col("pending_seconds") > limit)
+
+
+def overlaps(runs: DataFrame) -> DataFrame:
+    """Runs that were still going when their workflow's next run started, and for how long."""
+    order = ["start_date", "id"]
+    spans = runs.where(F.isnotnull("dag_id") & (F.col("end_date") > F.col("start_date"))).select(
+        "dag_id", *order, "end_date", F.struct(*order, "end_date").alias("next")
+    )
+    overlap = seconds_between("next.start_date", F.least("end_date", "next.end_date"))
+    return (
+        next_value(spans, ["dag_id"], order, "next")
+        .where(F.col("next.start_date") < F.col("end_date"))
+        .select("id", "dag_id", "next.id", overlap.cast("double"))
+        .toDF("id", "dag_id", "next_run_id", "overlap_seconds")
+    )
+
+
 def concurrency_peaks(runs: DataFrame) -> DataFrame:
     """Per clock hour: the runs active in it, the most at one moment, and the first such moment.
 

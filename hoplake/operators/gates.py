@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.errors import EmptyInputError, InvalidRowsError
@@ -41,16 +41,15 @@ def check_fields(df: DataFrame, required: Sequence[str]) -> DataFrame:
     return counts.withColumn("passed", F.col("invalid_rows") == 0)
 
 
-def report_fields(df: DataFrame, required: Sequence[str], label: str) -> Row:
-    """Run `check_fields`, log what it found and return its row."""
-    result = check_fields(df, required).first()
+def log_invalid_rows(check: DataFrame, label: str) -> int:
+    """Log what `check_fields` found in a table, and return the number of invalid rows."""
+    result = check.first()
     level = logging.INFO if result.passed else logging.WARNING
     log.log(level, "%d of %d rows of %s are invalid", result.invalid_rows, result.total_rows, label)
-    return result
+    return result.invalid_rows
 
 
 def require_fields(df: DataFrame, required: Sequence[str], label: str) -> None:
     """Raise if any row lacks a required field, naming the count and the table."""
-    result = report_fields(df, required, label)
-    if not result.passed:
-        raise InvalidRowsError(result.invalid_rows, label)
+    if invalid_rows := log_invalid_rows(check_fields(df, required), label):
+        raise InvalidRowsError(invalid_rows, label)

@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY = "_join_key"
-
 
 def skew_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -25,9 +23,10 @@ def skew_join(
 
     `how` is "inner", "left", "left_semi" or "left_anti". The columns of `rows` come first.
     """
-    key = F.struct(*keys)
-    packed_lookup = lookup.withColumn(_KEY, key).drop(*keys)
-    return rows.withColumn(_KEY, key).join(packed_lookup, _KEY, how).drop(_KEY)
+    # The hash changes no result, but rows sort much faster by a number than by a struct.
+    packed = {"_key_hash": F.xxhash64(*keys), "_key": F.struct(*keys)}
+    packed_lookup = lookup.withColumns(packed).drop(*keys)
+    return rows.withColumns(packed).join(packed_lookup, list(packed), how).drop(*packed)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

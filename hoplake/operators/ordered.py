@@ -9,13 +9,11 @@ from hoplake.operators.joins import skew_join
 from hoplake.sources.scratch import materialize
 
 
-def fill_backward(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], column: str
-) -> DataFrame:
-    """Replace each null in `column` by the key's next non-null value in `order`, if there is one.
+def next_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
+    """Replace `column` by its first non-null value among the key's later rows in `order`.
 
     A window over `keys` would give all rows of a hot key to one task. Here the rows are cut into
-    sorted chunks of even size and filled chunk by chunk. Only the tail of a chunk needs a value
+    sorted chunks of even size and searched chunk by chunk. Only the tail of a chunk needs a value
     from a later one, and that is looked up among one summary row per key and chunk. `order` must
     be unique within a key.
     """
@@ -38,7 +36,7 @@ def fill_backward(
     rest_of_chunk = (
         Window.partitionBy(*keys, "_chunk")
         .orderBy(*(F.desc(name) for name in order))
-        .rowsBetween(Window.unboundedPreceding, 0)
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     filled = chunks.withColumn(column, F.last(column, True).over(rest_of_chunk))
     return (

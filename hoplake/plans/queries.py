@@ -12,7 +12,8 @@ from hoplake.plans.ledger import Stage
 from hoplake.plans.quarantine import publish_with_quarantine, quarantine_summary
 from hoplake.schemas import DATE, RECORD, REQUIRED_FIELDS, schema_of
 from hoplake.sources.api import RecordedApi
-from hoplake.sources.tables import load
+from hoplake.sources.scratch import materialize
+from hoplake.sources.tables import load, load_spread
 
 
 def _recorded_api(spark: SparkSession, data_dir: str) -> RecordedApi:
@@ -44,8 +45,9 @@ def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether stored silver passes the required-field check, and how many rows do not."""
     silver = lake_with_silver(spark, data_dir).silver
-    result = gates.report_fields(silver.read(), REQUIRED_FIELDS, silver.path)
-    return spark.createDataFrame([result])
+    check = materialize(gates.check_fields(silver.read(), REQUIRED_FIELDS))
+    gates.log_invalid_rows(check, silver.path)
+    return check
 
 
 def silver_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def silver_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows per country after publishing with the invalid records set aside."""
     lake = Lake.temporary(spark)
-    publish_with_quarantine(lake, load(spark, data_dir, "bronze_pages").drop("landed_at"))
+    publish_with_quarantine(lake, load_spread(spark, data_dir, "bronze_pages").drop("landed_at"))
     return quarantine_summary(lake)
 
 

@@ -6,17 +6,17 @@ from hoplake.plans import stages
 from hoplake.plans.inputs import lake_with_bronze
 from hoplake.plans.lake import BREWERIES, Lake
 from hoplake.quality import addresses, bronze, records, repair
-from hoplake.sources.tables import load
+from hoplake.sources.tables import load, load_spread
 
 
 def bronze_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed line classified, to trace invalid silver rows back to their page."""
-    return bronze.audit_payloads(load(spark, data_dir, "bronze_pages"))
+    return bronze.audit_payloads(load_spread(spark, data_dir, "bronze_pages"))
 
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the API really sends, beside those the schema expects."""
-    return bronze.schema_drift(load(spark, data_dir, "bronze_pages"))
+    return bronze.schema_drift(load_spread(spark, data_dir, "bronze_pages"))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +62,4 @@ def location_repair_by_postal_code(spark: SparkSession, data_dir: str) -> DataFr
 
 def address_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address lines, postal codes and phone numbers in consistent parts and national formats."""
-    return addresses.standardize_addresses(load(spark, data_dir, "brewery_records"))
+    return addresses.standardize_addresses(load_spread(spark, data_dir, "brewery_records"))

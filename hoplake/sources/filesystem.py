@@ -28,6 +28,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The names of a folder's entries that match a glob pattern."""
     files, location = _locate(spark, f"{folder}/{pattern}")

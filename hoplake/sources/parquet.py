@@ -2,7 +2,6 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +37,7 @@ class PartitionedTable:
         """The rows stored now, in schema order; none if the table was never written."""
         if not self.exists():
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return self._scan().select(*self.schema.names)
 
     def read_partitions(self, values: Collection) -> DataFrame:
         """The rows of the given partitions. No other partition's files are opened."""
@@ -117,6 +116,9 @@ class PartitionedTable:
             filesystem.rename(self.spark, f"{staging}/_SUCCESS", f"{staging}/_RECOVERED")
         return self
 
+    def _scan(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
     def _partition_in(self, values: Collection) -> Column:
         column = F.col(self.partition_by)
         named = column.isin([value for value in values if value is not None])
@@ -133,9 +135,12 @@ class PartitionedTable:
 
     def _truncate_partitions(self, values: Collection) -> None:
         """Overwrite partitions with no rows, which a dynamic overwrite has no way to express."""
-        if not self.exists():
-            return
-        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
         nothing = empty_frame(self.spark, self.schema).drop(self.partition_by)
-        for (uri,) in self.read_partitions(values).select(folder).distinct().collect():
-            nothing.write.mode("overwrite").parquet(unquote(uri))
+        for value in self.partitions_of(self.read_partitions(values)):
+            self.spark.sql(
+                f"INSERT OVERWRITE {{table}} PARTITION (`{self.partition_by}` = :value)"
+                " SELECT * FROM {nothing}",
+                args={"value": value},
+                table=self._scan(),
+                nothing=nothing,
+            )

@@ -3,8 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hoplake.schemas import INPUT_TABLES
+from hoplake.sources import filesystem
+
+_MEGABYTE = 1 << 20
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """`<data_dir>/<table>.parquet`, a file or a folder, read against its declared schema."""
     return spark.read.schema(INPUT_TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
+
+
+def load_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """`load`, for jobs that work hard on every row: a table of middling size is dealt to all cores.
+
+    Such a table may be a single row group, which only one task can read. A smaller one is done
+    before a shuffle would be, and a larger one has enough splits of its own.
+    """
+    rows, cores = load(spark, data_dir, table), spark.sparkContext.defaultParallelism
+    size = filesystem.size_in_bytes(spark, f"{data_dir}/{table}.parquet")
+    return rows.repartition(cores) if 4 * _MEGABYTE < size < cores * 32 * _MEGABYTE else rows

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hoplake.plans.lake import Lake
-from hoplake.sources.tables import load
+from hoplake.sources.tables import load_spread
 from hoplake.streaming import layers, runs
 from hoplake.streaming.job import StreamJob
 from hoplake.streaming.replay import replay
 
 
 def _replayed(job_type: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(job_type, Lake.temporary(spark), load(spark, data_dir, job_type.feed)).result()
+    rows = load_spread(spark, data_dir, job_type.feed)
+    return replay(job_type, Lake.temporary(spark), rows).result()
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:

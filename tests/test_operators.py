@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hoplake.operators.columns import cast_columns, drop_columns
 from hoplake.operators.components import connected_components
 from hoplake.operators.graphs import heaviest_chains, hops_from
-from hoplake.operators.ordered import fill_backward
+from hoplake.operators.ordered import next_value
 from hoplake.operators.quantiles import exact_percentiles
 from hoplake.operators.sampling import stratified_sample
 from hoplake.operators.similarity import similar_sets
@@ -54,7 +54,7 @@ def test_percentiles_are_exact_however_coarse_the_sketch(spark, accuracy):
     )
 
 
-def test_fill_backward_carries_values_across_chunks(spark):
+def test_next_value_is_carried_across_chunks(spark):
     marks = {"hot": {5, 40, 1500}, "bare": set(), None: {3}}
     sizes = {"hot": 2000, "bare": 10, None: 6}
     rows = [(key, i, i if i in marks[key] else None) for key in sizes for i in range(sizes[key])]
@@ -62,8 +62,8 @@ def test_fill_backward_carries_values_across_chunks(spark):
 
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_same_rows(
-            fill_backward(df, ["key"], ["at"], "mark"),
-            [(key, i, min((m for m in marks[key] if m >= i), default=None)) for key, i, _ in rows],
+            next_value(df, ["key"], ["at"], "mark"),
+            [(key, i, min((m for m in marks[key] if m > i), default=None)) for key, i, _ in rows],
         )
 
 
