@@ -20,46 +20,18 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.functions.logic import any_null, null_count
-from hoplake.functions.text import (
-    empty_to_null,
-    normalized,
-    phone_digits,
-    website_host,
-    website_path,
-    words,
-)
-from hoplake.geo.sites import POINT, with_point
+from hoplake.functions.logic import any_null
+from hoplake.matching.evidence import EVIDENCE, evidence_of, shared_evidence, without_common
 from hoplake.operators.components import label_clusters, links_by_key
-from hoplake.operators.joins import skew_join
-from hoplake.quality.repair import most_complete_versions
 from hoplake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-EVIDENCE = ("name", "address", "phone", "website", "position")
-# Words that vary between listings of one brewery: the article and legal forms.
-NAME_NOISE = ("the", "co", "company", "gmbh", "inc", "limited", "llc", "ltd")
-
-# Positions agree within one cell of about 200 metres.
-_CELLS_PER_DEGREE = 500
-# A host with more pages than this is a platform, and only the page identifies a brewery.
-_MAX_OWN_PAGES = 5
 # Chains share a name or a website and neighbours a position, so one agreement never decides.
 _MIN_AGREEMENTS = 2
+# One name at one place is one brewery, however many listings repeat it.
+_COPIES = {("name", "address"), ("name", "position")}
 _FITTING_STEPS = 200
-_MERGED_TOGETHER = (
-    ("name",),
-    ("brewery_type",),
-    ("country",),
-    ("state", "state_province"),
-    ("city",),
-    ("address_1", "address_2", "address_3"),
-    ("postal_code",),
-    ("phone",),
-    ("website_url",),
-    POINT,
-)
 
 Pattern = tuple[str, ...]
 PATTERNS: list[Pattern] = [
@@ -95,52 +67,6 @@ class MatchModel:
         return [pattern for pattern in enough if not any(set(p) < set(pattern) for p in enough)]
 
 
-def listings_of(records: DataFrame) -> DataFrame:
-    """The most complete version of each id, with coordinates only if they are a valid point."""
-    return with_point(most_complete_versions(records)).select("*", "point.*").drop("point")
-
-
-def evidence_of(listings: DataFrame) -> DataFrame:
-    """Per `id`, a hash of each kind of evidence in its comparable form, or null if it lacks it."""
-    pages = listings.withColumns(
-        {"host": website_host("website_url"), "path": website_path("website_url")}
-    )
-    platforms = materialize(
-        pages.groupBy("host")
-        .agg((F.count_distinct("path") > _MAX_OWN_PAGES).alias("is_platform"))
-        .where("is_platform")
-    )
-    name = F.array_except(words("name"), F.lit(list(NAME_NOISE)))
-    parts = {
-        "name": [empty_to_null(F.array_join(name, " "))],
-        "address": [empty_to_null(F.array_join(words("address_1"), " ")), normalized("city")],
-        "phone": [phone_digits("phone")],
-        "website": [
-            F.col("host"),
-            F.when(F.col("is_platform"), empty_to_null("path")).otherwise(""),
-        ],
-        "position": [F.floor(F.col(axis) * _CELLS_PER_DEGREE) for axis in POINT],
-    }
-    comparable = skew_join(pages, platforms, ["host"], "left").select(
-        "id", *(F.array(*parts[kind]).alias(kind) for kind in EVIDENCE)
-    )
-    return comparable.withColumns(
-        {kind: F.when(F.forall(kind, F.isnotnull), F.xxhash64(kind)) for kind in EVIDENCE}
-    )
-
-
-def shared_evidence(evidence: DataFrame) -> DataFrame:
-    """`evidence` without the values that only one listing has, and without listings left bare.
-
-    Such values cannot agree with anything, and they are the great majority.
-    """
-    values = evidence.unpivot("id", EVIDENCE, "kind", "value").where(F.isnotnull("value"))
-    shared = materialize(values.groupBy("value").count().where(F.col("count") > 1).drop("count"))
-    value_of = [F.max(F.when(F.col("kind") == kind, F.col("value"))) for kind in EVIDENCE]
-    per_listing = values.join(shared, "value", "left_semi").groupBy("id").agg(*value_of)
-    return per_listing.toDF("id", *EVIDENCE)
-
-
 def pattern_counts(evidence: DataFrame, listings: int) -> dict[Pattern, int]:
     """For each pattern, the number of pairs among all `listings` that agree on exactly it."""
     size = F.col("count").cast("decimal(18,0)")
@@ -182,48 +108,25 @@ def fit(counts: Mapping[Pattern, int]) -> MatchModel:
 
 
 def matching_links(evidence: DataFrame, model: MatchModel, threshold: float = 0.5) -> DataFrame:
-    """Links that connect all pairs of ids to which the model gives at least `threshold`."""
-    keys = _keys(evidence, model.sufficient_patterns(threshold))
-    return links_by_key(keys.select("id", F.struct("key", "pattern").alias("key")))
+    """Links that connect all pairs of ids to which the model gives at least `threshold`.
+
+    Agreeing on a common value does not count, except between copies.
+    """
+    patterns = [p for p in model.sufficient_patterns(threshold) if p not in _COPIES]
+    keys = _keys(without_common(evidence), patterns).union(_keys(evidence, sorted(_COPIES)))
+    return links_by_key(keys.select("id", F.col("key").cast("string")))
 
 
 def learn_and_match(listings: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Per `id`: the `brewery_id` it belongs to, its smallest id, and that brewery's `listings`."""
     evidence = materialize(shared_evidence(materialize(evidence_of(listings))))
-    model = fit(pattern_counts(evidence, listings.count()))
+    model = fit(pattern_counts(without_common(evidence), listings.count()))
     log.info("Fitted %s", model)
     members = listings.select("id", F.col("id").alias("node"))
     clusters = label_clusters(members, matching_links(evidence, model, threshold))
     return clusters.toDF("id", "brewery_id", "listings")
 
 
-def merge_listings(listings: DataFrame, matches: DataFrame) -> DataFrame:
-    """One record per brewery: its most complete listing, with the gaps filled from the others.
-
-    Fields that only make sense together, such as the lines of an address, come from one listing.
-    """
-    usable = {lead: F.trim(lead) != "" for lead, *_ in _MERGED_TOGETHER if lead != "latitude"}
-    usable["phone"] = phone_digits("phone").isNotNull()
-    usable["website_url"] = website_host("website_url").isNotNull()
-    cleaned = listings.withColumns({name: F.when(ok, F.col(name)) for name, ok in usable.items()})
-
-    fields = [name for group in _MERGED_TOGETHER for name in group]
-    doubles = materialize(matches.where(F.col("listings") > 1))
-    single = cleaned.join(doubles, "id", "left_anti").select("id", F.lit(1), *fields)
-    best = [
-        F.min_by(F.struct(*group), F.struct(F.isnull(group[0]), "gaps", "id")).alias(group[0])
-        for group in _MERGED_TOGETHER
-    ]
-    return (
-        cleaned.join(doubles, "id")
-        .withColumn("gaps", null_count(fields))
-        .groupBy("brewery_id", "listings")
-        .agg(*best)
-        .select("brewery_id", "listings", *(f"{lead}.*" for lead, *_ in _MERGED_TOGETHER))
-        .union(single)
-    )
-
-
 def _keys(evidence: DataFrame, patterns: list[Pattern]) -> DataFrame:
     """`id`, `pattern` (its number) and `key` for each pattern whose evidence the listing has."""
     keys = F.array(*(F.when(~any_null(p), F.array(*p).cast("array<long>")) for p in patterns))

@@ -10,7 +10,7 @@ from hoplake.monitoring.dashboard import latest_runs
 from hoplake.monitoring.events import INCIDENT_GAP, OPEN, RUN_DEADLINE, completions, incidents
 from hoplake.monitoring.run_table import EVENT_ORDER, run_block
 from hoplake.monitoring.states import FAILED, FINISHED, in_state, outcome_counts
-from hoplake.operators.joins import skew_join, union_all
+from hoplake.operators.joins import skew_join
 from hoplake.schemas import DATE, INT, LONG, TEXT, TIME, schema_of
 from hoplake.sources.scratch import materialize
 from hoplake.streaming.job import StreamJob
@@ -147,29 +147,28 @@ class FailureIncidents(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.failures.merge(batch.distinct(), ["day", "event_id"])
 
+        stored = self.result()
         earliest = batch.groupBy("dag_id").agg(F.min("event_time").alias("since"))
-        reached = skew_join(self.result(), earliest, ["dag_id"]).where(
+        reached = skew_join(stored, earliest, ["dag_id"]).where(
             F.col("last_failure") + INCIDENT_GAP >= F.col("since")
         )
-        since = (
+        since = materialize(
             earliest.union(reached.select("dag_id", "first_failure"))
             .groupBy("dag_id")
             .agg(F.min("since").alias("since"))
         )
-        first_day = since.select(utc_day(F.min("since"))).first()[0]
-        if first_day is None:
+        bucket = self.bucket_of("dag_id")
+        first_days = dict(since.groupBy(bucket).agg(utc_day(F.min("since"))).collect())
+        if not first_days:
             return
-        recent = self.failures.read().where(F.col("day") >= first_day)
-        regrouped = incidents(
-            skew_join(recent, since, ["dag_id"]).where(F.col("event_time") >= F.col("since"))
+
+        recent = self.failures.read().where(F.col("day") >= min(first_days.values()))
+        regrouped = incidents(skew_join(recent, since, ["dag_id"]).where("event_time >= since"))
+        kept = skew_join(stored, since, ["dag_id"], "left").where(
+            "since IS NULL OR first_failure < since"
         )
-        changes = union_all(
-            [
-                reached.select("dag_id", "first_failure", F.lit(True).alias("replaced")),
-                regrouped.withColumn("replaced", F.lit(False)),
-            ]
-        ).withColumn("bucket", self.bucket_of("dag_id"))
-        self.table.merge(materialize(changes), ["bucket", "dag_id", "first_failure"], "replaced")
+        current = kept.drop("since").union(regrouped).withColumn("bucket", bucket)
+        self.table.replace_partitions(current, first_days)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("bucket")

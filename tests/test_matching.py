@@ -4,7 +4,9 @@ import itertools
 import random
 from collections import Counter
 
-from hoplake.matching import model
+from hoplake.matching.evidence import EVIDENCE, listings_of, shared_evidence
+from hoplake.matching.merge import merge_listings
+from hoplake.matching.model import pattern_counts
 from hoplake.matching.queries import listing_crosswalk, listing_match_model
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, frame, record, write_tables
@@ -37,9 +39,16 @@ def pairs_in(groups):
 
 
 def test_matches_are_precise_and_nearly_complete(spark, tmp_path):
-    folder = write_tables(tmp_path, brewery_records=listings_of_known_breweries())
+    defaults = {"phone": "5559999000", "latitude": "1", "longitude": "1"}
+    strangers = [record(f"s{number}.0", name=f"S{number}", **defaults) for number in range(700)]
+    copies = [record(f"c.{number}", name="Copy", address_1="1 Copy St") for number in range(120)]
+    records = [*listings_of_known_breweries(), *strangers, *copies]
+    folder = write_tables(tmp_path, brewery_records=records)
     found = listing_crosswalk(spark, folder).toPandas()
+    is_copy = found.id.str.startswith("c.")
+    assert set(found[is_copy].listings) == {len(copies)}
 
+    found = found[~is_copy]
     predicted = pairs_in(found.groupby("brewery_id").id.agg(list))
     true = pairs_in(found.groupby(found.id.str.partition(".")[0]).id.agg(list))
     assert len(predicted & true) / len(predicted) > 0.97
@@ -49,15 +58,15 @@ def test_matches_are_precise_and_nearly_complete(spark, tmp_path):
 def test_pattern_counts_equal_those_of_all_pairs(spark):
     rng = random.Random(9)
     rows = [
-        (str(number), *(rng.choice([None, 0, 1, 2 + number]) for _ in model.EVIDENCE))
+        (str(number), *(rng.choice([None, 0, 1, 2 + number]) for _ in EVIDENCE))
         for number in range(80)
     ]
-    evidence = spark.createDataFrame(rows, ["id", *model.EVIDENCE])
+    evidence = spark.createDataFrame(rows, ["id", *EVIDENCE]).unpivot("id", None, "kind", "value")
     expected = Counter(
-        tuple(kind for kind, x, y in zip(model.EVIDENCE, a[1:], b[1:]) if x == y and x is not None)
+        tuple(kind for kind, x, y in zip(EVIDENCE, a[1:], b[1:]) if x == y and x is not None)
         for a, b in itertools.combinations(rows, 2)
     )
-    assert Counter(model.pattern_counts(model.shared_evidence(evidence), len(rows))) == expected
+    assert Counter(pattern_counts(shared_evidence(evidence), len(rows))) == expected
 
 
 def test_the_most_complete_listing_leads_and_the_others_fill_its_gaps(spark):
@@ -69,8 +78,8 @@ def test_the_most_complete_listing_leads_and_the_others_fill_its_gaps(spark):
         record("d", name="Alone"),
     ]
     matches = [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1)]
-    merged = model.merge_listings(
-        model.listings_of(frame(spark, "brewery_records", records)),
+    merged = merge_listings(
+        listings_of(frame(spark, "brewery_records", records)),
         spark.createDataFrame(matches, "id string, brewery_id string, listings long"),
     )
     assert_same_rows(
