@@ -32,16 +32,13 @@ def city_markers(records: DataFrame) -> DataFrame:
 
     Medians, unlike means, are not dragged away by a few stray coordinates.
     """
-    in_cities = records.where(all_filled(CITY_KEYS))
-    sizes = (
-        with_point(in_cities)
-        .groupBy(*CITY_KEYS)
-        .agg(F.count("*").alias("count"), F.count("point").alias("located"))
+    return exact_percentiles(
+        with_point(records.where(all_filled(CITY_KEYS))),
+        CITY_KEYS,
+        {axis: (f"point.{axis}", 50) for axis in POINT},
+        F.count("*").alias("count"),
+        F.count("point").alias("located"),
     )
-    medians = exact_percentiles(
-        located(in_cities), CITY_KEYS, latitude=("latitude", 50), longitude=("longitude", 50)
-    )
-    return sizes.join(medians, list(CITY_KEYS), "left")
 
 
 def sample_by_country(records: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:

@@ -34,9 +34,17 @@ def listings_of(records: DataFrame) -> DataFrame:
 
 
 def evidence_of(listings: DataFrame) -> DataFrame:
-    """`id`, `kind` and `value`, a hash of its comparable form, for all that each listing has."""
+    """`id`, `kind` and `value`, a hash of its comparable form, for all that each listing has.
+
+    Names, addresses and websites agree only within a city. A chain's outlets in different cities
+    have the same name and website but are different breweries.
+    """
     pages = listings.withColumns(
-        {"host": website_host("website_url"), "path": website_path("website_url")}
+        {
+            "city": normalized("city"),
+            "host": website_host("website_url"),
+            "path": website_path("website_url"),
+        }
     )
     platforms = materialize(
         pages.groupBy("host")
@@ -46,10 +54,10 @@ def evidence_of(listings: DataFrame) -> DataFrame:
     name = F.array_except(words("name"), F.lit(list(NAME_NOISE)))
     page = F.when(F.col("is_platform"), empty_to_null("path")).otherwise("")
     parts = {
-        "name": [empty_to_null(F.array_join(name, " "))],
-        "address": [empty_to_null(F.array_join(words("address_1"), " ")), normalized("city")],
+        "name": [empty_to_null(F.array_join(name, " ")), "city"],
+        "address": [empty_to_null(F.array_join(words("address_1"), " ")), "city"],
         "phone": [phone_digits("phone")],
-        "website": [F.col("host"), page],
+        "website": ["host", page, "city"],
         "position": [F.floor(F.col(axis) * _CELLS_PER_DEGREE).cast("string") for axis in POINT],
     }
     return (

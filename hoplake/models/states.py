@@ -1,8 +1,8 @@
 """Learning where states lie, from the located records that name theirs.
 
 The model is a pyramid of grids in which each cell votes for the commonest state among its sites.
-A point is answered by the finest cell that has enough votes: borders come out sharp where sites
-are dense, and an empty region falls back on its surroundings.
+A point is answered by the finest cell that has a vote: borders come out sharp where sites are
+dense, and an empty region falls back on its surroundings.
 """
 
 from pyspark.sql import DataFrame
@@ -18,8 +18,6 @@ from hoplake.sources.scratch import materialize
 # last level is the whole world.
 _CELLS_PER_DEGREE = 16
 _LEVELS = (0, 2, 3, 4, 6, 8, 13)
-# A single site may be mislabelled or misplaced.
-_MIN_VOTES = 2
 
 
 def predict_states(records: DataFrame) -> DataFrame:
@@ -46,11 +44,10 @@ def predict_states(records: DataFrame) -> DataFrame:
         .groupBy(*cell, "fold")
         .agg(F.max(F.struct("count", "known")).alias("winner"))
     )
-    preference = F.struct(F.col("winner.count") < _MIN_VOTES, "level")
     answers = (
         skew_join(_in_every_level(located.select(*spot).distinct()), winners, [*cell, "fold"])
         .groupBy(*spot)
-        .agg(F.min_by("winner.known", preference).alias("predicted"))
+        .agg(F.min_by("winner.known", "level").alias("predicted"))
     )
     return skew_join(located, answers, spot, "left").select(
         "id",

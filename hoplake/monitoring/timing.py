@@ -21,16 +21,15 @@ def duration_percentiles(runs: DataFrame) -> DataFrame:
         seconds_between("start_date", "end_date").cast("double").alias("seconds"),
         seconds_between("queued_at", "start_date").cast("double").alias("wait"),
     )
-    totals = timed.groupBy("dag_id").agg(
+    return exact_percentiles(
+        timed,
+        ["dag_id"],
+        {"p50_seconds": ("seconds", 50), "p95_seconds": ("seconds", 95)},
         F.count("*").alias("runs"),
         F.avg("seconds").alias("mean_seconds"),
         F.max("seconds").alias("max_seconds"),
         F.avg(F.when(F.col("wait") >= 0, F.col("wait"))).alias("mean_wait_seconds"),
-    )
-    percentiles = exact_percentiles(
-        timed, ["dag_id"], p50_seconds=("seconds", 50), p95_seconds=("seconds", 95)
-    )
-    return totals.join(percentiles, "dag_id").select(
+    ).select(
         "dag_id",
         "runs",
         "mean_seconds",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hoplake.operators.joins import skew_join
 from hoplake.schemas import LONG, schema_of
-from hoplake.sources.scratch import materialize, materialize_counted
+from hoplake.sources.scratch import materialize
 
 LINKS_PER_TASK = 250_000
 
@@ -30,8 +30,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     star_schema = schema_of(node=node_type, root=node_type, root_rank=LONG)
     renamings = []
     for seed in itertools.count():
-        links, size = materialize_counted(_distinct_links(links))
-        tasks = max(1, math.ceil(size / links_per_task))
+        links = materialize(_distinct_links(links))
+        tasks = max(1, math.ceil(links.count() / links_per_task))
         stars = materialize(
             links.repartition(tasks, "a", "b")
             .withColumns({f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in "ab"})

@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.operators.joins import skew_join, union_all
-from hoplake.sources.scratch import materialize, materialize_counted
+from hoplake.sources.scratch import materialize
 
 MAX_EDGES = 20_000
+# The results of this many steps are gathered into one table, so that plans stay small.
+_STEPS_PER_TABLE = 16
 _RUN = ["instance", "graph"]
 _NODE = [*_RUN, "node"]
 
@@ -102,15 +104,15 @@ def _breadth_first(graph: str, edges: list[dict], starts: list[str]) -> Iterator
 
 
 def _hops_by_joins(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    reached = materialize(starts.withColumn("hops", F.lit(0)))
+    reached = frontier = materialize(starts.withColumn("hops", F.lit(0)))
     for hops in itertools.count(1):
-        frontier = reached.where(F.col("hops") == hops - 1)
         new = _follow(frontier, edges).select(*_NODE).distinct().join(reached, _NODE, "left_anti")
-        grown = reached.unionByName(new.withColumn("hops", F.lit(hops)))
-        grown, added = materialize_counted(grown.withColumn("new", F.col("hops") == hops), "new")
-        if not added:
+        frontier = materialize(new.withColumn("hops", F.lit(hops)))
+        if frontier.isEmpty():
             return reached
-        reached = grown.drop("new")
+        reached = reached.unionByName(frontier)
+        if hops % _STEPS_PER_TABLE == 0:
+            reached = materialize(reached)
 
 
 def _follow(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -167,8 +169,8 @@ def _heaviest_chain(instances: pa.Array) -> pa.Array:
 
 def _chains_by_joins(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     own_edges = materialize(_follow(nodes.select(*_NODE), edges).join(nodes, _NODE, "left_semi"))
-    state, settled = nodes.withColumn("finish", F.lit(None).cast("long")), True
-    while settled:
+    state = nodes.withColumns({"finish": F.lit(None).cast("long"), "ready": F.lit(True)})
+    while not state.where("ready").isEmpty():
         finishes = state.select(*_RUN, F.col("node").alias("source"), "finish")
         upstream = (
             own_edges.join(finishes, [*_RUN, "source"])
@@ -177,11 +179,10 @@ def _chains_by_joins(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         )
         ready = F.isnull("finish") & ~F.coalesce("waiting", F.lit(False))
         finish = F.when(F.col("ready"), F.zeroifnull("start") + F.col("weight"))
-        state, settled = materialize_counted(
+        state = materialize(
             state.join(upstream, _NODE, "left")
             .withColumn("ready", ready)
-            .select(*_NODE, "weight", "ready", F.coalesce("finish", finish).alias("finish")),
-            where="ready",
+            .select(*_NODE, "weight", "ready", F.coalesce("finish", finish).alias("finish"))
         )
     acyclic = F.bool_and(F.isnotnull("finish"))
     return state.groupBy(*_RUN).agg(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hoplake.functions.sphere import AXES, chord_of, squared_length, unit_vector
 from hoplake.operators.components import label_clusters
 from hoplake.operators.joins import skew_join, union_all
-from hoplake.sources.scratch import materialize, materialize_counted
+from hoplake.sources.scratch import materialize
 
 MAX_POINTS = 2000
 # The first cubes are this many radii wide, and each level halves them.
@@ -159,11 +159,10 @@ def _levels(
             pairs = _parts_of(crowded, _cubes(points))
 
         too_large = F.greatest("a_points", "b_points") > max_points
-        pairs, to_split = materialize_counted(
+        pairs = materialize(
             pairs.where(_least_gap(_box("a"), _box("b")) <= reach**2)
             .withColumn("whole", _greatest_gap(_box("a"), _box("b")) <= reach**2)
-            .withColumn("split", ~F.col("whole") & too_large & F.lit(depth < _LAST_LEVEL)),
-            where="split",
+            .withColumn("split", ~F.col("whole") & too_large & F.lit(depth < _LAST_LEVEL))
         )
         within_reach, undecided = pairs.where("whole"), pairs.where(~F.col("whole"))
         if links_only and 2**depth > _FIRST_EDGE:
@@ -172,9 +171,9 @@ def _levels(
             undecided = materialize(_not_yet_linked(undecided, linked))
 
         yield _Level(points, within_reach, undecided.where(~F.col("split")), reach)
-        if not to_split:
-            return
         crowded = undecided.where("split")
+        if crowded.isEmpty():
+            return
         points = materialize(points.join(crowded.select(*_cube("a")), list(_CUBE), "left_semi"))
 
 

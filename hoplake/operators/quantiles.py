@@ -1,8 +1,8 @@
 """Exact quantiles per key that never sort a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake.operators.joins import skew_join
@@ -14,13 +14,14 @@ SKETCH_ACCURACY = 10_000
 def exact_percentiles(
     df: DataFrame,
     keys: Sequence[str],
+    wanted: Mapping[str, tuple[str, int]],
+    *aggregates: Column,
     accuracy: int = SKETCH_ACCURACY,
-    **wanted: tuple[str, int],
 ) -> DataFrame:
-    """One row per key and one column per keyword, each given as (double column, percent).
+    """One row per key, with any other `aggregates` and then the `wanted` percentiles.
 
-    The p-th percentile of n ascending values is the one at position ceil(n * p / 100). The value
-    columns must not hold nulls.
+    `wanted` maps each new column's name to a double column and a percent. The p-th percentile of n
+    ascending values is the one at position ceil(n * p / 100). Nulls are not counted.
 
     A first pass sketches each group and finds two values that are sure to enclose the percentile.
     Clamping all values to that bracket leaves the percentile where it is but collapses nearly the
@@ -31,22 +32,22 @@ def exact_percentiles(
     sketches, clamped = [], []
     for name, (column, percent) in wanted.items():
         around = [max(0.0, percent / 100 - margin), min(1.0, percent / 100 + margin)]
-        sketches.append(F.percentile_approx(column, around, accuracy).alias(f"_{name}_bracket"))
-        low, high = (F.col(f"_{name}_bracket")[end] for end in (0, 1))
-        value = F.least(F.greatest(column, low), high).alias("_value")
-        label = [F.lit(name).alias("_name"), F.lit(percent).alias("_percent")]
-        clamped.append(F.struct(*label, value))
+        sketches.append(F.percentile_approx(column, around, accuracy).alias(name))
+        low, high = (F.col("_brackets")[name][end] for end in (0, 1))
+        value = F.when(F.isnotnull(column), F.least(F.greatest(column, low), high))
+        clamped += [F.lit(name), F.lit(percent), value]
 
-    brackets = materialize(df.groupBy(*keys).agg(*sketches))
+    groups = materialize(df.groupBy(*keys).agg(*aggregates, F.struct(*sketches).alias("_brackets")))
     counted = (
-        skew_join(df, brackets, keys)
-        .select(*keys, F.inline(F.array(*clamped)))
+        skew_join(df, groups.select(*keys, "_brackets"), keys)
+        .select(*keys, F.stack(F.lit(len(wanted)), *clamped).alias("_name", "_percent", "_value"))
         .groupBy(*keys, "_name", "_percent", "_value")
-        .agg(F.count("*").alias("_rows"))
+        .agg(F.count("_value").alias("_rows"))
     )
     group = Window.partitionBy(*keys, "_name")
     reached = F.sum("_rows").over(group.orderBy("_value")) * 100
     needed = F.sum("_rows").over(group) * F.col("_percent")
     picks = [F.min(F.when(F.col("_name") == name, F.col("_value"))).alias(name) for name in wanted]
     ranked = counted.repartition(*keys).withColumn("_enough", reached >= needed)
-    return ranked.where("_enough").groupBy(*keys).agg(*picks)
+    percentiles = ranked.where("_enough").groupBy(*keys).agg(*picks)
+    return skew_join(groups.drop("_brackets"), percentiles, keys)

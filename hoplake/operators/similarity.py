@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hoplake.functions.logic import constant_array, single_bit
 from hoplake.operators.joins import skew_join, union_all
-from hoplake.sources.scratch import materialize, materialize_counted
+from hoplake.sources.scratch import materialize
 
 MAX_BUCKET = 1000
 _MAX_SHARED_TOKENS = 4
@@ -108,16 +108,15 @@ def _candidates(sets: DataFrame, threshold: Fraction, max_bucket: int) -> list[D
         members, copies = F.count("*"), F.avg(F.col("slack") - F.col("skipped") + 1)
         pays = members > copies * max_bucket * _COST_OF_A_COPY
         split = pays & F.lit(depth + 1 < _MAX_SHARED_TOKENS)
-        crowded, to_split = materialize_counted(
+        crowded = materialize(
             entries.groupBy("bucket")
             .agg(F.ceil(members / max_bucket).alias("slices"), split.alias("split"))
-            .where(F.col("slices") > 1),
-            where="split",
+            .where(F.col("slices") > 1)
         )
         entries = skew_join(entries, crowded, ["bucket"], "left")
         entries = entries.fillna({"slices": 1, "split": False})
         found.append(_pairs_in_buckets(entries.where(~F.col("split")), threshold))
-        if not to_split:
+        if crowded.where("split").isEmpty():
             return found
         pending = entries.where("split").drop("slices", "split")
         pending = materialize(pending.join(sets.select("item", "tokens"), "item"))

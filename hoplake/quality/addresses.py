@@ -50,6 +50,21 @@ UNIT_TYPES = {
     "Unit": ["#"],
 }
 
+PARTS = (
+    "house_number",
+    "street_name",
+    "street_type",
+    "unit_type",
+    "unit_number",
+    "address_note",
+    "postal_code",
+    "postal_extension",
+    "postal_status",
+    "phone",
+    "phone_extension",
+    "phone_status",
+)
+
 _NUMBER = r"\d++[a-z]?(?:[-/]\d++[a-z]?)?"
 _LEADING_NUMBER = rf"(?i)^({_NUMBER}),? "
 _TRAILING_NUMBER = rf"(?i),? ({_NUMBER})$"
@@ -69,22 +84,14 @@ def standardize_addresses(records: DataFrame) -> DataFrame:
     """
     cleaned = _clean_codes(records.withColumn("country_key", normalized("country")))
     formats = materialize(country_formats(cleaned))
-    with_formats = skew_join(cleaned, formats, ["country_key"], "left")
-    return _format_phone(_format_postal_code(_split_address(with_formats))).select(
-        "id",
-        empty_to_null("country").alias("country"),
-        "house_number",
-        "street_name",
-        "street_type",
-        "unit_type",
-        "unit_number",
-        "address_note",
-        "postal_code",
-        "postal_extension",
-        "postal_status",
-        "phone",
-        "phone_extension",
-        "phone_status",
+    return (
+        skew_join(cleaned, formats, ["country_key"], "left")
+        .transform(_split_off_unit)
+        .transform(_split_off_house_number)
+        .transform(_split_street)
+        .transform(_format_postal_code)
+        .transform(_format_phone)
+        .select("id", empty_to_null("country").alias("country"), *PARTS)
     )
 
 
@@ -125,20 +132,15 @@ def _clean_codes(records: DataFrame) -> DataFrame:
     )
 
 
-def _split_address(records: DataFrame) -> DataFrame:
+def _split_off_unit(records: DataFrame) -> DataFrame:
+    """Take the unit from the first address line, or else from the further ones."""
     unit = rf"(?i),? ?(?<!\w)({_alternatives(UNIT_TYPES)})(?![a-z])\.? ?#?(\d[\w-]*|[a-z]\d*\b)"
-    street_type = rf"(?i) ({_alternatives(STREET_TYPES)})\.?$"
-    leading = F.col("line").rlike(_LEADING_NUMBER)
-    street_name = F.regexp_replace("line", street_type, "")
-    one_case = ~F.col("line").rlike(r"\p{Lu}") | ~F.col("line").rlike(r"\p{Ll}")
     first_line = F.coalesce(single_spaced("address_1"), single_spaced("street"))
     further_lines = F.concat_ws(", ", single_spaced("address_2"), single_spaced("address_3"))
-    unit_on_first_line = F.coalesce(F.col("line").rlike(unit), F.lit(False))
     return (
         records.withColumns({"line": first_line, "note": further_lines})
         .withColumns({"line": composed("line"), "note": composed("note")})
-        .withColumn("unit_line", F.when(unit_on_first_line, F.col("line")))
-        .withColumn("unit", F.regexp_extract(F.coalesce("unit_line", "note"), unit, 0))
+        .withColumn("unit", F.regexp_extract(F.concat_ws("\n", "line", "note"), unit, 0))
         .withColumns(
             {
                 "unit_type": _spelled_out(UNIT_TYPES, _extract("unit", unit)),
@@ -147,23 +149,28 @@ def _split_address(records: DataFrame) -> DataFrame:
                 "address_note": _without("note", "unit"),
             }
         )
-        .withColumns(
-            {
-                "house_number": F.upper(
-                    F.coalesce(*(_extract("line", n) for n in (_LEADING_NUMBER, _TRAILING_NUMBER)))
-                ),
-                "line": F.when(leading, F.regexp_replace("line", _LEADING_NUMBER, "")).otherwise(
-                    F.regexp_replace("line", _TRAILING_NUMBER, "")
-                ),
-            }
-        )
-        .withColumns(
-            {
-                "street_type": _spelled_out(STREET_TYPES, _extract("line", street_type)),
-                # Mixed case such as "McAllister" is deliberate and stays.
-                "street_name": F.when(one_case, F.initcap(street_name)).otherwise(street_name),
-            }
-        )
+    )
+
+
+def _split_off_house_number(records: DataFrame) -> DataFrame:
+    """A leading number wins, so that "500 Highway 9" keeps its street name."""
+    number = F.coalesce(_extract("line", _LEADING_NUMBER), _extract("line", _TRAILING_NUMBER))
+    street = F.when(
+        F.col("line").rlike(_LEADING_NUMBER), F.regexp_replace("line", _LEADING_NUMBER, "")
+    ).otherwise(F.regexp_replace("line", _TRAILING_NUMBER, ""))
+    return records.withColumns({"house_number": F.upper(number), "line": street})
+
+
+def _split_street(records: DataFrame) -> DataFrame:
+    """Names in one case are capitalised. Mixed case, as in "McAllister", is deliberate."""
+    street_type = rf"(?i) ({_alternatives(STREET_TYPES)})\.?$"
+    name = F.regexp_replace("line", street_type, "")
+    mixed_case = F.col("line").rlike(r"\p{Lu}") & F.col("line").rlike(r"\p{Ll}")
+    return records.withColumns(
+        {
+            "street_type": _spelled_out(STREET_TYPES, _extract("line", street_type)),
+            "street_name": F.when(mixed_case, name).otherwise(F.initcap(name)),
+        }
     )
 
 

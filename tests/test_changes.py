@@ -5,6 +5,7 @@ import pytest
 
 from hoplake.changes import history, snapshots, updates
 from hoplake.changes.queries import snapshot_diff
+from hoplake.monitoring import run_table
 from hoplake.sources.parquet import PartitionedTable
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -58,6 +59,24 @@ def test_successive_updates_keep_gold_equal_to_a_rebuild(spark, lake):
         assert_gold_counts_silver(lake)
 
 
+def test_gold_refuses_the_same_change_twice(spark, lake, tmp_path):
+    publish(spark, lake, TABLES["brewery_records"])
+    for _ in range(2):
+        changes = frame(spark, "brewery_updates", TABLES["brewery_updates"])
+        updates.update_gold(lake, lake.silver.read(), changes)
+    stored = updates.gold_with_previous_counts(lake)
+    assert_matches_statement(stored, "gold_incremental_update", write_tables(tmp_path, **TABLES))
+
+
+def test_run_events_that_were_merged_before_rewrite_nothing(spark, lake):
+    events = frame(spark, "run_events", TABLES["run_events"])
+    run_table.store_runs(lake, frame(spark, "dag_run", TABLES["dag_run"]))
+    run_table.merge_run_events(lake, events)
+    merged = data_files(lake.root)
+    run_table.merge_run_events(lake, events)
+    assert data_files(lake.root) == merged
+
+
 def test_a_pull_leaves_the_files_of_other_countries_alone(spark, lake):
     def load(day, *countries):
         rows = [record(country=country, snapshot_date=date(2025, 2, day)) for country in countries]

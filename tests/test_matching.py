@@ -42,7 +42,9 @@ def test_matches_are_precise_and_nearly_complete(spark, tmp_path):
     defaults = {"phone": "5559999000", "latitude": "1", "longitude": "1"}
     strangers = [record(f"s{number}.0", name=f"S{number}", **defaults) for number in range(700)]
     copies = [record(f"c.{number}", name="Copy", address_1="1 Copy St") for number in range(120)]
-    records = [*listings_of_known_breweries(), *strangers, *copies]
+    chain = {"name": "Chain", "website_url": "chain.example"}
+    outlets = [record(f"o{number}.0", city=f"T{number}", **chain) for number in range(30)]
+    records = [*listings_of_known_breweries(), *strangers, *copies, *outlets]
     folder = write_tables(tmp_path, brewery_records=records)
     found = listing_crosswalk(spark, folder).toPandas()
     is_copy = found.id.str.startswith("c.")

@@ -42,11 +42,11 @@ def test_percentiles_are_exact_however_coarse_the_sketch(spark, accuracy):
     df = spark.createDataFrame(
         [(key, value) for key, values in groups.items() for value in values], "key long, v double"
     )
+    with_nulls = df.union(df.withColumn("v", F.lit(None)))
     percents = (1, 50, 95, 100)
+    wanted = {f"p{percent}": ("v", percent) for percent in percents}
     assert_same_rows(
-        exact_percentiles(
-            df.repartition(7), ["key"], accuracy, **{f"p{p}": ("v", p) for p in percents}
-        ),
+        exact_percentiles(with_nulls.repartition(7), ["key"], wanted, accuracy=accuracy),
         [
             (key, *(sorted(values)[(len(values) * p + 99) // 100 - 1] for p in percents))
             for key, values in groups.items()
