@@ -2,8 +2,8 @@
 
 `edges` has the columns `graph`, `source` and `target`. A graph is used by many `instance`s, as a
 workflow is by its runs. Graphs of up to `max_edges` edges are walked inside tasks, in one pass
-whatever their depth. Larger ones are walked by joins, one step at a time, so that no task ever
-holds more than `max_edges` edges of a graph.
+whatever their depth. Larger ones are walked by joins, one step at a time, so that no row ever
+holds more than `max_edges` edges.
 """
 
 import itertools
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from hoplake.operators.joins import skew_join, union_all
 from hoplake.sources.scratch import materialize
 
-MAX_EDGES = 20_000
+MAX_EDGES = 200_000
+_STARTS_PER_SHARD = 10_000
 # The results of this many steps are gathered into one table, so that plans stay small.
 _STEPS_PER_TABLE = 16
 _RUN = ["instance", "graph"]
@@ -29,13 +30,13 @@ _NODE = [*_RUN, "node"]
 def hops_from(starts: DataFrame, edges: DataFrame, max_edges: int = MAX_EDGES) -> DataFrame:
     """Every `node` that an instance reaches from its start nodes, with the fewest `hops` needed.
 
-    `starts` has `instance`, `graph` and `node`. Start nodes themselves have 0 hops.
+    `starts` has a unique `instance`, `graph` and `node`. Start nodes themselves have 0 hops.
     """
     small, large = _split_by_size(edges, max_edges)
     reached = [starts.withColumn("hops", F.lit(0)), _hops_in_tasks(starts, small)]
     if large is not None:
         reached.append(_hops_by_joins(_using(starts, large), large))
-    return union_all(reached).groupBy(*_NODE).agg(F.min("hops").alias("hops"))
+    return union_all(reached)
 
 
 def heaviest_chains(nodes: DataFrame, edges: DataFrame, max_edges: int = MAX_EDGES) -> DataFrame:
@@ -65,42 +66,57 @@ def _using(rows: DataFrame, graphs: DataFrame, how: str = "left_semi") -> DataFr
     return skew_join(rows, graphs.select("graph").distinct(), ["graph"], how)
 
 
+def _outgoing(edges: DataFrame) -> DataFrame:
+    """`graph`, `node` and its `targets`, for every node at either end of an edge."""
+    ends = F.stack(F.lit(2), "source", "target", "target", F.lit(None)).alias("node", "target")
+    targets = F.collect_list("target").alias("targets")
+    return edges.select("graph", ends).groupBy("graph", "node").agg(targets)
+
+
 def _hops_in_tasks(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Search once per graph and start node, however many instances start there."""
-    starts = starts.withColumnRenamed("node", "source")
-    in_use = starts.select("graph", "source").distinct().withColumn("is_start", F.lit(True))
-    graphs = (
-        edges.join(in_use, ["graph", "source"], "left")
-        .groupBy("graph")
-        .agg(
-            F.collect_list(F.struct("source", "target")).alias("edges"),
-            F.collect_set(F.when(F.col("is_start"), F.col("source"))).alias("starts"),
-        )
-        .where(F.size("starts") > 0)
+    """Search each graph from its instances' starts, in as many shards as it has work for."""
+    outgoing = _outgoing(edges)
+    graphs = outgoing.groupBy("graph").agg(
+        F.map_from_entries(F.collect_list(F.struct("node", "targets"))).alias("targets")
+    )
+    demand = starts.groupBy("graph").agg(F.ceil(F.count("*") / _STARTS_PER_SHARD).alias("shards"))
+    # Only nodes that have an edge are packed, so the graph's size bounds one instance's share.
+    linked = skew_join(starts, outgoing, ["graph", "node"], "left_semi")
+    shards = (
+        skew_join(linked, demand, ["graph"])
+        .groupBy("graph", F.pmod(F.xxhash64("instance"), "shards").alias("shard"))
+        .agg(F.collect_list(F.struct("instance", "node")).alias("starts"))
+    )
+    return skew_join(shards, graphs, ["graph"]).mapInArrow(
+        _search_shards, "instance long, graph string, node string, hops int"
     )
-    reach = graphs.mapInArrow(_search_graphs, "graph string, source string, node string, hops int")
-    return starts.join(reach, ["graph", "source"]).select(*_NODE, "hops")
 
 
-def _search_graphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     text = pa.string()
-    schema = pa.schema({"graph": text, "source": text, "node": text, "hops": pa.int32()})
-    graphs = (graph for batch in batches for graph in batch.to_pylist())
-    rows = (row for graph in graphs for row in _breadth_first(**graph))
+    schema = pa.schema({"instance": pa.int64(), "graph": text, "node": text, "hops": pa.int32()})
+    rows = (row for batch in batches for shard in batch.to_pylist() for row in _search(shard))
     while chunk := list(itertools.islice(rows, 50_000)):
         yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
 
-def _breadth_first(graph: str, edges: list[dict], starts: list[str]) -> Iterator[tuple]:
-    targets = defaultdict(list)
-    for edge in edges:
-        targets[edge["source"]].append(edge["target"])
-    for start in starts:
-        seen, frontier, hops = {start}, {start}, 0
-        while frontier := {target for node in frontier for target in targets[node]} - seen:
-            seen |= frontier
-            hops += 1
-            yield from ((graph, start, node, hops) for node in frontier)
+def _search(shard: dict) -> Iterator[tuple]:
+    targets, starts = dict(shard["targets"]), defaultdict(list)
+    for start in shard["starts"]:
+        starts[start["instance"]].append(start["node"])
+    for instance, nodes in starts.items():
+        for node, hops in _breadth_first(nodes, targets).items():
+            yield instance, shard["graph"], node, hops
+
+
+def _breadth_first(starts: list[str], targets: dict[str, list[str]]) -> dict[str, int]:
+    """The hops to each node beyond the starts."""
+    hops, queue = dict.fromkeys(starts, 0), list(starts)
+    for node in queue:
+        unseen = [target for target in targets[node] if target not in hops]
+        hops.update(dict.fromkeys(unseen, hops[node] + 1))
+        queue += unseen
+    return {node: count for node, count in hops.items() if count}
 
 
 def _hops_by_joins(starts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -109,7 +125,7 @@ def _hops_by_joins(starts: DataFrame, edges: DataFrame) -> DataFrame:
         new = _follow(frontier, edges).select(*_NODE).distinct().join(reached, _NODE, "left_anti")
         frontier = materialize(new.withColumn("hops", F.lit(hops)))
         if frontier.isEmpty():
-            return reached
+            return reached.where(F.col("hops") > 0)
         reached = reached.unionByName(frontier)
         if hops % _STEPS_PER_TABLE == 0:
             reached = materialize(reached)
@@ -122,16 +138,10 @@ def _follow(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _chains_in_tasks(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    ends = F.stack(F.lit(2), "source", "target", "target", F.lit(None)).alias("node", "target")
-    outgoing = (
-        edges.select("graph", ends)
-        .groupBy("graph", "node")
-        .agg(F.collect_list("target").alias("targets"))
-    )
     # Only nodes that have an edge are packed, so the graph's size bounds the list.
     linked = F.when(F.col("targets").isNotNull(), F.struct("node", "weight", "targets"))
     instances = (
-        skew_join(nodes, outgoing, ["graph", "node"], "left")
+        skew_join(nodes, _outgoing(edges), ["graph", "node"], "left")
         .groupBy(*_RUN)
         .agg(
             F.count("*").alias("nodes"),
@@ -146,7 +156,31 @@ def _chains_in_tasks(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _heaviest_chain(instances: pa.Array) -> pa.Array:
-    """Peel the graphs of a whole batch together, layer by layer in topological order."""
+    """Walk the graphs of a whole batch together, layer by layer in topological order."""
+    owner, weight, source, target = _as_one_graph(instances)
+    first_edges = np.searchsorted(source, np.arange(len(weight) + 1))
+    edges_out = pa.LargeListArray.from_arrays(first_edges, np.arange(len(source)))
+
+    finish, waiting = weight.copy(), np.bincount(target, minlength=len(weight))
+    ready = np.flatnonzero(waiting == 0)
+    while len(ready):
+        edges = edges_out.take(ready).flatten().to_numpy()
+        reached = target[edges]
+        np.maximum.at(finish, reached, finish[source[edges]] + weight[reached])
+        np.subtract.at(waiting, reached, 1)
+        ready = np.unique(reached[waiting[reached] == 0])
+
+    heaviest = np.zeros(len(instances), np.int64)
+    np.maximum.at(heaviest, owner, finish)
+    # Nodes that are still waiting lie on a cycle or behind one.
+    return pa.array(heaviest, mask=np.isin(np.arange(len(instances)), owner[waiting > 0]))
+
+
+def _as_one_graph(instances: pa.Array) -> tuple[np.ndarray, ...]:
+    """Number the nodes of all instances: each node's owner and weight, and each edge's two ends.
+
+    Edges are sorted by source. Those that lead to a node which the instance lacks are left out.
+    """
     owner = pc.list_parent_indices(instances).to_numpy()
     names, weights, targets = pc.list_flatten(instances).flatten()
     source = pc.list_parent_indices(targets).to_numpy()
@@ -154,17 +188,7 @@ def _heaviest_chain(instances: pa.Array) -> pa.Array:
     keys = np.concatenate([owner, owner[source]]) * len(encoded) + encoded.indices.to_numpy()
     found = pc.index_in(pa.array(keys[len(names) :]), pa.array(keys[: len(names)]))
     target = found.fill_null(-1).to_numpy()
-    source, target = source[target >= 0], target[target >= 0]
-
-    weight = weights.to_numpy()
-    finish = weight.copy()
-    while (ready := np.bincount(target, minlength=len(names))[source] == 0).any():
-        np.maximum.at(finish, target[ready], finish[source[ready]] + weight[target[ready]])
-        source, target = source[~ready], target[~ready]
-    heaviest = np.zeros(len(instances), np.int64)
-    np.maximum.at(heaviest, owner, finish)
-    # Edges that never became ready lie on a cycle or behind one.
-    return pa.array(heaviest, mask=np.isin(np.arange(len(instances)), owner[source]))
+    return owner, weights.to_numpy(), source[target >= 0], target[target >= 0]
 
 
 def _chains_by_joins(nodes: DataFrame, edges: DataFrame) -> DataFrame:
