@@ -157,6 +157,9 @@ def _chains_in_tasks(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _heaviest_chain(instances: pa.Array) -> pa.Array:
     """Walk the graphs of a whole batch together, layer by layer in topological order."""
+    # Without any edge, the nested lists arrive from the JVM with no buffers and cannot be read.
+    if len(instances.values.field("targets").values) == 0:
+        return pa.array(np.zeros(len(instances), np.int64))
     owner, weight, source, target = _as_one_graph(instances)
     first_edges = np.searchsorted(source, np.arange(len(weight) + 1))
     edges_out = pa.LargeListArray.from_arrays(first_edges, np.arange(len(source)))

@@ -160,6 +160,12 @@ def test_chains_are_the_same_in_tasks_and_by_joins(spark, edges, max_edges):
     assert_same_rows(heaviest_chains(nodes, edges, max_edges), expected)
 
 
+@pytest.mark.parametrize("node", ["unconnected", "c"])
+def test_chains_of_a_batch_without_any_edge(spark, edges, node):
+    nodes = spark.createDataFrame([(1, "short", node, 7)], ["instance", "graph", "node", "weight"])
+    assert_same_rows(heaviest_chains(nodes, edges), [(1, "short", 1, 7, 7)])
+
+
 def test_samples_are_exact_in_size_even_and_independent_of_order(spark):
     population = [(stratum, member) for stratum in range(400) for member in range(10)] + [(None, 0)]
     df = spark.createDataFrame(population, "stratum int, member int")
