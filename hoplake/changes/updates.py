@@ -52,13 +52,14 @@ def update_gold(lake: Lake, listings: DataFrame, updates: DataFrame) -> None:
     fingerprint = F.xxhash64(F.sum(F.xxhash64("update_id", "move").cast("decimal(28,0)")))
     deltas = moves.groupBy(*keys).agg(F.sum("move").alias("delta"), fingerprint.alias("change"))
 
+    previous = F.when(F.col("delta") == 0, F.col("previous_count")).otherwise(F.zeroifnull("count"))
     changes = (
         skew_join(deltas, gold.read(), keys, "left")
         .where(~F.col("change").eqNullSafe(F.col("last_change")))
         .select(
             *keys,
             (F.zeroifnull("count") + F.col("delta")).alias("count"),
-            F.zeroifnull("count").alias("previous_count"),
+            previous.alias("previous_count"),
             F.col("change").alias("last_change"),
         )
         .withColumn("emptied", F.col("count") <= 0)
@@ -67,7 +68,7 @@ def update_gold(lake: Lake, listings: DataFrame, updates: DataFrame) -> None:
 
 
 def gold_with_previous_counts(lake: Lake) -> DataFrame:
-    """Stored gold, with each group's count before the last update that touched it."""
+    """Stored gold, with each group's count before the last update that changed it."""
     gold = _tracked_gold(lake).read().drop("last_change")
     return gold.withColumn("previous_count", F.coalesce("previous_count", "count"))
 

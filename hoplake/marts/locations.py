@@ -106,11 +106,13 @@ def shared_hosts(records: DataFrame) -> DataFrame:
     city = F.when(all_filled(CITY_KEYS), F.struct(*CITY_KEYS))
     return (
         records.where(F.isnotnull("id") & F.isnotnull("website_url"))
-        .groupBy(website_host("website_url").alias("host"))
+        .withColumn("host", website_host("website_url"))
+        .groupBy("host")
         .agg(
-            F.count_distinct("id").alias("breweries"),
+            # A filter on the host would be pushed down and parse every URL a second time.
+            F.count_distinct(F.when(F.isnotnull("host"), F.col("id"))).alias("breweries"),
             F.count_distinct(empty_to_null("country")).alias("countries"),
             F.count_distinct(city).alias("cities"),
         )
-        .where(F.isnotnull("host") & (F.col("breweries") > 1))
+        .where(F.col("breweries") > 1)
     )

@@ -1,6 +1,6 @@
 """Which workflows need attention, whose they are, and since when."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake.functions.clock import seconds_between, utc_day
@@ -123,29 +123,25 @@ def missed_days(catalog: DataFrame, runs: DataFrame) -> DataFrame:
         & ~F.col("is_paused").eqNullSafe(True)
     )
     dated = runs.withColumn("run_day", utc_day("execution_date")).where(F.isnotnull("run_day"))
-    days = dated.groupBy("dag_id", "run_day").agg(
-        F.struct(
-            F.count("*").alias("runs"),
-            F.count_if(in_state(FAILED)).alias("failed"),
-            F.count_if(in_state(SUCCESS)).alias("succeeded"),
-        ).alias("counts")
-    )
-    calendars = days.groupBy("dag_id").agg(
-        F.min("run_day").alias("first_day"),
-        F.map_from_entries(F.collect_list(F.struct("run_day", "counts"))).alias("calendar"),
+    days = dated.groupBy("dag_id", F.col("run_day").alias("day")).agg(
+        F.count("*").alias("runs"),
+        F.count_if(in_state(FAILED)).alias("failed"),
+        F.count_if(in_state(SUCCESS)).alias("succeeded"),
     )
+
+    # Each day with runs also stands for the days without any that follow it.
+    next_day = F.lead("day").over(Window.partitionBy("dag_id").orderBy("day"))
+    latest_day = dated.select(F.max("run_day")).scalar()
+
+    def on_the_day(name: str) -> Column:
+        return F.when(F.col("run_day") == F.col("day"), F.col(name)).otherwise(0).alias(name)
+
     return (
-        calendars.join(daily, "dag_id", "left_semi")
-        .withColumn("today", dated.select(F.max("run_day")).scalar())
-        .withColumn("run_day", F.explode(F.sequence("first_day", "today")))
-        .withColumn("counts", F.try_element_at("calendar", "run_day"))
-        .where((F.col("run_day") < F.col("today")) & (F.zeroifnull("counts.succeeded") == 0))
-        .select(
-            "dag_id",
-            "run_day",
-            F.zeroifnull("counts.runs").alias("runs"),
-            F.zeroifnull("counts.failed").alias("failed"),
-        )
+        days.join(daily, "dag_id", "left_semi")
+        .withColumn("until", F.coalesce(next_day, latest_day))
+        .withColumn("run_day", F.explode(F.sequence("day", "until")))
+        .where((F.col("run_day") < F.col("until")) & (on_the_day("succeeded") == 0))
+        .select("dag_id", "run_day", on_the_day("runs"), on_the_day("failed"))
     )
 
 

@@ -15,6 +15,8 @@ from hoplake.sources import filesystem
 from hoplake.sources.parquet import PartitionedTable
 from hoplake.sources.scratch import materialize, scratch_scope
 
+# A backlog is worked off in batches of this size, so that a stop never loses much work.
+MAX_BATCH_BYTES = 256 << 30
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": (
@@ -73,7 +75,8 @@ class StreamJob(ABC):
         self._require_same_buckets(f"{folder}/buckets")
         for table in self._tables:
             table.recovered()
-        rows = spark.readStream.schema(INPUT_TABLES[self.feed]).parquet(inbox)
+        reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        rows = reader.schema(INPUT_TABLES[self.feed]).parquet(inbox)
         writer = (
             self.transform(rows)
             .writeStream.outputMode("update")

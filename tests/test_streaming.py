@@ -44,6 +44,20 @@ def test_a_batch_that_was_half_stored_counts_once(lake, tmp_path, job_type):
     assert_matches_statement(result, f"stream_{job_type.name}", folder)
 
 
+def test_a_running_job_picks_up_new_files(spark, lake):
+    job, inbox = layers.GoldCounts(lake), f"{lake.root}/inbox"
+    rows = frame(spark, job.feed, [record(), record(country="")])
+    rows.limit(0).write.parquet(inbox)
+    query = job.start(inbox, every="100 milliseconds", state_partitions=2)
+    try:
+        for count in (1, 2):
+            rows.write.mode("append").parquet(inbox)
+            query.processAllAvailable()
+            assert_same_rows(job.result(), [("C", "S", "T", "micro", count)])
+    finally:
+        query.stop()
+
+
 def test_invalid_records_are_quarantined_with_their_line(lake):
     job = layers.BronzeToSilver(lake)
     assert_same_rows(deliver(job, [{"line_id": 4, "payload": '[{"id": "a"}]'}]), [])
