@@ -18,7 +18,7 @@ MAX_TYPES = 16
 # How many imaginary listings of the usual mix of types each feature starts with.
 _SMOOTHING = 30.0
 # Against that smoothing, a feature of fewer listings would only make the model larger.
-_MIN_LISTINGS = 5
+_MIN_LISTINGS = 15
 # Every listing has this feature, so its counts are the overall mix of types.
 _EVERY_LISTING = ""
 _DETAILS = ("address_1", "phone", "website_url", "latitude")
