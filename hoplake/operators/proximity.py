@@ -130,10 +130,10 @@ def _unpack(cubes: pa.ListArray) -> Iterator[_Arrays]:
 
 def _locate(sites: DataFrame, reach: float) -> tuple[DataFrame, DataFrame]:
     """The sites with their unit vector and patch, and the distinct points with their `sites`."""
-    patches_per_unit, offset = 2 / reach if reach > 0 else float("inf"), 1 << (_PATCH_BITS - 1)
-    if patches_per_unit >= offset:
+    offset = 1 << (_PATCH_BITS - 1)
+    if reach / 2 * offset <= 1:
         raise ValueError("the radius must be at least 13 metres")
-    x, y, z = (F.floor(F.col(axis) * patches_per_unit) + offset for axis in AXES)
+    x, y, z = (F.floor(F.col(axis) * (2 / reach)) + offset for axis in AXES)
     patch = F.shiftleft(x, 2 * _PATCH_BITS) + F.shiftleft(y, _PATCH_BITS) + z
     sites = sites.withColumns(unit_vector("latitude", "longitude")).withColumn("patch", patch)
     return sites, materialize(sites.groupBy(*AXES, "patch").agg(F.count("*").alias("sites")))
