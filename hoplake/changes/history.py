@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake.changes.snapshots import Pulls
+from hoplake.errors import OutOfOrderError
 from hoplake.operators.gates import require_non_empty
 from hoplake.operators.grouping import first_per_key
 from hoplake.plans.lake import Lake
@@ -57,7 +58,7 @@ def merge_snapshot(lake: Lake, snapshot: DataFrame, snapshot_date: date) -> None
     require_non_empty(snapshot, f"the pull of {snapshot_date}")
     recent = history.read().where(F.isnull("valid_to") | (F.col("valid_to") >= today))
     if not recent.where(F.greatest("valid_from", "valid_to") > today).isEmpty():
-        raise ValueError(f"{history.path} already holds a pull later than {snapshot_date}")
+        raise OutOfOrderError(f"{history.path} already holds a pull later than {snapshot_date}")
 
     # Ignoring what was opened and closed today gives the versions as the pull before left them.
     open_before = recent.where(F.col("valid_from") < today).select("id", *TRACKED, "valid_from")

@@ -10,13 +10,17 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoplake.changes.history import merge_snapshot
+from hoplake.changes.snapshots import replace_countries
 from hoplake.changes.updates import apply_updates
 from hoplake.errors import StageError
 from hoplake.marts.locations import GOLD_VIEW, serve_gold
-from hoplake.monitoring.run_table import extract_runs
+from hoplake.marts.sketches import store_id_sketches
+from hoplake.monitoring.run_table import extract_runs, merge_run_events, store_runs
 from hoplake.plans import daily, stages
 from hoplake.plans.lake import Lake
 from hoplake.plans.ledger import Ledger, Stage
+from hoplake.plans.quarantine import publish_with_quarantine, quarantine_summary
 from hoplake.reports import all_reports
 from hoplake.schemas import INPUT_TABLES
 from hoplake.session import build_session
@@ -100,6 +104,30 @@ def _apply_updates(spark: SparkSession, args: _Args) -> None:
     apply_updates(Lake(spark, args.lake), _read(spark, "brewery_updates", args.updates))
 
 
+def _quarantine(spark: SparkSession, args: _Args) -> None:
+    """Publish silver and gold from landed pages, setting invalid records aside."""
+    lake = Lake(spark, args.lake)
+    publish_with_quarantine(lake, _read(spark, "bronze_pages", args.pages))
+    _output(quarantine_summary(lake), args)
+
+
+def _load_pull(spark: SparkSession, args: _Args) -> None:
+    """Load a full pull into the version history, the id sketches and its countries of silver."""
+    lake = Lake(spark, args.lake)
+    pull = _read(spark, "brewery_records", args.pull).withColumn("snapshot_date", F.lit(args.date))
+    merge_snapshot(lake, pull, args.date)
+    store_id_sketches(lake, pull)
+    replace_countries(lake, pull)
+
+
+def _merge_runs(spark: SparkSession, args: _Args) -> None:
+    """Merge the scheduler's state changes into the stored copy of the run history."""
+    lake = Lake(spark, args.lake)
+    if args.start_from:
+        store_runs(lake, _read(spark, "dag_run", args.start_from))
+    merge_run_events(lake, _read(spark, "run_events", args.events))
+
+
 def _sql(spark: SparkSession, args: _Args) -> None:
     """Query stored gold in SQL."""
     serve_gold(Lake(spark, args.lake))
@@ -197,6 +225,15 @@ def _parser() -> argparse.ArgumentParser:
     command(_ledger, lake, output)
     command(_apply_updates, lake).add_argument("updates", help="a Parquet table of updates")
     command(_sql, lake, output).add_argument("statement", help=f"gold is called {GOLD_VIEW}")
+    command(_quarantine, lake, output).add_argument("pages", help="a Parquet table of pages")
+
+    load_pull = command(_load_pull, lake)
+    load_pull.add_argument("pull", help="a Parquet table of raw records")
+    load_pull.add_argument("--date", type=date.fromisoformat, required=True)
+
+    merge_runs = command(_merge_runs, lake)
+    merge_runs.add_argument("events", help="a Parquet table of state changes")
+    merge_runs.add_argument("--start-from", help="a Parquet table of runs that replaces the copy")
 
     stream = command(_stream, lake)
     stream.add_argument("job", choices=STREAM_JOBS)

@@ -21,5 +21,9 @@ class InvalidRowsError(StageError):
         self.invalid_rows = invalid_rows
 
 
+class OutOfOrderError(StageError):
+    """A pull is older than one that has already been merged."""
+
+
 class StaleLayerError(StageError):
     """A stage's input was not written by the run that wants to read it."""

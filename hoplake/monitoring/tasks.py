@@ -1,11 +1,12 @@
 """The steps within runs: where the time goes and what a failure holds up."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.functions.clock import seconds_between, utc_day
 from hoplake.monitoring.states import FAILED, in_state, is_timed, timed_seconds
 from hoplake.operators.graphs import heaviest_chains, hops_from
+from hoplake.operators.ordered import rank_and_total
 
 _MICROSECONDS = 1_000_000
 _AS_NODES = {"dag_run_id": "instance", "dag_id": "graph", "task_id": "node"}
@@ -20,17 +21,17 @@ def bottlenecks(instances: DataFrame) -> DataFrame:
         F.count_if(is_timed()).alias("timed"),
         F.sum(timed_seconds()).alias("seconds"),
     )
-    # These windows hold one row per step of a workflow, however many runs it has had.
-    workflow = Window.partitionBy("dag_id")
     seconds = F.col("seconds").cast("double")
-    rank = F.rank().over(workflow.orderBy(F.desc_nulls_last("seconds")))
-    return steps.withColumns(
-        {
-            "mean_seconds": F.try_divide(seconds, "timed"),
-            "time_share": F.try_divide(seconds, F.sum("seconds").over(workflow).cast("double")),
-            "time_rank": F.when(seconds.isNotNull(), rank),
-        }
-    ).drop("timed", "seconds")
+    return rank_and_total(steps, ["dag_id"], "seconds").select(
+        "dag_id",
+        "task_id",
+        "instances",
+        "failures",
+        "retried",
+        F.try_divide(seconds, "timed").alias("mean_seconds"),
+        F.try_divide(seconds, F.col("total").cast("double")).alias("time_share"),
+        F.when(seconds.isNotNull(), F.col("rank").cast("int")).alias("time_rank"),
+    )
 
 
 def duration_quantiles(instances: DataFrame, accuracy: int = 2000) -> DataFrame:

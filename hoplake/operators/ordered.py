@@ -1,8 +1,13 @@
-"""Looking ahead within a key's ordered rows, when one key may hold most of the table."""
+"""Window functions for tables in which one key may hold most of the rows.
+
+A window over a key would give all of its rows to one task. Here the rows are cut into sorted
+chunks of even size and each chunk is worked alone. What a chunk needs from the others is found
+among one summary row per key and chunk.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hoplake.operators.joins import skew_join
@@ -10,37 +15,53 @@ from hoplake.sources.scratch import materialize
 
 
 def next_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
-    """Replace `column` by its first non-null value among the key's later rows in `order`.
+    """Replace `column` by its first non-null value among the key's later rows.
 
-    A window over `keys` would give all rows of a hot key to one task. Here the rows are cut into
-    sorted chunks of even size and searched chunk by chunk. Only the tail of a chunk needs a value
-    from a later one, and that is looked up among one summary row per key and chunk. `order` must
-    be unique within a key.
+    `order` must be unique within a key.
     """
-    # Range boundaries are sampled, so the chunks are stored for both uses below to agree on them.
-    chunks = materialize(
-        df.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id())
-    )
-    later_chunks = (
-        Window.partitionBy(*keys)
-        .orderBy(F.desc("_chunk"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    position = F.when(F.col(column).isNotNull(), F.struct(*order))
+    chunks, chunk = _sorted_chunks(df, [*keys, *order]), [*keys, "_chunk"]
+    position = F.when(F.isnotnull(column), F.struct(*order))
     carried = (
-        chunks.groupBy(*keys, "_chunk")
+        chunks.groupBy(*chunk)
         .agg(F.min_by(column, position).alias("_first"))
-        .select(*keys, "_chunk", F.last("_first", True).over(later_chunks).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
-    )
-    rest_of_chunk = (
-        Window.partitionBy(*keys, "_chunk")
-        .orderBy(*(F.desc(name) for name in order))
-        .rowsBetween(Window.unboundedPreceding, -1)
+        .select(*chunk, F.last("_first", True).over(_later(keys, ["_chunk"])).alias("_carried"))
+        .where(F.isnotnull("_carried"))
     )
-    filled = chunks.withColumn(column, F.last(column, True).over(rest_of_chunk))
+    within_chunk = chunks.withColumn(column, F.last(column, True).over(_later(chunk, order)))
     return (
-        skew_join(filled, carried, [*keys, "_chunk"], "left")
+        skew_join(within_chunk, carried, chunk, "left")
         .withColumn(column, F.coalesce(column, "_carried"))
         .drop("_chunk", "_carried")
     )
+
+
+def rank_and_total(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Add each row's `rank` by `column`, greatest first and nulls last, and its key's `total`."""
+    chunks, chunk = _sorted_chunks(df, [*keys, column]), [*keys, "_chunk"]
+    summaries = (
+        chunks.groupBy(*chunk)
+        .agg(F.count("*").alias("_rows"), F.sum(column).alias("total"))
+        .select(
+            *chunk,
+            F.zeroifnull(F.sum("_rows").over(_later(keys, ["_chunk"]))).alias("_greater"),
+            F.sum("total").over(Window.partitionBy(*keys)).alias("total"),
+        )
+    )
+    within_chunk = F.rank().over(Window.partitionBy(*chunk).orderBy(F.desc(column)))
+    return (
+        skew_join(chunks.withColumn("rank", within_chunk), summaries, chunk)
+        .withColumn("rank", F.col("rank") + F.col("_greater"))
+        .drop("_chunk", "_greater")
+    )
+
+
+def _sorted_chunks(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `_chunk`, which ascends with `order`. Rows that are equal in `order` share a chunk."""
+    # Range boundaries are sampled, so the chunks are stored for all their uses to agree on them.
+    return materialize(df.repartitionByRange(*order).withColumn("_chunk", F.spark_partition_id()))
+
+
+def _later(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """A key's later rows, nearest last. Spark grows such a frame in linear time only backward."""
+    backward = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    return backward.rowsBetween(Window.unboundedPreceding, -1)

@@ -19,7 +19,8 @@ def publish_with_quarantine(lake: Lake, pages: DataFrame) -> None:
     """
     dataset = lake.dataset
     # Parsing is the expensive part, so it is done once for both outputs.
-    records = materialize(dataset.refine(parse_pages(pages, dataset.schema)))
+    records = parse_pages(pages.select("line_id", "payload"), dataset.schema)
+    records = materialize(dataset.refine(records))
     lake.quarantine.overwrite(rows_missing_any(records, dataset.required))
     lake.silver.overwrite(complete_rows(records, dataset.required))
     validate_silver(lake)

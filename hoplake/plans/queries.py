@@ -59,7 +59,7 @@ def silver_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows per country after publishing with the invalid records set aside."""
     lake = Lake.temporary(spark)
-    publish_with_quarantine(lake, load_spread(spark, data_dir, "bronze_pages").drop("landed_at"))
+    publish_with_quarantine(lake, load_spread(spark, data_dir, "bronze_pages"))
     return quarantine_summary(lake)
 
 

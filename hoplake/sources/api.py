@@ -36,6 +36,7 @@ class RecordedApi:
 
     Successive calls of a `url` on a `run_date` get its rows of `responses` in `response_id` order,
     and after that no answer. There is nothing to wait for, so the default delay is 0.
+    Keep a large recording partitioned or sorted by `run_date`, so that a run reads only its own.
     """
 
     responses: DataFrame

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hoplake.cli import main
+from hoplake.monitoring.run_table import stored_runs
 from hoplake.sources.jdbc import private_database
 from tests.support import arrow_table, assert_same_rows, at, frame, record
 
@@ -18,6 +19,11 @@ def page(folder, name, records):
     return (folder / name).as_uri()
 
 
+def table(path, schema_name, rows):
+    pq.write_table(arrow_table(schema_name, rows), path)
+    return path
+
+
 def test_each_stage_runs_alone(run, lake, tmp_path, caplog, capsys):
     assert run("silver") == 1
     assert run("bronze", "--url", page(tmp_path, "1", [record(), record(city=None)])) == 0
@@ -33,16 +39,36 @@ def test_refresh_then_updates(run, lake, tmp_path):
     urls = [page(tmp_path, name, [record(name)]) for name in "ab"]
     (tmp_path / "urls").write_text("\n\n".join(urls))
     delete = {"id": "a", "update_id": 1, "fetched_at": at(), "is_deleted": True}
-    pq.write_table(arrow_table("brewery_updates", [delete]), tmp_path / "updates")
 
     assert run("refresh", "--url-file", tmp_path / "urls", "--date", "2025-02-10") == 0
     assert run("restart", "--date", "2025-02-10") == 0
     assert run("restart", "--date", "2025-02-11") == 1
     assert run("ledger") == 0
-    assert run("apply-updates", tmp_path / "updates") == 0
+    assert run("apply-updates", table(tmp_path / "updates", "brewery_updates", [delete])) == 0
     assert_same_rows(lake.gold.read(), [("C", "S", "T", "micro", 1)])
 
 
+def test_quarantine_publishes_the_valid_records(run, lake, tmp_path):
+    line = {"line_id": 1, "payload": json.dumps([record(), record(None)])}
+    assert run("quarantine", table(tmp_path / "pages", "bronze_pages", [line])) == 0
+    assert (lake.silver.read().count(), lake.quarantine.read().count()) == (1, 1)
+
+
+def test_an_older_pull_is_refused_before_it_replaces_anything(run, lake, tmp_path):
+    new, old = (table(tmp_path / name, "brewery_records", [record(name=name)]) for name in "no")
+    assert run("load-pull", new, "--date", "2025-02-10") == 0
+    assert run("load-pull", old, "--date", "2025-02-09") == 1
+    assert_same_rows(lake.silver.read().select("name"), [("n",)])
+
+
+def test_merge_runs(run, lake, tmp_path):
+    runs = table(tmp_path / "runs", "dag_run", [{"id": 1, "state": "running"}, {"id": 2}])
+    ended = {"event_id": 1, "dag_run_id": 1, "state": "failed", "event_time": at()}
+    events = table(tmp_path / "events", "run_events", [ended])
+    assert run("merge-runs", events, "--start-from", runs) == 0
+    assert_same_rows(stored_runs(lake).select("id", "state"), [(1, "failed"), (2, None)])
+
+
 def test_stream_catches_up_and_stops(spark, run, lake, tmp_path):
     frame(spark, "brewery_records", [record()] * 2).write.parquet(str(tmp_path / "inbox"))
     assert run("stream", "gold_counts", "--inbox", tmp_path / "inbox") == 0

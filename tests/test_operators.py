@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hoplake.operators.columns import cast_columns, drop_columns
 from hoplake.operators.components import connected_components
 from hoplake.operators.graphs import heaviest_chains, hops_from
-from hoplake.operators.ordered import next_value
+from hoplake.operators.ordered import next_value, rank_and_total
 from hoplake.operators.quantiles import exact_percentiles
 from hoplake.operators.sampling import stratified_sample
 from hoplake.operators.similarity import similar_sets
@@ -67,6 +67,20 @@ def test_next_value_is_carried_across_chunks(spark):
         )
 
 
+def test_ranks_and_totals_span_chunks(spark):
+    values = {"hot": [number // 3 for number in range(900)], None: [5, 5, 1]}
+    rows = [(key, value) for key in values for value in values[key]]
+    df = spark.createDataFrame([*rows, ("hot", None), ("bare", None)], "key string, value long")
+    expected = [
+        (key, value, 1 + sum(other > value for other in values[key]), sum(values[key]))
+        for key, value in rows
+    ]
+    expected += [("hot", None, 901, sum(values["hot"])), ("bare", None, 1, None)]
+
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(rank_and_total(df, ["key"], "value"), expected)
+
+
 @pytest.mark.parametrize("links_per_task", [150, 100_000])
 def test_components_of_a_chain_a_star_and_random_links(spark, links_per_task):
     rng = random.Random(2)
