@@ -32,22 +32,35 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     for seed in itertools.count():
         links = materialize(_distinct_links(links))
         tasks = max(1, math.ceil(links.count() / links_per_task))
-        stars = materialize(
-            links.repartition(tasks, "a", "b")
-            .withColumns({f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in "ab"})
-            .mapInArrow(_merge_within_task, star_schema)
-        )
+        dealt = links.repartition(tasks, "a", "b") if tasks > 1 else links.coalesce(1)
+        ranked = dealt.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in "ab"})
+        stars = materialize(ranked.mapInArrow(_merge_within_task, star_schema))
         if tasks == 1:
             components = stars.select("node", F.col("root").alias("component"))
             break
         names = materialize(stars.groupBy("node").agg(F.min_by("root", "root_rank").alias("name")))
         renamings.append(names)
         links = stars.join(names, "node").select(F.col("root").alias("a"), F.col("name").alias("b"))
+    return _traced_back(components, renamings)
 
-    for names in reversed(renamings):
-        renamed = skew_join(names, components.withColumnRenamed("node", "name"), ["name"], "left")
-        components = renamed.select("node", F.coalesce("component", "name").alias("component"))
-    return components
+
+def components_by_joins(links: DataFrame) -> DataFrame:
+    """`connected_components` for executors without Python, at the price of more passes.
+
+    In each pass every node takes the best-ranked name among itself and its neighbours.
+    """
+    renamings = []
+    links = materialize(_distinct_links(links))
+    while not links.isEmpty():
+        pairs = [F.struct(F.col(x).alias("node"), F.col(y).alias("name")) for x in "ab" for y in "ab"]
+        best = F.min_by("name", F.xxhash64("name", F.lit(len(renamings)))).alias("name")
+        names = materialize(links.select(F.inline(F.array(*pairs))).groupBy("node").agg(best))
+        renamings.append(names)
+        for end in "ab":
+            renamed = skew_join(links, names.withColumnRenamed("node", end), [end])
+            links = renamed.drop(end).withColumnRenamed("name", end)
+        links = materialize(_distinct_links(links))
+    return _traced_back(links.toDF("node", "component"), renamings)
 
 
 def links_by_key(keys: DataFrame) -> DataFrame:
@@ -79,6 +92,14 @@ def label_clusters(members: DataFrame, links: DataFrame) -> DataFrame:
     return skew_join(placed, clusters, ["component"]).drop("component")
 
 
+def _traced_back(components: DataFrame, renamings: list[DataFrame]) -> DataFrame:
+    """The components of the first pass's nodes, from those of the names that they ended with."""
+    for names in reversed(renamings):
+        renamed = skew_join(names, components.withColumnRenamed("node", "name"), ["name"], "left")
+        components = renamed.select("node", F.coalesce("component", "name").alias("component"))
+    return components
+
+
 def _distinct_links(links: DataFrame) -> DataFrame:
     proper = links.where(F.col("a") != F.col("b"))
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -97,11 +118,11 @@ def _merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
     by_rank = np.argsort(ranks)
     places = np.argsort(by_rank)
-    roots = by_rank[_smallest_connected(len(nodes), *np.split(places[codes], 2))[places]]
+    roots = by_rank[smallest_connected(len(nodes), *np.split(places[codes], 2))[places]]
     yield pa.record_batch({"node": nodes, "root": nodes.take(roots), "root_rank": ranks[roots]})
 
 
-def _smallest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def smallest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For the nodes 0 to `size` - 1, the smallest node that the links a-b connect each one to."""
     parent = np.arange(size)
     while len(a):

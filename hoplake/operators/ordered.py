@@ -7,7 +7,7 @@ among one summary row per key and chunk.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hoplake.operators.joins import skew_join
@@ -55,12 +55,40 @@ def rank_and_total(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame
     )
 
 
+def totals_before(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: Column
+) -> DataFrame:
+    """Add one column per amount: its sum over the key's earlier rows, 0 for the first row.
+
+    Rows that are equal in `order` follow each other in any order.
+    """
+    chunks, chunk = _sorted_chunks(df, [*keys, *order]), [*keys, "_chunk"]
+    earlier_chunks, earlier_rows = _earlier(keys, ["_chunk"]), _earlier(chunk, order)
+    carried = F.struct(*(F.sum(name).over(earlier_chunks).alias(name) for name in amounts))
+    summaries = (
+        chunks.groupBy(*chunk)
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select(*chunk, carried.alias("_carried"))
+    )
+    within_chunk = {name: F.sum(amount).over(earlier_rows) for name, amount in amounts.items()}
+    totals = {name: F.zeroifnull(name) + F.zeroifnull(f"_carried.{name}") for name in amounts}
+    return (
+        skew_join(chunks.withColumns(within_chunk), materialize(summaries), chunk)
+        .withColumns(totals)
+        .drop("_chunk", "_carried")
+    )
+
+
 def _sorted_chunks(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add `_chunk`, which ascends with `order`. Rows that are equal in `order` share a chunk."""
     # Range boundaries are sampled, so the chunks are stored for all their uses to agree on them.
     return materialize(df.repartitionByRange(*order).withColumn("_chunk", F.spark_partition_id()))
 
 
+def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _later(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     """A key's later rows, nearest last. Spark grows such a frame in linear time only backward."""
     backward = Window.partitionBy(*keys).orderBy(*map(F.desc, order))

@@ -7,10 +7,14 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoplake.session import runs_in_one_process
+from hoplake.session import overridden, runs_in_one_process
 from hoplake.sources.filesystem import make_temporary_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SPARING_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -58,3 +62,13 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     path = f"{scratch_folder(spark, 'step')}/rows"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_bulky(df: DataFrame) -> DataFrame:
+    """`materialize`, for a step that moves about as much data as the whole input holds.
+
+    The table is compressed harder, and Spark frees the step's shuffle files at once rather than
+    at its next garbage collection, so a chain of such steps needs the disk of only one.
+    """
+    with overridden(df.sparkSession, _SPARING_DISK):
+        return materialize(df)
