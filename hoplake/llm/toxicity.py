@@ -41,8 +41,8 @@ class NoisyOr:
     """
 
     min_lift: float = 4.0
-    penalty: float = 0.3
-    steps: int = 300
+    penalty: float = 0.05
+    steps: int = 500
     max_examples: int = 20_000
     max_example_bytes: int = 64 << 20
 
@@ -203,7 +203,7 @@ def _maximise_likelihood(bags: pa.Table, count: int, settings: NoisyOr) -> tuple
         up, down = slope * (is_toxic / odds)[bag_of], slope * ~is_toxic[bag_of]
         pulls = (np.bincount(feature, pull[sentence], count) for pull in (up, down))
         ratio = next(pulls) / (next(pulls) + settings.penalty)
-        weights *= ratio.clip(1e-3, 1e3) ** (0.25 / np.maximum(weights, 1))
+        weights *= ratio.clip(0.01, 100) ** 0.05
         bias += 0.25 * np.log((up.sum() + 0.5) / (down.sum() + 0.5 * np.exp(bias + 7)))
     return np.where(weights > 0.01, weights, 0), float(bias)
 
