@@ -39,8 +39,8 @@ def rows_without(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a struct as columns. It is computed once, however often they are used."""
-    return _named_again(rows.select("*", F.inline_outer(F.array(struct))), rows)
+    """Add the fields of a struct as columns."""
+    return _named_again(_keyed(rows, struct).select(*_numbered(rows), "key.*"), rows)
 
 
 def _keyed(rows: DataFrame, key: Column) -> DataFrame:

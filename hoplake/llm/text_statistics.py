@@ -1,5 +1,6 @@
 """Length, symbol and repetition statistics of single texts, in built-in functions only."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -44,14 +45,20 @@ def too_short_or_repetitive(min_words: int = 50, max_repeat_percent: int = 50) -
 
 
 def _words_in_repeats(runs: Column) -> Column:
-    """Sorting brings equal runs together, so the cost is n log n however repetitive the text is."""
+    """Sorting brings equal runs together, so the cost is n log n however repetitive the text is.
 
-    def repeated_starts(ordered: Column) -> Column:
-        def equals_a_neighbour(run: Column, rank: Column) -> Column:
-            before, after = (F.get(ordered, rank + step)["hash"] for step in (-1, 1))
-            return (before == run["hash"]) | (after == run["hash"])
+    Numbers sort much faster than structs. So suspects are first found by half of their hash, with
+    their start in the other half, and only those are sorted by all of it.
+    """
+
+    def repeated_starts(hashes: Column) -> Column:
+        def in_full(number: Column) -> Column:
+            start = number.bitwiseAND(0xFFFFFFFF).cast("int")
+            return F.struct(hashes[start].alias("hash"), start.alias("start"))
 
-        return F.filter(ordered, equals_a_neighbour)["start"]
+        packed = F.transform(hashes, lambda value, start: F.shiftleft(value, 32) + start)
+        suspects = _repeated(packed, lambda number: F.shiftright(number, 32))
+        return _repeated(F.transform(suspects, in_full), lambda run: run["hash"])["start"]
 
     def covered(starts: Column) -> Column:
         def shifted(by: int) -> Column:
@@ -59,5 +66,17 @@ def _words_in_repeats(runs: Column) -> Column:
 
         return F.size(reduce(F.array_union, map(shifted, range(REPEAT_WIDTH))))
 
-    placed = F.transform(runs, lambda run, start: F.struct(run.alias("hash"), start.alias("start")))
-    return let(let(F.sort_array(placed), repeated_starts), covered)
+    return let(let(runs, repeated_starts), covered)
+
+
+def _repeated(items: Column, lead: Callable[[Column], Column]) -> Column:
+    """The items whose `lead`, the part that they sort by first, is also another item's."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        def test(item: Column, rank: Column) -> Column:
+            before, after = (lead(F.get(ordered, rank + step)) for step in (-1, 1))
+            return (before == lead(item)) | (after == lead(item))
+
+        return F.filter(ordered, test)
+
+    return let(F.sort_array(items), beside_an_equal)
