@@ -29,6 +29,11 @@ def skew_join(
     return rows.withColumns(packed).join(packed_lookup, list(packed), how).drop(*packed)
 
 
+def broadcast_if_small(stored: DataFrame, max_rows: int) -> DataFrame:
+    """A stored table of narrow rows, marked for broadcasting if it has at most `max_rows`."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, columns matched by name. Columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
