@@ -11,6 +11,7 @@ from hoplake.operators.columns import empty_frame
 from hoplake.plans.lake import Lake
 from hoplake.schemas import DATE, FLAG, TEXT, schema_of
 from hoplake.sources import filesystem
+from hoplake.sources.parquet import SIGNATURE_FILE
 
 ENTRY = schema_of(run_date=DATE, stage=TEXT, finished=FLAG, reason=TEXT)
 
@@ -27,8 +28,8 @@ class Ledger:
     """One small JSON file per run, with a line for each stage that it has reached.
 
     Runs share the layers, so a finished stage's output may since have been replaced. A run
-    therefore also signs the bronze and silver that it writes. The signature lies among the data
-    files and disappears with them, so a layer that was rewritten or half written has none.
+    therefore also signs the bronze and silver that it writes. Whoever writes to a layer voids
+    its signature, so one that was rewritten, merged into or half written has none.
     """
 
     lake: Lake
@@ -62,10 +63,11 @@ class Ledger:
         return spark.read.schema(ENTRY).json(folder)
 
     def sign(self, layer_path: str, run_date: date) -> None:
-        filesystem.write_text(self.lake.spark, f"{layer_path}/_RUN_DATE", run_date.isoformat())
+        file = f"{layer_path}/{SIGNATURE_FILE}"
+        filesystem.write_text(self.lake.spark, file, run_date.isoformat())
 
     def is_signed(self, layer_path: str, run_date: date) -> bool:
-        signature = filesystem.read_text(self.lake.spark, f"{layer_path}/_RUN_DATE")
+        signature = filesystem.read_text(self.lake.spark, f"{layer_path}/{SIGNATURE_FILE}")
         return signature == run_date.isoformat()
 
     def _file(self, run_date: date) -> str:

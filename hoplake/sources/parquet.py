@@ -1,20 +1,33 @@
 """Partitioned Parquet tables: whole-table and per-partition overwrites, and keyed merges."""
 
+import hashlib
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hoplake.functions.text import empty_to_null
 from hoplake.operators.columns import empty_frame
 from hoplake.operators.joins import skew_join
+from hoplake.operators.ordered import totals_before
+from hoplake.schemas import TEXT, schema_of
 from hoplake.session import overridden
 from hoplake.sources import filesystem
+from hoplake.sources.scratch import scratch_scope
+
+# A job may leave a note of this name about the rows it wrote. Any later write blanks it first.
+SIGNATURE_FILE = "_SIGNATURE"
 
 # Opening a file takes a while however little goes into it, so small partitions should not all be
 # given to one task.
 _WRITE_IN_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+_MAX_NAME_BYTES = 255
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_RESERVED = "__"
+_DIGEST_FOLDER = f"{_RESERVED}sha256_"
 
 
 @dataclass(frozen=True)
@@ -22,7 +35,11 @@ class PartitionedTable:
     """A folder of Parquet files with one subfolder per value of `partition_by`.
 
     Folder names cannot tell empty text from null, so both are read back as null. The schema is
-    always given, because inference would turn a partition called "01" into the number 1.
+    always given, because inference would turn a partition called "01" into the number 1. Text that
+    may be too long for a folder name, or that looks like a reserved name, gets a folder named
+    after its digest and is kept in the files, in the column `<partition_by>_in_full`.
+
+    No write changes the table before all of its tasks have succeeded.
     """
 
     spark: SparkSession
@@ -33,11 +50,21 @@ class PartitionedTable:
     def exists(self) -> bool:
         return filesystem.exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """The rows stored now, in schema order; none if the table was never written."""
+    def read(self, *more: Column) -> DataFrame:
+        """The rows stored now, in schema order and with `more` columns; none if never written."""
         if not self.exists():
-            return empty_frame(self.spark, self.schema)
-        return self._scan().select(*self.schema.names)
+            return empty_frame(self.spark, self.schema).select("*", *more)
+        stored, columns = self._scan(), [*self.schema.names, *more]
+        if not self._folders(f"{_DIGEST_FOLDER}*"):
+            return stored.select(*columns)
+        # Two branches, so that a filter on the partition column still prunes the plain folders.
+        is_digest = F.col(self.partition_by).startswith(_DIGEST_FOLDER).eqNullSafe(True)
+        spelt_out = stored.where(is_digest).withColumn(self.partition_by, F.col(self._in_full))
+        return stored.where(~is_digest).select(*columns).union(spelt_out.select(*columns))
+
+    def read_with_files(self) -> DataFrame:
+        """The stored rows, each with the `file` that holds it."""
+        return self.read(F.input_file_name().alias("file"))
 
     def read_partitions(self, values: Collection) -> DataFrame:
         """The rows of the given partitions. No other partition's files are opened."""
@@ -49,32 +76,52 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. Partitions that `rows` lack disappear."""
-        self._write(self._balanced(rows), "static")
+        earlier = self._folders()
+        self._truncate(earlier - self._write(self._balanced(rows)))
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows` and leave the files of all others alone.
 
-        Spark swaps the new folders in only after every task has succeeded, so `rows` may be
-        computed from this same table and a failed job changes nothing.
+        `rows` may be computed from this same table.
         """
-        self._write(self._balanced(rows), "dynamic")
+        self._write(self._balanced(rows))
 
     def replace_partitions(self, rows: DataFrame, values: Collection) -> None:
         """Make the given partitions hold exactly their share of `rows`, even if that is nothing."""
-        written = Observation()
-        # Wrapped in a struct because collect_set skips nulls.
-        partitions = F.collect_set(F.struct(self.partition_by)).alias("partitions")
-        rows = self._balanced(rows.where(self._partition_in(values))).observe(written, partitions)
-        self._write(rows, "dynamic")
-        if emptied := set(values).difference(row[0] for row in written.get["partitions"]):
-            self._truncate_partitions(emptied)
+        earlier = self._folders().intersection(map(self._folder_of, values))
+        rows = self._balanced(rows.where(self._partition_in(values)))
+        self._truncate(earlier - self._write(rows))
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows in a subfolder of their own, so that repeating a batch does not repeat its rows.
 
-        A table that is written this way cannot also be overwritten by partition or merged into.
+        A table that is written this way cannot also be overwritten, merged into or compacted.
         """
-        self._write(self._balanced(rows).withColumn("batch", F.lit(batch_id)), "dynamic", "batch")
+        self._write(self._balanced(rows).withColumn("batch", F.lit(batch_id)), "batch")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in new files."""
+        self._write(self._balanced(rows), mode="append")
+
+    @scratch_scope()
+    def compact(self, rows_per_file: int) -> None:
+        """Rewrite the partitions that have more files than they need, or one of twice the size.
+
+        A partition's folder is swapped whole, so running this again after a stop loses no row and
+        doubles none.
+        """
+        files = self.recovered().read_with_files().groupBy(self.partition_by, "file").count()
+        too_many = F.count("*") > F.ceil(F.sum("count") / rows_per_file)
+        untidy = (too_many | (F.max("count") > 2 * rows_per_file)).alias("untidy")
+        values = self.partitions_of(files.groupBy(self.partition_by).agg(untidy).where("untidy"))
+        if not values:
+            return
+        rows = self.read_partitions(values).withColumn("_row", F.monotonically_increasing_id())
+        numbered = totals_before(rows, [self.partition_by], ["_row"], _number=F.lit(1))
+        file = [self.partition_by, F.floor(F.col("_number") / rows_per_file)]
+        # A task gets whole files' worth of rows, and starts a new file whenever one is full.
+        with overridden(self.spark, {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
+            self._write(numbered.repartition(*file).select(*self.schema.names))
 
     def merge(self, changes: DataFrame, keys: Sequence[str], deleted: str | None = None) -> None:
         """Remove every stored row whose `keys` occur in `changes`, then add the rows of `changes`.
@@ -116,8 +163,42 @@ class PartitionedTable:
             filesystem.rename(self.spark, f"{staging}/_SUCCESS", f"{staging}/_RECOVERED")
         return self
 
+    @property
+    def _in_full(self) -> str | None:
+        """The column for partition values that no folder name can hold. Only text needs one."""
+        is_text = self.schema[self.partition_by].dataType == TEXT
+        return f"{self.partition_by}_in_full" if is_text else None
+
+    @property
+    def _max_value_bytes(self) -> int:
+        """Spark may spell any byte of a value as three in the folder's name."""
+        return (_MAX_NAME_BYTES - len(f"{self.partition_by}=".encode())) // 3
+
+    def _folders(self, pattern: str = "*") -> set[str | None]:
+        """The stored partitions as their folders name them."""
+        names = filesystem.names_in(self.spark, self.path, f"{self.partition_by}={pattern}")
+        values = (unquote(name.partition("=")[2]) for name in names)
+        return {None if value == _NULL_FOLDER else value for value in values}
+
+    def _folder_of(self, value: object) -> str | None:
+        text = "" if value is None else str(value)
+        if len(text.encode()) > self._max_value_bytes or text.startswith(_RESERVED):
+            return _DIGEST_FOLDER + hashlib.sha256(text.encode()).hexdigest()
+        return text or None
+
+    def _in_folders(self, rows: DataFrame) -> DataFrame:
+        """The rows with their partition value as `_folder_of` spells it."""
+        if not self._in_full:
+            return rows
+        text = F.col(self.partition_by)
+        unfit = (F.octet_length(text) > self._max_value_bytes) | text.startswith(_RESERVED)
+        digest = F.concat(F.lit(_DIGEST_FOLDER), F.sha2(text, 256))
+        folder = F.when(unfit, digest).otherwise(empty_to_null(text))
+        return rows.withColumns({self.partition_by: folder, self._in_full: F.when(unfit, text)})
+
     def _scan(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        schema = schema_of(self.schema, **({self._in_full: TEXT} if self._in_full else {}))
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def _partition_in(self, values: Collection) -> Column:
         column = F.col(self.partition_by)
@@ -128,19 +209,34 @@ class PartitionedTable:
         """Gives a small partition one file and spreads a dominant one over many tasks."""
         return rows.select(*self.schema.names).hint("rebalance", self.partition_by)
 
-    def _write(self, rows: DataFrame, mode: str, *subfolders: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    def _write(self, rows: DataFrame, *subfolders: str, mode: str = "overwrite") -> set[str | None]:
+        """Store the rows and tell which folders got some.
+
+        In dynamic mode Spark writes to a staging folder and swaps the partitions in at the end,
+        where a static overwrite would clear the table first. A new table has nothing to lose.
+        """
+        signature = f"{self.path}/{SIGNATURE_FILE}"
+        if filesystem.read_text(self.spark, signature):
+            filesystem.write_text(self.spark, signature, "")
+        written = Observation()
+        # Wrapped in a struct because collect_set skips nulls.
+        folders = F.collect_set(F.struct(F.col(self.partition_by).cast("string"))).alias("folders")
+        writer = self._in_folders(rows).observe(written, folders).write.mode(mode)
+        writer = writer.option("partitionOverwriteMode", "dynamic" if self.exists() else "static")
         with overridden(rows.sparkSession, _WRITE_IN_PARALLEL):
             writer.partitionBy(self.partition_by, *subfolders).parquet(self.path)
+        return {row[0] for row in written.get["folders"]}
 
-    def _truncate_partitions(self, values: Collection) -> None:
+    def _truncate(self, folders: Collection[str | None]) -> None:
         """Overwrite partitions with no rows, which a dynamic overwrite has no way to express."""
-        nothing = empty_frame(self.spark, self.schema).drop(self.partition_by)
-        for value in self.partitions_of(self.read_partitions(values)):
+        if not folders:
+            return
+        table = self._scan()
+        for folder in folders:
             self.spark.sql(
-                f"INSERT OVERWRITE {{table}} PARTITION (`{self.partition_by}` = :value)"
+                f"INSERT OVERWRITE {{table}} PARTITION (`{self.partition_by}` = :folder)"
                 " SELECT * FROM {nothing}",
-                args={"value": value},
-                table=self._scan(),
-                nothing=nothing,
+                args={"folder": folder},
+                table=table,
+                nothing=empty_frame(self.spark, table.schema).drop(self.partition_by),
             )

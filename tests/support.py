@@ -81,10 +81,11 @@ def stopping_after(
     """Make the block die right after a method's n-th call, and check that it did."""
     original, counter = getattr(owner, method), itertools.count(1)
 
-    def stopping(*args):
-        original(*args)
+    def stopping(*args, **options):
+        result = original(*args, **options)
         if next(counter) == calls:
             raise RuntimeError("stopped by the test")
+        return result
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(surfaces_as, match="stopped by"):
         patch.setattr(owner, method, stopping)

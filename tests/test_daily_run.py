@@ -3,6 +3,7 @@ from datetime import date
 
 import pytest
 
+from hoplake.changes.snapshots import replace_countries
 from hoplake.errors import EmptyInputError, InvalidRowsError
 from hoplake.plans import daily, stages
 from hoplake.plans.lake import Dataset, Lake
@@ -72,6 +73,23 @@ def test_restart_never_publishes_another_dates_layers(spark, lake):
     assert_same_rows(failures, [(MONDAY, "validation")])
 
 
+def test_restart_refuses_silver_that_another_writer_has_touched(spark, lake):
+    daily.refresh(lake, api(spark, TUESDAY, [record()]), TUESDAY, until=Stage.SILVER)
+    replace_countries(lake, frame(spark, "brewery_snapshots", [record("b", snapshot_date=MONDAY)]))
+    assert "no longer holds" in daily.restart(lake, TUESDAY).reason
+    assert not lake.gold.exists()
+
+
+def test_a_country_too_long_for_a_folder_name_is_published_unchanged(spark, lake):
+    for run_date, country in ((MONDAY, "X" * 300), (TUESDAY, "Y/" * 150)):
+        daily.refresh(lake, api(spark, run_date, [record(country=country)]), run_date)
+        assert_same_rows(lake.gold.read(), [(country, "S", "T", "micro", 1)])
+
+
+def test_a_date_without_pages_fails_at_bronze(spark, lake):
+    assert "no pages" in daily.refresh(lake, api(spark, MONDAY, [record()]), TUESDAY).reason
+
+
 def test_stages_alone_raise_and_name_the_table(spark, lake):
     with pytest.raises(EmptyInputError, match="bronze"):
         stages.build_silver(lake)
