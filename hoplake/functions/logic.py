@@ -21,7 +21,7 @@ def constant_array(values: Iterable, element_type: str) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once even where `body` uses it for each array element."""
+    """`body(value)`, with `value` computed once even if `body` uses it per array element."""
     return F.transform(F.array(value), body)[0]
 
 

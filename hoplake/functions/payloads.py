@@ -1,16 +1,17 @@
 """Strict reading of JSON payloads.
 
 `from_json` stops after the first value and ignores what follows, which would silently lose the
-second half of two pages run together. Payloads are therefore parsed inside an envelope whose last
-field can only be reached if the payload is one complete JSON value.
+second half of two pages run together. Payloads are therefore parsed inside an envelope, between two
+keys that hold the payload's digest. No payload can spell its own digest, so these come out as the
+only keys just if the payload is complete JSON that closes nothing it did not open.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, MapType
 
-from hoplake.functions.logic import ColumnOrName, as_column
-from hoplake.schemas import FLAG, TEXT, schema_of
+from hoplake.functions.logic import ColumnOrName, as_column, let
+from hoplake.schemas import TEXT, schema_of
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -18,17 +19,27 @@ _STRICT = {
     "columnNameOfCorruptRecord": "rejected",
 }
 _WHITE_SPACE = " \t\r\n\f\v"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMERAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# From where the last match ended, over whole strings, up to the next field whose value is a number.
+_NEXT_NUMBER_FIELD = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+[-\d]))*+:\s*+)({_NUMERAL})'
 
 
-def _enveloped(text: Column, content: DataType) -> Column:
-    envelope = F.concat(F.lit('{"content":['), text, F.lit('],"envelope_closed":true}'))
-    schema = schema_of(content=ArrayType(content), envelope_closed=FLAG, rejected=TEXT)
-    return F.from_json(envelope, schema, _STRICT)
+def _only_value(text: Column, content: DataType) -> Column:
+    """An array of the one JSON value that `text` is; null if it is anything else."""
 
+    def opened(seals: Column) -> Column:
+        def checked(parsed: Column) -> Column:
+            intact = parsed["rejected"].isNull() & (F.map_keys(parsed["envelope"]) == seals)
+            values = F.get(F.map_values(parsed["envelope"]), 0)
+            return F.when(intact & (F.array_size(values) == 1), values)
 
-def _holds_one_value(envelope: Column) -> Column:
-    intact = envelope["rejected"].isNull() & envelope["envelope_closed"]
-    return intact & (F.array_size(envelope["content"]) == 1)
+        parts = ['{"envelope":{"', seals[0], '":[', text, '],"', seals[1], '":[]}}']
+        schema = schema_of(envelope=MapType(TEXT, ArrayType(content)), rejected=TEXT)
+        return let(F.from_json(F.concat(*map(F.lit, parts)), schema, _STRICT), checked)
+
+    seals = let(F.md5(text), lambda digest: F.array(digest, F.concat(digest, F.lit("."))))
+    return let(seals, opened)
 
 
 def opening(payload: ColumnOrName) -> Column:
@@ -38,7 +49,7 @@ def opening(payload: ColumnOrName) -> Column:
 
 def is_json(payload: ColumnOrName) -> Column:
     """Whether the payload is exactly one valid JSON value, of any type."""
-    return _holds_one_value(_enveloped(as_column(payload), TEXT))
+    return _only_value(as_column(payload), TEXT).isNotNull()
 
 
 def json_objects(payload: ColumnOrName, element: DataType) -> Column:
@@ -54,13 +65,16 @@ def json_objects(payload: ColumnOrName, element: DataType) -> Column:
         .otherwise(payload)
     )
 
-    def checked(envelope: Column) -> Column:
-        objects = F.get(envelope["content"], 0)
+    def checked(objects: Column) -> Column:
         well_shaped = ~F.exists(objects, F.isnull) & (~lone | (F.array_size(objects) == 1))
-        return F.when(_holds_one_value(envelope) & well_shaped, objects)
+        return F.when(well_shaped, objects)
+
+    return let(F.get(_only_value(array_text, ArrayType(element)), 0), checked)
+
 
-    # Binding the envelope to a lambda variable makes Spark parse the payload once, not per use.
-    return F.get(F.transform(F.array(_enveloped(array_text, ArrayType(element))), checked), 0)
+def numbers_quoted(payload: ColumnOrName) -> Column:
+    """Number fields turned into strings, since `from_json` would respell 1.50 as 1.5."""
+    return F.regexp_replace(payload, _NEXT_NUMBER_FIELD, '$1"$2"')
 
 
 def on_one_line(payload: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoplake.functions.payloads import json_objects, on_one_line
+from hoplake.functions.payloads import json_objects, numbers_quoted, on_one_line
 from hoplake.operators.columns import empty_frame
 from hoplake.operators.joins import skew_join
 from hoplake.schemas import TEXT, schema_of
@@ -18,9 +18,11 @@ def parse_pages(pages: DataFrame, schema: StructType) -> DataFrame:
 
     An array of objects gives one record per element, a lone object one, a blank line or `[]`
     none. Anything else gives one all-null record, so that validation notices the damage. Unknown
-    fields are ignored, missing ones are null, and names are case-sensitive.
+    fields are ignored, missing ones are null, names are case-sensitive and numbers keep their text.
     """
-    records = F.coalesce(json_objects("payload", schema), F.array(F.lit(None).cast(schema)))
+    objects = json_objects("payload", schema)
+    records = F.coalesce(objects, F.array(F.lit(None).cast(schema)))
+    pages = pages.withColumn("payload", numbers_quoted("payload"))
     return pages.select(*(name for name in pages.columns if name != "payload"), F.inline(records))
 
 

@@ -2,7 +2,7 @@ import json
 
 from hoplake.plans import stages
 from hoplake.quality.addresses import standardize_addresses
-from hoplake.quality.bronze import reconcile_layers, schema_drift
+from hoplake.quality.bronze import audit_payloads, reconcile_layers, schema_drift
 from hoplake.quality.queries import address_standardization
 from hoplake.quality.records import profile_columns
 from hoplake.sources.tables import load
@@ -107,3 +107,16 @@ def test_the_profile_of_no_records_still_lists_every_column(spark):
     records = frame(spark, "brewery_records", [])
     expected = [(name, 0, 0, 0, 0, None, None) for name in records.columns]
     assert_same_rows(profile_columns(records), expected)
+
+
+def test_a_payload_that_closes_more_than_it_opened_is_broken(spark):
+    # Made-up payloads, damaged on purpose.
+    kinds = {
+        '[{"id":"b"}]],"x":[[1]': "broken",
+        '1],"errors":[2': "broken",
+        "[1]": "wrong_shape",
+        "null": "wrong_shape",
+    }
+    pages = spark.createDataFrame(enumerate(kinds), ["line_id", "payload"])
+    assert_same_rows(audit_payloads(pages).select("line_id", "kind"), enumerate(kinds.values()))
+    assert schema_drift(pages).isEmpty()

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from hoplake.schemas import LONG, TEXT, schema_of
 from hoplake.session import overridden
+from hoplake.sources.changelog import ChangeLog
 from hoplake.sources.jdbc import private_database
 from hoplake.sources.parquet import PartitionedTable
 from hoplake.sources.raw import RawSnapshot, parse_pages
 from hoplake.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope
-from tests.support import assert_same_rows, data_files, physical_plan
+from tests.support import assert_same_rows, data_files, physical_plan, stopping_after
 
 NULLS = [(None, None)]
 # Made-up payloads, most of them damaged on purpose.
@@ -20,6 +21,12 @@ PAYLOADS = {
     ' {"K":"a","v":"\\u00e4","extra":{}}': [(None, "ä")],
     '[\r\n  {"k": "a"}\n]': [("a", None)],
     '{"k":"a","k":"b"}': [("b", None)],
+    '{"k": 15551234567.0,"v":1234.50}': [("15551234567.0", "1234.50")],
+    '{"k":"a\\":1.0","x":[1.0],"v":-1E+2}': [('a":1.0', "-1E+2")],
+    '{"k":01}': NULLS,
+    '[{"k":"b"}]],"x":[[1]': NULLS,
+    '[{"k":"b"}]]},"x":{"y":[1': NULLS,
+    '1]},"envelope":{"x":[[{"k":"b"}]': NULLS,
     "[]": [],
     " ": [],
     "": [],
@@ -74,8 +81,52 @@ def test_a_failed_landing_keeps_the_earlier_snapshot(spark, tmp_path):
 
 def test_partition_values_survive_except_empty_text(spark, table):
     names = ["01", "2", "A B", "x/y", " pad", "Ö", "50%", "d'U", None]
+    names += ["長" * 300, "__HIVE_DEFAULT_PARTITION__"]
     table.overwrite(rows(spark, ("", 0), *((name, 1) for name in names)))
     assert_same_rows(table.read(), [(None, 0), *((name, 1) for name in names)])
+    table.merge(changes(spark, ("new", 1, False)), ["id"], deleted="gone")
+    assert_same_rows(table.read(), [(None, 0), ("new", 1)])
+
+
+def test_an_overwrite_that_dies_while_writing_leaves_the_table_whole(spark, table, monkeypatch):
+    table.overwrite(rows(spark, ("a", 1), ("b", 2)))
+    # With no shuffle before them, the failing rows are computed by the tasks that write.
+    monkeypatch.setattr(PartitionedTable, "_balanced", lambda self, rows: rows)
+    failing = F.when(F.col("id") < 7, "a").otherwise(F.raise_error("disk full"))
+    with pytest.raises(Exception, match="disk full"):
+        table.overwrite(spark.range(8).withColumn("part", failing))
+    assert_same_rows(table.recovered().read(), [("a", 1), ("b", 2)])
+
+
+def test_compaction_evens_out_files_and_then_rewrites_nothing(spark, table):
+    pulls = [[("many", n), ("many", n), (None, n)] for n in range(3)]
+    pulls.append([("tidy", 1), *[("large", 7)] * 23])
+    for pull in pulls:
+        table.append(rows(spark, *pull))
+    tidy = data_files(f"{table.path}/part=tidy")
+
+    with stopping_after(PartitionedTable, "_write", 1):
+        table.compact(rows_per_file=4)
+    compacted = data_files(table.path)
+    table.compact(rows_per_file=4)
+    assert data_files(table.path) == compacted and data_files(f"{table.path}/part=tidy") == tidy
+    assert_same_rows(table.read(), [row for pull in pulls for row in pull])
+    assert_same_rows(
+        table.read_with_files().groupBy("part", "file").count().drop("file"),
+        [("many", 4), ("many", 2), (None, 3), ("tidy", 1), ("large", 3), *[("large", 4)] * 5],
+    )
+
+
+def test_a_change_log_gives_the_latest_rows_through_repeats_and_merges(spark, table):
+    log, current = ChangeLog(spark, table.path, table.schema, ["part"], fan_in=2), {}
+    for batch_id, (key, gone) in enumerate([("a", 0), (None, 0), ("a", 1), (None, 0), ("b", 0)]):
+        earlier = dict(current)
+        current = {k: v for k, v in {**current, key: batch_id}.items() if k != key or not gone}
+        for _ in range(2):
+            log.append(batch_id, rows(spark, (key, batch_id)), F.lit(bool(gone)))
+        assert_same_rows(log.read(), current.items())
+        assert_same_rows(log.before(batch_id).read(), earlier.items())
+    assert len(data_files(table.path)) == 2
 
 
 def test_overwrite_drops_absent_partitions_in_any_session(spark, table):
