@@ -3,6 +3,7 @@
 import logging
 from datetime import date
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from hoplake.errors import FetchError
@@ -25,9 +26,10 @@ def ingest_bronze(lake: Lake, api: PagedApi, run_date: date) -> None:
 
     The answers are stored first, so that checking and landing them does not call the API again.
     """
-    pages = materialize(api.fetch(run_date))
-    failed_url = F.when(F.col("outcome") != FETCHED, F.concat_ws(": ", "url", "outcome"))
-    total, failed, example = pages.agg(F.count("*"), F.count(failed_url), F.min(failed_url)).first()
+    failure = F.when(F.col("outcome") != FETCHED, F.concat_ws(": ", "url", "outcome"))
+    tally, seen = F.struct(F.count("*"), F.count(failure), F.min(failure)), Observation()
+    pages = materialize(api.fetch(run_date).observe(seen, tally.alias("tally")))
+    total, failed, example = seen.get["tally"]
     if not total:
         raise FetchError(f"there are no pages to fetch for {run_date}")
     if failed:

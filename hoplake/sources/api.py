@@ -3,12 +3,15 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake.sources.http import Response, RetryPolicy, Transport, fetch_json, http_get
+from hoplake.sources.parquet import PartitionedTable
+from hoplake.sources.scratch import lasting_folder
 
 
 class PagedApi(Protocol):
@@ -36,7 +39,6 @@ class RecordedApi:
 
     Successive calls of a `url` on a `run_date` get its rows of `responses` in `response_id` order,
     and after that no answer. There is nothing to wait for, so the default delay is 0.
-    Keep a large recording partitioned or sorted by `run_date`, so that a run reads only its own.
     """
 
     responses: DataFrame
@@ -44,27 +46,37 @@ class RecordedApi:
 
     def run_dates(self) -> list[date]:
         """The recorded dates in ascending order; at most one per calendar day."""
-        dates = self.responses.select("run_date").distinct()
-        return sorted(row.run_date for row in dates.collect())
+        return sorted(row.run_date for row in self._by_date.select("run_date").distinct().collect())
 
     def fetch(self, run_date: date) -> DataFrame:
-        return self._replay(self.responses.where(F.col("run_date") == run_date))
+        return self._replay(self._by_date.where(F.col("run_date") == run_date))
 
     def fetch_all_dates(self) -> DataFrame:
-        return self._replay(self.responses)
+        return self._replay(self._requests())
 
-    def _replay(self, responses: DataFrame) -> DataFrame:
+    @cached_property
+    def _by_date(self) -> DataFrame:
+        """The requests, stored once in a folder per date so that each run reads only its own."""
+        spark, requests = self.responses.sparkSession, self._requests()
+        path = f"{lasting_folder(spark, 'recording')}/requests"
+        table = PartitionedTable(spark, path, requests.schema, "run_date")
+        table.overwrite(requests)
+        return table.read()
+
+    def _replay(self, requests: DataFrame) -> DataFrame:
+        return fetch_json(requests, self.policy, _recorded_answer, consumed=["answers"])
+
+    def _requests(self) -> DataFrame:
         # Answers beyond the last permitted attempt are never asked for. Spark discards them
         # before the shuffle, so a URL with a huge number of answers still makes one small row.
         call = F.row_number().over(Window.partitionBy("run_date", "url").orderBy("response_id"))
         answer = F.struct("call", "status", "elapsed_ms", "body")
-        requests = (
-            responses.withColumn("call", call)
+        return (
+            self.responses.withColumn("call", call)
             .where(F.col("call") <= self.policy.attempts)
             .groupBy("run_date", "url")
             .agg(F.sort_array(F.collect_list(answer)).alias("answers"))
         )
-        return fetch_json(requests, self.policy, _recorded_answer).drop("answers")
 
 
 def _recorded_answer(request: Mapping[str, Any], attempt: int, timeout_s: float) -> Response:

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from http.client import HTTPException
 from time import sleep
@@ -68,18 +68,21 @@ def http_get(request: Mapping[str, Any], attempt: int, timeout_s: float) -> Resp
 
 
 def fetch_json(
-    requests: DataFrame, policy: RetryPolicy = RetryPolicy(), transport: Transport = http_get
+    requests: DataFrame,
+    policy: RetryPolicy = RetryPolicy(),
+    transport: Transport = http_get,
+    consumed: Sequence[str] = (),
 ) -> DataFrame:
     """Call the `url` of every row and add `attempts`, `status`, `outcome` and `body`.
 
     Calls without an answer or with a status from 400 are retried. Any other answer is final, and
     the page is `fetched` only if it has status 200 and a valid JSON body. A failed request is a
     row like any other. Each partition makes one call at a time, so the partitioning of `requests`
-    sets the load on the server.
+    sets the load on the server. `consumed` columns serve only the transport and are not returned.
 
     The result is lazy and every action calls the server again: store it before using it twice.
     """
-    result_schema = to_arrow_schema(RESULT)
+    result_schema, kept = to_arrow_schema(RESULT), requests.drop(*consumed).schema
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,10 +90,10 @@ def fetch_json(
                 pages = batch.slice(start, _PAGES_PER_BATCH)
                 rows = [_fetch_page(request, policy, transport) for request in pages.to_pylist()]
                 results = pa.RecordBatch.from_pylist(rows, result_schema)
-                names = pages.column_names + results.column_names
-                yield pa.record_batch(pages.columns + results.columns, names=names)
+                columns = pages.select(kept.names).columns + results.columns
+                yield pa.record_batch(columns, names=kept.names + RESULT.names)
 
-    return requests.mapInArrow(fetch_partition, schema_of(requests.schema, RESULT))
+    return requests.mapInArrow(fetch_partition, schema_of(kept, RESULT))
 
 
 def _fetch_page(request: Mapping[str, Any], policy: RetryPolicy, transport: Transport) -> dict:

@@ -41,6 +41,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """A `scratch_folder` that lasts as long as the application, whatever scope it is made in."""
+    return make_temporary_folder(spark, _shared_folder(spark), f"hoplake-{label}").path
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made within the block when it ends. Also works as a decorator.
