@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplake.functions.clock import hour_start, seconds_between, slot_number
-from hoplake.monitoring.states import PENDING, is_timed, runs_in_state
+from hoplake.monitoring.states import PENDING, RUNNING, in_state, is_timed, runs_in_state
 from hoplake.operators.joins import skew_join
 from hoplake.operators.ordered import next_value
 from hoplake.operators.quantiles import exact_percentiles
@@ -56,16 +56,26 @@ def stuck(runs: DataFrame, factor: float = 3, at_least: timedelta = _HOUR) -> Da
 
 
 def overlaps(runs: DataFrame) -> DataFrame:
-    """Runs that were still going when their workflow's next run started, and for how long."""
-    order = ["start_date", "id"]
-    spans = runs.where(F.isnotnull("dag_id") & (F.col("end_date") > F.col("start_date"))).select(
-        "dag_id", *order, "end_date", F.struct(*order, "end_date").alias("next")
+    """Runs that were still going when their workflow's next run started, and for how long.
+
+    A running run without an end lasts until the history's latest update. Any other run whose end
+    is missing or before its start is not known to have lasted, but it does count as a next run.
+    """
+    order, end = ["start_date", "id"], F.col("end_date")
+    is_open = in_state(RUNNING) & end.isNull()
+    now = runs.select(F.max("updated_at")).scalar()
+    until = F.when(is_open, now).when(end >= F.col("start_date"), end)
+    spans = (
+        runs.dropna(subset=["dag_id", "start_date"])
+        .select("dag_id", *order, is_open.alias("is_open"), until.alias("until"))
+        .withColumn("next", F.struct(*order, "until"))
     )
-    overlap = seconds_between("next.start_date", F.least("end_date", "next.end_date"))
+    overlap = seconds_between("next.start_date", F.least("until", "next.until"))
+    outlasts = F.col("is_open") | (F.col("next.start_date") < F.col("until"))
     return (
         next_value(spans, ["dag_id"], order, "next")
-        .where(F.col("next.start_date") < F.col("end_date"))
-        .select("id", "dag_id", "next.id", overlap.cast("double"))
+        .where(F.isnotnull("next") & outlasts)
+        .select("id", "dag_id", "next.id", F.greatest(overlap.cast("double"), F.lit(0.0)))
         .toDF("id", "dag_id", "next_run_id", "overlap_seconds")
     )
 
