@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.functions.logic import ColumnOrName, all_filled, any_null
+from hoplake.functions.logic import ColumnOrName, all_filled
 from hoplake.functions.sphere import great_circle_km, is_valid_point
 from hoplake.functions.text import to_double
 from hoplake.geo.maps import city_markers
@@ -20,28 +20,32 @@ def far_from_city(
     records: DataFrame, max_km: float = MAX_KM, min_located: int = MIN_LOCATED
 ) -> DataFrame:
     """Records more than `max_km` from their city's marker, in cities with enough points to tell."""
+    centres = _centres(city_markers(records).where(F.col("located") >= min_located))
     return (
-        located(_with_centre(records, min_located))
+        located(skew_join(records.where(all_filled(CITY_KEYS)), centres, CITY_KEYS))
         .select("id", *CITY_KEYS, *POINT, _from_centre(*POINT).alias("distance_km"))
         .where(F.col("distance_km") > max_km)
     )
 
 
-def corrections(
-    records: DataFrame, max_km: float = MAX_KM, min_located: int = MIN_LOCATED
-) -> DataFrame:
+def corrections(records: DataFrame, max_km: float = MAX_KM) -> DataFrame:
     """Records whose coordinates are unusable or far from their city, with what puts them there.
 
-    `correction` is the first that does of: 'notation' (a decimal comma or a degree sign),
-    'swapped', 'latitude_sign', 'longitude_sign' and 'both_signs'. If none does, it is null and so
-    are the coordinates. Records that lack a coordinate have nothing to correct.
+    `correction` is the first that does of: 'notation' (a decimal comma, or a degree sign with or
+    without a compass point), 'swapped', 'latitude_sign', 'longitude_sign' and 'both_signs'. If
+    none does, it is null and so are the coordinates. Records that lack both are left out.
+
+    A city of any size has a centre if most of its points lie near its marker. Without one, only
+    notation can be mended, and no usable point counts as far.
     """
 
     def fits(north: Column, east: Column) -> Column:
-        return is_valid_point(north, east) & (_from_centre(north, east) <= max_km)
+        is_near = F.isnull("centre") | (_from_centre(north, east) <= max_km)
+        return is_valid_point(north, east) & is_near
 
     def leniently(name: str) -> Column:
-        return to_double(F.translate(F.regexp_replace(name, r"°\s*[NSEW]?", ""), ",", "."))
+        number = to_double(F.translate(F.regexp_replace(name, r"°\s*[NSEW]?", ""), ",", "."))
+        return F.when(F.col(name).rlike(r"°\s*[SW]"), -F.abs(number)).otherwise(number)
 
     north, east = map(F.col, POINT)
     readings = {
@@ -53,19 +57,24 @@ def corrections(
     }
     fitting = (F.when(fits(*p), F.struct(*p, F.lit(name))) for name, p in readings.items())
     fields = "struct<latitude: double, longitude: double, correction: string>"
+    given = records.dropna("all", subset=POINT)
+    agreed = (
+        skew_join(located(given), _centres(city_markers(given)), CITY_KEYS)
+        .groupBy(*CITY_KEYS, "centre")
+        .agg((2 * F.count_if(_from_centre(*POINT) <= max_km) > F.count("*")).alias("agreed"))
+        .where("agreed")
+    )
     return (
-        _with_centre(records, min_located)
-        .where(~any_null(POINT) & ~fits(*map(to_double, POINT)).eqNullSafe(True))
+        skew_join(given, materialize(agreed), CITY_KEYS, "left")
+        .where(~fits(*map(to_double, POINT)).eqNullSafe(True))
         .withColumns({name: leniently(name) for name in POINT})
         .withColumn("best", F.coalesce(*(reading.cast(fields) for reading in fitting)))
         .select("id", *CITY_KEYS, "best.*")
     )
 
 
-def _with_centre(records: DataFrame, min_located: int) -> DataFrame:
-    markers = city_markers(records).where(F.col("located") >= min_located)
-    centres = materialize(markers.select(*CITY_KEYS, F.struct(*POINT).alias("centre")))
-    return skew_join(records.where(all_filled(CITY_KEYS)), centres, CITY_KEYS)
+def _centres(markers: DataFrame) -> DataFrame:
+    return materialize(markers.select(*CITY_KEYS, F.struct(*POINT).alias("centre")))
 
 
 def _from_centre(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:

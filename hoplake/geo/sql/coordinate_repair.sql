@@ -1,8 +1,15 @@
-WITH placed AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_id, record.*, marker AS b
+WITH centres AS MATERIALIZED (
+    SELECT country, state, city, b
+    FROM (${located_records}) AS a
+    JOIN (${city_map_markers}) AS b USING (country, state, city)
+    GROUP BY ALL
+    HAVING 2 * count_if(${great_circle_km} <= 100) > count(*)
+),
+placed AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_id, record.*, b
     FROM brewery_records AS record
-    JOIN (${city_map_markers}) AS marker USING (country, state, city)
-    WHERE located >= 5 AND record.latitude IS NOT NULL AND record.longitude IS NOT NULL
+    LEFT JOIN centres USING (country, state, city)
+    WHERE record.latitude IS NOT NULL OR record.longitude IS NOT NULL
 ),
 parsed AS (
     SELECT
@@ -11,6 +18,10 @@ parsed AS (
         [
             try_cast(replace(regexp_replace(part, '°\s*[NSEW]?', ''), ',', '.') AS DOUBLE)
             FOR part IN [latitude, longitude]
+        ] AS numbers,
+        [
+            if(regexp_matches(latitude, '°\s*[SW]'), -abs(numbers[1]), numbers[1]),
+            if(regexp_matches(longitude, '°\s*[SW]'), -abs(numbers[2]), numbers[2])
         ] AS point
     FROM placed
 ),
@@ -30,6 +41,6 @@ SELECT id, country, state, city, a.latitude, a.longitude, a.correction
 FROM readings
 WHERE a.preference = 6 OR CASE
     WHEN abs(a.latitude) <= 90 AND abs(a.longitude) <= 180 AND (a.latitude, a.longitude) <> (0, 0)
-    THEN ${great_circle_km} <= 100
+    THEN b IS NULL OR ${great_circle_km} <= 100
 END
 QUALIFY a.preference = min(a.preference) OVER (PARTITION BY row_id) AND a.preference > 0

@@ -10,6 +10,7 @@ from hoplake.functions.text import empty_to_null, normalized, website_host
 from hoplake.operators.joins import skew_join
 from hoplake.plans.lake import Lake
 from hoplake.schemas import CITY_KEYS, GOLD_KEYS
+from hoplake.sources.scratch import materialize
 
 GOLD_VIEW = "gold_brewery_counts"
 
@@ -86,19 +87,18 @@ def top_cities(gold: DataFrame, places: int = 10) -> DataFrame:
 
 def normalized_counts(records: DataFrame) -> DataFrame:
     """Gold with spelling variants merged: its `records`, distinct `breweries` and `spellings`."""
-    keys = {name: normalized(name) for name in GOLD_KEYS}
-    spellings = (
-        records.groupBy(*GOLD_KEYS)
-        .count()
-        .withColumns(keys)
-        .groupBy(*GOLD_KEYS)
-        .agg(F.sum("count").alias("records"), F.count("*").alias("spellings"))
+    group = F.struct(*(normalized(name).alias(name) for name in GOLD_KEYS))
+    # Normalising is slow, so it is done once per spelling rather than once per record.
+    spellings = materialize(records.groupBy(*GOLD_KEYS).count().withColumn("group", group))
+    sizes = spellings.groupBy("group").agg(
+        F.sum("count").alias("records"), F.count("*").alias("spellings")
     )
     breweries = (
-        records.withColumns(keys).groupBy(*GOLD_KEYS).agg(F.count_distinct("id").alias("breweries"))
+        skew_join(records, spellings, GOLD_KEYS)
+        .groupBy("group")
+        .agg(F.count_distinct("id").alias("breweries"))
     )
-    counts = skew_join(spellings, breweries, GOLD_KEYS)
-    return counts.select(*GOLD_KEYS, "records", "breweries", "spellings")
+    return sizes.join(breweries, "group").select("group.*", "records", "breweries", "spellings")
 
 
 def shared_hosts(records: DataFrame) -> DataFrame:
