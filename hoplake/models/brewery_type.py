@@ -1,60 +1,47 @@
 """Predicting a brewery's type from the words of its name, its country and the details it lists.
 
 The model is naive Bayes. Each feature's distribution of types is smoothed toward the overall one,
-so that a word seen only a few times says next to nothing.
+so that a word seen only a few times says next to nothing. A feature then treats alike all types it
+was never seen with, so the model needs rows only for the pairs of feature and type that occur.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoplake.functions.logic import constant_array
 from hoplake.functions.text import empty_to_null, lower_trimmed, words
 from hoplake.models.folds import counts_outside_fold, fold_of
 from hoplake.operators.joins import skew_join
 from hoplake.sources.scratch import materialize
 
-# The model chooses among this many of the commonest types. Rarer ones are misspellings.
-MAX_TYPES = 16
 # How many imaginary listings of the usual mix of types each feature starts with.
 _SMOOTHING = 30.0
-# Against that smoothing, a feature of fewer listings would only make the model larger.
-_MIN_LISTINGS = 15
-# Every listing has this feature, so its counts are the overall mix of types.
+# Every listing has this feature. It puts the commonest type forward and says nothing else.
 _EVERY_LISTING = ""
 _DETAILS = ("address_1", "phone", "website_url", "latitude")
 
 
-def predict_types(records: DataFrame, max_types: int = MAX_TYPES) -> DataFrame:
+def predict_types(records: DataFrame) -> DataFrame:
     """Per non-null id: its `known_type`, and the `predicted_type` with the model's `confidence`.
 
     No row of an id takes part in training the model that scores it, so a confident prediction
     that differs from the known type is a reason to question the listing.
     """
     listings = materialize(_listings(records))
-    labelled = listings.where(F.isnotnull("known_type"))
-    by_frequency = labelled.groupBy("known_type").count().orderBy(F.desc("count"), "known_type")
-    types = [row.known_type for row in by_frequency.limit(max_types).collect()]
-
     features = listings.select("id", "known_type", "fold", F.explode("features").alias("feature"))
-    weights = materialize(_weights(features.where(F.col("known_type").isin(types)), types))
-    sums = F.array(*(F.sum(F.col("weights")[index]) for index in range(len(types))))
+    weights = materialize(_weights(features.where(F.isnotnull("known_type"))))
+    score, best = F.col("score"), F.col("best")
     scored = (
         skew_join(features, weights, ["feature", "fold"], "left")
-        .groupBy("id", "known_type")
-        .agg(sums.cast("array<double>").alias("scores"))
-        .withColumn("best", F.array_max("scores"))
-    )
-    odds = F.aggregate(
-        F.array_compact("scores"),
-        F.lit(0.0),
-        lambda total, score: total + F.exp(score - F.col("best")),
+        .groupBy("id", "known_type", "type", "prior")
+        .agg((F.log("prior") + F.sum("lift")).alias("score"))
+        .withColumn("best", F.max(score).over(Window.partitionBy("id")))
     )
-    winner = F.array_position("scores", F.col("best")).cast("int") - 1
-    return scored.select(
-        "id",
-        "known_type",
-        F.get(constant_array(types, "string"), winner).alias("predicted_type"),
-        F.try_divide(F.lit(1.0), odds).alias("confidence"),
+    # The types that none of the listing's features speaks for keep their priors as their odds.
+    unmentioned = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-F.max(best))
+    rank = F.when(score.isNotNull(), F.struct(-F.round(score, 9), "type"))
+    return scored.groupBy("id", "known_type").agg(
+        F.min_by("type", rank).alias("predicted_type"),
+        (1 / (F.sum(F.exp(score - best)) + unmentioned)).alias("confidence"),
     )
 
 
@@ -81,27 +68,24 @@ def _listings(records: DataFrame) -> DataFrame:
     )
 
 
-def _weights(examples: DataFrame, types: list[str]) -> DataFrame:
-    """Per `feature` and `fold`, what it adds to the log-probability of each of `types`."""
-    examples = examples.withColumn("count", F.lit(1))
-    by_type = [F.sum(F.when(F.col("known_type") == kind, F.col("count"))) for kind in types]
-    counts = (
-        counts_outside_fold(examples, ["feature", "known_type"])
-        .groupBy("feature", "fold")
-        .agg(F.array(*by_type).cast("array<long>").alias("by_type"), F.sum("count").alias("total"))
+def _weights(examples: DataFrame) -> DataFrame:
+    """Per `feature`, `fold` and `type`: the type's `prior` and the `lift` of its log-odds."""
+    examples = examples.withColumns({"type": F.col("known_type"), "count": F.lit(1)})
+    counts = materialize(counts_outside_fold(examples, ["feature", "type"]))
+    is_prior, count = F.col("feature") == _EVERY_LISTING, F.col("count")
+    folds = (
+        counts.where(is_prior)
+        .groupBy("fold")
+        .agg(F.sum(count).alias("total"), F.min_by("type", F.struct(-count, "type")).alias("top"))
     )
-    is_prior = F.col("feature") == _EVERY_LISTING
-    # One row per fold. A type that the other folds lack has a null prior and is never predicted.
-    priors = counts.where(is_prior).select(
-        "fold", F.transform("by_type", lambda count: count / F.col("total")).alias("priors")
+    priors = (
+        counts.where(is_prior)
+        .join(F.broadcast(folds), "fold")
+        .select("fold", "type", "top", (count / F.col("total")).alias("prior"))
     )
-
-    def weight(count: Column, prior: Column) -> Column:
-        smoothed = (F.zeroifnull(count) + _SMOOTHING * prior) / (F.col("total") + _SMOOTHING)
-        return F.log(F.when(is_prior, prior).otherwise(smoothed / prior))
-
+    lift = F.when(is_prior, 0.0).otherwise(F.log1p(count / (_SMOOTHING * F.col("prior"))))
     return (
-        counts.where(is_prior | (F.col("total") >= _MIN_LISTINGS))
-        .join(F.broadcast(priors), "fold")
-        .select("feature", "fold", F.zip_with("by_type", "priors", weight).alias("weights"))
+        skew_join(counts, priors, ["fold", "type"])
+        .where(~is_prior | (F.col("type") == F.col("top")))
+        .select("feature", "fold", "type", "prior", lift.alias("lift"))
     )

@@ -27,6 +27,14 @@ def test_types_beat_the_commonest_one_with_honest_confidence(spark, data_dir):
     assert result.predicted_type.isin(labelled.known_type).all()
 
 
+def test_any_number_of_types_is_learned_from_rare_words(spark):
+    rows = [
+        record(str(n), name=f"W{n % 120} Ales", brewery_type=f"t{n % 120}") for n in range(3000)
+    ]
+    result = predict_types(frame(spark, "brewery_records", rows)).toPandas()
+    assert (result.known_type == result.predicted_type).mean() > 0.95
+
+
 def test_every_awkward_id_gets_a_type_that_ignores_its_own_label(spark):
     def predict(own_type):
         own_rows = [record("own", name="Unique Words", brewery_type=own_type)] * 50
