@@ -1,31 +1,38 @@
-"""What two listings can agree on."""
+"""What two listings can agree on, how telling that is, and which pairs are worth comparing."""
 
-from pyspark.sql import DataFrame
+from enum import IntEnum
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.functions.text import (
-    empty_to_null,
-    normalized,
-    phone_digits,
-    website_host,
-    website_path,
-    words,
-)
+from hoplake.functions import text
+from hoplake.functions.logic import any_of
+from hoplake.functions.sphere import chord_of, great_circle_km, unit_vector
 from hoplake.geo.sites import POINT, with_point
 from hoplake.operators.joins import skew_join
+from hoplake.operators.ordered import next_value
 from hoplake.quality.repair import most_complete_versions
 from hoplake.sources.scratch import materialize
 
-EVIDENCE = ("name", "address", "phone", "website", "position")
+EVIDENCE = ("name", "address", "phone", "website", "position", "town")
 # Words that vary between listings of one brewery: the article and legal forms.
 NAME_NOISE = ("the", "co", "company", "gmbh", "inc", "limited", "llc", "ltd")
-# A value of more listings than this is a switchboard, a chain or a default, not one brewery's own.
-COMMON_FROM = 100
 
-# Positions agree within one cell of about 200 metres.
-_CELLS_PER_DEGREE = 500
-# A host with more pages than this is a platform, and only the page identifies a brewery.
-_MAX_OWN_PAGES = 5
+SAME_SPOT_KM = 0.15
+SAME_AREA_KM = 50
+# Names and addresses recur from town to town, so they agree only within one.
+_LOCAL = ("name", "address")
+_IDENTIFYING = EVIDENCE[:-1]
+# Points a quarter of a cell apart share a cell in one of four grids shifted along the diagonal.
+_GRIDS = 4
+
+
+class Level(IntEnum):
+    """How two listings compare on one kind of evidence. It is null if either lacks that kind."""
+
+    DIFFERENT = 0
+    SIMILAR = 1
+    EQUAL = 2
 
 
 def listings_of(records: DataFrame) -> DataFrame:
@@ -33,57 +40,174 @@ def listings_of(records: DataFrame) -> DataFrame:
     return with_point(most_complete_versions(records)).select("*", "point.*").drop("point")
 
 
-def evidence_of(listings: DataFrame) -> DataFrame:
-    """`id`, `kind` and `value`, a hash of its comparable form, for all that each listing has.
+def profiles_of(listings: DataFrame) -> DataFrame:
+    """`id`, each kind of evidence in comparable form, the `rarest` words, and `owners`.
 
-    Names, addresses and websites agree only within a city. A chain's outlets in different cities
-    have the same name and website but are different breweries.
+    For each kind that is shared, `owners` estimates how many breweries have the listing's value,
+    from how varied their other evidence is. A booking line has many owners. The phone of a brewery
+    that is listed a thousand times has one, like that of a brewery listed twice.
     """
-    pages = listings.withColumns(
-        {
-            "city": normalized("city"),
-            "host": website_host("website_url"),
-            "path": website_path("website_url"),
-        }
+
+    def joined(words: Column) -> Column:
+        return text.empty_to_null(F.array_join(words, " "))
+
+    host, path = text.website_host("website_url"), text.website_path("website_url")
+    town = (text.normalized(name).alias(name) for name in ("country", "city"))
+    profiles = materialize(
+        listings.select(
+            "id",
+            joined(F.array_except(text.words("name"), F.lit(list(NAME_NOISE)))).alias("name"),
+            joined(text.words("address_1")).alias("address"),
+            text.phone_digits("phone").alias("phone"),
+            F.concat(host, F.lit("/"), path).alias("website"),
+            F.when(F.isnotnull("latitude"), F.struct(*POINT)).alias("position"),
+            F.struct(*town).alias("town"),
+        )
+    )
+    held = (
+        profiles.select("id", F.array(*map(_value_hash, EVIDENCE)).alias("values"))
+        .select("*", F.posexplode(F.slice("values", 1, len(_IDENTIFYING))).alias("kind", "value"))
+        .where(F.isnotnull("value"))
     )
-    platforms = materialize(
-        pages.groupBy("host")
-        .agg((F.count_distinct("path") > _MAX_OWN_PAGES).alias("is_platform"))
-        .where("is_platform")
+    shared = materialize(held.groupBy("value").count().where(F.col("count") > 1))
+    held = skew_join(held, shared, ["value"], "left_semi")
+    varieties = F.sort_array(F.collect_list("variety"))
+    owners = (
+        held.select("kind", "value", F.posexplode("values").alias("other_kind", "other"))
+        .where(F.isnotnull("other") & (F.col("other_kind") != F.col("kind")))
+        .groupBy("value", "other_kind")
+        .agg(F.count_distinct("other").alias("variety"))
+        .where((F.col("other_kind") < len(_IDENTIFYING)) | (F.col("variety") > 1))
+        .groupBy("value")
+        .agg(F.get(varieties, F.shiftright(F.size(varieties), 1)).alias("owners"))
     )
-    name = F.array_except(words("name"), F.lit(list(NAME_NOISE)))
-    page = F.when(F.col("is_platform"), empty_to_null("path")).otherwise("")
-    parts = {
-        "name": [empty_to_null(F.array_join(name, " ")), "city"],
-        "address": [empty_to_null(F.array_join(words("address_1"), " ")), "city"],
-        "phone": [phone_digits("phone")],
-        "website": ["host", page, "city"],
-        "position": [F.floor(F.col(axis) * _CELLS_PER_DEGREE).cast("string") for axis in POINT],
+    by_kind = F.map_from_entries(F.collect_list(F.struct("kind", "owners"))).alias("owners")
+    per_listing = skew_join(held, owners, ["value"]).groupBy("id").agg(by_kind)
+    with_owners = profiles.join(per_listing, "id", "left")
+    return materialize(with_owners.join(_rarest(profiles), "id", "left"))
+
+
+def candidate_pairs(profiles: DataFrame) -> DataFrame:
+    """Ids `a` < `b` that share a value or a spot and are neighbours by some other evidence.
+
+    Those with one value are sorted by each other kind in turn, and by their rarest word. So
+    listings that agree on two kinds are always chained together, and a crowd of n makes a few
+    times n pairs.
+    """
+    name = F.col("name")
+    by_name = [name, F.col("rarest.name")]
+    sorts = [
+        (F.when(F.map_contains_key("owners", number), _value_hash(kind)), order)
+        for number, kind in enumerate(_IDENTIFYING)
+        for order in [*by_name, *(F.col(other) for other in _IDENTIFYING[1:] if other != kind)]
+    ]
+    sorts += [(_cell(grid), by_name[grid % 2]) for grid in range(_GRIDS)]
+    places = (F.struct(block.alias("block"), by.cast("string").alias("by")) for block, by in sorts)
+    placed = (
+        profiles.select("id", name, F.posexplode(F.array(*places)).alias("sort", "place"))
+        .select("sort", "place.*", name, "id", F.col("id").alias("next"))
+        .where(F.isnotnull("block") & (F.isnotnull("by") | F.isnull(name)))
+    )
+    return (
+        next_value(placed, ["block", "sort"], ["by", "name", "id"], "next")
+        .where(F.isnotnull("next"))
+        .select(F.least("id", "next").alias("a"), F.greatest("id", "next").alias("b"))
+        .distinct()
+    )
+
+
+def compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """`a`, `b`, and in the order of `EVIDENCE` their `levels` and the `owners` of their values."""
+    for side in "ab":
+        whole = profiles.select(F.col("id").alias(side), F.struct("*").alias(f"of_{side}"))
+        pairs = pairs.join(whole, side)
+    a, b = F.col("of_a"), F.col("of_b")
+    km = great_circle_km(*(side["position"][axis] for side in (a, b) for axis in POINT))
+
+    def agree(kind: str, part=lambda value: value) -> Column:
+        return part(a[kind]) == part(b[kind])
+
+    same_country = agree("town", lambda town: town["country"])
+    levels = {
+        "name": _level(agree("name"), _alike(a, b, "name")),
+        "address": _level(agree("address"), _alike(a, b, "address")),
+        "phone": _level(agree("phone"), agree("phone", _subscriber)),
+        "website": _level(agree("website"), agree("website", _host)),
+        "position": _level(km <= SAME_SPOT_KM, km <= SAME_AREA_KM),
+        "town": _level(same_country & agree("town", lambda town: town["city"]), same_country),
     }
+    pairs, levels = pairs.withColumns(levels), {kind: F.col(kind) for kind in EVIDENCE}
+    elsewhere = levels["town"] < Level.EQUAL.value
+    for kind in _LOCAL:
+        levels[kind] = _unless(elsewhere & (levels[kind] > Level.DIFFERENT.value), levels[kind])
+    # Address, spot and town imply each other, so only the finest agreement among them counts.
+    same_spot, same_town = (levels[kind] == Level.EQUAL.value for kind in ("position", "town"))
+    same_address = levels["address"] > Level.DIFFERENT.value
+    levels["position"] = _unless(same_spot & same_address, levels["position"])
+    levels["town"] = _unless(same_town & (same_spot | same_address), levels["town"])
+    owners = (
+        F.greatest(F.lit(1), *(F.try_element_at(side["owners"], F.lit(number)) for side in (a, b)))
+        for number in range(len(EVIDENCE))
+    )
+    in_order = F.array(*map(levels.get, EVIDENCE))
+    return pairs.select("a", "b", in_order.alias("levels"), F.array(*owners).alias("owners"))
+
+
+def _rarest(profiles: DataFrame) -> DataFrame:
+    """Per `id`, the word of its name and that of its address which the fewest listings have."""
+    words = (
+        profiles.unpivot("id", _LOCAL, "kind", "text")
+        .select("id", "kind", F.explode(F.split("text", " ")).alias("word"))
+        .where(F.col("word").rlike(r"^\p{L}"))
+    )
+    counted = skew_join(words, words.groupBy("kind", "word").count(), ["kind", "word"])
+    rank = F.struct("count", "word")
+    rarest = (F.min(F.when(F.col("kind") == kind, rank))["word"].alias(kind) for kind in _LOCAL)
+    return counted.groupBy("id").agg(F.struct(*rarest).alias("rarest"))
+
+
+def _value_hash(kind: str) -> Column:
+    value = _subscriber(F.col(kind)) if kind == "phone" else F.col(kind)
+    scope = ["town"] if kind in _LOCAL else []
+    return F.when(value.isNotNull(), F.xxhash64(F.lit(kind), value, *scope))
+
+
+def _cell(grid: int) -> Column:
+    edge = _GRIDS * chord_of(SAME_SPOT_KM)
+    axes = unit_vector("position.latitude", "position.longitude").values()
+    corner = (F.floor(axis / edge + grid / _GRIDS) for axis in axes)
+    return F.when(F.isnotnull("position"), F.xxhash64(*corner))
+
+
+def _subscriber(phone: Column) -> Column:
+    """The last digits, which national and international forms of a number have in common."""
+    return F.right(phone, F.lit(text.MIN_PHONE_DIGITS + 1))
+
+
+def _host(website: Column) -> Column:
+    return F.substring_index(website, "/", 1)
+
+
+def _level(equal: Column, similar: Column) -> Column:
     return (
-        skew_join(pages, platforms, ["host"], "left")
-        .select("id", *(F.array(*parts[kind]).alias(kind) for kind in EVIDENCE))
-        .unpivot("id", EVIDENCE, "kind", "parts")
-        .where(F.forall("parts", F.isnotnull))
-        .select("id", "kind", F.xxhash64("kind", "parts").alias("value"))
+        F.when(equal, Level.EQUAL.value)
+        .when(similar, Level.SIMILAR.value)
+        .when(~similar, Level.DIFFERENT.value)
     )
 
 
-def shared_evidence(evidence: DataFrame, common_from: int = COMMON_FROM) -> DataFrame:
-    """Per `id` and kind, its value if another listing has it too, and the flag `common_<kind>`.
+def _unless(condition: Column, value: Column) -> Column:
+    return F.when(condition, None).otherwise(value)
 
-    Values that only one listing has cannot agree with anything, and they are the great majority.
-    """
-    shared = materialize(evidence.groupBy("value").count().where(F.col("count") > 1))
-    columns = []
-    for kind in EVIDENCE:
-        is_kind = F.col("kind") == kind
-        columns.append(F.max(F.when(is_kind, F.col("value"))).alias(kind))
-        columns.append(F.bool_or(is_kind & (F.col("count") > common_from)).alias(f"common_{kind}"))
-    return skew_join(evidence, shared, ["value"]).groupBy("id").agg(*columns)
-
-
-def without_common(shared: DataFrame) -> DataFrame:
-    return shared.withColumns(
-        {kind: F.when(~F.col(f"common_{kind}"), F.col(kind)) for kind in EVIDENCE}
+
+def _alike(a: Column, b: Column, kind: str) -> Column:
+    """A few slips apart, or one has the other's rarest word, and their numbers do not clash."""
+    slips = F.ceil(F.sqrt(F.least(F.length(a[kind]), F.length(b[kind]))) / 2).cast("int")
+    misspelt = F.call_function("levenshtein", a[kind], b[kind], slips) >= 0
+    reworded = any_of(
+        F.array_contains(F.split(one[kind], " "), other["rarest"][kind]).eqNullSafe(True)
+        for one, other in ((a, b), (b, a))
     )
+    numbers = [F.regexp_extract_all(side[kind], F.lit("[0-9]+"), 0) for side in (a, b)]
+    clash = (F.least(*map(F.size, numbers)) > 0) & ~F.arrays_overlap(*numbers)
+    return F.when(a[kind].isNotNull() & b[kind].isNotNull(), (reworded | misspelt) & ~clash)

@@ -1,134 +1,95 @@
 """Learning, without labels, which listings are the same brewery.
 
-The model is that of Fellegi and Sunter ("A theory for record linkage", 1969): a pair of listings
-agrees on each kind of evidence with one probability if they are the same brewery and with another
-if they are not. It is fitted to, and applied to, all pairs, without ever listing them:
-
-* Grouping by a combination of evidence tells how many pairs agree on at least that combination,
-  and inclusion-exclusion turns this into the number of pairs with each exact pattern.
-* If agreeing on a combination is enough for a match, then all listings that share its values are
-  one brewery, which takes one link per listing.
+The model is that of Fellegi and Sunter ("A theory for record linkage", 1969): on each kind of
+evidence a pair of listings is equal, similar or different, with one set of chances if they are the
+same brewery and another if they are not. Differences thus count against a match, and missing
+evidence counts for nothing. An agreement is discounted by the number of breweries with that value.
 """
 
 import logging
-import math
-from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.functions.logic import any_null
-from hoplake.matching.evidence import EVIDENCE, evidence_of, shared_evidence, without_common
-from hoplake.operators.components import label_clusters, links_by_key
+from hoplake.functions.logic import any_of, constant_array
+from hoplake.matching.evidence import EVIDENCE, Level, candidate_pairs, compare, profiles_of
+from hoplake.operators.components import label_clusters
 from hoplake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Chains share a name or a website and neighbours a position, so one agreement never decides.
-_MIN_AGREEMENTS = 2
-# One name at one place is one brewery, however many listings repeat it.
-_COPIES = {("name", "address"), ("name", "position")}
-_FITTING_STEPS = 200
-
-Pattern = tuple[str, ...]
-PATTERNS: list[Pattern] = [
-    pattern for size in range(len(EVIDENCE) + 1) for pattern in combinations(EVIDENCE, size)
-]
+# The model is about look-alikes, which agree on one of these. Mere neighbours would swamp them.
+_OWN = ("name", "address", "phone", "website")
+_FITTING_STEPS = 100
+# The fit starts from beliefs that count as some pairs plus a part of the real ones. Without them
+# its two classes would drift, for example to "same building" and "different building".
+_PRIOR_PAIRS = 100
+_PRIOR_PART = 0.2
+_PRIOR_SHARE = 0.03
+# Per kind, the chances of different, similar and equal: for one brewery, and for two.
+_PRIOR_CHANCES = {
+    "name": ((0.05, 0.25, 0.7), (0.96, 0.01, 0.03)),
+    "address": ((0.1, 0.2, 0.7), (0.96, 0.01, 0.03)),
+    "phone": ((0.15, 0.15, 0.7), (0.96, 0.01, 0.03)),
+    "website": ((0.2, 0.1, 0.7), (0.92, 0.05, 0.03)),
+    "position": ((0.02, 0.08, 0.9), (0.26, 0.7, 0.04)),
+    "town": ((0.001, 0.029, 0.97), (0.05, 0.15, 0.8)),
+}
 
 
 @dataclass(frozen=True)
 class MatchModel:
-    """The share of pairs that match, and each kind of evidence's chance of agreeing either way."""
+    """The share of candidates that match, and `chances` by kind, class (same first) and level."""
 
     match_share: float
-    if_same: Mapping[str, float]
-    if_different: Mapping[str, float]
-
-    def probability(self, agreeing: Iterable[str]) -> float:
-        """That a pair which agrees on exactly this evidence is one brewery."""
-        agreeing = set(agreeing)
-
-        def likelihood(chances: Mapping[str, float]) -> float:
-            return math.prod(p if kind in agreeing else 1 - p for kind, p in chances.items())
-
-        same = self.match_share * likelihood(self.if_same)
-        return same / (same + (1 - self.match_share) * likelihood(self.if_different))
-
-    def sufficient_patterns(self, threshold: float) -> list[Pattern]:
-        """The smallest combinations of evidence that make a match."""
-        enough = [
-            pattern
-            for pattern in PATTERNS
-            if len(pattern) >= _MIN_AGREEMENTS and self.probability(pattern) >= threshold
-        ]
-        return [pattern for pattern in enough if not any(set(p) < set(pattern) for p in enough)]
-
-
-def pattern_counts(evidence: DataFrame, listings: int) -> dict[Pattern, int]:
-    """For each pattern, the number of pairs among all `listings` that agree on exactly it."""
-    size = F.col("count").cast("decimal(18,0)")
-    at_least = (
-        _keys(evidence, PATTERNS)
-        .groupBy("pattern", F.xxhash64("key"))
-        .count()
-        .groupBy("pattern")
-        .agg(F.sum(size * (size - 1)))
-    )
-    pairs = {PATTERNS[number]: int(doubled) // 2 for number, doubled in at_least.collect()}
-    pairs[()] = math.comb(listings, 2)
-    return {
-        pattern: sum(
-            (-1) ** (len(wider) - len(pattern)) * count
-            for wider, count in pairs.items()
-            if set(pattern) <= set(wider)
-        )
-        for pattern in PATTERNS
-    }
-
-
-def fit(counts: Mapping[Pattern, int]) -> MatchModel:
-    """Expectation maximisation over the pattern counts, starting from "two agreements match"."""
-    agrees = np.array([[kind in pattern for kind in EVIDENCE] for pattern in counts], float)
-    pairs = np.array(list(counts.values()), float).clip(min=0)
-    decisive = agrees.sum(axis=1) >= _MIN_AGREEMENTS
-    is_match = decisive.astype(float)
-
-    def chances(weights: np.ndarray) -> dict[str, float]:
-        return dict(zip(EVIDENCE, ((weights @ agrees + 0.5) / (weights.sum() + 1)).tolist()))
+    chances: np.ndarray
 
-    for _ in range(_FITTING_STEPS):
-        same, different = pairs * is_match, pairs * (1 - is_match)
-        share = float((same.sum() + 0.5) / (pairs.sum() + 1))
-        model = MatchModel(share, chances(same), chances(different))
-        is_match = decisive * np.array([model.probability(pattern) for pattern in counts])
-    return model
+    def weights(self) -> np.ndarray:
+        """By kind and level, what it adds to the log-odds of a match."""
+        return np.log(self.chances[:, 0] / self.chances[:, 1])
+
+    def prior_log_odds(self) -> float:
+        return float(np.log(self.match_share / (1 - self.match_share)))
+
+    def probability(self) -> Column:
+        """That a pair with these `levels` and `owners` is one brewery."""
+        log_odds = F.lit(self.prior_log_odds())
+        for kind, by_level in enumerate(self.weights().tolist()):
+            weight = F.zeroifnull(F.get(constant_array(by_level, "double"), F.col("levels")[kind]))
+            discounted = F.greatest(weight - F.log(F.col("owners")[kind]), F.lit(0.0))
+            log_odds += F.least(weight, discounted)
+        return 1 / (1 + F.exp(-log_odds))
 
 
-def matching_links(evidence: DataFrame, model: MatchModel, threshold: float = 0.5) -> DataFrame:
-    """Links that connect all pairs of ids to which the model gives at least `threshold`.
+def fit(compared: DataFrame) -> MatchModel:
+    """Expectation maximisation over all compared pairs, counted by their pattern of levels.
 
-    Agreeing on a common value does not count, except between copies.
+    A pair counts the less, the more owners its values have, so no crowd can sway the model.
     """
-    patterns = [p for p in model.sufficient_patterns(threshold) if p not in _COPIES]
-    keys = _keys(without_common(evidence), patterns).union(_keys(evidence, sorted(_COPIES)))
-    return links_by_key(keys.select("id", F.col("key").cast("string")))
+    patterns = compared.groupBy("levels").agg(F.sum(1 / F.array_max("owners"))).collect()
+    levels = np.array([levels for levels, _ in patterns], float).reshape(-1, len(EVIDENCE), 1)
+    shows, pairs = levels == np.array(list(Level)), np.array([count for _, count in patterns])
+
+    beliefs = np.array([_PRIOR_CHANCES[kind] for kind in EVIDENCE])
+    model, strength = MatchModel(_PRIOR_SHARE, beliefs), _PRIOR_PAIRS + _PRIOR_PART * pairs.sum()
+    for _ in range(_FITTING_STEPS):
+        log_odds = model.prior_log_odds() + np.einsum("pkl,kl", shows, model.weights())
+        same = pairs / (1 + np.exp(-log_odds))
+        counts = np.einsum("cp,pkl->kcl", [same, pairs - same], shows) + strength * beliefs
+        share = (same.sum() + strength * _PRIOR_SHARE) / (pairs.sum() + strength)
+        model = MatchModel(share, counts / counts.sum(axis=2, keepdims=True))
+    return model
 
 
 def learn_and_match(listings: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Per `id`: the `brewery_id` it belongs to, its smallest id, and that brewery's `listings`."""
-    evidence = materialize(shared_evidence(materialize(evidence_of(listings))))
-    model = fit(pattern_counts(without_common(evidence), listings.count()))
-    log.info("Fitted %s", model)
-    members = listings.select("id", F.col("id").alias("node"))
-    clusters = label_clusters(members, matching_links(evidence, model, threshold))
+    profiles = profiles_of(listings)
+    compared = materialize(compare(candidate_pairs(profiles), profiles))
+    compared = compared.where(any_of(F.col("levels")[EVIDENCE.index(kind)] > 0 for kind in _OWN))
+    model = fit(compared)
+    log.info("Match weights by level: %s", dict(zip(EVIDENCE, model.weights().round(1).tolist())))
+    links = compared.where(model.probability() >= threshold).select("a", "b")
+    clusters = label_clusters(listings.select("id", F.col("id").alias("node")), links)
     return clusters.toDF("id", "brewery_id", "listings")
-
-
-def _keys(evidence: DataFrame, patterns: list[Pattern]) -> DataFrame:
-    """`id`, `pattern` (its number) and `key` for each pattern whose evidence the listing has."""
-    keys = F.array(*(F.when(~any_null(p), F.array(*p).cast("array<long>")) for p in patterns))
-    numbered = F.posexplode(keys.cast("array<array<long>>")).alias("pattern", "key")
-    return evidence.select("id", numbered).where(F.isnotnull("key"))

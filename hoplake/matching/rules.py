@@ -8,20 +8,23 @@ from pyspark.sql import functions as F
 from hoplake.functions.logic import all_filled
 from hoplake.functions.text import lower_trimmed, phone_digits, trigram_hashes
 from hoplake.operators.components import label_clusters, links_by_key
+from hoplake.operators.joins import skew_join
 from hoplake.operators.similarity import similar_sets
 from hoplake.schemas import CITY_KEYS
 from hoplake.sources.scratch import materialize
 
 _ADDRESS = ("address_1", *CITY_KEYS)
+_IDS_PER_SLICE = 128
 
 
 def contact_clusters(records: DataFrame) -> DataFrame:
     """Ids grouped by following shared phone numbers and addresses over any number of steps."""
     named = records.where(F.isnotnull("id"))
-    address = F.when(all_filled(_ADDRESS), F.to_json(F.array(*_ADDRESS)))
+    address = F.when(all_filled(_ADDRESS), F.unhex(F.md5(F.to_json(F.array(*_ADDRESS)))))
+    phone = phone_digits("phone").cast("binary")
     keys = (
         named.withColumns({name: lower_trimmed(name) for name in _ADDRESS})
-        .select("id", F.stack(F.lit(2), phone_digits("phone"), address).alias("key"))
+        .select("id", F.stack(F.lit(2), phone, address).alias("key"))
         .where(F.isnotnull("key"))
     )
     members = named.select("id").distinct().withColumn("node", F.col("id"))
@@ -48,12 +51,36 @@ def similar_names(records: DataFrame, threshold: Fraction = Fraction(4, 5)) -> D
     )
     alike = similar_sets(names, threshold)
     equal = names.where(F.col("ids") > 1).select("item", "item", F.lit(1.0))
+    pairs = id_pairs(alike.union(equal), listings.select("item", "id"), names.select("item", "ids"))
+    return pairs.groupBy("id_a", "id_b").agg(F.max("similarity").alias("similarity"))
 
-    pairs = alike.union(equal)
+
+def id_pairs(pairs: DataFrame, members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each pair of items `a`, `b` and its `similarity` as all pairs `id_a` < `id_b` of their ids.
+
+    `members` lists each `item`'s `id`s and `sizes` counts them as `ids`. A common name makes far
+    more rows than it takes in, which adaptive execution cannot foresee. So its ids are cut into
+    slices, and the pairs of slices are dealt evenly to tasks before they are expanded.
+    """
+    slices = sizes.select("item", F.ceil(F.col("ids") / _IDS_PER_SLICE).alias("slices"))
+    several = materialize(slices.where(F.col("slices") > 1))
+    packed = (
+        skew_join(members, several, ["item"], "left")
+        .groupBy("item", F.zeroifnull(F.pmod(F.xxhash64("id"), "slices")))
+        .agg(F.collect_list("id"))
+    )
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile = ["a", "b"]
     for side in "ab":
-        pairs = listings.select("item", "id").toDF(side, f"{side}_id").join(pairs, side)
+        tile.append(f"{side}_slice")
+        pairs = skew_join(pairs, packed.toDF(side, tile[-1], f"{side}_ids"), [side])
+        pairs = pairs.repartition(tasks, *tile)
+    is_one_item, a, b = F.col("a") == F.col("b"), F.col("a_id"), F.col("b_id")
+    is_one_slice = is_one_item & (F.col("a_slice") == F.col("b_slice"))
     return (
-        pairs.where(F.col("a_id") != F.col("b_id"))
-        .groupBy(F.least("a_id", "b_id").alias("id_a"), F.greatest("a_id", "b_id").alias("id_b"))
-        .agg(F.max("similarity").alias("similarity"))
+        pairs.where(~is_one_item | (F.col("a_slice") <= F.col("b_slice")))
+        .withColumn("a_id", F.explode("a_ids"))
+        .withColumn("b_id", F.explode("b_ids"))
+        .where(F.when(is_one_slice, a < b).otherwise(a != b))
+        .select(F.least(a, b).alias("id_a"), F.greatest(a, b).alias("id_b"), "similarity")
     )

@@ -2,12 +2,16 @@
 
 import itertools
 import random
-from collections import Counter
 
-from hoplake.matching.evidence import EVIDENCE, listings_of, shared_evidence
+from pyspark.sql import functions as F
+
+from hoplake.matching.evidence import listings_of
 from hoplake.matching.merge import merge_listings
-from hoplake.matching.model import pattern_counts
+from hoplake.matching.model import learn_and_match
 from hoplake.matching.queries import listing_crosswalk, listing_match_model
+from hoplake.matching.rules import id_pairs
+from hoplake.session import overridden
+from hoplake.sources.scratch import materialize
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, frame, record, write_tables
 
@@ -57,18 +61,58 @@ def test_matches_are_precise_and_nearly_complete(spark, tmp_path):
     assert len(predicted & true) / len(true) > 0.9
 
 
-def test_pattern_counts_equal_those_of_all_pairs(spark):
-    rng = random.Random(9)
-    rows = [
-        (str(number), *(rng.choice([None, 0, 1, 2 + number]) for _ in EVIDENCE))
-        for number in range(80)
+def test_matches_across_two_sources_agree_with_reviews_that_the_model_never_saw(spark, data_dir):
+    def read(*tables):
+        return spark.read.parquet(*(f"{data_dir}/{table}.parquet" for table in tables))
+
+    listings = materialize(listings_of(read("brewery_records", "regional_records")))
+    brewery = dict(learn_and_match(listings).select("id", "brewery_id").collect())
+    reviews = read("listing_reviews").where("id_a <> id_b").toPandas()
+    merged = reviews.id_a.map(brewery) == reviews.id_b.map(brewery)
+    share = merged.groupby(reviews.verdict).mean()
+    assert share["same"] > 0.85 and share["different"] < 0.05
+
+
+def test_crowds_near_misses_and_namesakes(spark, tmp_path):
+    def contacts(number):
+        return {
+            "phone": f"777{number:07}",
+            "address_1": f"{number} High Street",
+            "website_url": f"own{number}.example",
+            "latitude": str(number / 100),
+            "longitude": "20",
+        }
+
+    crowds = [
+        record(f"crowd{size}.{number}", name=f"Tap {number % names}", **contacts(size))
+        for size, names in ((100, 100), (101, 101), (5000, 5000), (3000, 1))
+        for number in range(size)
+    ]
+    crown = {"name": "Crown Brewery", "address_1": "1 High Street", "city": "Newport"}
+    pairs = [
+        record("crown1.0", **{**contacts(1), **crown, "country": "Here"}),
+        record("crown2.0", **{**contacts(4000), **crown, "country": "There"}),
+        record("misspelt.0", name="Copper Kettle Brewing", phone="5551234567"),
+        record("misspelt.1", name="Coper Ketle Brewing", phone="+1 555 123 4567"),
+        record("border.0", name="Edge Ales", latitude="9.99999", longitude="179.99999"),
+        record("border.1", name="Edge Ales", latitude="10.00001", longitude="-179.99999"),
     ]
-    evidence = spark.createDataFrame(rows, ["id", *EVIDENCE]).unpivot("id", None, "kind", "value")
-    expected = Counter(
-        tuple(kind for kind, x, y in zip(EVIDENCE, a[1:], b[1:]) if x == y and x is not None)
-        for a, b in itertools.combinations(rows, 2)
+    folder = write_tables(
+        tmp_path, brewery_records=[*listings_of_known_breweries(), *crowds, *pairs]
     )
-    assert Counter(pattern_counts(shared_evidence(evidence), len(rows))) == expected
+    found = dict(listing_crosswalk(spark, folder).select("id", "brewery_id").collect())
+    wrong = [r["id"] for r in crowds + pairs if found[r["id"]] != r["id"].partition(".")[0] + ".0"]
+    assert not wrong
+
+
+def test_the_pairs_of_a_common_name_are_made_once_and_evenly(spark):
+    members = spark.range(3000).select(F.lit("name").alias("item"), "id")
+    sizes = members.groupBy("item").agg(F.count("*").alias("ids"))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = id_pairs(sizes.selectExpr("item a", "item b", "1.0 similarity"), members, sizes)
+        per_task = dict(pairs.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(per_task) == 3000 * 2999 // 2
+    assert max(per_task) < sum(per_task) / 5
 
 
 def test_the_most_complete_listing_leads_and_the_others_fill_its_gaps(spark):
