@@ -7,7 +7,6 @@ holds more than `max_edges` edges.
 """
 
 import itertools
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -74,39 +73,46 @@ def _outgoing(edges: DataFrame) -> DataFrame:
 
 
 def _hops_in_tasks(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Search each graph from its instances' starts, in as many shards as it has work for."""
+    """Search each graph once per distinct set of starts, and give its instances the outcome."""
     outgoing = _outgoing(edges)
     graphs = outgoing.groupBy("graph").agg(
         F.map_from_entries(F.collect_list(F.struct("node", "targets"))).alias("targets")
     )
-    demand = starts.groupBy("graph").agg(F.ceil(F.count("*") / _STARTS_PER_SHARD).alias("shards"))
     # Only nodes that have an edge are packed, so the graph's size bounds one instance's share.
-    linked = skew_join(starts, outgoing, ["graph", "node"], "left_semi")
+    instances = materialize(
+        skew_join(starts, outgoing, ["graph", "node"], "left_semi")
+        .groupBy(*_RUN)
+        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+        .withColumn("search", F.xxhash64("nodes"))
+    )
+    searches = instances.drop("instance").distinct()
+    demand = searches.groupBy("graph").agg(
+        F.ceil(F.sum(F.size("nodes")) / _STARTS_PER_SHARD).alias("shards")
+    )
     shards = (
-        skew_join(linked, demand, ["graph"])
-        .groupBy("graph", F.pmod(F.xxhash64("instance"), "shards").alias("shard"))
-        .agg(F.collect_list(F.struct("instance", "node")).alias("starts"))
+        skew_join(searches, demand, ["graph"])
+        .groupBy("graph", F.pmod("search", "shards").alias("shard"))
+        .agg(F.collect_list(F.struct("search", "nodes")).alias("searches"))
     )
-    return skew_join(shards, graphs, ["graph"]).mapInArrow(
-        _search_shards, "instance long, graph string, node string, hops int"
+    outcomes = skew_join(shards, graphs, ["graph"]).mapInArrow(
+        _search_shards, "search long, graph string, node string, hops int"
     )
+    return skew_join(instances, outcomes, ["graph", "search"]).select(*_NODE, "hops")
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     text = pa.string()
-    schema = pa.schema({"instance": pa.int64(), "graph": text, "node": text, "hops": pa.int32()})
+    schema = pa.schema({"search": pa.int64(), "graph": text, "node": text, "hops": pa.int32()})
     rows = (row for batch in batches for shard in batch.to_pylist() for row in _search(shard))
     while chunk := list(itertools.islice(rows, 50_000)):
         yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
 
 def _search(shard: dict) -> Iterator[tuple]:
-    targets, starts = dict(shard["targets"]), defaultdict(list)
-    for start in shard["starts"]:
-        starts[start["instance"]].append(start["node"])
-    for instance, nodes in starts.items():
-        for node, hops in _breadth_first(nodes, targets).items():
-            yield instance, shard["graph"], node, hops
+    targets = dict(shard["targets"])
+    for search in shard["searches"]:
+        for node, hops in _breadth_first(search["nodes"], targets).items():
+            yield search["search"], shard["graph"], node, hops
 
 
 def _breadth_first(starts: list[str], targets: dict[str, list[str]]) -> dict[str, int]:

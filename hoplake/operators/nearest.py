@@ -1,6 +1,10 @@
 """The exact nearest neighbour of every site on the globe, at any distance."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.functions.sphere import (
@@ -12,6 +16,7 @@ from hoplake.functions.sphere import (
 )
 from hoplake.operators.grouping import first_per_key
 from hoplake.operators.joins import skew_join, union_all
+from hoplake.schemas import DOUBLE, schema_of
 from hoplake.sources.scratch import materialize
 
 # Cubes of level n have the edge 4 ** (1 - n), from the whole globe down to a few micrometres.
@@ -69,23 +74,26 @@ def nearest_neighbours(
 def _with_search_radius(points: DataFrame) -> DataFrame:
     """Add `radius`, a chord within which another point lies, and the cube `level` it needs."""
     curve = ["_coarse", "_fine"]
-    stretches = (
+    along_curve = (
         points.withColumns(dict(zip(curve, _z_order())))
         .repartitionByRange(*curve)
-        .withColumn("_stretch", F.spark_partition_id())
+        .sortWithinPartitions(*curve)
+        .drop(*curve)
     )
-    along = Window.partitionBy("_stretch").orderBy(*curve)
-    gaps = [
-        squared_length([F.col(axis) - F.lag(axis, step).over(along) for axis in AXES])
-        for step in (1, -1)
-    ]
-    whole_globe = F.lit(4.0)
+    measured = along_curve.mapInArrow(_add_radius, schema_of(points.schema, radius=DOUBLE))
     level = F.floor(1 - F.log(4.0, 2 * F.col("radius"))).cast("int")
-    return (
-        stretches.withColumn("radius", F.sqrt(F.least(*gaps, whole_globe)) + _SLACK)
-        .withColumn("level", F.least(level, F.lit(_FINEST_LEVEL)))
-        .drop(*curve, "_stretch")
-    )
+    return measured.withColumn("level", F.least(level, F.lit(_FINEST_LEVEL)))
+
+
+def _add_radius(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The chord to the nearer of the points before and after, or else the globe's diameter."""
+    before = nowhere = np.full((1, len(AXES)), np.inf)
+    for batch in batches:
+        points = np.column_stack([batch[axis] for axis in AXES])
+        gaps = np.linalg.norm(np.diff(np.vstack([before, points, nowhere]), axis=0), axis=1)
+        radius = np.minimum(gaps[:-1], gaps[1:]).clip(max=2) + _SLACK
+        before = points[-1:]
+        yield batch.append_column("radius", pa.array(radius))
 
 
 def _z_order() -> tuple[Column, Column]:

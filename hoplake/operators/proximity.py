@@ -27,11 +27,12 @@ _FIRST_EDGE = 8
 # By this level cubes are smaller than a position can be exact, so splitting has no more to give.
 _LAST_LEVEL = 40
 _PATCH_BITS = 21
+_DISTANCES_AT_ONCE = 1 << 20
 _CUBE = tuple(f"cube_{axis}" for axis in AXES)
 
 _Box = tuple[list[Column], list[Column]]
 _Arrays = dict[str, np.ndarray]
-# Given the points of two cubes and the matrix of which are close, gives the columns of some rows.
+# Given the points of a stack of cube pairs and which of them are close, gives some rows' columns.
 _Summary = Callable[[_Arrays, _Arrays, np.ndarray], _Arrays]
 
 
@@ -71,15 +72,18 @@ def chain_within(sites: DataFrame, radius_km: float, max_points: int = MAX_POINT
 
 
 def _sites_reached(a: _Arrays, b: _Arrays, close: np.ndarray) -> _Arrays:
-    return {**{axis: a[axis] for axis in AXES}, "reached": np.einsum("ij,j", close, b["sites"])}
+    real, reached = a["sites"] > 0, np.einsum("kij,kj->ki", close, b["sites"])
+    return {**{axis: a[axis][real] for axis in AXES}, "reached": reached[real]}
 
 
 def _patches_linked(a: _Arrays, b: _Arrays, close: np.ndarray) -> _Arrays:
-    a_patches, a_starts = np.unique(a["patch"], return_index=True)
-    b_patches, b_starts = np.unique(b["patch"], return_index=True)
-    any_in = np.logical_or.reduceat
-    in_a, in_b = np.nonzero(any_in(any_in(close, b_starts, axis=1), a_starts, axis=0))
-    return {"a": a_patches[in_a], "b": b_patches[in_b]}
+    opens_patch = np.diff(b["patch"], prepend=-1) != 0
+    starts = np.flatnonzero(np.broadcast_to(opens_patch[:, None], close.shape))
+    reached = starts[np.logical_or.reduceat(close.ravel(), starts)]
+    pair, in_a, in_b = np.unravel_index(reached, close.shape)
+    links = pa.table({"a": a["patch"][pair, in_a], "b": b["patch"][pair, in_b]})
+    distinct = links.group_by(["a", "b"], use_threads=False).aggregate([])
+    return {end: distinct[end].to_numpy() for end in "ab"}
 
 
 @dataclass(frozen=True)
@@ -111,21 +115,35 @@ class _Level:
 
 def _compare_batch(pairs: pa.RecordBatch, reach: float, summary: _Summary) -> pa.RecordBatch:
     parts = []
-    for a, b in zip(_unpack(pairs["a"]), _unpack(pairs["b"])):
+    for rows in _stacks(*(pairs[side].value_lengths().to_numpy() for side in "ab")):
+        a, b = _stacked(pairs["a"], rows), _stacked(pairs["b"], rows)
         # Measured from a nearby origin, |p - q|² = |p|² + |q|² - 2pq loses no precision.
-        p, q = a["position"] - a["position"][0], b["position"] - a["position"][0]
-        gaps = p @ (-2 * q.T)
-        gaps += (q * q).sum(axis=1)
-        parts.append(summary(a, b, gaps <= reach**2 - (p * p).sum(axis=1, keepdims=True)))
+        p, q = (side["position"] - a["position"][:, :1] for side in (a, b))
+        gaps = p @ (-2 * q.mT)
+        gaps += (q * q).sum(axis=2)[:, None]
+        parts.append(summary(a, b, gaps <= reach**2 - (p * p).sum(axis=2, keepdims=True)))
     return pa.record_batch({name: np.concatenate([p[name] for p in parts]) for name in parts[0]})
 
 
-def _unpack(cubes: pa.ListArray) -> Iterator[_Arrays]:
-    points = cubes.values
-    columns = {field.name: points.field(field.name).to_numpy() for field in points.type}
-    columns["position"] = np.column_stack([columns[axis] for axis in AXES])
-    for start, end in itertools.pairwise(cubes.offsets.to_numpy().tolist()):
-        yield {name: column[start:end] for name, column in columns.items()}
+def _stacks(a_points: np.ndarray, b_points: np.ndarray) -> Iterator[np.ndarray]:
+    """The row numbers of pairs whose cubes are about equally full, to be compared in one go."""
+    shapes, shape_of = np.unique(
+        np.ceil(np.log2([a_points, b_points])).astype(int), axis=1, return_inverse=True
+    )
+    for number, shape in enumerate(shapes.T):
+        rows, step = np.flatnonzero(shape_of == number), max(1, _DISTANCES_AT_ONCE >> shape.sum())
+        yield from np.split(rows, range(step, len(rows), step))
+
+
+def _stacked(cubes: pa.ListArray, rows: np.ndarray) -> _Arrays:
+    """A line of points per cube. Short lines repeat their last point, with no sites."""
+    offsets, points = cubes.offsets.to_numpy(), cubes.values
+    first, stop = offsets[rows, None], offsets[rows + 1, None]
+    places = first + np.arange((stop - first).max())
+    taken = np.minimum(places, stop - 1)
+    columns = {field.name: points.field(field.name).to_numpy()[taken] for field in points.type}
+    columns["sites"] *= places < stop
+    return {**columns, "position": np.stack([columns[axis] for axis in AXES], axis=2)}
 
 
 def _locate(sites: DataFrame, reach: float) -> tuple[DataFrame, DataFrame]:
