@@ -39,6 +39,11 @@ def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in files.globStatus(location) or ()]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     files, location = _locate(spark, path)
     if not files.rename(location, _locate(spark, new_path)[1]):

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from hoplake.plans.lake import Lake
 from hoplake.schemas import INPUT_TABLES
 from hoplake.session import overridden
-from hoplake.sources import filesystem
+from hoplake.sources.changelog import ChangeLog
 from hoplake.sources.parquet import PartitionedTable
 from hoplake.sources.scratch import materialize, scratch_scope
 
@@ -34,22 +34,21 @@ class StreamJob(ABC):
     rules out watermarks. State therefore only grows, and is kept in RocksDB unless the session
     names another state store.
 
-    Tables that are updated by key are spread over `buckets` folders, and a batch rewrites only
-    those it touches. Choose enough that one is quick to rewrite; the number cannot change later.
+    Tables that are updated by key are change logs, so a batch writes only the rows it changes.
     """
 
     name: ClassVar[str]
     feed: ClassVar[str]
 
-    def __init__(self, lake: Lake, buckets: int = 64):
+    def __init__(self, lake: Lake):
         self.lake = lake
-        self.buckets = buckets
-        self._tables: list[PartitionedTable] = []
+        self.checkpoint = f"{lake.root}/checkpoints/{self.name}"
+        self._tables: list[PartitionedTable | ChangeLog] = []
         self.declare_tables()
 
     @abstractmethod
     def declare_tables(self) -> None:
-        """Set an attribute, made by `own_table`, for each table that the job keeps."""
+        """Set an attribute, made by `own_table` or `own_log`, for each table that the job keeps."""
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """The streaming part of the job. Its new and updated rows make up each batch."""
@@ -71,8 +70,7 @@ class StreamJob(ABC):
         With `every`, such as "1 minute", the job keeps running. Without, it stops when it has
         caught up. `state_partitions` counts only on the first start.
         """
-        spark, folder = self.lake.spark, f"{self.lake.root}/checkpoints/{self.name}"
-        self._require_same_buckets(f"{folder}/buckets")
+        spark = self.lake.spark
         for table in self._tables:
             table.recovered()
         reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
@@ -80,7 +78,7 @@ class StreamJob(ABC):
         writer = (
             self.transform(rows)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", folder)
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._store_batch)
         )
@@ -95,17 +93,36 @@ class StreamJob(ABC):
         self._tables.append(self.lake.table(name, schema, partition_by))
         return self._tables[-1]
 
-    def bucket_of(self, key: str) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+    def own_log(self, name: str, schema: StructType, *keys: str) -> ChangeLog:
+        """A keyed table of the lake that only this job writes."""
+        self._tables.append(ChangeLog(self.lake.spark, f"{self.lake.root}/{name}", schema, keys))
+        return self._tables[-1]
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Every action on a batch would run its stateful operators again, so it is stored first.
         with scratch_scope():
             self.store(materialize(batch, self.lake.spark), batch_id)
 
-    def _require_same_buckets(self, marker: str) -> None:
-        stored = filesystem.read_text(self.lake.spark, marker)
-        if not stored:
-            filesystem.write_text(self.lake.spark, marker, str(self.buckets))
-        elif int(stored) != self.buckets:
-            raise ValueError(f"{self.name} was started with {stored} buckets, not {self.buckets}")
+
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """The distinct rows of a stream, each in the batch that first brings it.
+
+    `dropDuplicates` would send all copies of a row to one task. An aggregation merges them before
+    the shuffle, and the batch's timestamp, which a repeated batch keeps, tells new rows from old.
+    """
+    batch_time = F.col("_batch_time")
+    return (
+        rows.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min(batch_time) == F.max(batch_time)).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
+def add_counts(totals: ChangeLog, batch_id: int, counts: DataFrame) -> None:
+    """Add a batch's counts to the totals as the batch found them, so that a repeat adds nothing."""
+    earlier = totals.before(batch_id).read(counts.select(*totals.keys))
+    sums = [F.sum(name).alias(name) for name in earlier.columns if name not in totals.keys]
+    both = earlier.union(counts.select(*earlier.columns))
+    totals.append(batch_id, both.groupBy(*totals.keys).agg(*sums))

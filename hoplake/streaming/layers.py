@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.changes.updates import UPDATE_ORDER
-from hoplake.functions.clock import hour_start, utc_day
+from hoplake.functions.clock import hour_start
 from hoplake.functions.logic import any_null
 from hoplake.operators.gates import complete_rows, rows_missing_any
-from hoplake.schemas import DATE, FLAG, INT, LONG, TIME, schema_of
+from hoplake.schemas import LONG, TIME, schema_of
 from hoplake.sources.raw import parse_pages
-from hoplake.streaming.job import StreamJob
+from hoplake.streaming.job import StreamJob, add_counts, first_sightings
 
 LATE_AFTER = timedelta(minutes=10)
 
@@ -54,8 +54,8 @@ class SilverUpsert(StreamJob):
     feed = "brewery_updates"
 
     def declare_tables(self) -> None:
-        schema = schema_of(self.lake.silver.schema, update_id=LONG, fetched_at=TIME, bucket=INT)
-        self.table = self.own_table("current_silver", schema, "bucket")
+        schema = schema_of(self.lake.silver.schema, update_id=LONG, fetched_at=TIME)
+        self.listings = self.own_log("current_silver", schema, "id")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         updates = self.lake.dataset.refine(rows.where(F.isnotnull("id")).drop("published_at"))
@@ -63,11 +63,10 @@ class SilverUpsert(StreamJob):
         return updates.groupBy("id").agg(newest.alias("newest")).select("newest.*")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        changes = batch.withColumn("bucket", self.bucket_of("id"))
-        self.table.merge(changes, ["bucket", "id"], deleted="is_deleted")
+        self.listings.append(batch_id, batch, gone=F.col("is_deleted"))
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        return self.listings.read()
 
 
 class GoldCounts(StreamJob):
@@ -99,31 +98,27 @@ class ValidationWindows(StreamJob):
 
     def declare_tables(self) -> None:
         counts = dict.fromkeys(("records", "invalid_records", "late_records"), LONG)
-        schema = schema_of(hour_start=TIME, **counts, passed=FLAG, day=DATE)
-        self.table = self.own_table("validation_windows", schema, "day")
+        schema = schema_of(hour_start=TIME, **counts)
+        self.counts = self.own_log("validation_windows", schema, "hour_start")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         dataset = self.lake.dataset
-        return (
-            dataset.refine(rows.where(~F.col("is_deleted")))
-            .select(
+        return first_sightings(
+            dataset.refine(rows.where(~F.col("is_deleted"))).select(
                 "update_id",
                 hour_start("fetched_at").alias("hour_start"),
                 any_null(dataset.required).alias("invalid"),
                 (F.col("published_at") > F.col("fetched_at") + LATE_AFTER).alias("late"),
             )
-            .dropDuplicates(["update_id"])
-            .groupBy("hour_start")
-            .agg(
-                F.count("*").alias("records"),
-                F.count_if("invalid").alias("invalid_records"),
-                F.count_if("late").alias("late_records"),
-            )
-            .withColumns({"passed": F.col("invalid_records") == 0, "day": utc_day("hour_start")})
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch, ["day", "hour_start"])
+        counts = batch.groupBy("hour_start").agg(
+            F.count("*").alias("records"),
+            F.count_if("invalid").alias("invalid_records"),
+            F.count_if("late").alias("late_records"),
+        )
+        add_counts(self.counts, batch_id, counts)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("day")
+        return self.counts.read().withColumn("passed", F.col("invalid_records") == 0)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hoplake.functions.clock import slot_number
 from hoplake.plans.lake import Lake
+from hoplake.sources import filesystem
 from hoplake.streaming.job import StreamJob
 
 DELIVERIES = 3
@@ -18,7 +19,6 @@ _ARRIVAL = {
     "run_events": "published_at",
 }
 _ROWS_PER_PARTITION = 100_000
-_MAX_BUCKETS = 4096
 
 
 def replay(
@@ -26,17 +26,20 @@ def replay(
 ) -> StreamJob:
     """Deliver all of `rows` to a new job in parts of about equal size, in order of arrival.
 
-    The job stops after each delivery and resumes from its checkpoint for the next. Its state and
-    tables are partitioned to suit the number of rows.
+    The job stops after each delivery and resumes from its checkpoint for the next. Its state is
+    partitioned to suit the number of rows.
     """
     count, delivery = _plan_deliveries(rows, _ARRIVAL.get(job_type.feed), deliveries)
     partitions = max(2, math.ceil(count / _ROWS_PER_PARTITION))
     state_partitions = min(partitions, int(lake.spark.conf.get("spark.sql.shuffle.partitions")))
-    job = job_type(lake, buckets=min(partitions, _MAX_BUCKETS))
-    inbox = f"{lake.root}/inbox/{job.name}"
+    job = job_type(lake)
+    waiting, inbox = (f"{lake.root}/{folder}/{job.name}" for folder in ("deliveries", "inbox"))
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+    filesystem.make_folder(lake.spark, inbox)
     for number in range(deliveries):
-        rows.where(delivery == number).write.mode("append").parquet(inbox)
-        job.start(inbox, state_partitions=state_partitions).awaitTermination()
+        if filesystem.exists(lake.spark, part := f"{waiting}/delivery={number}"):
+            filesystem.rename(lake.spark, part, f"{inbox}/{number}")
+            job.start(f"{inbox}/*", state_partitions=state_partitions).awaitTermination()
     return job
 
 

@@ -1,22 +1,29 @@
 """The dashboard in real time, from the scheduler's feed of state changes."""
 
-from datetime import timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.functions.clock import utc_day
+from hoplake.functions.clock import moment, slot_number
 from hoplake.monitoring.dashboard import latest_runs
-from hoplake.monitoring.events import INCIDENT_GAP, OPEN, RUN_DEADLINE, completions, incidents
-from hoplake.monitoring.run_table import EVENT_ORDER, run_block
-from hoplake.monitoring.states import FAILED, FINISHED, in_state, outcome_counts
+from hoplake.monitoring.events import (
+    INCIDENT_GAP,
+    OPEN,
+    OVERDUE,
+    RUN_DEADLINE,
+    completions,
+    incidents,
+)
+from hoplake.monitoring.run_table import EVENT_ORDER
+from hoplake.monitoring.states import FAILED, FINISHED, RUNNING, in_state, outcome_counts
 from hoplake.operators.joins import skew_join
-from hoplake.schemas import DATE, INT, LONG, TEXT, TIME, schema_of
+from hoplake.schemas import LONG, TEXT, TIME, schema_of
+from hoplake.sources import filesystem
 from hoplake.sources.scratch import materialize
-from hoplake.streaming.job import StreamJob
+from hoplake.streaming.job import StreamJob, add_counts, first_sightings
 
 _RUN = schema_of(dag_run_id=LONG, dag_id=TEXT, execution_date=TIME, state=TEXT, event_time=TIME)
-_DAY = timedelta(days=1)
 
 
 class LatestStatus(StreamJob):
@@ -26,33 +33,37 @@ class LatestStatus(StreamJob):
     feed = "run_events"
 
     def declare_tables(self) -> None:
-        self.runs = self.own_table("streamed_runs", schema_of(_RUN, block=INT), "block")
-        self.status = self.own_table("latest_status", schema_of(_RUN, bucket=INT), "bucket")
+        self.runs = self.own_log("streamed_runs", _RUN, "dag_run_id")
+        self.status = self.own_log("latest_status", _RUN, "dag_run_id")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*_RUN.names), F.struct(*EVENT_ORDER))
         return rows.groupBy("dag_run_id").agg(newest.alias("newest")).select("newest.*")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.runs.merge(batch.withColumn("block", run_block("dag_run_id")), ["block", "dag_run_id"])
+        self.runs.append(batch_id, batch)
 
-        leaders = self.result()
+        leaders = self.status.before(batch_id).read()
         candidates = leaders.join(batch, "dag_run_id", "left_anti").union(batch)
         # A leader whose workflow or date was corrected may hand its place back to an older run.
         # Only then do the other stored runs have to be read.
         identity = ["dag_run_id", "dag_id", "execution_date"]
         updated = leaders.join(batch, "dag_run_id", "left_semi")
-        corrected = updated.join(batch, identity, "left_anti")
+        corrected = updated.join(batch, identity, "left_anti").select("dag_id")
+        workflows = batch.select("dag_id")
         if not corrected.isEmpty():
-            workflows = corrected.select("dag_id").distinct()
-            older = skew_join(self.runs.read().drop("block"), workflows, ["dag_id"], "left_semi")
+            older = skew_join(self.runs.read(), corrected.distinct(), ["dag_id"], "left_semi")
             candidates = candidates.union(older).distinct()
+            workflows = workflows.union(corrected)
 
-        latest = latest_runs(candidates).withColumn("bucket", self.bucket_of("dag_id"))
-        self.status.replace_partitions(latest, range(self.buckets))
+        old, new = (
+            skew_join(rows, workflows.distinct(), ["dag_id"], "left_semi")
+            for rows in (leaders, candidates)
+        )
+        self.status.exchange(batch_id, old, latest_runs(new))
 
     def result(self) -> DataFrame:
-        return self.status.read().drop("bucket")
+        return self.status.read()
 
 
 class OutcomeWindows(StreamJob):
@@ -62,113 +73,116 @@ class OutcomeWindows(StreamJob):
     feed = "run_events"
 
     def declare_tables(self) -> None:
-        schema = schema_of(window_start=TIME, fail=LONG, success=LONG, day=DATE)
-        self.table = self.own_table("outcome_windows", schema, "day")
+        schema = schema_of(window_start=TIME, fail=LONG, success=LONG)
+        self.counts = self.own_log("outcome_windows", schema, "window_start")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return (
-            rows.where(in_state(*FINISHED))
-            .select("event_id", "event_time", "state")
-            .dropDuplicates(["event_id"])
-            .groupBy(F.window("event_time", "1 hour", "15 minutes"))
-            .agg(*outcome_counts())
-            .select(F.col("window.start").alias("window_start"), "fail", "success")
-            .withColumn("day", utc_day("window_start"))
-        )
+        ends = rows.where(in_state(*FINISHED))
+        return first_sightings(ends.select("event_id", "event_time", "state"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch, ["day", "window_start"])
+        window = F.window("event_time", "1 hour", "15 minutes")
+        counts = batch.groupBy(window).agg(*outcome_counts())
+        add_counts(self.counts, batch_id, counts.withColumn("window_start", F.col("window.start")))
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("day")
+        return self.counts.read()
 
 
 class RunCompletion(StreamJob):
     """Matches each start with its end, and raises runs that do not end within the deadline.
 
-    Events are kept by day. A batch judges again only the days that its events can affect and
-    those that still have open runs, so a late end corrects an 'overdue' outcome.
+    A batch judges again the runs that it has events of, so a late end corrects an 'overdue'
+    outcome. Of the other runs it looks only at starts whose deadline has just passed.
     """
 
     name = "run_completion"
     feed = "run_events"
 
     def declare_tables(self) -> None:
-        event = schema_of(event_id=LONG, dag_run_id=LONG, state=TEXT, event_time=TIME, day=DATE)
+        event = schema_of(event_id=LONG, dag_run_id=LONG, state=TEXT, event_time=TIME)
         outcome = schema_of(
-            event_id=LONG, dag_run_id=LONG, started_at=TIME, ended_at=TIME, outcome=TEXT, day=DATE
+            event_id=LONG, dag_run_id=LONG, started_at=TIME, ended_at=TIME, outcome=TEXT
         )
-        self.events = self.own_table("completion_events", event, "day")
-        self.outcomes = self.own_table("run_completions", outcome, "day")
+        self.events = self.own_log("completion_events", event, "event_id")
+        self.outcomes = self.own_log("run_completions", outcome, "event_id")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("day", utc_day("event_time")).select(*self.events.schema.names)
+        return rows.select(*self.events.schema.names)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.merge(batch.distinct(), ["day", "event_id"])
-
-        reach = F.array("day", utc_day(F.col("event_time") - RUN_DEADLINE))
-        still_open = self.outcomes.read().where(F.col("outcome") == OPEN).select("day")
-        days = self.outcomes.partitions_of(still_open.union(batch.select(F.explode(reach))))
-        if not days:
-            return
-        events = self.events.read()
-        now = events.where(F.col("day") >= max(days)).select(F.max("event_time")).scalar()
-        nearby = events.where(F.col("day").isin(*days, *(day + _DAY for day in days)))
-        judged = completions(nearby, now).withColumn("day", utc_day("started_at"))
-        self.outcomes.overwrite_partitions(judged.where(F.col("day").isin(days)))
+        run = F.col("dag_run_id")
+        latest, first_run, last_run = batch.agg(F.max("event_time"), F.min(run), F.max(run)).first()
+        then, now = self._advance_clock(batch_id, latest)
+        marks = batch.where(in_state(RUNNING, *FINISHED)).distinct()
+        self.events.append(batch_id, marks)
+
+        # Run ids are issued in sequence, so this range lets Parquet skip most older files.
+        runs, in_range = marks.select(run), run.between(F.lit(first_run), F.lit(last_run))
+        judged = completions(self.events.read(runs, in_range), now)
+        start = F.col("started_at")
+        just_due = (start >= then - RUN_DEADLINE) & (start < now - RUN_DEADLINE)
+        waiting = self.outcomes.before(batch_id).read(where=just_due)
+        overdue = (
+            skew_join(waiting, runs.distinct(), ["dag_run_id"], "left_anti")
+            .where(F.col("outcome") == OPEN)
+            .withColumn("outcome", F.lit(OVERDUE))
+        )
+        self.outcomes.append(batch_id, judged.union(overdue))
 
     def result(self) -> DataFrame:
-        return self.outcomes.read().drop("day")
+        return self.outcomes.read()
+
+    def _advance_clock(self, batch_id: int, latest: datetime | None) -> tuple[Column, Column]:
+        """The latest event time before and after the batch. Two files take turns to hold it, so
+        that a repeated batch still finds the earlier one."""
+        spark, folder = self.lake.spark, f"{self.checkpoint}/clock"
+        stored = filesystem.read_text(spark, f"{folder}/{(batch_id - 1) % 2}")
+        then = datetime.fromisoformat(stored) if stored else datetime.min + RUN_DEADLINE
+        now = max(then, latest or then)
+        filesystem.write_text(spark, f"{folder}/{batch_id % 2}", now.isoformat())
+        return moment(then), moment(now)
 
 
 class FailureIncidents(StreamJob):
     """Groups each workflow's failures into incidents, so that one outage raises one alert.
 
-    A batch regroups a workflow's failures only from the earliest incident that its new failures
-    can reach. A late failure can thus extend an incident or unite two.
+    A batch regroups only its own failures and those of the incidents they can reach. A late
+    failure can thus extend an incident or unite two.
     """
 
     name = "failure_incidents"
     feed = "run_events"
 
     def declare_tables(self) -> None:
-        failure = schema_of(event_id=LONG, dag_run_id=LONG, dag_id=TEXT, event_time=TIME, day=DATE)
+        failure = schema_of(event_id=LONG, dag_run_id=LONG, dag_id=TEXT, event_time=TIME, slot=LONG)
         incident = schema_of(
-            dag_id=TEXT, first_failure=TIME, last_failure=TIME, failures=LONG, runs=LONG, bucket=INT
+            dag_id=TEXT, first_failure=TIME, last_failure=TIME, failures=LONG, runs=LONG
         )
-        self.failures = self.own_table("failure_events", failure, "day")
-        self.table = self.own_table("failure_incidents", incident, "bucket")
+        self.failures = self.own_log("failure_events", failure, "event_id")
+        self.incidents = self.own_log("failure_incidents", incident, "dag_id", "first_failure")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         failures = rows.where(in_state(FAILED) & F.isnotnull("dag_id"))
-        return failures.withColumn("day", utc_day("event_time")).select(*self.failures.schema.names)
+        slot = slot_number("event_time", INCIDENT_GAP)
+        return failures.withColumn("slot", slot).select(*self.failures.schema.names)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.failures.merge(batch.distinct(), ["day", "event_id"])
-
-        stored = self.result()
-        earliest = batch.groupBy("dag_id").agg(F.min("event_time").alias("since"))
-        reached = skew_join(stored, earliest, ["dag_id"]).where(
-            F.col("last_failure") + INCIDENT_GAP >= F.col("since")
-        )
-        since = materialize(
-            earliest.union(reached.select("dag_id", "first_failure"))
-            .groupBy("dag_id")
-            .agg(F.min("since").alias("since"))
-        )
-        bucket = self.bucket_of("dag_id")
-        first_days = dict(since.groupBy(bucket).agg(utc_day(F.min("since"))).collect())
-        if not first_days:
-            return
-
-        recent = self.failures.read().where(F.col("day") >= min(first_days.values()))
-        regrouped = incidents(skew_join(recent, since, ["dag_id"]).where("event_time >= since"))
-        kept = skew_join(stored, since, ["dag_id"], "left").where(
-            "since IS NULL OR first_failure < since"
-        )
-        current = kept.drop("since").union(regrouped).withColumn("bucket", bucket)
-        self.table.replace_partitions(current, first_days)
+        def by_slot(spans: DataFrame, margin: int) -> DataFrame:
+            first, last = (slot_number(f"{end}_failure", INCIDENT_GAP) for end in ("first", "last"))
+            return spans.withColumn("slot", F.explode(F.sequence(first - margin, last + margin)))
+
+        self.failures.append(batch_id, batch.distinct())
+        # All failures of a workflow in one slot belong to one incident.
+        place = ["dag_id", "slot"]
+        new_places = batch.select(*place).distinct()
+        around = by_slot(self.incidents.before(batch_id).read(), margin=1)
+        reached = skew_join(around, new_places, place, "left_semi").drop("slot")
+        reached = materialize(reached.distinct())
+        places = by_slot(reached, margin=0).select(*place).union(new_places)
+        slots = [row.slot for row in places.select("slot").distinct().collect()]
+        failures = self.failures.read(places, F.col("slot").isin(slots))
+        self.incidents.exchange(batch_id, reached, incidents(failures))
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        return self.incidents.read()

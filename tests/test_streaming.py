@@ -1,5 +1,8 @@
 """What the stored tables hold after each delivery, and after a stop in the middle of a batch."""
 
+import io
+from contextlib import redirect_stdout
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,6 +14,7 @@ from tests.support import (
     assert_matches_statement,
     assert_same_rows,
     at,
+    data_files,
     frame,
     record,
     stopping_after,
@@ -35,15 +39,48 @@ def event(number, run, state, hours, **fields):
 @pytest.mark.parametrize("job_type", StreamJob.__subclasses__(), ids=lambda job: job.name)
 def test_a_batch_that_was_half_stored_counts_once(lake, tmp_path, job_type):
     rows = TABLES[job_type.feed]
-    deliver(job_type(lake, buckets=3), rows[1::2])
+    deliver(job_type(lake), rows[1::2])
     with stopping_after(PartitionedTable, "_write", 1, surfaces_as=StreamingQueryException):
-        deliver(job_type(lake, buckets=3), rows[::2])
+        deliver(job_type(lake), rows[::2])
 
-    result = deliver(job_type(lake, buckets=3), [])
+    result = deliver(job_type(lake), [])
     folder = write_tables(tmp_path, **{job_type.feed: rows})
     assert_matches_statement(result, f"stream_{job_type.name}", folder)
 
 
+@pytest.mark.parametrize(
+    "job_type", [layers.SilverUpsert, runs.LatestStatus, runs.RunCompletion, runs.FailureIncidents]
+)
+def test_a_small_batch_writes_few_rows_and_rewrites_none(spark, lake, job_type):
+    def row(number, subject):
+        state = ["running", "failed"][number % 2]
+        version = {"update_id": number, "fetched_at": at(hours=number), "is_deleted": False}
+        change = event(number, subject, state, number % 90, dag_id=f"w{subject % 400}")
+        return {**record(str(subject)), **version, **change}
+
+    def tables():
+        return {f: t for f, t in data_files(lake.root).items() if not f.startswith("inbox")}
+
+    deliver(job_type(lake), [row(number, number) for number in range(2000)])
+    before = tables()
+    deliver(job_type(lake), [row(2000 + number, number * 7) for number in range(10)])
+    assert before.items() <= tables().items()
+    added = [f"{lake.root}/{file}" for file in tables().keys() - before.keys()]
+    assert 0 < spark.read.parquet(*added).count() <= 30
+
+
+def test_repeats_of_an_id_shrink_before_the_shuffle_and_count_once(spark, lake):
+    job, copies = runs.OutcomeWindows(lake), [event(1, 1, "failed", 1)] * 500
+    deliver(job, copies)
+    frame(spark, job.feed, copies).write.mode("append").parquet(f"{lake.root}/inbox")
+    query = job.start(f"{lake.root}/inbox")
+    query.awaitTermination()
+    assert_same_rows(job.result().select("fail", "success"), [(1, 0)] * 4)
+    with redirect_stdout(io.StringIO()) as plan:
+        query.explain()
+    assert "partial_min" in plan.getvalue().rpartition("Exchange")[2]
+
+
 def test_a_running_job_picks_up_new_files(spark, lake):
     job, inbox = layers.GoldCounts(lake), f"{lake.root}/inbox"
     rows = frame(spark, job.feed, [record(), record(country="")])
@@ -65,19 +102,16 @@ def test_invalid_records_are_quarantined_with_their_line(lake):
 
 
 def test_an_older_update_does_not_bring_a_deleted_listing_back(lake):
-    job = layers.SilverUpsert(lake, buckets=2)
+    job = layers.SilverUpsert(lake)
     steps = [(1, False, ["1"]), (3, True, []), (2, False, []), (4, False, ["4"])]
     for hour, deleted, names in steps:
         version = {"update_id": hour, "fetched_at": at(hours=hour), "is_deleted": deleted}
         stored = deliver(job, [record(name=str(hour), **version)])
         assert [row.name for row in stored.collect()] == names
 
-    with pytest.raises(ValueError, match="2 buckets"):
-        deliver(layers.SilverUpsert(lake, buckets=5), [])
-
 
 def test_a_corrected_run_hands_the_lead_back(lake):
-    job = runs.LatestStatus(lake, buckets=2)
+    job = runs.LatestStatus(lake)
     steps = [
         ([event(1, 1, "success", 1), event(2, 2, "running", 3)], (2, "running")),
         ([event(3, 2, "queued", 2)], (2, "running")),
@@ -99,7 +133,7 @@ def test_a_run_goes_from_open_to_overdue_to_ended(lake):
 
 
 def test_a_late_failure_unites_two_incidents(lake):
-    job = runs.FailureIncidents(lake, buckets=2)
+    job = runs.FailureIncidents(lake)
     apart = [event(1, 1, "failed", 0), event(2, 1, "failed", 20), event(3, 2, "failed", 32)]
     assert deliver(job, apart).count() == 3
     assert_same_rows(
