@@ -41,6 +41,16 @@ def silver_replace_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.dated_silver(lake).read()
 
 
+def silver_compaction(spark: SparkSession, data_dir: str, rows_per_file: int = 5000) -> DataFrame:
+    """Silver with every pull in files of its own, after compaction, with each row's `file`."""
+    lake, pulls = Lake.temporary(spark), load(spark, data_dir, "brewery_snapshots")
+    silver = snapshots.dated_silver(lake)
+    for day in snapshots.Pulls.of(pulls).dates:
+        silver.append(lake.dataset.refine(pulls.where(F.col("snapshot_date") == day)))
+    silver.compact(rows_per_file)
+    return silver.read_with_files()
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that each daily pull adds, removes or alters."""
     return snapshots.differences(load(spark, data_dir, "brewery_snapshots"))

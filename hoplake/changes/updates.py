@@ -5,10 +5,12 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.operators.grouping import first_per_key
+from hoplake.changes.snapshots import dated_silver
+from hoplake.functions.clock import utc_day
+from hoplake.operators.grouping import first_per_key, max_per_key
 from hoplake.operators.joins import skew_join
 from hoplake.plans.lake import Lake
-from hoplake.schemas import LONG, schema_of
+from hoplake.schemas import DATE, LONG, TEXT, TIME, schema_of
 from hoplake.sources.parquet import PartitionedTable
 from hoplake.sources.scratch import materialize, scratch_scope
 
@@ -22,18 +24,36 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return first_per_key(named, ["id"], [F.desc(name) for name in UPDATE_ORDER])
 
 
+@scratch_scope()
 def apply_updates(lake: Lake, updates: DataFrame) -> None:
-    """Bring stored gold and silver up to date. Safe to repeat, also after a stop halfway."""
+    """Bring stored gold and silver up to date. Safe to repeat, also after a stop halfway.
+
+    The versions that were applied are kept, deletes included, and older ones are refused. So
+    updates may be split over any number of calls, in any order.
+    """
+    schema = schema_of(id=TEXT, fetched_at=TIME, update_id=LONG, day=DATE)
+    applied, version = lake.table("applied_updates", schema, "day"), F.struct(*UPDATE_ORDER)
+    known = applied.read().groupBy("id").agg(F.max(version).alias("known"))
+    winners = winning_updates(updates).join(known, "id", "left")
+    winners = materialize(winners.where(F.isnull("known") | (version >= F.col("known"))))
+    new = winners.where(~version.eqNullSafe(F.col("known")))
+    applied.append(new.withColumn("day", utc_day("fetched_at")))
     # Gold goes first, because it needs the silver rows that are about to be replaced.
-    update_gold(lake, lake.silver.recovered().read(), updates)
-    upsert_silver(lake, updates)
+    update_gold(lake, lake.silver.recovered().read(), winners)
+    upsert_silver(lake, winners)
 
 
 @scratch_scope()
 def upsert_silver(lake: Lake, updates: DataFrame) -> None:
-    """Let each winning update replace, or delete, all stored rows of its id in any country."""
-    winners = materialize(lake.dataset.refine(winning_updates(updates)))
-    lake.silver.recovered().merge(winners, ["id"], deleted="is_deleted")
+    """Let each winning update replace, or delete, all stored rows of its id in any country.
+
+    A country that was loaded from a dated pull keeps that date, in its new rows too.
+    """
+    silver, country = dated_silver(lake).recovered(), [lake.dataset.partition_by]
+    dated = silver.read().where(F.isnotnull("snapshot_date"))
+    winners = lake.dataset.refine(winning_updates(updates))
+    winners = skew_join(winners, max_per_key(dated, country, "snapshot_date"), country, "left")
+    silver.merge(materialize(winners), ["id"], deleted="is_deleted")
 
 
 @scratch_scope()

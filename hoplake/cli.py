@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoplake.changes.history import merge_snapshot
-from hoplake.changes.snapshots import replace_countries
+from hoplake.changes.snapshots import dated_silver, replace_countries
 from hoplake.changes.updates import apply_updates
 from hoplake.errors import StageError
 from hoplake.marts.locations import GOLD_VIEW, serve_gold
 from hoplake.marts.sketches import store_id_sketches
+from hoplake.marts.star import load_pulls
 from hoplake.monitoring.run_table import extract_runs, merge_run_events, store_runs
 from hoplake.plans import daily, stages
 from hoplake.plans.lake import Lake
@@ -112,14 +113,20 @@ def _quarantine(spark: SparkSession, args: _Args) -> None:
 
 
 def _load_pull(spark: SparkSession, args: _Args) -> None:
-    """Load a full pull into the version history, the id sketches and its countries of silver."""
+    """Load a full pull into the version history, id sketches, star schema and silver."""
     lake = Lake(spark, args.lake)
     pull = _read(spark, "brewery_records", args.pull).withColumn("snapshot_date", F.lit(args.date))
     merge_snapshot(lake, pull, args.date)
     store_id_sketches(lake, pull)
+    load_pulls(lake, pull)
     replace_countries(lake, pull)
 
 
+def _compact(spark: SparkSession, args: _Args) -> None:
+    """Rewrite the countries of silver that have too many or too large files."""
+    dated_silver(Lake(spark, args.lake)).compact(args.rows_per_file)
+
+
 def _merge_runs(spark: SparkSession, args: _Args) -> None:
     """Merge the scheduler's state changes into the stored copy of the run history."""
     lake = Lake(spark, args.lake)
@@ -136,10 +143,15 @@ def _sql(spark: SparkSession, args: _Args) -> None:
 
 def _stream(spark: SparkSession, args: _Args) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
-    job = STREAM_JOBS[args.job](Lake(spark, args.lake), args.buckets)
+    job = STREAM_JOBS[args.job](Lake(spark, args.lake))
     job.start(args.inbox, args.every).awaitTermination()
 
 
+def _stream_result(spark: SparkSession, args: _Args) -> None:
+    """Read the current rows of the table that a streaming job keeps."""
+    _output(STREAM_JOBS[args.job](Lake(spark, args.lake)).result(), args)
+
+
 def _extract_runs(spark: SparkSession, args: _Args) -> None:
     """Read runs and their catalog entries out of the scheduler's database."""
     options = dict(args.option)
@@ -226,6 +238,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_apply_updates, lake).add_argument("updates", help="a Parquet table of updates")
     command(_sql, lake, output).add_argument("statement", help=f"gold is called {GOLD_VIEW}")
     command(_quarantine, lake, output).add_argument("pages", help="a Parquet table of pages")
+    command(_compact, lake).add_argument("--rows-per-file", type=int, default=2_000_000)
 
     load_pull = command(_load_pull, lake)
     load_pull.add_argument("pull", help="a Parquet table of raw records")
@@ -239,7 +252,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--inbox", required=True, help="the folder in which files arrive")
     stream.add_argument("--every", help='such as "1 minute"; without it, catch up and stop')
-    stream.add_argument("--buckets", type=int, default=64, help="folders per keyed table")
+    command(_stream_result, lake, output).add_argument("job", choices=STREAM_JOBS)
 
     extract = command(_extract_runs, output)
     extract.add_argument("jdbc_url", help=f"a password is taken from ${PASSWORD_VARIABLE}")

@@ -1,8 +1,9 @@
 """BI tables over the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hoplake.marts import locations, sketches
+from hoplake.marts import locations, sketches, star
 from hoplake.operators.grouping import drill_up
 from hoplake.plans.inputs import gold_rows
 from hoplake.plans.lake import Lake
@@ -28,6 +29,16 @@ def gold_normalized_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.normalized_counts(load(spark, data_dir, "brewery_records"))
 
 
+def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored daily facts with their dimensions: the earlier pulls at once, then the newest."""
+    lake, pulls = Lake.temporary(spark), load(spark, data_dir, "brewery_snapshots")
+    day = F.col("snapshot_date")
+    newest = F.lit(pulls.agg(F.max(day)).first()[0])
+    for due in (day < newest, day == newest):
+        star.load_pulls(lake, pulls.where(due))
+    return star.facts_with_members(lake)
+
+
 def type_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cross table with one row per state and one count column per brewery type."""
     return locations.type_mix(gold_rows(spark, data_dir))

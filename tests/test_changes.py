@@ -5,6 +5,7 @@ import pytest
 
 from hoplake.changes import history, snapshots, updates
 from hoplake.changes.queries import snapshot_diff
+from hoplake.marts import star
 from hoplake.monitoring import run_table
 from hoplake.sources.parquet import PartitionedTable
 from tests.awkward import awkward_tables
@@ -36,7 +37,7 @@ def assert_gold_counts_silver(lake):
     assert_same_rows(lake.gold.read(), lake.dataset.aggregate(lake.silver.read()).collect())
 
 
-@pytest.mark.parametrize("writes_before_stop", [1, 2])
+@pytest.mark.parametrize("writes_before_stop", [1, 2, 3])
 def test_updates_can_be_applied_again_after_a_stop(spark, lake, writes_before_stop):
     publish(spark, lake, [record("a", country="X"), record("a", country="Y"), record("b")])
     changes = [update(1, "a", deleted=True), update(2, "a"), update(3, "new", city="U")]
@@ -59,6 +60,51 @@ def test_successive_updates_keep_gold_equal_to_a_rebuild(spark, lake):
         assert_gold_counts_silver(lake)
 
 
+@pytest.mark.parametrize("calls", [["abc"], ["c", "a", "b"], ["b", "c", "ab"]])
+def test_updates_give_the_same_tables_however_they_are_split(spark, lake, calls):
+    parts = {
+        "a": [update(1, "gone", city="U"), update(2, "back", deleted=True)],
+        "b": [update(3, "gone", city="V"), update(4, "moved", city="U")],
+        "c": [update(5, "gone", deleted=True), update(6, "back"), update(7, "moved", country="X")],
+    }
+    publish(spark, lake, [record("gone"), record("back", city="W"), record("moved")])
+    for call in calls:
+        changes = [change for part in call for change in parts[part]]
+        updates.apply_updates(lake, frame(spark, "brewery_updates", changes))
+    assert_same_rows(lake.silver.read().select("id", "country"), [("back", "C"), ("moved", "X")])
+    assert_same_rows(lake.gold.read(), [(country, "S", "T", "micro", 1) for country in "CX"])
+
+
+def test_an_upsert_keeps_the_date_of_the_pull(spark, lake):
+    pull = [record(id, snapshot_date=date(2025, 2, 3)) for id in "ab"]
+    snapshots.replace_countries(lake, frame(spark, "brewery_snapshots", pull))
+    changes = [update(1, "a"), update(2, "c", country="New")]
+    updates.upsert_silver(lake, frame(spark, "brewery_updates", changes))
+    stored = snapshots.dated_silver(lake).read().selectExpr("id", "day(snapshot_date)")
+    assert_same_rows(stored, [("a", 3), ("b", 3), ("c", None)])
+
+
+def test_star_schema_keys_stay_as_pulls_are_loaded_and_repeated(spark, lake):
+    def load(day, *records):
+        rows = [{**row, "snapshot_date": date(2025, 2, day)} for row in records]
+        star.load_pulls(lake, frame(spark, "brewery_snapshots", rows))
+        return set(star.facts_with_members(lake).collect())
+
+    first = load(1, record(), record(None), record(country=""))
+    pull = record(brewery_type=None), record(country=None), record(city="t")
+    second = load(2, *pull)
+    assert first < second == load(2, *pull)
+    facts = {(r[0].day, r.country, r.city, r.location_first_seen.day, r["count"]) for r in second}
+    assert facts == {
+        (1, "C", "T", 1, 2),
+        (1, None, "T", 1, 1),
+        (2, "C", "T", 1, 1),
+        (2, None, "T", 1, 1),
+        (2, "C", "t", 2, 1),
+    }
+    assert [len({row[key] for row in second}) for key in ("location_key", "type_key")] == [3, 2]
+
+
 def test_gold_refuses_the_same_change_twice(spark, lake, tmp_path):
     publish(spark, lake, TABLES["brewery_records"])
     for _ in range(2):

@@ -58,6 +58,7 @@ def test_an_older_pull_is_refused_before_it_replaces_anything(run, lake, tmp_pat
     new, old = (table(tmp_path / name, "brewery_records", [record(name=name)]) for name in "no")
     assert run("load-pull", new, "--date", "2025-02-10") == 0
     assert run("load-pull", old, "--date", "2025-02-09") == 1
+    assert run("compact", "--rows-per-file", 10) == 0
     assert_same_rows(lake.silver.read().select("name"), [("n",)])
 
 
@@ -72,7 +73,8 @@ def test_merge_runs(run, lake, tmp_path):
 def test_stream_catches_up_and_stops(spark, run, lake, tmp_path):
     frame(spark, "brewery_records", [record()] * 2).write.parquet(str(tmp_path / "inbox"))
     assert run("stream", "gold_counts", "--inbox", tmp_path / "inbox") == 0
-    assert_same_rows(spark.read.parquet(f"{lake.root}/streamed_gold").select("count"), [(2,)])
+    assert run("stream-result", "gold_counts", "--out", tmp_path / "out") == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").select("count"), [(2,)])
 
 
 def test_report_and_extract_write_parquet(spark, data_dir, tmp_path):
