@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hoplake.functions.logic import constant_array, let, single_bit
 from hoplake.llm.rows import annotate, document_key, rows_without
 from hoplake.llm.text import shingle_hashes, whole_text, words
-from hoplake.operators.joins import skew_join
+from hoplake.operators.joins import broadcast_if_small, skew_join
 from hoplake.sources.scratch import materialize, materialize_bulky
 
 BLOCKS, BLOCK_BITS = 8, 8
@@ -31,8 +31,9 @@ BLOCKS, BLOCK_BITS = 8, 8
 class WindowSearch:
     """A window matches if it is within `radius` bits of an item and has a similarity of `threshold`.
 
-    At a similarity of 0.8, fingerprints differ in 10 bits on average. The benchmark is broadcast
-    if its shingles and index entries number at most `max_broadcast_rows`, and shuffled otherwise.
+    At a similarity of 0.8, fingerprints differ in 10 bits on average. The benchmark's shingles and
+    index, and the keys of suspect documents, are broadcast up to `max_broadcast_rows`. Beyond that
+    they are joined by shuffling, with the same result.
     """
 
     shingle_words: int = 5
@@ -81,7 +82,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: WindowSearch = WindowSearch()
 ) -> DataFrame:
     """The rows in which `find_contamination` finds nothing, with no columns added."""
-    return rows_without(docs, document_key("text"), _matches(docs, benchmark, search))
+    keys = _matches(docs, benchmark, search).select("key")
+    return rows_without(docs, document_key("text"), broadcast_if_small(keys, search.max_broadcast_rows))
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, search: WindowSearch) -> DataFrame:
@@ -185,6 +187,8 @@ def _windows(texts: DataFrame, known: _Benchmark, search: WindowSearch) -> DataF
         .groupBy("key")
         .agg(F.collect_list("place").alias("places"))
     )
+    if suspects.count() <= search.max_broadcast_rows:
+        texts = texts.join(F.broadcast(suspects.select("key")), "key", "left_semi")
     return (
         skew_join(texts, suspects, ["key"])
         .select("key", "places", _shingles(search).alias("window"))
