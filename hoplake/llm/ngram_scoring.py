@@ -30,10 +30,12 @@ from hoplake.sources.scratch import materialize_bulky
 
 # Token 0 ends a text. It is also the history of the next text's first token.
 _END = 0
+# The largest shuffles are done in this many passes, so that only part of each is on disk at once.
+_PASSES = 3
 _BLOCK = "training array<boolean>, lengths array<long>, tokens binary, vocabulary binary"
 _REQUEST = "shard long, grams binary, histories binary, counts binary, block long"
 # A reply to a block, or, where `block` is null, a note to a shard of the next shorter n-grams.
-_REPLY = "shard long, block long, counts binary, followers binary, types long, grams binary, repeats binary"
+_REPLY = "shard long, block long, counts binary, repeats binary, types long, grams binary"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
@@ -75,7 +77,7 @@ def score_documents(docs: DataFrame, training: Column, model: Backoff = Backoff(
 
     A null or empty text is just the end token. A null `training` is false. Repeated rows are
     learned each time and get equal results. With nothing to learn from, both scores are 0.
-    Tokens and n-grams are told apart by 64-bit hashes.
+    Tokens and n-grams are told apart by 64-bit hashes, and counts carry seven digits.
     """
     key = document_key("text")
     texts = docs.select(key, whole_text().alias("text"), training.eqNullSafe(True).alias("training"))
@@ -94,21 +96,19 @@ def score_documents(docs: DataFrame, training: Column, model: Backoff = Backoff(
     def score(block: pa.Table, own_replies: pa.Table) -> pa.Table:
         return _score_block(block, own_replies, model, train_tokens + 0.5 * (types + 1))
 
-    scores = (
-        blocks.groupBy("block")
-        .cogroup(replies.drop("types").groupBy("block"))
-        .applyInArrow(score, f"key {key_type}, {_SCORES}")
-        .dropDuplicates(["key"])
-        .withColumn("train_tokens", F.lit(train_tokens).cast("long"))
-    )
-    return annotate(docs, key, scores)
+    passes = []
+    for part in range(_PASSES):
+        is_due = F.pmod(F.xxhash64("block"), F.lit(_PASSES)) == part
+        by_block = blocks.where(is_due).groupBy("block").cogroup(replies.where(is_due).groupBy("block"))
+        passes.append(materialize_bulky(by_block.applyInArrow(score, f"key {key_type}, {_SCORES}")))
+    scores = union_all(passes).dropDuplicates(["key"])
+    return annotate(docs, key, scores.withColumn("train_tokens", F.lit(train_tokens).cast("long")))
 
 
 def _corpus_counts(blocks: DataFrame, tokens: int, order: int) -> DataFrame:
     """The shards' replies to each block, for its n-grams of every length `n`.
 
     Longer n-grams come first, as they tell the shorter ones how many different tokens follow them.
-    There are more of them too, so length n takes n passes, each over its own range of hashes.
     """
     spark = blocks.sparkSession
     shards = parcels.shard_count(spark, tokens)
@@ -118,16 +118,16 @@ def _corpus_counts(blocks: DataFrame, tokens: int, order: int) -> DataFrame:
         return _add_up(requests, own_notes, shards)
 
     for n in range(order, 0, -1):
-        passes = []
-        for part in range(n):
-            wanted = range(shards * part // n, shards * (part + 1) // n)
+        passes, parts = [], _PASSES if n > 1 else 1
+        for part in range(parts):
+            wanted = range(shards * part // parts, shards * (part + 1) // parts)
             requests = blocks.mapInArrow(partial(_ask, n=n, shards=shards, wanted=wanted), _REQUEST)
             due = notes.where(F.col("shard").between(wanted.start, wanted.stop - 1))
             by_shard = requests.groupBy("shard").cogroup(due.groupBy("shard"))
             passes.append(materialize_bulky(by_shard.applyInArrow(add_up, _REPLY)))
         answers = union_all(passes).withColumn("n", F.lit(n))
         notes = answers.where(F.isnull("block"))
-        replies.append(answers.where(F.isnotnull("block")).drop("grams", "repeats"))
+        replies.append(answers.where(F.isnotnull("block")).drop("grams"))
     return union_all(replies)
 
 
@@ -207,7 +207,7 @@ def _add_up(requests: pa.Table, notes: pa.Table, shards: int) -> pa.Table:
     grams, numbers = np.unique(parcels.unpack(requests["grams"], np.uint64), return_inverse=True)
     counts = np.bincount(numbers, parcels.unpack(requests["counts"], np.uint32), len(grams))
     noted = np.searchsorted(grams, parcels.unpack(notes["grams"], np.uint64))
-    followers = counts - np.bincount(noted, parcels.unpack(notes["repeats"], np.int64), len(grams))
+    repeated = np.bincount(noted, parcels.unpack(notes["repeats"], np.int64), len(grams))
     offsets = arrays.offsets_of(pc.binary_length(requests["grams"]).to_numpy() // 8)
     types = np.zeros(requests.num_rows, np.int64)
     types[:1] = np.count_nonzero(counts)
@@ -215,7 +215,7 @@ def _add_up(requests: pa.Table, notes: pa.Table, shards: int) -> pa.Table:
         "shard": requests["shard"],
         "block": requests["block"],
         "counts": parcels.pack(counts.astype(np.float32)[numbers], offsets),
-        "followers": parcels.pack(followers.astype(np.float32)[numbers], offsets),
+        "repeats": parcels.pack(repeated.astype(np.float32)[numbers], offsets),
         "types": types,
     }
 
@@ -230,9 +230,10 @@ def _add_up(requests: pa.Table, notes: pa.Table, shards: int) -> pa.Table:
 def _score_block(block: pa.Table, replies: pa.Table, model: Backoff, mass: float) -> pa.Table:
     stream, replies = _stream(block, 0), replies.sort_by([("n", "ascending"), ("shard", "ascending")])
     # State 0 is the root. The block's n-grams follow, by length and then by hash, as replied.
-    counts, followers = (
-        np.append(0, parcels.unpack(replies[name], np.float32)) for name in ("counts", "followers")
+    counts, repeats = (
+        np.append(0, parcels.unpack(replies[name], np.float32)) for name in ("counts", "repeats")
     )
+    followers = np.maximum(counts - repeats, 1)
     arcs, failures, unigrams = _reachable_automaton(stream, counts, followers, model, mass)
     per_token = {
         "n_known": (counts[unigrams] > 0).astype(np.int64),
