@@ -69,9 +69,10 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
 
 
 def mixed(hashes: np.ndarray) -> np.ndarray:
-    """A one-to-one scrambling of 64-bit values, after which every bit depends on all others."""
+    """A one-to-one scrambling of unsigned values, after which every bit depends on all others."""
     for _ in range(2):
-        hashes = (hashes ^ (hashes >> np.uint64(32))) * MULTIPLIER
+        hashes = hashes ^ (hashes >> 4 * hashes.itemsize)
+        hashes *= MULTIPLIER.astype(hashes.dtype)
     return hashes
 
 
@@ -91,12 +92,13 @@ def in_classes(points: np.ndarray, classes: str) -> np.ndarray:
     return fits.take(points)
 
 
-def gram_hashes(points: np.ndarray, longest: int) -> Iterator[np.ndarray]:
-    """For n = 1 to `longest`, a hash of the n characters from each position on. Use the high bits."""
-    padded = np.concatenate([points, np.zeros(longest, points.dtype)]).astype(np.uint64)
-    hashes = np.ones(len(points), np.uint64)
+def gram_hashes(points: np.ndarray, longest: int, dtype: type) -> Iterator[np.ndarray]:
+    """For n = 1 to `longest`, a hash of the n characters from each position on; best in its top bits."""
+    padded = np.concatenate([points, np.zeros(longest, points.dtype)], dtype=dtype)
+    hashes = np.ones(len(points), dtype)
     for n in range(longest):
-        hashes = (hashes + padded[n : n + len(points)]) * MULTIPLIER
+        hashes = hashes + padded[n : n + len(points)]
+        hashes *= MULTIPLIER.astype(dtype)
         yield hashes
 
 

@@ -141,7 +141,7 @@ def _presence(texts: pa.Array, longest: int) -> tuple[_Presence, np.ndarray]:
     text = np.repeat(np.arange(len(texts), dtype=np.uint32) << _GRAM_BITS, lengths)
 
     cells = []
-    for extra, hashes in enumerate(arrays.gram_hashes(points, longest)):
+    for extra, hashes in enumerate(arrays.gram_hashes(points, longest, np.uint64)):
         numbered = text | (hashes >> np.uint64(64 - _GRAM_BITS)).astype(np.uint32)
         ends_in = text[extra:]
         cells.append(numbered[: len(ends_in)][text[: len(ends_in)] == ends_in])

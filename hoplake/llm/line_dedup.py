@@ -8,41 +8,40 @@ that this leaves outside are then compared with the rest of their bucket, so no
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.llm import arrays, parcels
+from hoplake.llm import arrays, minhash, parcels
 from hoplake.llm.rows import annotate, document_key
-from hoplake.llm.text import WORD, lines, whole_text, without_lines
+from hoplake.llm.text import WHITE_SPACE, lines, whole_text, without_lines
 from hoplake.llm.tiles import LINKS, spanning_links, tiles
 from hoplake.operators.components import connected_components
 from hoplake.operators.joins import skew_join
 from hoplake.sources.scratch import materialize, materialize_bulky
 
 _PARCEL_BYTES = 4 << 20
-_SHINGLES_AT_ONCE = 1 << 16
-_BITMAP_BITS = 1024
-# A shingle's hash takes the low bits of a word, which leaves room above for a line or pair number.
-_HASH_BITS = np.uint64(48)
+# With this seed a task names a line as Spark's xxhash64 does.
+_SPARK_SEED = 42
 
 
 @dataclass(frozen=True)
 class LineMinHash:
     """Lines are linked if their sets of `shingle_chars` characters have a Jaccard of `threshold`.
 
-    A pair with Jaccard j is found with probability 1 - (1 - j ** band_rows) ** bands: by default
-    0.996 at the threshold, and over 0.9999 from 0.85 on. `slice_size` changes only the cost.
+    A pair with Jaccard j is found with a chance of about 1 - (1 - j ** band_rows) ** bands: by
+    default over 0.99 at the threshold and over 0.999 from 0.85 on. `slice_size` changes only cost.
     """
 
     shingle_chars: int = 5
     threshold: float = 0.8
     bands: int = 24
     band_rows: int = 7
-    seed: int = 0
     slice_size: int = 512
 
 
@@ -70,20 +69,22 @@ def dedup_lines(docs: DataFrame, settings: LineMinHash = LineMinHash()) -> DataF
 
 def line_components(docs: DataFrame, settings: LineMinHash = LineMinHash()) -> DataFrame:
     """The `place` of every line that has a copy, its `component`, and the place that is `kept`."""
+    suspects = _suspects(docs.select(whole_text().alias("text")), settings)
     all_lines = (
         docs.select(document_key("text"), lines(whole_text()).alias("lines"))
         .select("key", F.posexplode_outer("lines").alias("line_no", "text"))
-        .where(F.col("text").rlike(WORD))
         .select(F.struct("key", "line_no").alias("place"), F.xxhash64("text").alias("line"), "text")
     )
-    places = materialize(all_lines.drop("text"))
-    members = _shared_buckets(all_lines, places.count(), settings)
+    places = skew_join(all_lines, suspects.select("line").distinct(), ["line"], "left_semi")
+    places = materialize_bulky(places)
+    members = suspects.where(F.col("bucket") != F.col("line"))
     texts = materialize_bulky(
-        all_lines.groupBy("line")
+        places.groupBy("line")
         .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
         .join(members.select("line").distinct(), "line", "left_semi")
     )
-    placed = _with_component(places, _verified_links(members, texts, settings))
+    components = connected_components(_verified_links(members, texts, settings))
+    placed = _with_component(places.drop("text"), components)
     kept = (
         placed.groupBy("component")
         .agg(F.min("place").alias("kept"), F.count("*").alias("copies"))
@@ -92,10 +93,13 @@ def line_components(docs: DataFrame, settings: LineMinHash = LineMinHash()) -> D
     return skew_join(placed, kept, ["component"]).select("place", "component", "kept")
 
 
-def _shared_buckets(all_lines: DataFrame, count: int, settings: LineMinHash) -> DataFrame:
-    """`bucket` and `line` for the buckets that hold different lines."""
-    shards = parcels.shard_count(all_lines.sparkSession, count * settings.bands)
-    banded = all_lines.select("line", "text").mapInArrow(
+def _suspects(texts: DataFrame, settings: LineMinHash) -> DataFrame:
+    """`bucket` and `line` for the buckets with different lines. A repeated line is its own bucket."""
+    text = F.col("text")
+    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+    count = texts.agg(F.zeroifnull(F.sum(breaks + 1))).first()[0]
+    shards = parcels.shard_count(texts.sparkSession, count * settings.bands)
+    banded = texts.mapInArrow(
         partial(_deal_bands, shards=shards, settings=settings),
         "shard long, buckets binary, lines binary",
     )
@@ -104,79 +108,63 @@ def _shared_buckets(all_lines: DataFrame, count: int, settings: LineMinHash) ->
 
 
 def _verified_links(members: DataFrame, texts: DataFrame, settings: LineMinHash) -> DataFrame:
-    def verify(candidates: DataFrame) -> DataFrame:
-        with_text = skew_join(candidates, texts, ["line"])
-        tiled = tiles(with_text.withColumn("member", F.struct("component", "text")), settings.slice_size)
-        return materialize_bulky(tiled.mapInArrow(partial(_links_in_tiles, settings=settings), LINKS))
+    def verify(candidates: DataFrame, named_texts: DataFrame) -> DataFrame:
+        contents = named_texts.select("line", F.struct("component", "text")).toDF("member", "content")
+        tiled = tiles(candidates.toDF("bucket", "member", "settled"), settings.slice_size, contents)
+        links = tiled.mapInArrow(partial(_links_in_tiles, settings=settings), LINKS)
+        return materialize_bulky(links)
 
     commonest = F.max_by("line", F.struct("copies", "line")).alias("pivot")
     pivots = members.join(texts, "line").groupBy("bucket").agg(commonest)
     members = materialize(skew_join(members, pivots, ["bucket"]))
     is_other = F.col("line") != F.col("pivot")
-    to_pivots = verify(
-        members.select(
-            F.col("pivot").alias("bucket"),
-            "line",
-            F.col("line").alias("component"),
-            is_other.alias("settled"),
-        ).distinct()
-    )
+    stars = members.select("pivot", "line", is_other).distinct()
+    to_pivots = verify(stars, texts.withColumn("component", F.col("line")))
 
-    placed = _with_component(members, to_pivots)
-    homes = placed.where(~is_other).select("bucket", F.col("component").alias("home"))
-    others = materialize(
-        skew_join(placed.where(is_other), homes, ["bucket"]).select(
-            "bucket", "line", "component", (F.col("component") == F.col("home")).alias("settled")
-        )
-    )
+    components = connected_components(to_pivots)
+    placed = materialize(_with_component(members, components))
+    other_component = F.when(is_other, F.col("component"))
     divided = (
-        others.groupBy("bucket")
-        .agg((F.min("component") != F.max("component")).alias("divided"))
+        placed.groupBy("bucket")
+        .agg(
+            F.max(F.when(~is_other, F.col("component"))).alias("home"),
+            (F.min(other_component) != F.max(other_component)).alias("divided"),
+        )
         .where("divided")
     )
-    return to_pivots.union(verify(skew_join(others, divided, ["bucket"], "left_semi")))
+    others = skew_join(placed.where(is_other), divided, ["bucket"])
+    others = others.select("bucket", "line", F.col("component") == F.col("home"))
+    return to_pivots.union(verify(others, _with_component(texts, components)))
 
 
-def _with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
-    linked = connected_components(links).toDF("line", "component")
-    placed = skew_join(rows, linked, ["line"], "left")
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    placed = skew_join(rows, components.toDF("line", "component"), ["line"], "left")
     return placed.withColumn("component", F.coalesce("component", "line"))
 
 
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each shingle, and the lines' offsets. A shorter line is one padded shingle."""
-    points, offsets = arrays.code_points(texts, after="\n" * (width - 1))
-    *_, hashes = arrays.gram_hashes(points, width)
-    counts = np.maximum(np.diff(offsets) - 2 * (width - 1), 1)
-    return arrays.mixed(hashes[arrays.ranges(offsets[:-1], counts)]), arrays.offsets_of(counts)
-
-
-def _band_buckets(texts: pa.Array, settings: LineMinHash) -> np.ndarray:
-    """One row per line, with the hash of each band of its signature."""
-    hashes, offsets = _shingles(texts, settings.shingle_chars)
-    hashes = (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-    shape = settings.band_rows, settings.bands
-    # Multiplying by an odd number permutes the odd 32-bit values.
-    factors = np.random.default_rng(settings.seed).integers(1 << 32, size=shape, dtype=np.uint32) | 1
-    buckets = arrays.mixed(np.arange(1, settings.bands + 1, dtype=np.uint64))[:, None]
-    permuted, starts = np.empty_like(hashes), offsets[:-1]
-    for row in factors:
-        least = [np.minimum.reduceat(np.multiply(hashes, by, out=permuted), starts) for by in row]
-        buckets = arrays.mixed(buckets + np.array(least))
-    return buckets.T
-
-
 def _deal_bands(
     batches: Iterator[pa.RecordBatch], shards: int, settings: LineMinHash
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        names, firsts = np.unique(batch["line"].to_numpy(), return_index=True)
-        distinct = batch["text"].take(firsts)
-        for parcel in arrays.pieces(distinct, _PARCEL_BYTES):
-            texts = distinct[parcel]
-            buckets = [_band_buckets(texts[piece], settings) for piece in arrays.pieces(texts)]
-            entries = np.concatenate(buckets).ravel(), np.repeat(names[parcel], settings.bands)
-            yield _band_parcels(*entries, shards)
+        for piece in arrays.pieces(batch["text"], _PARCEL_BYTES):
+            texts = pc.split_pattern(batch["text"][piece], "\n").flatten()
+            texts = texts.filter(pc.not_equal(pc.ascii_ltrim(texts, WHITE_SPACE), ""))
+            if not len(texts):
+                continue
+            spelt = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+            names = np.fromiter(map(xxhash.xxh64_intdigest, spelt, repeat(_SPARK_SEED)), np.uint64)
+            distinct, firsts = np.unique(names, return_index=True)
+            buckets = np.append(names, _band_buckets(texts.take(firsts), settings))
+            yield _band_parcels(buckets, np.append(names, np.tile(distinct, settings.bands)), shards)
+
+
+def _band_buckets(texts: pa.Array, settings: LineMinHash) -> np.ndarray:
+    """One row per band, with the hash of that band of each line's signature."""
+    values = minhash.signatures(texts, settings.shingle_chars, settings.band_rows * settings.bands)
+    buckets = arrays.mixed(np.arange(1, settings.bands + 1, dtype=np.uint64))[:, None]
+    for row in values.reshape(settings.band_rows, settings.bands, -1):
+        buckets = (buckets ^ row) * arrays.MULTIPLIER
+    return buckets
 
 
 def _band_parcels(buckets: np.ndarray, names: np.ndarray, shards: int) -> pa.RecordBatch:
@@ -185,9 +173,9 @@ def _band_parcels(buckets: np.ndarray, names: np.ndarray, shards: int) -> pa.Rec
     order = np.argsort(buckets)
     buckets, names = buckets[order], names[order]
     home, shared = parcels.shard_of(buckets, shards), np.flatnonzero(_has_equal(buckets))
-    firsts, salt = np.flatnonzero(arrays.starts_run(buckets)), names.sum() % shards
+    firsts, salt = np.flatnonzero(arrays.starts_run(buckets)), int(names.sum()) % shards
     targets = np.concatenate([home[firsts], (home[shared] + salt) % shards])
-    order = np.argsort(targets, kind="stable")
+    order = np.argsort(targets.astype(np.min_scalar_type(shards)), kind="stable")
     sent = np.concatenate([firsts, shared])[order]
     return pa.record_batch(parcels.deal(targets[order], buckets=buckets[sent], lines=names[sent]))
 
@@ -205,44 +193,8 @@ def _find_shared(shard: pa.Table) -> pa.Table:
     first = arrays.starts_run(buckets)
     run = np.cumsum(first) - 1
     varied = np.bincount(run, names != names[first][run])[run] > 0
-    return pa.table({"bucket": buckets[varied], "line": names[varied]})
-
-
-class _ShingleSets:
-    """The distinct shingles of each of some lines."""
-
-    def __init__(self, texts: pa.Array, width: int):
-        values, sizes, bitmaps = [], [], []
-        for piece in arrays.pieces(texts):
-            hashes, offsets = _shingles(texts[piece], width)
-            numbered = arrays.owners(offsets).astype(np.uint64) << _HASH_BITS
-            distinct = arrays.sorted_distinct(numbered | hashes >> (64 - _HASH_BITS))
-            line, count = (distinct >> _HASH_BITS).astype(np.int64), len(offsets) - 1
-            bits = np.zeros((count, _BITMAP_BITS), bool)
-            bits[line, (distinct & np.uint64(_BITMAP_BITS - 1)).astype(np.int64)] = True
-            values.append(distinct & ((1 << _HASH_BITS) - 1))
-            sizes.append(np.bincount(line, minlength=count))
-            bitmaps.append(np.packbits(bits, axis=1).view(np.uint64))
-        self.values, self.sizes, self.bitmaps = map(np.concatenate, (values, sizes, bitmaps))
-        self.starts = arrays.offsets_of(self.sizes)
-
-    def similar(self, a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
-        """The indices of the pairs of lines whose Jaccard similarity reaches `threshold`."""
-        total = self.sizes[a] + self.sizes[b]
-        # Each bit in which the bitmaps differ proves a shingle that only one of the lines has.
-        unshared = np.bitwise_count(self.bitmaps[a] ^ self.bitmaps[b]).sum(axis=1, dtype=np.int64)
-        pairs = np.flatnonzero((total - unshared) / (total + unshared) >= threshold)
-        shared = np.zeros(len(pairs))
-        for some in arrays.slices_by_weight(total[pairs], _SHINGLES_AT_ONCE):
-            shared[some] = self._shared(a[pairs[some]], b[pairs[some]])
-        return pairs[shared / (total[pairs] - shared) >= threshold]
-
-    def _shared(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        both, numbers = np.concatenate([a, b]), np.arange(len(a), dtype=np.uint64) << _HASH_BITS
-        shingles = self.values[arrays.ranges(self.starts[both], self.sizes[both])]
-        merged = np.sort(np.repeat(np.tile(numbers, 2), self.sizes[both]) | shingles)
-        twice = merged[~arrays.starts_run(merged)] >> _HASH_BITS
-        return np.bincount(twice.astype(np.int64), minlength=len(a))
+    shared = varied | (buckets == names)
+    return pa.table({"bucket": buckets[shared], "line": names[shared]})
 
 
 def _links_in_tiles(
@@ -258,7 +210,8 @@ def _links_in_tiles(
 def _verify_tiles(batch: pa.RecordBatch, settings: LineMinHash) -> pa.RecordBatch:
     components, texts = batch["members"].flatten().flatten()
     texts = texts.dictionary_encode()
-    sets, line = _ShingleSets(texts.dictionary, settings.shingle_chars), texts.indices.to_numpy()
+    sets = minhash.ShingleSets(texts.dictionary, settings.shingle_chars)
+    line = texts.indices.to_numpy()
     return spanning_links(
         batch, components.to_numpy(), lambda a, b: sets.similar(line[a], line[b], settings.threshold)
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hoplake.functions.logic import let
 
+WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 

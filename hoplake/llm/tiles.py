@@ -22,11 +22,12 @@ PAIRS_AT_ONCE = 1 << 16
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def tiles(members: DataFrame, slice_size: int) -> DataFrame:
+def tiles(members: DataFrame, slice_size: int, contents: DataFrame | None = None) -> DataFrame:
     """Tiles in which each `member` of a `bucket` meets every other, unless both are `settled`.
 
     A tile has `members` and `split`. Those before `split` are to be compared with those after it;
-    if it is 0, the tile is a single slice, to be compared with itself.
+    if it is 0, the tile is a single slice, to be compared with itself. If `contents` gives each
+    `member` a bulky `content`, tiles hold that instead, and it is shuffled only once.
     """
 
     def slices(which: Column) -> Column:
@@ -51,12 +52,14 @@ def tiles(members: DataFrame, slice_size: int) -> DataFrame:
         own.otherwise(F.pmod(draw, open_slices)).alias("own"),
         F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"),
     )
+    if contents is not None:
+        placed = skew_join(placed, contents, ["member"]).withColumn("member", F.col("content"))
     is_lower = F.col("own") < F.col("other")
     lower, upper = (F.collect_list(F.when(side, F.col("member"))) for side in (is_lower, ~is_lower))
     return (
         placed.groupBy("bucket", F.least("own", "other"), F.greatest("own", "other"))
         .agg(F.concat(lower, upper).alias("members"), F.size(lower).alias("split"))
-        .select("bucket", "members", "split")
+        .select("members", "split")
     )
 
 
