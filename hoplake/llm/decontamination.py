@@ -29,22 +29,29 @@ BLOCKS, BLOCK_BITS = 8, 8
 
 @dataclass(frozen=True)
 class WindowSearch:
-    """A window matches if it is within `radius` bits of an item and has a similarity of `threshold`.
+    """A window matches an item within `radius` bits whose similarity reaches `threshold`.
 
-    At a similarity of 0.8, fingerprints differ in 10 bits on average. The benchmark's shingles and
-    index, and the keys of suspect documents, are broadcast up to `max_broadcast_rows`. Beyond that
-    they are joined by shuffling, with the same result.
+    At a similarity of 0.8, fingerprints differ in 10 bits on average. An item of more than
+    `max_window` shingles is sought in equal parts, any of which gives it away.
+
+    The benchmark's shingles and index, and the keys of suspect documents, are broadcast up to
+    `max_broadcast_rows`. Beyond that they are joined by shuffling, with the same result.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     radius: int = 15
+    max_window: int = 128
     max_broadcast_rows: int = 2_000_000
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
 
+    @property
+    def block_radius(self) -> int:
+        return self.radius // BLOCKS
+
 
 class _Benchmark(NamedTuple):
     items: DataFrame
@@ -62,7 +69,7 @@ class _Benchmark(NamedTuple):
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, search: WindowSearch = WindowSearch()
 ) -> DataFrame:
-    """Add `contaminated` and `matches`: per item found, its `item_id`, `similarity` and `first_word`.
+    """Add `contaminated` and `matches`, each with `item_id`, `similarity` and `first_word`.
 
     `benchmark` has `item_id` and `text`. Words are runs of letters and digits in any case, counted
     from 0. Of equally good windows the first is reported. Places of a window beyond the end of
@@ -83,7 +90,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which `find_contamination` finds nothing, with no columns added."""
     keys = _matches(docs, benchmark, search).select("key")
-    return rows_without(docs, document_key("text"), broadcast_if_small(keys, search.max_broadcast_rows))
+    keys = broadcast_if_small(keys, search.max_broadcast_rows)
+    return rows_without(docs, document_key("text"), keys)
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, search: WindowSearch) -> DataFrame:
@@ -129,12 +137,19 @@ def _blocks(fingerprint: Column) -> Column:
     return F.array(*(bits.bitwiseAND((1 << BLOCK_BITS) - 1) for bits in shifted))
 
 
+def _equal_parts(values: Column, longest: int) -> Column:
+    size = F.size(values)
+    length = F.ceil(size / F.ceil(size / longest)).cast("int")
+    starts = F.sequence(F.lit(1), size, length)
+    return F.when(size > 0, F.transform(starts, lambda start: F.slice(values, start, length)))
+
+
 def _prepare(benchmark: DataFrame, search: WindowSearch) -> _Benchmark:
+    parts = let(_shingles(search), lambda whole: _equal_parts(whole, search.max_window))
     items = materialize(
-        benchmark.select("item_id", _shingles(search).alias("shingles"))
+        benchmark.select("item_id", F.explode(parts).alias("shingles"))
         .distinct()
         .withColumns({"size": F.size("shingles"), "item": F.monotonically_increasing_id()})
-        .where(F.col("size") > 0)
     )
     count, length = items.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
     terms = (
@@ -152,7 +167,7 @@ def _prepare(benchmark: DataFrame, search: WindowSearch) -> _Benchmark:
         .groupBy("item", "item_id")
         .agg(F.sort_array(F.collect_list(F.struct("shingle", "times", "weight"))).alias("terms"))
     )
-    flips = [bits for bits in range(1 << BLOCK_BITS) if bits.bit_count() <= search.radius // BLOCKS]
+    flips = [bits for bits in range(1 << BLOCK_BITS) if bits.bit_count() <= search.block_radius]
     index = (
         items.select("item", "size", _simhash(F.col("shingles")).alias("item_fingerprint"))
         .select("*", F.posexplode(_blocks(F.col("item_fingerprint"))).alias("block", "bits"))
@@ -165,25 +180,15 @@ def _prepare(benchmark: DataFrame, search: WindowSearch) -> _Benchmark:
 
 
 def _windows(texts: DataFrame, known: _Benchmark, search: WindowSearch) -> DataFrame:
-    """The windows that could match: `key`, `size`, `start`, `window_weight` and shingles (`window`)."""
-    size, start, hits = F.col("size"), F.col("start"), F.col("hits")
+    """Each `window` of shingles that could match, with `key`, `size`, `start`, `window_weight`."""
     shingles = texts.select("key", F.posexplode(_shingles(search)).alias("at", "shingle"))
-    of_size = F.filter(hits, lambda hit: F.array_contains(hit["sizes"], size))
-    needed = F.ceil(size * search.threshold - 1e-6).cast("int")
-
-    def weighed(start: Column) -> Column:
-        inside = F.filter(hits, lambda hit: hit["at"].between(start, start + size - 1))
-        unknown = (size - F.size(inside)) * known.top_weight
-        weight = F.aggregate(inside, unknown, lambda total, hit: total + hit["weight"])
-        return F.struct(size, start.alias("start"), weight.alias("window_weight"))
-
-    starts = let(of_size["at"], lambda places: _starts_covering(places, needed, size))
+    places = _places(F.col("hits"), F.col("size"), search.threshold, known.top_weight)
     suspects = materialize(
         known.join(shingles, known.shingles, "shingle")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("at", "weight", "sizes"))).alias("hits"))
         .withColumn("size", F.explode(F.array_distinct(F.flatten("hits.sizes"))))
-        .select("key", F.explode(F.transform(starts, weighed)).alias("place"))
+        .select("key", F.explode(places).alias("place"))
         .groupBy("key")
         .agg(F.collect_list("place").alias("places"))
     )
@@ -193,19 +198,36 @@ def _windows(texts: DataFrame, known: _Benchmark, search: WindowSearch) -> DataF
         skew_join(texts, suspects, ["key"])
         .select("key", "places", _shingles(search).alias("window"))
         .select("key", "window", F.inline("places"))
-        .withColumn("window", F.slice("window", start + 1, size))
+        .withColumn("window", F.slice("window", F.col("start") + 1, F.col("size")))
     )
 
 
-def _starts_covering(places: Column, needed: Column, size: Column) -> Column:
-    """The starts of all windows of `size` that hold at least `needed` of the ascending places."""
+def _places(hits: Column, size: Column, threshold: float, top_weight: float) -> Column:
+    """The windows in which items of `size` know enough shingles, given a text's ascending hits."""
+    needed = F.greatest(F.ceil(size * threshold - 1e-6), F.lit(1)).cast("int")
+
+    def weighed(start: Column, first_hit: Column) -> Column:
+        nearby = F.slice(hits, F.greatest(first_hit - size, F.lit(0)) + 1, 2 * size)
+        inside = F.filter(nearby, lambda hit: hit["at"].between(start, start + size - 1))
+        weight = F.aggregate(
+            inside, size * top_weight, lambda total, hit: total - top_weight + hit["weight"]
+        )
+        return F.struct(size, start.alias("start"), weight.alias("window_weight"))
+
+    def covering(ranks: Column) -> Column:
+        def place(number: Column) -> Column:
+            return F.get(hits, F.get(ranks, number))["at"]
+
+        def opening_with(rank: Column, number: Column) -> Column:
+            last = place(number + needed - 1)
+            earliest = F.greatest(last - size + 1, place(number - 1) + 1, F.lit(0))
+            windows = F.transform(F.sequence(earliest, place(number)), lambda at: weighed(at, rank))
+            return F.when(last.isNotNull() & (earliest <= place(number)), windows)
 
-    def starts(first: Column, last: Column) -> Column:
-        earliest = F.greatest(last - size + 1, F.lit(0))
-        return F.when(last - first < size, F.sequence(earliest, first))
+        return F.flatten(F.array_compact(F.transform(ranks, opening_with)))
 
-    later = F.slice(places, F.greatest(needed, F.lit(1)), F.size(places))
-    return F.array_distinct(F.flatten(F.array_compact(F.zip_with(places, later, starts))))
+    ranks = F.transform(hits, lambda hit, rank: F.when(F.array_contains(hit["sizes"], size), rank))
+    return let(F.array_compact(ranks), covering)
 
 
 def _candidates(windows: DataFrame, known: _Benchmark, search: WindowSearch) -> DataFrame:
@@ -214,7 +236,7 @@ def _candidates(windows: DataFrame, known: _Benchmark, search: WindowSearch) ->
         "*", F.posexplode(_blocks(F.col("fingerprint"))).alias("block", "bits")
     )
     difference = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
-    close = F.transform(_blocks(difference), lambda bits: F.bit_count(bits) <= search.radius // BLOCKS)
+    close = F.transform(_blocks(difference), lambda bits: F.bit_count(bits) <= search.block_radius)
     is_first_meeting = F.array_position(close, True) == F.col("block") + 1
     found = known.join(probes, known.index, "size", "block", "bits")
     return found.where((F.bit_count(difference) <= search.radius) & is_first_meeting)
