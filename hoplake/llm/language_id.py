@@ -25,8 +25,8 @@ UNDETERMINED = "und"
 # enough to number the texts of a piece.
 _GRAM_BITS = 22
 _COLUMNS_AT_ONCE = 2048
-# Added to every language's regression value, so that a text unlike all of them scores low.
-_DOUBT = 0.01
+# The regression value of "none of these", so that a text unlike all languages scores low.
+_DOUBT = 0.02
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ def fit_languages(docs: DataFrame, settings: KernelRidge = KernelRidge()) -> Lan
     coefficients = _nystrom_ridge(kernel, landmarks, np.eye(len(languages))[labels], settings.ridge)
     scaled = coefficients * presence.scales()[landmarks, None]
     weights = np.column_stack([np.bincount(columns, np.repeat(one, sizes)) for one in scaled.T])
-    return LanguageClassifier(languages.tolist(), grams, weights.astype(np.float32), settings.longest_gram)
+    return LanguageClassifier(languages.tolist(), grams, weights, settings.longest_gram)
 
 
 def identify_languages(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
@@ -96,11 +96,15 @@ def identify_languages(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
 
     A text that is null or has no letter is "und" with score 0, as is every text if the model had
     nothing to learn from. A tie goes to the language that sorts first. Each row is judged alone.
+    Long texts are read whole. An empty table stays empty, and columns named like the added ones are
+    replaced.
     """
     return with_fields(docs, _prediction(docs.sparkSession, model))
 
 
-def keep_identified(docs: DataFrame, model: LanguageClassifier, min_score: float = 0.4) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageClassifier, min_score: float = 0.4
+) -> DataFrame:
     """The rows that `identify_languages` gives a score above `min_score`, with no columns added."""
     return docs.where(_prediction(docs.sparkSession, model)["score"] > min_score)
 
@@ -109,7 +113,7 @@ def _prediction(spark: SparkSession, model: LanguageClassifier) -> Column:
     # Row 0 stands for the n-grams that no landmark has.
     row_of = np.zeros(1 << _GRAM_BITS, np.int32)
     row_of[model.grams] = np.arange(1, len(model.grams) + 1)
-    weights = np.pad(model.weights, ((1, 0), (0, 0)))
+    weights = np.pad(model.weights, ((1, 0), (0, 0))).astype(np.float32)
     shared = spark.sparkContext.broadcast((model.languages, row_of, weights, model.longest_gram))
     return arrays.per_text(lambda it: _predict(it, *shared.value), "lang_pred string, score double")
 
@@ -121,8 +125,8 @@ def _predict(
     terms = weights.take(row_of.take(presence.grams), axis=0)
     values = np.add.reduceat(terms, presence.offsets[:-1]) * presence.scales()[:, None]
     language = np.where(has_letter, np.take(languages, values.argmax(axis=1)), UNDETERMINED)
-    support = values.clip(min=0) + _DOUBT
-    score = np.where(language == UNDETERMINED, 0.0, support.max(axis=1) / support.sum(axis=1))
+    support = values.clip(min=0) * (language != UNDETERMINED)[:, None]
+    score = support.max(axis=1) / (support.sum(axis=1) + _DOUBT)
     return pa.StructArray.from_arrays([language, score], ["lang_pred", "score"])
 
 
