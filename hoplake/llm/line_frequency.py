@@ -27,7 +27,9 @@ class LineLimits:
     min_kept_share: float = 0.3
 
 
-def remove_frequent_lines(docs: DataFrame, host: str, limits: LineLimits = LineLimits()) -> DataFrame:
+def remove_frequent_lines(
+    docs: DataFrame, host: str, limits: LineLimits = LineLimits()
+) -> DataFrame:
     """Take the frequent lines out of `text`, and add `removed_lines`, `kept_share` and `depleted`.
 
     `host` names the column to count within; null is a host like any other. Lines are compared
@@ -36,6 +38,8 @@ def remove_frequent_lines(docs: DataFrame, host: str, limits: LineLimits = LineL
 
     A line counts once per document, and rows equal in id, text and host are one document. A line
     exactly at a limit stays. A null or empty text is unchanged and depleted, with a share of 0.
+    Long texts are read whole. An empty table stays empty, and columns named like the added ones are
+    replaced.
     """
     key = document_key("text", host)
     profiles = docs.select(key, F.col(host).alias("host"), _line_digests().alias("lines"))

@@ -6,7 +6,7 @@ import pyarrow as pa
 from hoplake.llm import arrays
 
 _EMPTY = np.uint32(0xFFFFFFFF)
-_BORROWING_ROUNDS = 32
+_BORROWING_PASSES = 32
 _SHINGLES_AT_ONCE = 1 << 16
 _BITMAP_BITS = 1024
 # A shingle's hash takes the low bits of a word, which leaves room above for a line or pair number.
@@ -20,8 +20,8 @@ def signatures(texts: pa.Array, width: int, length: int) -> np.ndarray:
     scrambled order (Shrivastava, "Optimal densification for fast and accurate minwise hashing",
     2017). So the cost does not grow with the length of the signature times that of the line.
     """
-    # A borrowed value is lent on in the next round, so each round squares the share of empty bins.
-    draws = arrays.mixed(np.arange(_BORROWING_ROUNDS * length, dtype=np.uint64))
+    # A borrowed value is lent on in the next pass, so each pass squares the share of empty bins.
+    draws = arrays.mixed(np.arange(_BORROWING_PASSES * length, dtype=np.uint64))
     lenders = draws.reshape(-1, length).argsort(axis=1)
     filled = np.empty((length, len(texts)), np.uint32)
     for piece in arrays.pieces(texts):

@@ -61,8 +61,9 @@ def schedule_sources(docs: DataFrame, weights: DataFrame, settings: Pfair = Pfai
     are the mix. Those beyond its end keep their slots but are not selected.
 
     Null is a source like any other. Documents of a source without a positive weight have no slot.
-    Weights of sources without documents are ignored, and repeated weights add up. Every repeat of
-    a row has a position of its own. Texts play no part.
+    Weights of sources without documents are ignored, and repeated weights add up. Every repeat of a
+    row has a position of its own. Texts play no part. An empty table stays empty, and columns named
+    like the added ones are replaced.
     """
     return rows_of(docs, document_key("*"), _schedule(docs, weights, settings))
 
@@ -116,7 +117,7 @@ def _weighted_sources(rows: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def _one_period(sources: DataFrame, period: int) -> DataFrame:
-    """The `offset` within the period of each `turn` of each `source`, by earliest deadline first."""
+    """The `offset` in the period of each `turn` of each `source`, by earliest deadline first."""
     weights = F.col("sources.weight")
 
     def fill(state: Column, slot: Column) -> Column:
@@ -127,10 +128,11 @@ def _one_period(sources: DataFrame, period: int) -> DataFrame:
             return F.when(_release(turn, weight, period) <= slot, offer)
 
         def serve(winner: Column) -> Column:
-            served = F.transform(
-                state["served"], lambda turns, source: turns + (source == winner["source"]).cast("int")
-            )
-            return F.struct(served.alias("served"), F.array_append(state["won"], winner).alias("won"))
+            def counted(turns: Column, source: Column) -> Column:
+                return turns + (source == winner["source"]).cast("int")
+
+            served = F.transform(state["served"], counted).alias("served")
+            return F.struct(served, F.array_append(state["won"], winner).alias("won"))
 
         return let(F.array_min(F.transform(weights, bid)), serve)
 
@@ -143,7 +145,7 @@ def _one_period(sources: DataFrame, period: int) -> DataFrame:
         sources.agg(F.sort_array(F.collect_list(F.struct("source", "weight"))).alias("sources"))
         .where(F.size("sources") > 0)
         .select("sources", F.posexplode(winners).alias("offset", "winner"))
-        .select(F.col("sources")[F.col("winner.source")]["source"].alias("source"), "winner.turn", "offset")
+        .select(F.get("sources.source", "winner.source").alias("source"), "winner.turn", "offset")
     )
 
 

@@ -76,7 +76,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document is long and varied enough, and is more than its source's boilerplate."""
+    """Whether each document is long and varied enough, and more than its source's boilerplate."""
     measured = with_text_statistics(load(spark, data_dir, "documents"))
     failed = too_short_or_repetitive()
     return remove_frequent_lines(measured, host="source").select(
@@ -123,4 +123,5 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _held_out(folds: int, fold: int) -> Column:
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold).alias("held_out")
+    draw = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return (draw % folds == fold).alias("held_out")

@@ -11,7 +11,7 @@ from hoplake.operators.joins import skew_join
 
 
 def document_key(*columns: str) -> Column:
-    """Tells documents apart by `doc_id` and a digest of `columns` ("*" for all). Null ids sort last."""
+    """`doc_id` with a digest of `columns` ("*" for all), in a form that sorts null ids last."""
     return F.struct(
         F.isnull("doc_id").alias("unnamed"),
         F.col("doc_id").alias("doc_id"),
@@ -24,7 +24,9 @@ def annotate(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     return _named_again(skew_join(_keyed(rows, key), findings, ["key"], "left").drop("key"), rows)
 
 
-def rows_of(rows: DataFrame, key: Column, findings: DataFrame, order: str | None = None) -> DataFrame:
+def rows_of(
+    rows: DataFrame, key: Column, findings: DataFrame, order: str | None = None
+) -> DataFrame:
     """One row for every finding, with its columns. Rows that share a key must be equal.
 
     `order` names a column of the findings that sorts the rows instead of being added to them.
@@ -35,7 +37,8 @@ def rows_of(rows: DataFrame, key: Column, findings: DataFrame, order: str | None
 
 def rows_without(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     """The rows whose key has no finding."""
-    return _named_again(skew_join(_keyed(rows, key), findings, ["key"], "left_anti").drop("key"), rows)
+    unmatched = skew_join(_keyed(rows, key), findings, ["key"], "left_anti")
+    return _named_again(unmatched.drop("key"), rows)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
@@ -49,7 +52,7 @@ def _keyed(rows: DataFrame, key: Column) -> DataFrame:
 
 
 def _named_again(extended: DataFrame, rows: DataFrame) -> DataFrame:
-    """`extended` has the columns of `rows`, under any names, and then columns that replace theirs."""
+    """`extended` has the columns of `rows` under any names, then some that may replace them."""
     added = extended.columns[len(rows.columns) :]
     names = [None if name.lower() in added else name for name in rows.columns] + added
     kept = {number: name for number, name in zip(_numbered(extended), names) if name is not None}

@@ -10,7 +10,7 @@ from hoplake.sources.scratch import materialize
 def labelled_sample(
     examples: DataFrame, by: str, max_rows: int, max_bytes: int | None = None
 ) -> DataFrame:
-    """At most `max_rows` distinct rows of `label` and the column `by`, drawn by a hash of the latter.
+    """At most `max_rows` distinct rows of `label` and the column `by`, drawn by its hash.
 
     Its values take up to `max_bytes` in expectation. Each label gets an equal part of both
     allowances, so rare labels are taken whole, and null labels are left out. `weight`, the number

@@ -2,8 +2,8 @@
 
 Laid end to end, the groups make a line of bytes that may be cut only where a group starts. A
 binary search finds the smallest capacity at which greedy filling needs no more than the shards
-there are. The starts stay distributed: the search runs on an outline of them, hopefully taking the
-stretches it has not seen to be cuttable anywhere, and has Spark look into those that it cuts. Once
+there are. The starts stay distributed: the search runs on an outline of them, assuming that the
+stretches it has not seen can be cut anywhere, and has Spark look into those that it cuts. Once
 all cuts fall on true starts, that lower bound has been reached and so is the optimum.
 """
 
@@ -41,11 +41,12 @@ def assign_shards(
 ) -> DataFrame:
     """Add `shard`, from 0, and `slot`, the row's gapless position in its shard.
 
-    Rows with equal `group` (by default `text_digest`) stay together. Groups follow
-    each other by their first row in `order` (by default `doc_id`; a hash settles ties). `size`
-    defaults to `text_size`; one that is null or below 1 counts as 1. Every repeat of a row takes
-    a slot of its own. A group that outweighs a fair share has a shard to itself, and the others
-    are balanced without it. With too few groups the last shards stay empty.
+    Rows with equal `group` (by default `text_digest`) stay together. Groups follow each other by
+    their first row in `order` (by default `doc_id`; a hash settles ties). `size` defaults to
+    `text_size`; one that is null or below 1 counts as 1. Every repeat of a row takes a slot of its
+    own. A group that outweighs a fair share has a shard to itself, and the others are balanced
+    without it. With too few groups the last shards stay empty. No text is split. An empty table
+    stays empty, and columns named like the added ones are replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -69,7 +70,8 @@ def assign_shards(
     placed = line.withColumn("shard", _count_up_to(cuts, F.col("offset")))
     firsts = placed.groupBy("shard").agg(F.min("row").alias("first_row"))
     slot = (F.col("row") - F.col("first_row")).alias("slot")
-    return rows_of(docs, key, placed.join(F.broadcast(firsts), "shard").select("key", "shard", slot))
+    places = placed.join(F.broadcast(firsts), "shard").select("key", "shard", slot)
+    return rows_of(docs, key, places)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -62,8 +62,10 @@ def fingerprint(shingle_words: int) -> Column:
 def label_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Add `fingerprint` and `component_id`, the smallest `doc_id` that links lead to.
 
-    Null, empty and blank texts have fingerprint 0 and are linked like any others. Repeated rows
-    get equal results. `component_id` is null only if no document of the component has an id.
+    Null, empty and blank texts have fingerprint 0 and are linked like any others. Repeated rows get
+    equal results. `component_id` is null only if no document of the component has an id. Long texts
+    are hashed whole, and a tied bit is 0. An empty table stays empty, and columns named like the
+    added ones are replaced.
     """
     key = document_key("text")
     components = _components(docs, key, settings)

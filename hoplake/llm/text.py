@@ -19,7 +19,7 @@ def words(text: Column, pattern: str = WORD) -> Column:
 
 
 def shingle_hashes(tokens: Column, width: int) -> Column:
-    """A 64-bit hash of each run of `width` tokens. Fewer tokens make one run, and none make none."""
+    """A 64-bit hash of each run of `width` tokens. Fewer tokens are one run, if there are any."""
 
     def hashes(tokens: Column) -> Column:
         runs = F.greatest(F.size(tokens) - (width - 1), F.least(F.size(tokens), F.lit(1)))

@@ -75,7 +75,8 @@ def spanning_links(batch: pa.RecordBatch, names: np.ndarray, test: PairTest) ->
         apart = root_of[left] != root_of[right]
         left, right = left[apart], right[apart]
         if len(linked := test(left, right)):
-            roots = smallest_connected(len(nodes), root_of[left[linked]], root_of[right[linked]])[roots]
+            ends = root_of[left[linked]], root_of[right[linked]]
+            roots = smallest_connected(len(nodes), *ends)[roots]
             root_of = roots[node_of]
     merged = roots != np.arange(len(nodes))
     return pa.record_batch({"a": nodes[merged], "b": nodes[roots[merged]]})

@@ -30,6 +30,9 @@ STEM_LENGTHS = range(3, 9)
 
 _RESULT = "score double, offending array<struct<start: long, stop: long, score: double>>"
 _FILTER_BITS = np.uint64(20)
+_FIRST_WEIGHT, _FIRST_BIAS = 0.01, -7.0
+# A word's features all move at once, so each may take only a small step.
+_WEIGHT_STEP, _BIAS_STEP = 0.05, 0.25
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,7 @@ class NoisyOr:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's logit is `bias` plus the `weights` of its `features`, which are ascending hashes."""
+    """A sentence's logit is `bias` plus the `weights` of its `features` (ascending hashes)."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -66,7 +69,9 @@ class _Sentences(NamedTuple):
     features: np.ndarray
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: NoisyOr = NoisyOr()) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, settings: NoisyOr = NoisyOr()
+) -> ToxicityModel:
     """Learn from the documents that `labels` marks by `doc_id` as `toxic` (1 or true) or not.
 
     Labels that are null or have no document are passed over, and equal texts with equal labels
@@ -98,8 +103,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, offending_from: float
     """Add `score`, the probability of being toxic, and the `offending` sentences.
 
     Those are the ones that score at least `offending_from`, each with its `score` and its span
-    `text[start:stop]` in code points. A null or wordless text has no sentences and scores 0.
-    Each row is judged alone, so repeated rows get equal results.
+    `text[start:stop]` in code points. A null or wordless text has no sentences and scores 0. Each
+    row is judged alone, so repeated rows get equal results. Every sentence counts, however long the
+    text. An empty table stays empty, and columns named like the added ones are replaced.
     """
     judge = partial(_judge, model=model, offending_from=offending_from)
     return with_fields(docs, arrays.per_text(judge, _RESULT))
@@ -119,7 +125,7 @@ def _sentences(texts: pa.Array) -> _Sentences:
     places = arrays.ranges(np.zeros_like(lengths), lengths)
     powers = np.cumprod(np.full(lengths.max(initial=0), arrays.MULTIPLIER))
     terms = points[places + np.repeat(starts, lengths)] * powers[places]
-    sums, first = np.concatenate([np.zeros(1, np.uint64), terms.cumsum()]), arrays.offsets_of(lengths)
+    sums, first = np.append(np.uint64(0), terms.cumsum()), arrays.offsets_of(lengths)
     owners, features = [sentence], [~np.diff(sums[first])]
     for length in STEM_LENGTHS:
         long_enough = np.flatnonzero(lengths >= length)
@@ -160,8 +166,9 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             pairs = arrays.sorted_distinct(sentences.text[sentences.owners] << 32 | numbers)
             text, number = np.divmod(pairs, 1 << 32)
             is_toxic = batch["label"][piece].to_numpy(zero_copy_only=False)[text]
-            toxic, clean = (np.bincount(number[x], minlength=len(features)) for x in (is_toxic, ~is_toxic))
-            yield pa.record_batch({"feature": features.view(np.int64), "toxic": toxic, "clean": clean})
+            toxic = np.bincount(number[is_toxic], minlength=len(features))
+            counts = {"toxic": toxic, "clean": np.bincount(number) - toxic}
+            yield pa.record_batch({"feature": features.view(np.int64), **counts})
 
 
 def _bags(texts: pa.Array, candidates: np.ndarray) -> pa.Array:
@@ -169,7 +176,8 @@ def _bags(texts: pa.Array, candidates: np.ndarray) -> pa.Array:
     sentences = _sentences(texts)
     owners, features = _known(sentences, candidates)
     sizes, text = np.bincount(sentences.text, minlength=len(texts)), sentences.text[owners]
-    lists = (_by_text(x, text, len(texts)) for x in (owners - arrays.offsets_of(sizes)[text], features))
+    within_text = owners - arrays.offsets_of(sizes)[text]
+    lists = (_by_text(values, text, len(texts)) for values in (within_text, features))
     return pa.StructArray.from_arrays([sizes, *lists], ["sentences", "owners", "features"])
 
 
@@ -179,7 +187,7 @@ def _by_text(values: np.ndarray | pa.Array, text: np.ndarray, texts: int) -> pa.
 
 
 def _maximise_likelihood(bags: pa.Table, count: int, settings: NoisyOr) -> tuple[np.ndarray, float]:
-    """Weights and bias at which the toxic bags' upward pull balances the clean bags' and the penalty.
+    """Weights and bias at which toxic bags pull up as hard as clean ones and the penalty down.
 
     Each step scales a weight by the ratio of the two pulls, which keeps it from going negative.
     """
@@ -193,19 +201,21 @@ def _maximise_likelihood(bags: pa.Table, count: int, settings: NoisyOr) -> tuple
     )
     # The sentences without candidates are all alike: each bag has one that stands for them.
     bag_of = np.concatenate([marked >> 32, np.arange(len(sizes))])
-    times = np.concatenate([np.ones(len(marked)), sizes - np.bincount(marked >> 32, minlength=len(sizes))])
+    unmarked = sizes - np.bincount(marked >> 32, minlength=len(sizes))
+    times = np.concatenate([np.ones(len(marked)), unmarked])
 
-    weights, bias = np.full(count, 0.01), -7.0
+    weights, bias = np.full(count, _FIRST_WEIGHT), _FIRST_BIAS
     for _ in range(settings.steps):
         hazard = np.logaddexp(0, bias + np.bincount(sentence, weights[feature], len(bag_of)))
         odds = np.expm1(np.bincount(bag_of, times * hazard).clip(1e-12, 500))
         slope = -np.expm1(-hazard) * times * importance[bag_of]
         up, down = slope * (is_toxic / odds)[bag_of], slope * ~is_toxic[bag_of]
-        pulls = (np.bincount(feature, pull[sentence], count) for pull in (up, down))
-        ratio = next(pulls) / (next(pulls) + settings.penalty)
-        weights *= ratio.clip(0.01, 100) ** 0.05
-        bias += 0.25 * np.log((up.sum() + 0.5) / (down.sum() + 0.5 * np.exp(bias + 7)))
-    return np.where(weights > 0.01, weights, 0), float(bias)
+        raising, lowering = (np.bincount(feature, pull[sentence], count) for pull in (up, down))
+        weights *= (raising / (lowering + settings.penalty)).clip(0.01, 100) ** _WEIGHT_STEP
+        # Half an imaginary toxic bag keeps the bias finite when all labels are alike.
+        ratio = (up.sum() + 0.5) / (down.sum() + 0.5 * np.exp(bias - _FIRST_BIAS))
+        bias += _BIAS_STEP * np.log(ratio)
+    return np.where(weights > _FIRST_WEIGHT, weights, 0), float(bias)
 
 
 def _judge(texts: pa.Array, model: ToxicityModel, offending_from: float) -> pa.Array:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.llm.rows import annotate
-from hoplake.llm.urls import address_of, declared_aliases, host_of, lower_ascii, path_of
+from hoplake.llm.urls import address_of, declared_aliases, domains_of, host_of, lower_ascii, path_of
 from hoplake.operators.components import components_by_joins
 from hoplake.operators.joins import skew_join
 from hoplake.sources.scratch import materialize
@@ -33,7 +33,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
     A URL that is null or lacks "://" has an empty host and path and no aliases, and is allowed.
     Null HTML declares nothing. Rows with equal URLs get equal results. A rule with a null path
-    covers its whole host; one without a host or a known action is ignored.
+    covers its whole host; one without a host or a known action is ignored. Long pages are read
+    whole. An empty table stays empty, and columns named like the added ones are replaced.
     """
     aliases = declared_aliases(F.col("url"), F.col("html"))
     links = pages.select("url", F.explode_outer(aliases).alias("target"))
@@ -45,7 +46,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
     url = F.col("url")
     urls = links.select(F.explode(F.array("url", "target")).alias("url")).distinct()
-    urls = urls.withColumns({"host": host_of(url), "path": path_of(url), "address": address_of(url)})
+    parts = {"host": host_of(url), "path": path_of(url), "address": address_of(url)}
+    urls = urls.withColumns(parts)
     ruled = skew_join(urls, _longest_rules(urls, rules), ["url"], "left")
     placed = materialize(
         skew_join(ruled, components, ["address"], "left")
@@ -76,13 +78,11 @@ def _longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         F.coalesce("path", F.lit("")).alias("prefix"),
         "action",
     )
-    host = F.col("host")
-    depths = F.sequence(F.lit(1), F.regexp_count(host, F.lit(r"\.")) + 1)
-    domains = F.transform(depths, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
+    by_domain = urls.withColumn("domain", F.explode(domains_of(F.col("host"))))
     rule = F.concat("domain", "prefix").alias("rule")
     best = F.min(F.struct(-F.length(rule), "action", rule))
     return (
-        skew_join(urls.withColumn("domain", F.explode(domains)), materialize(usable.distinct()), ["domain"])
+        skew_join(by_domain, materialize(usable.distinct()), ["domain"])
         .where(F.col("path").startswith(F.col("prefix")))
         .groupBy("url")
         .agg(best["rule"].alias("rule"), best["action"].alias("action"))

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
+# The most labels that the domain name system allows.
+_MAX_LABELS = 127
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:"
 # Query parameters that say where a visitor came from, not which page is meant.
 _TRACKING = r"^(?:utm_[a-z]+|gclid|fbclid)(?:=|$)"
@@ -28,6 +30,15 @@ def path_of(url: Column) -> Column:
     return _part(url, 2)
 
 
+def domains_of(host: Column) -> Column:
+    """The host and every domain above it, as far as they are short enough to be domain names."""
+    labels = F.least(F.regexp_count(host, F.lit(r"\.")) + 1, F.lit(_MAX_LABELS))
+    return F.transform(
+        F.sequence(F.lit(1), labels),
+        lambda count: F.call_function("substring_index", host, F.lit("."), -count),
+    )
+
+
 def address_of(url: Column) -> Column:
     """One text for the spellings of a URL; null if it has no host.
 
