@@ -3,6 +3,10 @@
 Language ID, near-duplicate removal, benchmark decontamination, source mixing and sharding run in
 that order. Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus
 tables. Its result is stored as Parquet and read back as the next stage's `docs`.
+
+Every stage reads whole texts and passes on all columns, whatever their names; only `shard` and
+`slot` are replaced by the last. An empty table stays empty. Repeated rows are judged alike until
+the second stage leaves one of them, and a hash of the row settles ties.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +19,7 @@ from hoplake.sources.scratch import materialize_bulky
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the corpus's languages, such as those without a letter.
+    """Drop the documents in none of the corpus's languages, such as null and letterless texts.
 
     The languages are learned from the rows that have a `lang`. If none has, no document is kept.
     """
@@ -33,12 +37,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, null included, by the square roots of their sizes. The surplus goes."""
+    """Interleave the sources, null too, by the square roots of their sizes. The surplus goes."""
     return mixing.mix_sources(docs, mixing.tempered_weights(docs), MIX)
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `shard` and `slot` in the order that `docs` is stored in, so every shard holds the mix."""
+    """Add `shard` and `slot` to every row, in stored order, so that each shard holds the mix."""
     stored_order = F.struct(
         F.input_file_name().alias("file"),
         F.input_file_block_start().alias("split"),
@@ -58,7 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents that pass every stage, each with its `shard` and `slot`."""
-    docs = load(spark, sf_dir, "documents")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
         docs = materialize_bulky(stage(spark, docs, sf_dir))
     return docs
