@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoplake.operators.columns import cast_columns, drop_columns
-from hoplake.operators.components import connected_components
+from hoplake.operators.components import components_by_joins, connected_components
 from hoplake.operators.graphs import heaviest_chains, hops_from
-from hoplake.operators.ordered import next_value, rank_and_total
+from hoplake.operators.joins import possibly_matching
+from hoplake.operators.ordered import next_value, rank_and_total, totals_before
 from hoplake.operators.quantiles import exact_percentiles
 from hoplake.operators.sampling import stratified_sample
 from hoplake.operators.similarity import similar_sets
@@ -190,3 +191,27 @@ def test_samples_are_exact_in_size_even_and_independent_of_order(spark):
     assert all(120 < times < 200 for times in Counter(row.member for row in drawn).values())
     assert_same_rows(stratified_sample(df.union(df).repartition(5), ["stratum"], 4, seed=7), drawn)
     assert set(stratified_sample(df, ["stratum"], 4, seed=8).collect()) != set(drawn)
+
+
+def test_the_bloom_filter_keeps_every_match_and_few_strangers(spark):
+    rows = spark.range(50_000).select(F.nullif("id", F.lit(0)).alias("id"))
+    wanted = rows.where(F.isnull("id") | (F.col("id") % 10 == 0))
+    kept = possibly_matching(rows, wanted, ["id"])
+    assert wanted.exceptAll(kept).isEmpty() and kept.count() < 5010
+
+
+def test_components_by_joins_follow_chains_and_cycles(spark):
+    rng = random.Random(11)
+    links = [(rng.randrange(150), rng.randrange(150)) for _ in range(110)]
+    found = components_by_joins(spark.createDataFrame(links, "a long, b long")).collect()
+    assert clusters_of(range(150), found) == clusters_of(range(150), links)
+    assert all(dict(found)[a] == dict(found)[b] for a, b in links if a != b)
+
+
+def test_totals_run_on_from_chunk_to_chunk(spark):
+    rows = [(None if number % 5 else "rare", number) for number in range(200)]
+    table = spark.createDataFrame(rows, "key string, number long")
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals = totals_before(table, ["key"], ["number"], total=F.col("number"))
+    expected = [(key, n, sum(m for other, m in rows[:n] if other == key)) for key, n in rows]
+    assert_same_rows(totals, expected)
