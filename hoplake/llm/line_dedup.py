@@ -22,7 +22,7 @@ from hoplake.llm.rows import annotate, document_key
 from hoplake.llm.text import WHITE_SPACE, lines, whole_text, without_lines
 from hoplake.llm.tiles import LINKS, spanning_links, tiles
 from hoplake.operators.components import connected_components
-from hoplake.operators.joins import skew_join
+from hoplake.operators.joins import possibly_matching, skew_join
 from hoplake.sources.scratch import materialize, materialize_bulky
 
 _PARCEL_BYTES = 4 << 20
@@ -54,6 +54,8 @@ def dedup_lines(docs: DataFrame, settings: LineMinHash = LineMinHash()) -> DataF
     Lines are split at "\\n" and compared as written. Blank lines always stay, and a line shorter
     than a shingle matches only its equals. A null text stays null, and a document that loses all
     lines stays with an empty text. Rows equal in id and text are one document, with one result.
+    Long lines are compared whole. An empty table stays empty, and columns named like the added ones
+    are replaced.
     """
     removed = line_components(docs, settings).where(F.col("place") != F.col("kept"))
     losses = F.sort_array(F.collect_set(F.struct("place.line_no", "kept.key.doc_id")))
@@ -69,21 +71,20 @@ def dedup_lines(docs: DataFrame, settings: LineMinHash = LineMinHash()) -> DataF
 
 def line_components(docs: DataFrame, settings: LineMinHash = LineMinHash()) -> DataFrame:
     """The `place` of every line that has a copy, its `component`, and the place that is `kept`."""
-    suspects = _suspects(docs.select(whole_text().alias("text")), settings)
+    suspects = _suspects(docs, settings)
     all_lines = (
         docs.select(document_key("text"), lines(whole_text()).alias("lines"))
         .select("key", F.posexplode_outer("lines").alias("line_no", "text"))
         .select(F.struct("key", "line_no").alias("place"), F.xxhash64("text").alias("line"), "text")
     )
-    places = skew_join(all_lines, suspects.select("line").distinct(), ["line"], "left_semi")
-    places = materialize_bulky(places)
-    members = suspects.where(F.col("bucket") != F.col("line"))
-    texts = materialize_bulky(
+    likely = possibly_matching(all_lines, suspects, ["line"])
+    places = materialize(likely.join(suspects, "line", "left_semi"))
+    texts = materialize(
         places.groupBy("line")
         .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-        .join(members.select("line").distinct(), "line", "left_semi")
+        .join(suspects.where(F.size("buckets") > 0), "line")
     )
-    components = connected_components(_verified_links(members, texts, settings))
+    components = connected_components(_verified_links(texts, settings))
     placed = _with_component(places.drop("text"), components)
     kept = (
         placed.groupBy("component")
@@ -93,31 +94,44 @@ def line_components(docs: DataFrame, settings: LineMinHash = LineMinHash()) -> D
     return skew_join(placed, kept, ["component"]).select("place", "component", "kept")
 
 
-def _suspects(texts: DataFrame, settings: LineMinHash) -> DataFrame:
-    """`bucket` and `line` for the buckets with different lines. A repeated line is its own bucket."""
+def _suspects(docs: DataFrame, settings: LineMinHash) -> DataFrame:
+    """Each `line` that is repeated or shares `buckets` with other lines."""
     text = F.col("text")
     breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
-    count = texts.agg(F.zeroifnull(F.sum(breaks + 1))).first()[0]
-    shards = parcels.shard_count(texts.sparkSession, count * settings.bands)
-    banded = texts.mapInArrow(
+    count = docs.agg(F.zeroifnull(F.sum(breaks + 1))).first()[0]
+    shards = parcels.shard_count(docs.sparkSession, count * settings.bands)
+    banded = docs.select(whole_text().alias("text")).mapInArrow(
         partial(_deal_bands, shards=shards, settings=settings),
         "shard long, buckets binary, lines binary",
     )
     shared = banded.groupBy("shard").applyInArrow(_find_shared, "bucket long, line long")
-    return materialize_bulky(shared.distinct())
+    buckets = F.collect_set(F.nullif("bucket", "line")).alias("buckets")
+    return materialize_bulky(shared.groupBy("line").agg(buckets))
+
+
+def _members(texts: DataFrame) -> DataFrame:
+    """`bucket`, `line` and the bucket's `pivot`. Of buckets with the same lines, one is enough."""
+    members = texts.select("line", "copies", F.explode("buckets").alias("bucket"))
+    commonest = F.max_by("line", F.col("copies") + F.col("line") / 2.0**65)
+    pivots = (
+        members.groupBy("bucket")
+        .agg(commonest.alias("pivot"), F.bit_xor("line").alias("digest"))
+        .groupBy("pivot", "digest")
+        .agg(F.min("bucket").alias("bucket"))
+    )
+    return materialize(skew_join(members, pivots, ["bucket"]).select("bucket", "line", "pivot"))
 
 
-def _verified_links(members: DataFrame, texts: DataFrame, settings: LineMinHash) -> DataFrame:
+def _verified_links(texts: DataFrame, settings: LineMinHash) -> DataFrame:
     def verify(candidates: DataFrame, named_texts: DataFrame) -> DataFrame:
-        contents = named_texts.select("line", F.struct("component", "text")).toDF("member", "content")
-        tiled = tiles(candidates.toDF("bucket", "member", "settled"), settings.slice_size, contents)
+        content = F.struct("component", "text").alias("content")
+        contents = named_texts.select(F.col("line").alias("member"), content)
+        candidates = materialize(candidates.toDF("bucket", "member", "settled"))
+        tiled = tiles(candidates, settings.slice_size, contents)
         links = tiled.mapInArrow(partial(_links_in_tiles, settings=settings), LINKS)
         return materialize_bulky(links)
 
-    commonest = F.max_by("line", F.struct("copies", "line")).alias("pivot")
-    pivots = members.join(texts, "line").groupBy("bucket").agg(commonest)
-    members = materialize(skew_join(members, pivots, ["bucket"]))
-    is_other = F.col("line") != F.col("pivot")
+    members, is_other = _members(texts), F.col("line") != F.col("pivot")
     stars = members.select("pivot", "line", is_other).distinct()
     to_pivots = verify(stars, texts.withColumn("component", F.col("line")))
 
@@ -138,7 +152,7 @@ def _verified_links(members: DataFrame, texts: DataFrame, settings: LineMinHash)
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    placed = skew_join(rows, components.toDF("line", "component"), ["line"], "left")
+    placed = rows.join(components.toDF("line", "component"), "line", "left")
     return placed.withColumn("component", F.coalesce("component", "line"))
 
 
@@ -154,8 +168,10 @@ def _deal_bands(
             spelt = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
             names = np.fromiter(map(xxhash.xxh64_intdigest, spelt, repeat(_SPARK_SEED)), np.uint64)
             distinct, firsts = np.unique(names, return_index=True)
+            # Each line is also a bucket itself, in which its exact repeats meet.
             buckets = np.append(names, _band_buckets(texts.take(firsts), settings))
-            yield _band_parcels(buckets, np.append(names, np.tile(distinct, settings.bands)), shards)
+            owners = np.append(names, np.tile(distinct, settings.bands))
+            yield _band_parcels(buckets, owners, shards)
 
 
 def _band_buckets(texts: pa.Array, settings: LineMinHash) -> np.ndarray:
@@ -212,6 +228,8 @@ def _verify_tiles(batch: pa.RecordBatch, settings: LineMinHash) -> pa.RecordBatc
     texts = texts.dictionary_encode()
     sets = minhash.ShingleSets(texts.dictionary, settings.shingle_chars)
     line = texts.indices.to_numpy()
-    return spanning_links(
-        batch, components.to_numpy(), lambda a, b: sets.similar(line[a], line[b], settings.threshold)
-    )
+
+    def similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return sets.similar(line[a], line[b], settings.threshold)
+
+    return spanning_links(batch, components.to_numpy(), similar)

@@ -53,7 +53,7 @@ def tiles(members: DataFrame, slice_size: int, contents: DataFrame | None = None
         F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"),
     )
     if contents is not None:
-        placed = skew_join(placed, contents, ["member"]).withColumn("member", F.col("content"))
+        placed = placed.join(contents, "member").withColumn("member", F.col("content"))
     is_lower = F.col("own") < F.col("other")
     lower, upper = (F.collect_list(F.when(side, F.col("member"))) for side in (is_lower, ~is_lower))
     return (
