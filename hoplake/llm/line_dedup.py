@@ -22,7 +22,7 @@ from hoplake.llm.rows import annotate, document_key
 from hoplake.llm.text import WHITE_SPACE, lines, whole_text, without_lines
 from hoplake.llm.tiles import LINKS, spanning_links, tiles
 from hoplake.operators.components import connected_components
-from hoplake.operators.joins import possibly_matching, skew_join
+from hoplake.operators.joins import skew_join
 from hoplake.sources.scratch import materialize, materialize_bulky
 
 _PARCEL_BYTES = 4 << 20
@@ -77,8 +77,7 @@ def line_components(docs: DataFrame, settings: LineMinHash = LineMinHash()) -> D
         .select("key", F.posexplode_outer("lines").alias("line_no", "text"))
         .select(F.struct("key", "line_no").alias("place"), F.xxhash64("text").alias("line"), "text")
     )
-    likely = possibly_matching(all_lines, suspects, ["line"])
-    places = materialize(likely.join(suspects, "line", "left_semi"))
+    places = materialize_bulky(all_lines.join(suspects, "line", "left_semi"))
     texts = materialize(
         places.groupBy("line")
         .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
