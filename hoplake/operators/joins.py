@@ -6,10 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.functions.logic import single_bit
-
-_FILTER_WORDS_BITS = 20
-
 
 def skew_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -38,20 +34,6 @@ def broadcast_if_small(stored: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
-def possibly_matching(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose `keys` occur in `lookup`, and some others, found without a shuffle.
-
-    This thins out bulky rows before a join. The keys are broadcast as a Bloom filter of at most
-    2 ** 20 words, which lets more strangers through as it fills, from about ten million keys on.
-    """
-    hashed = F.xxhash64(*keys)
-    word = F.shiftrightunsigned(hashed, 64 - _FILTER_WORDS_BITS)
-    bits = single_bit(hashed).bitwiseOR(single_bit(F.shiftright(hashed, 6)))
-    words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    found = rows.withColumn("_word", word).join(F.broadcast(words), "_word")
-    return found.where(F.col("_bits").bitwiseAND(bits) == bits).drop("_word", "_bits")
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, columns matched by name. Columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from hoplake.operators.columns import cast_columns, drop_columns
 from hoplake.operators.components import components_by_joins, connected_components
 from hoplake.operators.graphs import heaviest_chains, hops_from
-from hoplake.operators.joins import possibly_matching
 from hoplake.operators.ordered import next_value, rank_and_total, totals_before
 from hoplake.operators.quantiles import exact_percentiles
 from hoplake.operators.sampling import stratified_sample
@@ -193,13 +192,6 @@ def test_samples_are_exact_in_size_even_and_independent_of_order(spark):
     assert set(stratified_sample(df, ["stratum"], 4, seed=8).collect()) != set(drawn)
 
 
-def test_the_bloom_filter_keeps_every_match_and_few_strangers(spark):
-    rows = spark.range(50_000).select(F.nullif("id", F.lit(0)).alias("id"))
-    wanted = rows.where(F.isnull("id") | (F.col("id") % 10 == 0))
-    kept = possibly_matching(rows, wanted, ["id"])
-    assert wanted.exceptAll(kept).isEmpty() and kept.count() < 5010
-
-
 def test_components_by_joins_follow_chains_and_cycles(spark):
     rng = random.Random(11)
     links = [(rng.randrange(150), rng.randrange(150)) for _ in range(110)]
