@@ -13,7 +13,7 @@ from hoplake.llm.text import whole_text
 
 # The odd number nearest to 2**64 divided by the golden ratio, as in Fibonacci hashing.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-# Texts are worked in pieces that stay in the processor's cache. A longer text is a piece of its own.
+# Texts are worked in pieces that stay in the processor's cache. A longer text is its own piece.
 PIECE_BYTES = 1 << 17
 ROW_BYTES = 128
 
@@ -68,6 +68,29 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return values[starts_run(values)]
 
 
+def numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct 64-bit hashes as they first occur: each one's number, and those places.
+
+    Sorting plain values is several times faster than sorting positions by them, so the position
+    stands in for the low bits. In the rare case that the high bits alone confuse two hashes, all
+    are scrambled and it is done again.
+    """
+    places, low_bits = np.arange(len(hashes)), np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = hashes & ~low_bits | places.view(np.uint64)
+    packed.sort()
+    order, opens = (packed & low_bits).view(np.int64), starts_run(packed | low_bits)
+    later = np.flatnonzero(~opens)
+    openers = np.maximum.accumulate(np.where(opens[later - 1], later - 1, 0))
+    repeats, originals = order[later], order[openers]
+    if not np.array_equal(hashes[repeats], hashes[originals]):
+        return numbered(mixed(hashes))
+    is_first = np.ones(len(hashes), bool)
+    is_first[repeats] = False
+    numbers = np.cumsum(is_first) - 1
+    numbers[repeats] = numbers[originals]
+    return numbers, np.flatnonzero(is_first)
+
+
 def mixed(hashes: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of unsigned values, after which every bit depends on all others."""
     for _ in range(2):
@@ -76,11 +99,13 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def code_points(texts: pa.Array, before: str = "", after: str = "") -> tuple[np.ndarray, np.ndarray]:
-    """The characters of the texts, each text between `before` and `after`, and the texts' offsets."""
-    framed = [before + text + after for text in texts.to_pylist()]
-    points = np.frombuffer("".join(framed).encode("utf-32-le"), np.uint32)
-    return points, offsets_of(np.fromiter(map(len, framed), np.int64))
+def code_points(
+    texts: pa.Array, before: str = "", after: str = ""
+) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all texts, each between `before` and `after`, and the texts' offsets."""
+    framed = pc.binary_join_element_wise(before, texts.cast(pa.string()), after, "")
+    points = np.frombuffer(str(raw_bytes(framed), "utf-8").encode("utf-32-le"), np.uint32)
+    return points, offsets_of(pc.utf8_length(framed))
 
 
 def in_classes(points: np.ndarray, classes: str) -> np.ndarray:
@@ -93,7 +118,7 @@ def in_classes(points: np.ndarray, classes: str) -> np.ndarray:
 
 
 def gram_hashes(points: np.ndarray, longest: int, dtype: type) -> Iterator[np.ndarray]:
-    """For n = 1 to `longest`, a hash of the n characters from each position on; best in its top bits."""
+    """For n = 1 to `longest`, a hash of the n characters at each position. Top bits are best."""
     padded = np.concatenate([points, np.zeros(longest, points.dtype)], dtype=dtype)
     hashes = np.ones(len(points), dtype)
     for n in range(longest):
@@ -104,7 +129,7 @@ def gram_hashes(points: np.ndarray, longest: int, dtype: type) -> Iterator[np.nd
 
 def lower_words(texts: pa.Array) -> pa.ListArray:
     """The runs between ASCII white space of each text, with A to Z in lower case."""
-    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.string())))
     filled = pc.binary_length(parts.values).to_numpy() > 0
     offsets = offsets_of(filled)[parts.offsets.to_numpy()]
     return pa.ListArray.from_arrays(offsets.astype(np.int32), parts.values.filter(filled))

@@ -38,17 +38,25 @@ def traverse(tokens: np.ndarray, arcs: Arcs, failures: Failures, memory: int) ->
     lane carries just the states that a single reader would.
     """
     arc_of = pd.Index(arcs.source.astype(np.int64) << 32 | arcs.token)
-    gathered = np.zeros(len(tokens))
-    firsts = np.arange(0, len(tokens), _LANE_TOKENS)
-    states = np.full(len(firsts), ROOT)
-    for step in range(-memory, _LANE_TOKENS):
-        lanes = np.flatnonzero((firsts + step >= 0) & (firsts + step < len(tokens)))
-        while len(lanes):
-            state, position = states[lanes], firsts[lanes] + step
-            arc = arc_of.get_indexer(state << 32 | tokens[position])
-            fails = arc < 0
-            states[lanes] = np.where(fails, failures.target[state], arcs.target[arc])
-            if step >= 0:
-                gathered[position] += np.where(fails, failures.weight[state], arcs.weight[arc])
-            lanes = lanes[fails]
-    return gathered
+    steps = np.arange(-memory, _LANE_TOKENS)
+    lanes = tokens.take(np.arange(0, len(tokens), _LANE_TOKENS)[:, None] + steps, mode="clip")
+    states, gathered = np.full(len(lanes), ROOT), []
+    for step, column in zip(steps, lanes.T):
+        if step == 0:
+            states[0] = ROOT
+        states, weights = _read(states, column, arc_of, arcs, failures)
+        gathered.append(weights)
+    return np.array(gathered[memory:]).T.ravel()[: len(tokens)]
+
+
+def _read(
+    states: np.ndarray, tokens: np.ndarray, arc_of: pd.Index, arcs: Arcs, failures: Failures
+) -> tuple[np.ndarray, np.ndarray]:
+    """The state that each token leads to and the weight on the way, failure arcs included."""
+    arc = arc_of.get_indexer(states << 32 | tokens)
+    targets, weights = arcs.target[arc], arcs.weight[arc]
+    if len(lacking := np.flatnonzero(arc < 0)):
+        shorter = failures.target[states[lacking]]
+        targets[lacking], weights[lacking] = _read(shorter, tokens[lacking], arc_of, arcs, failures)
+        weights[lacking] += failures.weight[states[lacking]]
+    return targets, weights

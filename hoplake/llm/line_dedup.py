@@ -190,9 +190,8 @@ def _band_parcels(buckets: np.ndarray, names: np.ndarray, shards: int) -> pa.Rec
     home, shared = parcels.shard_of(buckets, shards), np.flatnonzero(_has_equal(buckets))
     firsts, salt = np.flatnonzero(arrays.starts_run(buckets)), int(names.sum()) % shards
     targets = np.concatenate([home[firsts], (home[shared] + salt) % shards])
-    order = np.argsort(targets.astype(np.min_scalar_type(shards)), kind="stable")
-    sent = np.concatenate([firsts, shared])[order]
-    return pa.record_batch(parcels.deal(targets[order], buckets=buckets[sent], lines=names[sent]))
+    sent = np.concatenate([firsts, shared])
+    return pa.record_batch(parcels.deal(targets, buckets=buckets[sent], lines=names[sent]))
 
 
 def _has_equal(ascending: np.ndarray) -> np.ndarray:

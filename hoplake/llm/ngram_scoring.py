@@ -12,6 +12,7 @@ with half a count added to every token and to one unknown token.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,11 +21,13 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hoplake.llm import arrays, parcels
 from hoplake.llm.automaton import ROOT, Arcs, Failures, traverse
 from hoplake.llm.rows import annotate, document_key
 from hoplake.llm.text import whole_text
+from hoplake.operators.columns import empty_frame
 from hoplake.operators.joins import union_all
 from hoplake.sources.scratch import materialize_bulky
 
@@ -56,18 +59,25 @@ class Backoff:
 
 
 class _Stream(NamedTuple):
-    """A block's texts end to end, after one leading end token.
-
-    `depth` is a token's number within its text, from 1. `hashes` name tokens across blocks.
-    """
+    """A block's texts end to end, after one leading end token. `hashes` name tokens everywhere."""
 
     tokens: np.ndarray
     hashes: np.ndarray
-    depth: np.ndarray
-    in_training: np.ndarray
     lengths: np.ndarray
 
 
+class _Level(NamedTuple):
+    """A block's distinct n-grams of one length: one place where each ends, and its corpus figures.
+
+    `ending_at` gives for each place the number of the n-gram that ends there.
+    """
+
+    ending_at: np.ndarray
+    places: np.ndarray
+    counts: np.ndarray
+    followers: np.ndarray
+
+
 def score_documents(docs: DataFrame, training: Column, model: Backoff = Backoff()) -> DataFrame:
     """Learn from the rows where `training` is true, and add to every row:
 
@@ -76,13 +86,17 @@ def score_documents(docs: DataFrame, training: Column, model: Backoff = Backoff(
     - `base_score` and `score`: the text's log10 probability under the unigrams and the full model.
 
     A null or empty text is just the end token. A null `training` is false. Repeated rows are
-    learned each time and get equal results. With nothing to learn from, both scores are 0.
-    Tokens and n-grams are told apart by 64-bit hashes, and counts carry seven digits.
+    learned each time and get equal results. With nothing to learn from, both scores are 0. Tokens
+    and n-grams are told apart by 64-bit hashes, and counts carry seven digits. A text longer than a
+    block is a block of its own. An empty table stays empty, and columns named like the added ones
+    are replaced.
     """
-    key = document_key("text")
-    texts = docs.select(key, whole_text().alias("text"), training.eqNullSafe(True).alias("training"))
+    key, training = document_key("text"), training.eqNullSafe(True).alias("training")
+    texts = docs.select(key, whole_text().alias("text"), training)
     key_type = texts.schema["key"].dataType.simpleString()
-    blocks = texts.mapInArrow(partial(_pack_blocks, model=model), f"keys array<{key_type}>, {_BLOCK}")
+    blocks = texts.mapInArrow(
+        partial(_pack_blocks, model=model), f"keys array<{key_type}>, {_BLOCK}"
+    )
     blocks = materialize_bulky(blocks.withColumn("block", F.monotonically_increasing_id()))
     tokens, train_tokens = (
         blocks.select(F.inline(F.arrays_zip("lengths", "training")))
@@ -90,29 +104,29 @@ def score_documents(docs: DataFrame, training: Column, model: Backoff = Backoff(
         .fillna(0)
         .first()
     )
-    replies = _corpus_counts(blocks.drop("keys"), tokens, model.order)
+    shards = parcels.shard_count(docs.sparkSession, tokens)
+    replies = _corpus_counts(blocks.drop("keys"), shards, model.order)
     types = replies.where(F.col("n") == 1).agg(F.zeroifnull(F.sum("types"))).first()[0]
 
     def score(block: pa.Table, own_replies: pa.Table) -> pa.Table:
-        return _score_block(block, own_replies, model, train_tokens + 0.5 * (types + 1))
+        return _score_block(block, own_replies, shards, model, train_tokens + 0.5 * (types + 1))
 
     passes = []
     for part in range(_PASSES):
         is_due = F.pmod(F.xxhash64("block"), F.lit(_PASSES)) == part
-        by_block = blocks.where(is_due).groupBy("block").cogroup(replies.where(is_due).groupBy("block"))
-        passes.append(materialize_bulky(by_block.applyInArrow(score, f"key {key_type}, {_SCORES}")))
+        due, answered = (rows.where(is_due).groupBy("block") for rows in (blocks, replies))
+        scored = due.cogroup(answered).applyInArrow(score, f"key {key_type}, {_SCORES}")
+        passes.append(materialize_bulky(scored))
     scores = union_all(passes).dropDuplicates(["key"])
     return annotate(docs, key, scores.withColumn("train_tokens", F.lit(train_tokens).cast("long")))
 
 
-def _corpus_counts(blocks: DataFrame, tokens: int, order: int) -> DataFrame:
+def _corpus_counts(blocks: DataFrame, shards: int, order: int) -> DataFrame:
     """The shards' replies to each block, for its n-grams of every length `n`.
 
     Longer n-grams come first, as they tell the shorter ones how many different tokens follow them.
     """
-    spark = blocks.sparkSession
-    shards = parcels.shard_count(spark, tokens)
-    notes, replies = spark.createDataFrame([], _REPLY), []
+    notes, replies = empty_frame(blocks.sparkSession, StructType.fromDDL(_REPLY)), []
 
     def add_up(requests: pa.Table, own_notes: pa.Table) -> pa.Table:
         return _add_up(requests, own_notes, shards)
@@ -138,7 +152,8 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch], model: Backoff) -> Iterator[
     for batch in batches:
         for piece in arrays.pieces(batch["text"], model.block_bytes):
             words = arrays.lower_words(batch["text"][piece])
-            coded, offsets = words.values.cast(pa.binary()).dictionary_encode(), words.offsets.to_numpy()
+            coded = words.values.cast(pa.binary()).dictionary_encode()
+            offsets = words.offsets.to_numpy()
             tokens = np.insert(coded.indices.to_numpy() + 1, offsets, _END)
             hashes = map(xxhash.xxh3_64_intdigest, [b"", *coded.dictionary.to_numpy(False)])
             yield pa.record_batch(
@@ -153,26 +168,24 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch], model: Backoff) -> Iterator[
 
 
 def _stream(blocks: pa.RecordBatch | pa.Table, row: int) -> _Stream:
-    lengths, training = (blocks[name][row].values.to_numpy(False) for name in ("lengths", "training"))
-    packed = blocks["tokens"][row].as_buffer()
+    lengths, packed = blocks["lengths"][row].values.to_numpy(), blocks["tokens"][row].as_buffer()
     tokens = np.frombuffer(pa.decompress(packed, 4 * (lengths.sum() + 1), "zstd"), np.int32)
-    return _Stream(
-        tokens,
-        np.frombuffer(blocks["vocabulary"][row].as_py(), np.uint64)[tokens],
-        np.append(0, arrays.ranges(np.ones_like(lengths), lengths)),
-        np.append(False, np.repeat(training, lengths)),
-        lengths,
-    )
+    vocabulary = np.frombuffer(blocks["vocabulary"][row].as_py(), np.uint64)
+    return _Stream(tokens, vocabulary.take(tokens), lengths)
 
 
 def _grams(stream: _Stream, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The positions at which n-grams end, their hashes, and the hashes of their histories."""
-    grams, histories = stream.hashes, np.zeros_like(stream.hashes)
-    for _ in range(n - 1):
+    """For each place: whether an n-gram of one text ends there, its hash, and its history's."""
+    exists = np.ones(len(stream.tokens), bool)
+    grams, histories = stream.hashes, np.zeros(len(exists), np.uint64)
+    for back in range(1, n):
         histories = np.roll(grams, 1)
-        grams = arrays.mixed(histories) + stream.hashes
-    ends = np.flatnonzero(stream.depth >= n - 1)
-    return ends, grams[ends], histories[ends]
+        grams = arrays.mixed(histories)
+        grams += stream.hashes
+        if back < n - 1:
+            exists[back:] &= stream.tokens[:-back] != _END
+    exists[: n - 1] = False
+    return exists, grams, histories
 
 
 def _ask(
@@ -181,18 +194,16 @@ def _ask(
     for batch in batches:
         for row in range(batch.num_rows):
             stream = _stream(batch, row)
-            ends, grams, histories = _grams(stream, n)
+            training = batch["training"][row].values.to_numpy(zero_copy_only=False)
+            exists, grams, histories = _grams(stream, n)
             shard = parcels.shard_of(grams, shards)
-            now = np.flatnonzero((shard >= wanted.start) & (shard < wanted.stop))
-            grams, numbers = np.unique(grams[now], return_inverse=True)
-            counts = np.bincount(numbers[stream.in_training[ends[now]]], minlength=len(grams))
-            history_of = np.zeros_like(grams)
-            history_of[numbers] = histories[now]
+            due = np.flatnonzero(exists & (shard >= wanted.start) & (shard < wanted.stop))
+            numbers, firsts = arrays.numbered(grams[due])
+            learned = np.append(False, np.repeat(training, stream.lengths))[due]
+            counts = np.bincount(numbers[learned], minlength=len(firsts)).astype(np.uint32)
+            grams, histories = grams[due[firsts]], histories[due[firsts]] * (counts > 0)
             requests = parcels.deal(
-                parcels.shard_of(grams, shards),
-                grams=grams,
-                histories=np.where(counts > 0, history_of, 0),
-                counts=counts.astype(np.uint32),
+                parcels.shard_of(grams, shards), grams=grams, histories=histories, counts=counts
             )
             sender = pa.repeat(batch["block"][row], len(requests["shard"]))
             yield pa.record_batch({**requests, "block": sender})
@@ -204,9 +215,10 @@ def _add_up(requests: pa.Table, notes: pa.Table, shards: int) -> pa.Table:
     A history's different followers are its count less the repeats of its n-grams, so only the few
     n-grams that repeat need to leave a note.
     """
-    grams, numbers = np.unique(parcels.unpack(requests["grams"], np.uint64), return_inverse=True)
+    asked, noted = (parcels.unpack(rows["grams"], np.uint64) for rows in (requests, notes))
+    numbers, grams = arrays.numbered(np.concatenate([asked, noted]))
+    numbers, noted = np.split(numbers, [len(asked)])
     counts = np.bincount(numbers, parcels.unpack(requests["counts"], np.uint32), len(grams))
-    noted = np.searchsorted(grams, parcels.unpack(notes["grams"], np.uint64))
     repeated = np.bincount(noted, parcels.unpack(notes["repeats"], np.int64), len(grams))
     offsets = arrays.offsets_of(pc.binary_length(requests["grams"]).to_numpy() // 8)
     types = np.zeros(requests.num_rows, np.int64)
@@ -219,25 +231,26 @@ def _add_up(requests: pa.Table, notes: pa.Table, shards: int) -> pa.Table:
         "types": types,
     }
 
-    history_of = np.zeros_like(grams)
-    np.maximum.at(history_of, numbers, parcels.unpack(requests["histories"], np.uint64))
-    histories, owners = np.unique(history_of[counts > 1], return_inverse=True)
+    histories = np.zeros(len(grams), np.uint64)
+    np.maximum.at(histories, numbers, parcels.unpack(requests["histories"], np.uint64))
+    owners, firsts = arrays.numbered(histories[counts > 1])
+    histories = histories[counts > 1][firsts]
     repeats = np.bincount(owners, counts[counts > 1] - 1).astype(np.int64)
     new_notes = parcels.deal(parcels.shard_of(histories, shards), grams=histories, repeats=repeats)
     return pa.concat_tables([pa.table(replies), pa.table(new_notes)], promote_options="default")
 
 
-def _score_block(block: pa.Table, replies: pa.Table, model: Backoff, mass: float) -> pa.Table:
-    stream, replies = _stream(block, 0), replies.sort_by([("n", "ascending"), ("shard", "ascending")])
-    # State 0 is the root. The block's n-grams follow, by length and then by hash, as replied.
-    counts, repeats = (
-        np.append(0, parcels.unpack(replies[name], np.float32)) for name in ("counts", "repeats")
-    )
-    followers = np.maximum(counts - repeats, 1)
-    arcs, failures, unigrams = _reachable_automaton(stream, counts, followers, model, mass)
+def _score_block(
+    block: pa.Table, replies: pa.Table, shards: int, model: Backoff, mass: float
+) -> pa.Table:
+    stream = _stream(block, 0)
+    levels = [_level(stream, n, replies, shards) for n in range(1, model.order + 1)]
+    unigrams = levels[0]
+    base = (unigrams.counts + 0.5) / mass
+    arcs, failures = _reachable_automaton(stream.tokens, levels, base, model.discount)
     per_token = {
-        "n_known": (counts[unigrams] > 0).astype(np.int64),
-        "base_score": np.log10((counts[unigrams] + 0.5) / mass),
+        "n_known": (unigrams.counts > 0).astype(np.int64)[unigrams.ending_at],
+        "base_score": np.log10(base)[unigrams.ending_at],
         "score": traverse(stream.tokens, arcs, failures, model.order - 1),
     }
     starts = arrays.offsets_of(stream.lengths)[:-1] + 1
@@ -245,33 +258,45 @@ def _score_block(block: pa.Table, replies: pa.Table, model: Backoff, mass: float
     return pa.table({"key": block["keys"][0].values, "n_tokens": stream.lengths, **sums})
 
 
+def _level(stream: _Stream, n: int, replies: pa.Table, shards: int) -> _Level:
+    """Replies name no n-gram: listing them again as they were asked for tells which is which."""
+    exists, grams, _ = _grams(stream, n)
+    numbers, firsts = arrays.numbered(grams[exists])
+    ending_at, places = np.zeros(len(exists), np.int32), np.flatnonzero(exists)[firsts]
+    ending_at[exists], grams = numbers, grams[places]
+
+    own = replies.filter(pc.equal(replies["n"], n)).sort_by("shard")
+    asked = parcels.dealing_order(parcels.shard_of(grams, shards))
+    counts, repeats = np.empty((2, len(grams)))
+    counts[asked] = parcels.unpack(own["counts"], np.float32)
+    repeats[asked] = parcels.unpack(own["repeats"], np.float32)
+    return _Level(ending_at, places, counts, np.maximum(counts - repeats, 1))
+
+
 def _reachable_automaton(
-    stream: _Stream, counts: np.ndarray, followers: np.ndarray, model: Backoff, mass: float
-) -> tuple[Arcs, Failures, np.ndarray]:
-    """The arcs and states of the stream's own n-grams, and the unigram state of each token."""
-    seen = np.maximum(counts, 1)
-    backoff = np.where(counts > 0, model.discount * followers / seen, 1)
-    probability, shorter = np.ones(len(counts)), np.full(len(counts), ROOT)
-    ending_at, first_state, arcs = np.full(len(stream.tokens), ROOT), ROOT + 1, []
-    for n in range(1, model.order + 1):
-        ends, grams, _ = _grams(stream, n)
-        grams, numbers = np.unique(grams, return_inverse=True)
-        end = np.empty(len(grams), np.int64)
-        end[numbers] = ends
-        states = np.arange(first_state, first_state + len(grams))
-        history, suffix, token = ending_at[end - 1], ending_at[end], stream.tokens[end]
-        ending_at[ends], shorter[states] = first_state + numbers, suffix
-        first_state += len(grams)
-        if n == 1:
-            unigrams = ending_at.copy()
-            probability[states] = (counts[states] + 0.5) / mass
-        else:
-            own = (counts[states] - model.discount).clip(min=0) / seen[history]
-            probability[states] = own + backoff[history] * probability[suffix]
-        target = suffix if n == model.order else states
-        if n > 1:
-            target = np.where(token == _END, unigrams[0], target)
-        exists = np.flatnonzero((counts[states] > 0) | (n == 1))
-        weight = np.log10(probability[states[exists]])
-        arcs.append((history[exists], token[exists], target[exists], weight))
-    return Arcs(*map(np.concatenate, zip(*arcs))), Failures(shorter, np.log10(backoff)), unigrams
+    tokens: np.ndarray, levels: list[_Level], base: np.ndarray, discount: float
+) -> tuple[Arcs, Failures]:
+    """An arc for each known n-gram of the levels, and a state for each but the longest.
+
+    States are numbered level by level after the root. `base` has the unigrams' probabilities.
+    """
+    firsts = ROOT + 1 + arrays.offsets_of([len(level.places) for level in levels])
+    states = np.arange(*firsts[:2]) if len(levels) > 1 else np.full(len(base), ROOT)
+    opening_state, probability = states[levels[0].ending_at[0]], base
+    shorter = np.full(len(base), ROOT)
+    arcs = [(shorter, tokens[levels[0].places], states, np.log10(base))]
+    failures = [([ROOT], [0.0])]
+    for number, (below, level) in enumerate(pairwise(levels)):
+        seen = np.maximum(below.counts, 1)
+        backoff = np.where(below.counts > 0, discount * below.followers / seen, 1)
+        failures.append((shorter, np.log10(backoff)))
+
+        history, suffix = below.ending_at[level.places - 1], below.ending_at[level.places]
+        own = (level.counts - discount).clip(min=0) / seen[history]
+        probability = own + backoff[history] * probability[suffix]
+        shorter, token = firsts[number] + suffix, tokens[level.places]
+        states = shorter if level is levels[-1] else np.arange(*firsts[number + 1 : number + 3])
+        target, known = np.where(token == _END, opening_state, states), level.counts > 0
+        source = firsts[number] + history[known]
+        arcs.append((source, token[known], target[known], np.log10(probability[known])))
+    return Arcs(*map(np.concatenate, zip(*arcs))), Failures(*map(np.concatenate, zip(*failures)))

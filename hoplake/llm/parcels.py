@@ -21,16 +21,23 @@ def shard_count(spark: SparkSession, entries: int) -> int:
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """Equal ranges of the hash values, so that ascending hashes have ascending shards."""
-    return (((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)
+    """Equal ranges of the hash values, in the smallest type, which sorts fastest."""
+    scaled = (hashes >> np.uint64(32)) * np.uint64(shards)
+    return (scaled >> np.uint64(32)).astype(np.min_scalar_type(2 * shards))
+
+
+def dealing_order(shards: np.ndarray) -> np.ndarray:
+    return np.argsort(shards, kind="stable")
 
 
 def deal(shards: np.ndarray, **entries: np.ndarray) -> dict[str, pa.Array]:
-    """The columns of one parcel per shard, for entries that are in order of `shards`."""
+    """The columns of one parcel per shard, which together hold the entries in `dealing_order`."""
+    order = dealing_order(shards)
+    shards = shards[order]
     starts = np.flatnonzero(starts_run(shards))
     offsets = np.append(starts, len(shards))
-    cells = {name: pack(values, offsets) for name, values in entries.items()}
-    return {"shard": pa.array(shards[starts]), **cells}
+    cells = {name: pack(values[order], offsets) for name, values in entries.items()}
+    return {"shard": pa.array(shards[starts], pa.int64()), **cells}
 
 
 def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
