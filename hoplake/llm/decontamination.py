@@ -18,13 +18,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplake.functions.logic import constant_array, let, single_bit
+from hoplake.functions.logic import constant_array, let
 from hoplake.llm.rows import annotate, document_key, rows_without
 from hoplake.llm.text import shingle_hashes, whole_text, words
 from hoplake.operators.joins import broadcast_if_small, skew_join
 from hoplake.sources.scratch import materialize, materialize_bulky
 
 BLOCKS, BLOCK_BITS = 8, 8
+_LANES, _LANE_BITS, _LANE_TOP = 0x0001_0001_0001_0001, 16, 14
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,8 @@ class WindowSearch:
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
+        if not 0 < self.max_window <= 1 << _LANE_TOP:
+            raise ValueError(f"a window holds 1 to {1 << _LANE_TOP} shingles")
 
     @property
     def block_radius(self) -> int:
@@ -77,7 +80,8 @@ def find_contamination(
 
     Null and wordless texts match nothing, on either side. An item with fewer words than a shingle
     matches only documents of just those words. Repeated rows get equal results, and rows of the
-    benchmark that share an id are reported as one item.
+    benchmark that share an id are reported as one item. Long texts are searched whole. An empty
+    table stays empty, and columns named like the added ones are replaced.
     """
     found = annotate(docs, document_key("text"), _matches(docs, benchmark, search))
     return found.withColumns(
@@ -115,15 +119,21 @@ def _matches(docs: DataFrame, benchmark: DataFrame, search: WindowSearch) -> Dat
 
 
 def _simhash(hashes: Column) -> Column:
-    """The bits that are set in over half of an array's 64-bit hashes."""
+    """The bits that are set in over half of an array's 64-bit hashes.
 
-    def vote(fingerprint: Column, position: Column) -> Column:
-        ones = F.size(F.filter(hashes, lambda value: F.getbit(value, position) == 1))
-        with_bit = fingerprint.bitwiseOR(single_bit(position))
-        return F.when(2 * ones > F.size(hashes), with_bit).otherwise(fingerprint)
+    Four bits are counted at once, each in a lane of its own within one long.
+    """
+    # Counting on from here, a lane reaches `_LANE_TOP` just when its count is over half.
+    head_start = ((1 << _LANE_TOP) - 1 - F.shiftright(F.size(hashes), 1)) * _LANES
+
+    def vote(fingerprint: Column, shift: Column) -> Column:
+        def count(lanes: Column, value: Column) -> Column:
+            return lanes + F.call_function("shiftright", value, shift).bitwiseAND(_LANES)
+
+        won = F.shiftright(F.aggregate(hashes, head_start, count), _LANE_TOP).bitwiseAND(_LANES)
+        return fingerprint.bitwiseOR(F.call_function("shiftleft", won, shift))
 
-    positions = F.sequence(F.lit(0), F.lit(BLOCKS * BLOCK_BITS - 1))
-    return F.aggregate(positions, F.lit(0).cast("long"), vote)
+    return F.aggregate(F.sequence(F.lit(0), F.lit(_LANE_BITS - 1)), F.lit(0).cast("long"), vote)
 
 
 def _shingles(search: WindowSearch) -> Column:
