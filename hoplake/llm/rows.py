@@ -31,6 +31,8 @@ def rows_of(
 
     `order` names a column of the findings that sorts the rows instead of being added to them.
     """
+    # With the very same type on both sides, the join reuses the shuffle that drops the repeats.
+    key = key.cast(findings.schema["key"].dataType)
     joined = _keyed(rows, key).dropDuplicates(["key"]).join(findings, "key").drop("key")
     return _named_again(joined.orderBy(order).drop(order) if order else joined, rows)
 
