@@ -21,6 +21,8 @@ _STRICT = {
 _WHITE_SPACE = " \t\r\n\f\v"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMERAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# Whole numbers keep their spelling anyway, so most pages need no quoting.
+_RESPELT_NUMBER = r":\s*+(?:-?\d++[.eE]|-0)"
 # From where the last match ended, over whole strings, up to the next field whose value is a number.
 _NEXT_NUMBER_FIELD = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+[-\d]))*+:\s*+)({_NUMERAL})'
 
@@ -74,7 +76,9 @@ def json_objects(payload: ColumnOrName, element: DataType) -> Column:
 
 def numbers_quoted(payload: ColumnOrName) -> Column:
     """Number fields turned into strings, since `from_json` would respell 1.50 as 1.5."""
-    return F.regexp_replace(payload, _NEXT_NUMBER_FIELD, '$1"$2"')
+    payload = as_column(payload)
+    quoted = F.regexp_replace(payload, _NEXT_NUMBER_FIELD, '$1"$2"')
+    return F.when(payload.rlike(_RESPELT_NUMBER), quoted).otherwise(payload)
 
 
 def on_one_line(payload: ColumnOrName) -> Column:

@@ -76,8 +76,7 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. Partitions that `rows` lack disappear."""
-        earlier = self._folders()
-        self._truncate(earlier - self._write(self._balanced(rows)))
+        self._replace(rows, self._folders())
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows` and leave the files of all others alone.
@@ -89,8 +88,7 @@ class PartitionedTable:
     def replace_partitions(self, rows: DataFrame, values: Collection) -> None:
         """Make the given partitions hold exactly their share of `rows`, even if that is nothing."""
         earlier = self._folders().intersection(map(self._folder_of, values))
-        rows = self._balanced(rows.where(self._partition_in(values)))
-        self._truncate(earlier - self._write(rows))
+        self._replace(rows.where(self._partition_in(values)), earlier)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows in a subfolder of their own, so that repeating a batch does not repeat its rows.
@@ -209,8 +207,18 @@ class PartitionedTable:
         """Gives a small partition one file and spreads a dominant one over many tasks."""
         return rows.select(*self.schema.names).hint("rebalance", self.partition_by)
 
-    def _write(self, rows: DataFrame, *subfolders: str, mode: str = "overwrite") -> set[str | None]:
-        """Store the rows and tell which folders got some.
+    def _replace(self, rows: DataFrame, folders: set[str | None]) -> None:
+        """Store the rows, and then empty those of the stored `folders` that got none."""
+        if not folders:
+            self.overwrite_partitions(rows)
+            return
+        written, value = Observation(), F.col(self.partition_by).cast("string")
+        values = F.collect_set(F.coalesce(value, F.lit(""))).alias("values")
+        self._write(self._balanced(rows).observe(written, values))
+        self._truncate(folders.difference(map(self._folder_of, written.get["values"])))
+
+    def _write(self, rows: DataFrame, *subfolders: str, mode: str = "overwrite") -> None:
+        """Store the rows in their folders.
 
         In dynamic mode Spark writes to a staging folder and swaps the partitions in at the end,
         where a static overwrite would clear the table first. A new table has nothing to lose.
@@ -218,14 +226,10 @@ class PartitionedTable:
         signature = f"{self.path}/{SIGNATURE_FILE}"
         if filesystem.read_text(self.spark, signature):
             filesystem.write_text(self.spark, signature, "")
-        written = Observation()
-        # Wrapped in a struct because collect_set skips nulls.
-        folders = F.collect_set(F.struct(F.col(self.partition_by).cast("string"))).alias("folders")
-        writer = self._in_folders(rows).observe(written, folders).write.mode(mode)
+        writer = self._in_folders(rows).write.mode(mode)
         writer = writer.option("partitionOverwriteMode", "dynamic" if self.exists() else "static")
         with overridden(rows.sparkSession, _WRITE_IN_PARALLEL):
             writer.partitionBy(self.partition_by, *subfolders).parquet(self.path)
-        return {row[0] for row in written.get["folders"]}
 
     def _truncate(self, folders: Collection[str | None]) -> None:
         """Overwrite partitions with no rows, which a dynamic overwrite has no way to express."""
