@@ -3,9 +3,15 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoplake.functions.logic import single_bit
+from hoplake.sources.scratch import materialize
+
+# A Bloom filter has 2 ** 20 words at most. From about ten million keys on it stops fewer rows.
+_FILTER_WORD_BITS = 20
+
 
 def skew_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -24,7 +30,7 @@ def skew_join(
     `how` is "inner", "left", "left_semi" or "left_anti". The columns of `rows` come first.
     """
     # The hash changes no result, but rows sort much faster by a number than by a struct.
-    packed = {"_key_hash": F.xxhash64(*keys), "_key": F.struct(*keys)}
+    packed = {"_key_hash": _key_hash(rows, lookup, keys), "_key": F.struct(*keys)}
     packed_lookup = lookup.withColumns(packed).drop(*keys)
     return rows.withColumns(packed).join(packed_lookup, list(packed), how).drop(*packed)
 
@@ -34,6 +40,42 @@ def broadcast_if_small(stored: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
+def split_by_match(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], filter_from: int = 100_000
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `keys` occur in a stored table, null matching null, and all the other rows.
+
+    A table of `filter_from` rows may be too large for Spark to broadcast. A Bloom filter of its
+    keys is broadcast instead, and only the rows that pass it are shuffled for the exact check.
+    """
+    wanted = stored.select(*keys).distinct()
+    if stored.count() < filter_from:
+        return tuple(skew_join(rows, wanted, keys, how) for how in ("left_semi", "left_anti"))
+
+    hashed = _key_hash(rows, stored, keys)
+    word = F.shiftrightunsigned(hashed, 64 - _FILTER_WORD_BITS).alias("_word")
+    bits = single_bit(hashed).bitwiseOR(single_bit(F.shiftright(hashed, 6)))
+    words = materialize(stored.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+    probed = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    # An outer join, because Spark would move a semi or anti join ahead of the filter.
+    checked = skew_join(probed.where(passes), wanted.withColumn("_found", F.lit(1)), keys, "left")
+    parts = checked.where(F.isnotnull("_found")), checked.where(F.isnull("_found"))
+    matched, strangers, stopped = (
+        part.drop("_word", "_bits", "_found") for part in (*parts, probed.where(~passes))
+    )
+    return matched, stopped.union(strangers)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, columns matched by name. Columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash that is equal for equal keys of two tables, also if one has a wider type for them."""
+    left, right = left.select(*keys), right.select(*keys)
+    if left.dtypes == right.dtypes:
+        return F.xxhash64(*keys)
+    common = left.union(right).schema
+    return F.xxhash64(*(F.col(key).cast(field.dataType) for key, field in zip(keys, common)))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from hoplake.functions.text import empty_to_null
 from hoplake.operators.columns import empty_frame
-from hoplake.operators.joins import skew_join
+from hoplake.operators.joins import split_by_match
 from hoplake.operators.ordered import totals_before
 from hoplake.schemas import TEXT, schema_of
 from hoplake.session import overridden
@@ -121,6 +121,7 @@ class PartitionedTable:
         with overridden(self.spark, {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
             self._write(numbered.repartition(*file).select(*self.schema.names))
 
+    @scratch_scope()
     def merge(self, changes: DataFrame, keys: Sequence[str], deleted: str | None = None) -> None:
         """Remove every stored row whose `keys` occur in `changes`, then add the rows of `changes`.
 
@@ -134,14 +135,9 @@ class PartitionedTable:
         if not self.exists():
             self.overwrite_partitions(added)
             return
-        stored, changed_keys = self.read(), changes.select(*keys).distinct()
-        if self.partition_by in keys:
-            touched = self.partitions_of(changes)
-        else:
-            removed = skew_join(stored, changed_keys, keys, "left_semi")
-            touched = self.partitions_of(removed.union(added))
+        removed, kept = split_by_match(self.read(), changes, keys)
+        touched = self.partitions_of(changes if self.partition_by in keys else removed.union(added))
         if touched:
-            kept = skew_join(stored, changed_keys, keys, "left_anti")
             self.replace_partitions(kept.union(added), touched)
 
     def recovered(self) -> "PartitionedTable":

@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hoplake.operators.joins import skew_join
+from hoplake.operators.joins import skew_join, split_by_match
 from hoplake.quality.repair import most_complete_versions
 from hoplake.reports import all_reports
 from hoplake.schemas import LONG, TEXT, schema_of
 from hoplake.session import overridden
+from hoplake.sources.scratch import materialize
 from hoplake.sources.tables import load
-from tests.support import data_files, physical_plan
+from tests.support import assert_same_rows, data_files, physical_plan
 
 # Makes a few megabytes behave like a table that is far too large for one task.
 LARGE_TABLES = {
@@ -77,6 +78,20 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, how):
         assert "skew=true" in physical_plan(result)
 
 
+@pytest.mark.parametrize("word_bits", [20, 4])
+def test_only_rows_that_pass_the_bloom_filter_are_shuffled(spark, monkeypatch, word_bits):
+    monkeypatch.setattr("hoplake.operators.joins._FILTER_WORD_BITS", word_bits)
+    values = [(number % 1000 or None, number) for number in range(2000)]
+    rows = materialize(spark.createDataFrame(values, "id long, number long"))
+    changed = materialize(rows.where("number % 4 = 0").select(F.col("id").cast("int")))
+    with overridden(spark, LARGE_TABLES):
+        matched, others = split_by_match(rows, changed, ["id"], filter_from=1)
+        assert_same_rows(matched, values[::4])
+        assert_same_rows(others, [row for row in values if row[1] % 4])
+        below_join = physical_plan(others).partition("SortMergeJoin")[2].partition("FileScan")[0]
+    assert re.search("Exchange.*Filter.*BroadcastHashJoin", below_join, re.DOTALL)
+
+
 def test_a_dominant_partition_is_written_by_several_tasks(spark, lake):
     table = lake.table("skewed", schema_of(key=LONG, text=TEXT), "key")
     with overridden(spark, LARGE_TABLES):
