@@ -1,8 +1,9 @@
 """Raw JSON pages, one per line of a folder of text files."""
 
 from dataclasses import dataclass
+from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,10 +21,14 @@ def parse_pages(pages: DataFrame, schema: StructType) -> DataFrame:
     none. Anything else gives one all-null record, so that validation notices the damage. Unknown
     fields are ignored, missing ones are null, names are case-sensitive and numbers keep their text.
     """
-    objects = json_objects("payload", schema)
-    records = F.coalesce(objects, F.array(F.lit(None).cast(schema)))
     pages = pages.withColumn("payload", numbers_quoted("payload"))
-    return pages.select(*(name for name in pages.columns if name != "payload"), F.inline(records))
+    return pages.select(*(name for name in pages.columns if name != "payload"), _records(schema))
+
+
+@lru_cache
+def _records(schema: StructType) -> Column:
+    """Kept, as building it takes hundreds of calls to the JVM and every run needs the same one."""
+    return F.inline(F.coalesce(json_objects("payload", schema), F.array(F.lit(None).cast(schema))))
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
