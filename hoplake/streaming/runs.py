@@ -176,7 +176,7 @@ class FailureIncidents(StreamJob):
         # All failures of a workflow in one slot belong to one incident.
         place = ["dag_id", "slot"]
         new_places = batch.select(*place).distinct()
-        around = by_slot(self.incidents.before(batch_id).read(), margin=1)
+        around = by_slot(self.incidents.before(batch_id).read(batch.select("dag_id")), margin=1)
         reached = skew_join(around, new_places, place, "left_semi").drop("slot")
         reached = materialize(reached.distinct())
         places = by_slot(reached, margin=0).select(*place).union(new_places)
