@@ -6,21 +6,26 @@ to the released block with the earliest deadline. Then, after any number n of sl
 is less than one block away from n * s (Baruah et al., "Proportionate progress", 1996).
 
 With whole-number weights that schedule repeats after as many slots as the weights add up to. So
-one period is scheduled, and every document finds its slot from its rank within its source.
+one period is scheduled, and every document finds its slot from its rank within its source. Sources
+of equal weight share their releases and deadlines and are served in runs, so the work of scheduling
+depends on the different weights, not on the number of sources.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.functions.logic import let
 from hoplake.llm.rows import document_key, rows_of
-from hoplake.operators.joins import skew_join
+from hoplake.operators.joins import broadcast_if_small, skew_join
 from hoplake.operators.ordered import totals_before
 from hoplake.sources.scratch import materialize
 
-MAX_PERIOD = 20_000
+# The different weights may add up to this much. A period has at most twice as many runs.
+MAX_TURNS = 20_000
+_MAX_BROADCAST_ROWS = 100_000
+_RUN = "struct<group: int, turn: long, first_member: long, offset: long, length: long>"
 
 
 @dataclass(frozen=True)
@@ -44,11 +49,13 @@ class Pfair:
 def tempered_weights(docs: DataFrame, temperature: float = 2.0, total: int = 1000) -> DataFrame:
     """A `weight` of at least 1 per `source`, going by its documents to the power 1 / temperature.
 
-    The weights add up to about `total`. A temperature above 1 tames a dominant source.
+    A temperature above 1 tames a dominant source. The weights add up to about `total`, or more if
+    the largest would get under a tenth of that, so that many sources do not all round to 1.
     """
     sources = docs.groupBy("source").agg(F.pow(F.count("*"), 1 / temperature).alias("mass"))
     sources = materialize(sources)
-    share = F.col("mass") / F.lit(sources.agg(F.sum("mass")).first()[0])
+    whole = sources.agg(F.least(F.sum("mass"), 10 * F.max("mass"))).first()[0]
+    share = F.col("mass") / F.lit(whole)
     weight = F.greatest(F.round(total * share), F.lit(1)).cast("long")
     return sources.select("source", weight.alias("weight"))
 
@@ -56,9 +63,10 @@ def tempered_weights(docs: DataFrame, temperature: float = 2.0, total: int = 100
 def schedule_sources(docs: DataFrame, weights: DataFrame, settings: Pfair = Pfair()) -> DataFrame:
     """Add each document's `block`, its `release`, `deadline` and `slot`, `position` and `selected`.
 
-    `weights` gives each `source` a whole-number `weight`; together at most `MAX_PERIOD`. Equal
-    deadlines go to the source that sorts first. In order of `position`, the `selected` documents
-    are the mix. Those beyond its end keep their slots but are not selected.
+    `weights` gives any number of sources a whole-number `weight` each; the different weights add up
+    to at most `MAX_TURNS`. Equal deadlines are served by name, with sources of equal weight taking
+    the place of their last. In order of `position`, the `selected` documents are the mix. Those
+    beyond its end keep their slots but are not selected.
 
     Null is a source like any other. Documents of a source without a positive weight have no slot.
     Weights of sources without documents are ignored, and repeated weights add up. Every repeat of a
@@ -80,9 +88,7 @@ def _schedule(docs: DataFrame, weights: DataFrame, settings: Pfair) -> DataFrame
     rows = materialize(rows.withColumn("draw", F.xxhash64("key", F.lit(settings.seed))))
     sources = _weighted_sources(rows, weights)
     period = sources.agg(F.zeroifnull(F.sum("weight"))).first()[0]
-    if period > MAX_PERIOD:
-        raise ValueError(f"the weights add up to {period}; scale them to at most {MAX_PERIOD}")
-    turns = F.broadcast(materialize(_one_period(sources, period)))
+    turns = broadcast_if_small(materialize(_one_period(sources, period)), _MAX_BROADCAST_ROWS)
 
     def with_slot(blocks: DataFrame) -> DataFrame:
         blocks = blocks.withColumn("turn", F.col("block") % F.col("weight"))
@@ -90,12 +96,12 @@ def _schedule(docs: DataFrame, weights: DataFrame, settings: Pfair) -> DataFrame
         return skew_join(blocks, turns, ["source", "turn"], "left").withColumn("slot", slot)
 
     unfilled = with_slot(sources.withColumn("block", _div(F.col("count"), F.lit(block_size))))
-    idle = unfilled.withColumn("idle", F.sum("weight").over(Window.orderBy("slot")))
-    too_idle = idle.where(F.col("idle") > settings.max_idle_share * period)
+    idle = totals_before(unfilled, [], ["slot"], idle=F.col("weight"))
+    too_idle = idle.where(F.col("idle") + F.col("weight") > settings.max_idle_share * period)
     end = too_idle.agg(F.min("slot")).first()[0]
 
     ranked = totals_before(rows, ["source"], ["draw", "key", "repeat"], rank=F.lit(1))
-    ranked = skew_join(ranked, F.broadcast(sources), ["source"], "left")
+    ranked = skew_join(ranked, broadcast_if_small(sources, _MAX_BROADCAST_ROWS), ["source"], "left")
     block, weight, slot = F.col("block"), F.col("weight"), F.col("slot")
     return with_slot(ranked.withColumn("block", _div(F.col("rank"), F.lit(block_size)))).select(
         "key",
@@ -117,38 +123,82 @@ def _weighted_sources(rows: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def _one_period(sources: DataFrame, period: int) -> DataFrame:
-    """The `offset` in the period of each `turn` of each `source`, by earliest deadline first."""
-    weights = F.col("sources.weight")
+    """The `offset` in the period of each `turn` of each `source`."""
+    runs = F.broadcast(materialize(_runs(sources, period)))
+    ahead = F.col("member") - F.col("first_member")
+    return (
+        totals_before(sources, ["weight"], ["source"], member=F.lit(1))
+        .join(runs, "weight")
+        .where(ahead.between(0, F.col("length") - 1))
+        .select("source", "turn", (F.col("offset") + ahead).alias("offset"))
+    )
+
 
-    def fill(state: Column, slot: Column) -> Column:
-        def bid(weight: Column, source: Column) -> Column:
-            turn = state["served"][source]
-            due = _deadline(turn, weight, period).alias("due")
-            offer = F.struct(due, source.alias("source"), turn.alias("turn"))
-            return F.when(_release(turn, weight, period) <= slot, offer)
+def _runs(sources: DataFrame, period: int) -> DataFrame:
+    """The period as runs, in each of which `length` sources of one `weight` take the same `turn`.
 
-        def serve(winner: Column) -> Column:
-            def counted(turns: Column, source: Column) -> Column:
-                return turns + (source == winner["source"]).cast("int")
+    A run starts at `offset`, with the source that is number `first_member` among those.
+    """
+    turns = sources.agg(F.zeroifnull(F.sum_distinct("weight"))).first()[0]
+    if turns > MAX_TURNS:
+        raise ValueError(f"the different weights add up to {turns}; scale them to {MAX_TURNS}")
+
+    def extend(state: Column, _: Column) -> Column:
+        def serve(run: Column) -> Column:
+            def counted(blocks: Column, group: Column) -> Column:
+                return blocks + F.when(group == run["group"], run["length"]).otherwise(0)
 
-            served = F.transform(state["served"], counted).alias("served")
-            return F.struct(served, F.array_append(state["won"], winner).alias("won"))
+            return F.struct(
+                (state["now"] + run["length"]).alias("now"),
+                F.transform(state["served"], counted).alias("served"),
+                F.array_append(state["runs"], run).alias("runs"),
+            )
 
-        return let(F.array_min(F.transform(weights, bid)), serve)
+        run = _next_run(F.col("groups"), state["served"], state["now"], period)
+        return F.when(state["now"] < period, let(run, serve)).otherwise(state)
 
+    zero = F.lit(0).cast("long")
     start = F.struct(
-        F.array_repeat(F.lit(0).cast("long"), F.size(weights)).alias("served"),
-        F.array().cast("array<struct<due: long, source: int, turn: long>>").alias("won"),
+        zero.alias("now"),
+        F.array_repeat(zero, F.size("groups")).alias("served"),
+        F.array().cast(f"array<{_RUN}>").alias("runs"),
     )
-    winners = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, fill)["won"]
+    runs = F.aggregate(F.sequence(F.lit(1), F.lit(2 * turns)), start, extend)["runs"]
     return (
-        sources.agg(F.sort_array(F.collect_list(F.struct("source", "weight"))).alias("sources"))
-        .where(F.size("sources") > 0)
-        .select("sources", F.posexplode(winners).alias("offset", "winner"))
-        .select(F.get("sources.source", "winner.source").alias("source"), "winner.turn", "offset")
+        sources.groupBy("weight")
+        .agg(F.max("source").alias("last"), F.count("*").alias("members"))
+        .agg(F.sort_array(F.collect_list(F.struct("last", "weight", "members"))).alias("groups"))
+        .select("groups", F.inline(runs))
+        .withColumn("weight", F.get("groups.weight", "group"))
+        .drop("groups", "group")
     )
 
 
+def _next_run(groups: Column, served: Column, now: Column, period: int) -> Column:
+    """The released group that is due first runs until it is done or another one is released."""
+
+    def bid(group: Column, number: Column) -> Column:
+        turn = _div(served[number], group["members"])
+        return F.struct(
+            _deadline(turn, group["weight"], period).alias("due"),
+            number.alias("group"),
+            turn.alias("turn"),
+            _release(turn, group["weight"], period).alias("release"),
+        )
+
+    def chosen(bids: Column) -> Column:
+        def run_of(winner: Column) -> Column:
+            members = groups[winner["group"]]["members"]
+            done = served[winner["group"]] % members
+            next_release = F.array_min(F.filter(bids["release"], lambda release: release > now))
+            length = F.least(members - done, next_release - now)
+            return F.struct(winner["group"], winner["turn"], done, now, length).cast(_RUN)
+
+        return let(F.array_min(F.filter(bids, lambda it: it["release"] <= now)), run_of)
+
+    return let(F.transform(groups, bid), chosen)
+
+
 def _release(block: Column, weight: Column, period: int) -> Column:
     return _div(block * period, weight)
 

@@ -46,6 +46,27 @@ def test_no_source_is_ever_a_block_away_from_its_share(spark, block_size):
         assert all(abs(slots[:length].count(s) - length * shares[s]) < 1 for s in shares)
 
 
+def test_a_long_tail_of_sources_is_scheduled_within_its_deadlines(spark):
+    counts = {"hot": 22_500, **{f"site {n}": 1 if n % 4 else 4 for n in range(24_000)}}
+    docs = sources(spark, counts)
+    weights = tempered_weights(docs, temperature=1.5)
+    mix = in_order(schedule_sources(docs, weights).where("selected"), "position")
+
+    assert [row.slot for row in mix] == list(range(len(mix)))
+    assert all(row.release <= row.slot < row.deadline for row in mix)
+    wanted = Counter(dict(weights.collect()))
+    assert wanted["hot"] == 100
+    assert Counter(row.source for row in mix[: wanted.total()]) == wanted
+
+
+def test_runs_of_equal_weights_interrupt_each_other_as_single_blocks_would(spark):
+    weights = {"a": 17, **dict.fromkeys("bcd", 2), **dict.fromkeys("efghi", 7), "j": 3, "k": 3}
+    counts = {source: 2 * weight + 1 for source, weight in weights.items()}
+    shares = {source: Fraction(weight, sum(weights.values())) for source, weight in weights.items()}
+    mix = mix_sources(sources(spark, counts), table(spark, weights))
+    assert [row.source for row in mix.collect()] == list(earliest_deadline_first(shares, counts))
+
+
 def test_null_unweighted_and_absent_sources(spark):
     docs = sources(spark, {None: 2, "a": 9, "unweighted": 3, "zero": 3})
     weights = table(spark, {None: 1, "a": 2, "zero": 0, "absent": 5})
