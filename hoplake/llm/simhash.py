@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from hoplake.functions.logic import constant_array
 from hoplake.llm.arrays import lower_words, offsets_of, per_text, ranges, raw_bytes
 from hoplake.llm.rows import annotate, document_key, rows_of
-from hoplake.llm.tiles import LINKS, spanning_links, tiles
+from hoplake.llm.tiles import LINKS, links_in_buckets, spanning_links
 from hoplake.operators.components import connected_components
 from hoplake.operators.joins import skew_join
 from hoplake.sources.scratch import materialize
@@ -89,10 +89,11 @@ def close_fingerprints(fingerprints: DataFrame, settings: SimHash, segments: int
     members = fingerprints.select(value, F.explode(masks).alias("mask")).select(
         F.struct("mask", value.bitwiseAND(F.col("mask")).alias("bits")).alias("bucket"),
         value.alias("member"),
-        F.lit(False).alias("settled"),
     )
     compare = partial(_links_in_tiles, ring=ring, settings=settings)
-    return tiles(members, settings.slice_size).mapInArrow(compare, LINKS)
+    return links_in_buckets(
+        members, settings.slice_size, lambda tiles: tiles.mapInArrow(compare, LINKS)
+    )
 
 
 def segment_count(fingerprints: int, max_distance: int) -> int:

@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.llm.arrays import offsets_of, owners, ranges, slices_by_weight
-from hoplake.operators.components import smallest_connected
-from hoplake.operators.joins import skew_join
+from hoplake.operators.components import connected_components, smallest_connected
+from hoplake.operators.joins import broadcast_if_small, skew_join
+from hoplake.sources.scratch import materialize, materialize_bulky
 
 LINKS = "a long, b long"
 PAIRS_AT_ONCE = 1 << 16
+_MAX_BROADCAST_BUCKETS = 500_000
 
 # Takes two arrays of member positions and returns the indices of the pairs that are linked.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -63,6 +65,46 @@ def tiles(members: DataFrame, slice_size: int, contents: DataFrame | None = None
     )
 
 
+def links_in_buckets(
+    members: DataFrame, slice_size: int, compare: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Links that connect each `member` as comparing it with the rest of every `bucket` would.
+
+    `compare` turns tiles into links. Each slice is first compared with itself, at linear cost,
+    which connects most of a crowd of near copies. Those that end up in their bucket's commonest
+    component need not meet each other any more, so only the rest are compared across slices.
+    """
+    slices, component = F.col("slices"), F.col("component")
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / slice_size).alias("slices"))
+    crowded = materialize_bulky(sizes.where(slices > 1))
+    lookup = broadcast_if_small(crowded, _MAX_BROADCAST_BUCKETS)
+    single_slices = (
+        skew_join(members, lookup, ["bucket"], "left")
+        .groupBy("bucket", F.pmod(F.xxhash64("bucket", "member"), slices))
+        .agg(F.collect_list("member").alias("members"))
+        .where(F.size("members") > 1)
+        .select("members", F.lit(0).alias("split"))
+    )
+    links = materialize_bulky(compare(single_slices))
+    if crowded.isEmpty():
+        return links
+
+    crowds = materialize(
+        skew_join(members, lookup, ["bucket"], "left_semi")
+        .join(connected_components(links).toDF("member", "component"), "member", "left")
+        .withColumn("component", F.coalesce(component, "member"))
+    )
+    homes = (
+        crowds.groupBy("bucket", component)
+        .count()
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", component))["component"].alias("home"))
+    )
+    settled = (component == F.col("home")).alias("settled")
+    marked = materialize(skew_join(crowds, homes, ["bucket"]).select("bucket", "member", settled))
+    return links.union(compare(tiles(marked, slice_size)))
+
+
 def spanning_links(batch: pa.RecordBatch, names: np.ndarray, test: PairTest) -> pa.RecordBatch:
     """Links between the `names` of a batch of tiles' members that connect what `test` connects.
 

@@ -4,9 +4,11 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from hoplake.llm import simhash
 from hoplake.llm.simhash import SimHash
+from hoplake.llm.tiles import links_in_buckets
 from tests.llm.support import ODD_TEXTS, ascii_words, corpus, edited, in_order, prose
 from tests.support import clusters_of
 
@@ -54,6 +56,31 @@ def test_no_link_is_lost_in_a_crowd_that_is_cut_into_slices(spark, distance, seg
     assert clusters_of(prints, links) == clusters_of(prints, expected)
 
 
+def test_a_crowd_of_near_copies_is_compared_in_linear_time(spark):
+    crowd, stranger, slice_size, compared = 3000, -1, 20, []
+    members = spark.range(stranger, crowd).select(
+        F.explode(F.array(F.lit(0), F.lit(1))).alias("bucket"), F.col("id").alias("member")
+    )
+
+    def compare(tiles):
+        pairs = [
+            pair
+            for some, split in tiles.collect()
+            for pair in (
+                itertools.product(some[:split], some[split:])
+                if split
+                else itertools.combinations(some, 2)
+            )
+        ]
+        compared.extend(pairs)
+        return spark.createDataFrame([p for p in pairs if stranger not in p], "a long, b long")
+
+    links = links_in_buckets(members, slice_size, compare).collect()
+    assert {first for _, first, _ in clusters_of(range(crowd), links)} == {0}
+    assert {max(pair) for pair in compared if stranger in pair} == set(range(crowd))
+    assert len(compared) < 2 * crowd * slice_size
+
+
 def test_chains_prune_pairs_that_share_a_segment():
     ring = [0xFF << shift for shift in range(0, 64, 8)]
     close, scattered = 0x0001000100010001, 0x0003000300030003
