@@ -7,6 +7,7 @@ agree in m - d whole segments; those without such a chain are pruned, and the re
 full. No step loses a pair that is within the distance.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -31,6 +32,7 @@ BITS = 64
 HASH_SEED = 42
 # The ring gets more segments, and so longer keys, until chance puts no more than this in a bucket.
 CHANCE_BUCKET_SIZE = 16
+_BUCKET_ENTRIES_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -122,8 +124,12 @@ def _components(docs: DataFrame, key: Column, settings: SimHash) -> DataFrame:
     prints = docs.select(key, fingerprint(settings.shingle_words).alias("fingerprint"))
     prints = materialize(prints.distinct())
     distinct = materialize(prints.select("fingerprint").distinct())
-    segments = segment_count(distinct.count(), settings.max_distance)
-    linked = connected_components(close_fingerprints(distinct, settings, segments))
+    count = distinct.count()
+    segments = segment_count(count, settings.max_distance)
+    # A fingerprint is tiny but enters many buckets, so splitting by bytes gives too few tasks.
+    entries = count * math.comb(segments, settings.max_distance)
+    dealt = distinct.repartition(entries // _BUCKET_ENTRIES_PER_TASK + 1, "fingerprint")
+    linked = connected_components(close_fingerprints(dealt, settings, segments))
     placed = skew_join(prints, linked.toDF("fingerprint", "component"), ["fingerprint"], "left")
     placed = placed.withColumn("component", F.coalesce("component", "fingerprint"))
     firsts = placed.groupBy("component").agg(F.min("key").alias("first"))
