@@ -43,7 +43,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `shard` and `slot` to every row, in stored order, so that each shard holds the mix."""
+    # File numbers get a sixth digit at 100,000, so longer names come later.
     stored_order = F.struct(
+        F.length(F.input_file_name()).alias("name_length"),
         F.input_file_name().alias("file"),
         F.input_file_block_start().alias("split"),
         F.monotonically_increasing_id().alias("row"),
