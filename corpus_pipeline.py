@@ -38,7 +38,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources, null too, by the square roots of their sizes. The surplus goes."""
-    return mixing.mix_sources(docs, mixing.tempered_weights(docs), MIX)
+    return mixing.mix_sources(docs, mixing.tempered_weights(docs, with_unrounded=True), MIX)
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

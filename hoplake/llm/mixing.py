@@ -35,6 +35,9 @@ class Pfair:
     The mix ends at the first slot that its source cannot fill. But sources with up to
     `max_idle_share` of the weight in all may run out before that and leave their slots empty, so
     that one tiny source does not cut the mix short.
+
+    If any idling is allowed, strays play no part in that, however many they are. A stray is a
+    source whose share of the weight or of the documents comes to less than one slot per period.
     """
 
     block_size: int = 1
@@ -46,18 +49,22 @@ class Pfair:
             raise ValueError("a block needs a document, and the idle share must be 0 to below 1")
 
 
-def tempered_weights(docs: DataFrame, temperature: float = 2.0, total: int = 1000) -> DataFrame:
+def tempered_weights(
+    docs: DataFrame, temperature: float = 2.0, total: int = 1000, with_unrounded: bool = False
+) -> DataFrame:
     """A `weight` of at least 1 per `source`, going by its documents to the power 1 / temperature.
 
     A temperature above 1 tames a dominant source. The weights add up to about `total`, or more if
     the largest would get under a tenth of that, so that many sources do not all round to 1.
+    `with_unrounded` adds each weight as it was before rounding, in the column `unrounded`.
     """
     sources = docs.groupBy("source").agg(F.pow(F.count("*"), 1 / temperature).alias("mass"))
     sources = materialize(sources)
     whole = sources.agg(F.least(F.sum("mass"), 10 * F.max("mass"))).first()[0]
-    share = F.col("mass") / F.lit(whole)
-    weight = F.greatest(F.round(total * share), F.lit(1)).cast("long")
-    return sources.select("source", weight.alias("weight"))
+    unrounded = total * (F.col("mass") / F.lit(whole))
+    weight = F.greatest(F.round(unrounded), F.lit(1)).cast("long")
+    weights = sources.select("source", weight.alias("weight"), unrounded.alias("unrounded"))
+    return weights if with_unrounded else weights.drop("unrounded")
 
 
 def schedule_sources(docs: DataFrame, weights: DataFrame, settings: Pfair = Pfair()) -> DataFrame:
@@ -66,7 +73,8 @@ def schedule_sources(docs: DataFrame, weights: DataFrame, settings: Pfair = Pfai
     `weights` gives any number of sources a whole-number `weight` each; the different weights add up
     to at most `MAX_TURNS`. Equal deadlines are served by name, with sources of equal weight taking
     the place of their last. In order of `position`, the `selected` documents are the mix. Those
-    beyond its end keep their slots but are not selected.
+    beyond its end keep their slots but are not selected. If `weights` has a column `unrounded`,
+    the end is decided by those weights.
 
     Null is a source like any other. Documents of a source without a positive weight have no slot.
     Weights of sources without documents are ignored, and repeated weights add up. Every repeat of a
@@ -96,9 +104,7 @@ def _schedule(docs: DataFrame, weights: DataFrame, settings: Pfair) -> DataFrame
         return skew_join(blocks, turns, ["source", "turn"], "left").withColumn("slot", slot)
 
     unfilled = with_slot(sources.withColumn("block", _div(F.col("count"), F.lit(block_size))))
-    idle = totals_before(unfilled, [], ["slot"], idle=F.col("weight"))
-    too_idle = idle.where(F.col("idle") + F.col("weight") > settings.max_idle_share * period)
-    end = too_idle.agg(F.min("slot")).first()[0]
+    end = _end_of_mix(materialize(unfilled), settings.max_idle_share)
 
     ranked = totals_before(rows, ["source"], ["draw", "key", "repeat"], rank=F.lit(1))
     ranked = skew_join(ranked, broadcast_if_small(sources, _MAX_BROADCAST_ROWS), ["source"], "left")
@@ -110,14 +116,29 @@ def _schedule(docs: DataFrame, weights: DataFrame, settings: Pfair) -> DataFrame
         _deadline(block, weight, period).alias("deadline"),
         slot,
         (slot * block_size + F.col("rank") % block_size).alias("position"),
-        F.coalesce(slot < F.lit(end), F.lit(False)).alias("selected"),
+        F.coalesce(slot < F.lit(end), slot.isNotNull()).alias("selected"),
     )
 
 
+def _end_of_mix(unfilled: DataFrame, max_idle_share: float) -> int | None:
+    """Where the mix ends, given the first `slot` that each source cannot fill. None if nowhere."""
+    unrounded = F.col("unrounded")
+    if max_idle_share:
+        slots, documents = unfilled.agg(F.sum(unrounded), F.sum("count")).first()
+        by_documents = F.col("count") * F.lit(slots) / F.lit(documents)
+        unfilled = unfilled.where(F.least(unrounded, by_documents) >= 1)
+    allowance = max_idle_share * unfilled.agg(F.zeroifnull(F.sum(unrounded))).first()[0]
+    idle = totals_before(unfilled, [], ["slot"], idle=unrounded)
+    return idle.where(F.col("idle") + unrounded > allowance).agg(F.min("slot")).first()[0]
+
+
 def _weighted_sources(rows: DataFrame, weights: DataFrame) -> DataFrame:
     if dict(weights.dtypes)["weight"] not in ("tinyint", "smallint", "int", "bigint"):
         raise ValueError("weights must be whole numbers, such as parts per thousand")
-    totals = weights.groupBy("source").agg(F.sum("weight").alias("weight"))
+    unrounded = F.sum("unrounded" if "unrounded" in weights.columns else "weight")
+    totals = weights.groupBy("source").agg(
+        F.sum("weight").alias("weight"), unrounded.cast("double").alias("unrounded")
+    )
     sources = skew_join(rows.groupBy("source").count(), totals, ["source"])
     return materialize(sources.where(F.col("weight") > 0))
 

@@ -96,7 +96,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's slot in a mix that weighs each source by the square root of its size."""
     docs = load(spark, data_dir, "documents").select("doc_id", "source")
-    return mixing.schedule_sources(docs, mixing.tempered_weights(docs), MIX)
+    return mixing.schedule_sources(docs, mixing.tempered_weights(docs, with_unrounded=True), MIX)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from math import ceil, floor
 
 import pytest
 
+import corpus_pipeline
 from hoplake.llm.mixing import Pfair, mix_sources, schedule_sources, tempered_weights
 from tests.llm.support import corpus, in_order
 
@@ -81,6 +82,22 @@ def test_a_tiny_source_need_not_end_the_mix(spark):
     assert lengths == [19, 91]
 
 
+@pytest.mark.parametrize("strays", [50, 2000])
+def test_sources_of_one_document_do_not_cut_a_large_corpus_short(spark, strays):
+    # By themselves the two mix 2 to 1, until "small" runs out.
+    counts = {"large": 40_000, "small": 10_000, **{f"stray {n}": 1 for n in range(strays)}}
+    mix = corpus_pipeline.mix_sources(spark, sources(spark, counts), "")
+    kept = dict(mix.groupBy("source").count().collect())
+    assert kept == {**counts, "large": pytest.approx(20_000, rel=0.01)}
+
+
+def test_the_idle_share_is_reckoned_from_unrounded_weights(spark):
+    # "c" has 7.7% of the mass, but 10% of the rounded weights.
+    docs = sources(spark, {"a": 100, "b": 100, "c": 16})
+    weights = tempered_weights(docs, temperature=1.025, total=20, with_unrounded=True)
+    assert mix_sources(docs, weights, Pfair(max_idle_share=0.09)).count() == 216
+
+
 def test_weights_are_tempered_whole_numbers(spark):
     docs = sources(spark, {"a": 90, "b": 10})
     assert dict(tempered_weights(docs, total=100).collect()) == {"a": 75, "b": 25}
