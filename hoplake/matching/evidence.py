@@ -25,6 +25,7 @@ _LOCAL = ("name", "address")
 _IDENTIFYING = EVIDENCE[:-1]
 # Points a quarter of a cell apart share a cell in one of four grids shifted along the diagonal.
 _GRIDS = 4
+_SLICE_SIZE = 250
 
 
 class Level(IntEnum):
@@ -87,6 +88,11 @@ def profiles_of(listings: DataFrame) -> DataFrame:
     return materialize(with_owners.join(_rarest(profiles), "id", "left"))
 
 
+def block_keys() -> list[Column]:
+    """A profile's blocks: a key for each of its values and for its cell in each grid, or null."""
+    return [*map(_value_hash, _IDENTIFYING), *map(_cell, range(_GRIDS))]
+
+
 def candidate_pairs(profiles: DataFrame) -> DataFrame:
     """Ids `a` < `b` that share a value or a spot and are neighbours by some other evidence.
 
@@ -121,6 +127,70 @@ def compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     for side in "ab":
         whole = profiles.select(F.col("id").alias(side), F.struct("*").alias(f"of_{side}"))
         pairs = pairs.join(whole, side)
+    return _compare_profiles(pairs)
+
+
+def compare_unconnected(profiles: DataFrame, components: DataFrame) -> DataFrame:
+    """`compare` for every pair that shares a value or a spot but not a component, once each.
+
+    `components` gives a `component` to each `node` that is linked already. The listings in a
+    block's commonest component are settled: they meet only the others, so a connected crowd costs
+    linear time. Blocks are cut into slices, and pairs are made only within a tile of two slices.
+    """
+    component, settled = F.col("component"), F.col("settled")
+    blocks = block_keys()
+    labelled = materialize(
+        profiles.join(components.withColumnRenamed("node", "id"), "id", "left").withColumns(
+            {"component": F.coalesce(component, "id"), "blocks": F.array(*blocks)}
+        )
+    )
+    members = labelled.select(
+        "id", component, F.struct("*").alias("of"), F.posexplode("blocks").alias("kind", "block")
+    ).where(F.isnotnull("block"))
+    mixed_blocks = materialize(
+        members.groupBy("kind", "block", component)
+        .count()
+        .groupBy("kind", "block")
+        .agg(F.sum("count").alias("size"), F.max(F.struct("count", component)).alias("home"))
+        .where(F.col("size") > F.col("home.count"))
+    )
+    members = materialize(
+        skew_join(members, mixed_blocks, ["kind", "block"]).withColumns(
+            {
+                "settled": component == F.col("home.component"),
+                "slices_a": F.ceil((F.col("size") - F.col("home.count")) / _SLICE_SIZE),
+                "slices_b": F.ceil(F.col("size") / _SLICE_SIZE),
+            }
+        )
+    )
+    tile = ["kind", "block", "slice_a", "slice_b"]
+    # A fixed number, or Spark would merge the tiles into few tasks for having few bytes.
+    tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(some: DataFrame, side: str, other: str) -> DataFrame:
+        return some.select(
+            "kind",
+            "block",
+            F.pmod(F.xxhash64("id"), f"slices_{side}").alias(f"slice_{side}"),
+            F.explode(F.sequence(F.lit(0), F.col(f"slices_{other}") - 1)).alias(f"slice_{other}"),
+            F.col("id").alias(side),
+            F.col("of").alias(f"of_{side}"),
+            settled.alias(f"settled_{side}"),
+        ).repartition(tasks, *tile)
+
+    a, b = F.col("of_a"), F.col("of_b")
+    first_shared = F.coalesce(
+        *(F.when(a["blocks"][kind] == b["blocks"][kind], kind) for kind in range(len(blocks)))
+    )
+    return _compare_profiles(
+        dealt(members.where(~settled), "a", "b")
+        .join(dealt(members, "b", "a").hint("merge"), tile)
+        .where(F.col("settled_b") | (F.col("a") < F.col("b")))
+        .where((a["component"] != b["component"]) & (F.col("kind") == first_shared))
+    )
+
+
+def _compare_profiles(pairs: DataFrame) -> DataFrame:
     a, b = F.col("of_a"), F.col("of_b")
     km = great_circle_km(*(side["position"][axis] for side in (a, b) for axis in POINT))
 

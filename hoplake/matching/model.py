@@ -14,8 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.functions.logic import any_of, constant_array
-from hoplake.matching.evidence import EVIDENCE, Level, candidate_pairs, compare, profiles_of
-from hoplake.operators.components import label_clusters
+from hoplake.matching.evidence import (
+    EVIDENCE,
+    Level,
+    candidate_pairs,
+    compare,
+    compare_unconnected,
+    profiles_of,
+)
+from hoplake.operators.components import connected_components, label_clusters
 from hoplake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -83,13 +90,29 @@ def fit(compared: DataFrame) -> MatchModel:
     return model
 
 
+def looks_alike() -> Column:
+    """Whether a pair with these `levels` is one that the model is about."""
+    return any_of(F.col("levels")[EVIDENCE.index(kind)] > 0 for kind in _OWN)
+
+
 def learn_and_match(listings: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Per `id`: the `brewery_id` it belongs to, its smallest id, and that brewery's `listings`."""
+    """Per `id`: the `brewery_id` it belongs to, its smallest id, and that brewery's `listings`.
+
+    The model is fitted on sorted neighbours, which also connect most doubles. The breweries are
+    those that scoring all pairs with a shared value or spot would give.
+    """
     profiles = profiles_of(listings)
     compared = materialize(compare(candidate_pairs(profiles), profiles))
-    compared = compared.where(any_of(F.col("levels")[EVIDENCE.index(kind)] > 0 for kind in _OWN))
-    model = fit(compared)
+    model = fit(compared.where(looks_alike()))
     log.info("Match weights by level: %s", dict(zip(EVIDENCE, model.weights().round(1).tolist())))
-    links = compared.where(model.probability() >= threshold).select("a", "b")
+    components = materialize(connected_components(_links(compared, model, threshold)))
+    further = _links(compare_unconnected(profiles, components), model, threshold)
+    links = components.toDF("a", "b").union(further)
     clusters = label_clusters(listings.select("id", F.col("id").alias("node")), links)
     return clusters.toDF("id", "brewery_id", "listings")
+
+
+def _links(compared: DataFrame, model: MatchModel, threshold: float) -> DataFrame:
+    # Spark cannot push the filter through a generator, where it would redo the levels for each use.
+    once = compared.select("a", "b", F.inline(F.array(F.struct("levels", "owners"))))
+    return once.where(looks_alike() & (model.probability() >= threshold)).select("a", "b")

@@ -5,11 +5,12 @@ import random
 
 from pyspark.sql import functions as F
 
-from hoplake.matching.evidence import listings_of
+from hoplake.matching.evidence import block_keys, candidate_pairs, compare, listings_of, profiles_of
 from hoplake.matching.merge import merge_listings
-from hoplake.matching.model import learn_and_match
+from hoplake.matching.model import fit, learn_and_match, looks_alike
 from hoplake.matching.queries import listing_crosswalk, listing_match_model
 from hoplake.matching.rules import id_pairs
+from hoplake.operators.components import label_clusters
 from hoplake.session import overridden
 from hoplake.sources.scratch import materialize
 from tests.awkward import awkward_tables
@@ -105,6 +106,30 @@ def test_crowds_near_misses_and_namesakes(spark, tmp_path):
     assert not wrong
 
 
+def test_breweries_are_those_of_scoring_all_pairs_of_a_block(spark, monkeypatch):
+    monkeypatch.setattr("hoplake.matching.evidence._SLICE_SIZE", 2, raising=False)
+    # In both blocks, strangers sort between the doubles by name and by rarest word.
+    by_phone = enumerate(["Copperkettle", "Kopperkettle", "Dunmore"])
+    by_spot = enumerate(["Barleyhouse", "Varleyhouse", "Foxglove", "Hillside", "Oakwood"])
+    records = [
+        *listings_of_known_breweries(),
+        *(record(f"phone.{n}", name=it, phone="5551234567") for n, it in by_phone),
+        *(record(f"spot.{n}", name=it, latitude=f"9.0000{n}", longitude="9") for n, it in by_spot),
+    ]
+    listings = materialize(listings_of(frame(spark, "brewery_records", records)))
+    found = dict(learn_and_match(listings).select("id", "brewery_id").collect())
+    assert (found["phone.1"], found["spot.1"]) == ("phone.0", "spot.0")
+
+    profiles = profiles_of(listings)
+    model = fit(materialize(compare(candidate_pairs(profiles), profiles)).where(looks_alike()))
+    members = materialize(profiles.select("id", F.explode(F.array(*block_keys()))))
+    pairs = members.toDF("a", "block").join(members.toDF("b", "block"), "block").where("a < b")
+    links = materialize(compare(pairs.select("a", "b").distinct(), profiles))
+    links = links.where(looks_alike() & (model.probability() >= 0.5)).select("a", "b")
+    clusters = label_clusters(listings.selectExpr("id", "id node"), links)
+    assert found == dict(clusters.select("id", "cluster_id").collect())
+
+
 def test_the_pairs_of_a_common_name_are_made_once_and_evenly(spark):
     members = spark.range(3000).select(F.lit("name").alias("item"), "id")
     sizes = members.groupBy("item").agg(F.count("*").alias("ids"))
