@@ -19,12 +19,17 @@ from hoplake.sources.scratch import materialize
 class LineLimits:
     """A line goes if it is in over `max_documents` documents and over `max_share` of its host's.
 
+    A long line, of at least `long_line_chars` letters and numbers, also goes if it is in over
+    `max_long_line_documents` documents, however large its host is.
+
     A document is depleted if it keeps under `min_kept_share` of its letters and numbers, or none.
     """
 
     max_documents: int = 5
     max_share: float = 0.001
     min_kept_share: float = 0.3
+    long_line_chars: int = 20
+    max_long_line_documents: int = 100
 
 
 def remove_frequent_lines(
@@ -83,12 +88,19 @@ def _line_digests() -> Column:
 
 
 def _frequent_lines(profiles: DataFrame, limits: LineLimits) -> DataFrame:
+    def distinct(long: bool) -> Column:
+        chosen = F.filter("lines", lambda line: (line["chars"] >= limits.long_line_chars) == long)
+        hashes, is_long = F.array_distinct(chosen["hash"]), F.lit(long).alias("is_long")
+        return F.transform(hashes, lambda hashed: F.struct(hashed.alias("hash"), is_long))
+
+    documents = F.col("documents")
+    over_ceiling = F.col("is_long") & (documents > limits.max_long_line_documents)
     repeated = (
-        profiles.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
-        .groupBy("host", "hash")
+        profiles.select("host", F.inline(F.concat(distinct(long=True), distinct(long=False))))
+        .groupBy("host", "hash", "is_long")
         .agg(F.count("*").alias("documents"))
-        .where(F.col("documents") > limits.max_documents)
+        .where(over_ceiling | (documents > limits.max_documents))
     )
     with_totals = skew_join(repeated, profiles.groupBy("host").count(), ["host"])
-    frequent = with_totals.where(F.col("documents") > limits.max_share * F.col("count"))
+    frequent = with_totals.where(over_ceiling | (documents > limits.max_share * F.col("count")))
     return materialize(frequent.select("host", "hash"))

@@ -31,8 +31,9 @@ judged_lines AS (
     SELECT
         doc_id,
         length(bare) AS chars,
-        count(DISTINCT doc_id) OVER (PARTITION BY source, bare)
-            <= greatest(5, 0.001 * source_documents) AS stays
+        count(DISTINCT doc_id) OVER (PARTITION BY source, bare) AS line_documents,
+        line_documents <= greatest(5, 0.001 * source_documents)
+            AND (chars < 20 OR line_documents <= 100) AS stays
     FROM (
         SELECT doc_id, source, source_documents, regexp_replace(
             regexp_replace(lower(unnest(lines)), '[^\p{L}\p{M}\p{N}]+', '', 'g'), '\p{N}+', '0', 'g'

@@ -42,3 +42,18 @@ def test_a_large_host_may_repeat_a_line_more_often(spark):
     docs = corpus(spark, texts, site=["small"] * 3 + ["large"] * 30)
     cleaned = remove_frequent_lines(docs, "site", LineLimits(max_documents=2, max_share=0.1))
     assert [row.doc_id for row in in_order(cleaned.where("depleted"))] == [0, 1, 2]
+
+
+def test_long_boilerplate_goes_from_a_hot_host_as_from_a_small_one(spark):
+    # These lines are made up for the test. Each is in under 0.1% of the hot host's documents.
+    footer, short = "All rights reserved by the owner", "Thanks"
+    at_limit = "A saying that is often quoted"
+    repeated = [footer] * 101 + [short] * 101 + [f"{at_limit}\n{at_limit}"] * 100
+    hot = repeated + [None] * 110_000
+    docs = corpus(spark, repeated + hot, site=["small"] * len(repeated) + ["hot"] * len(hot))
+    cleaned = remove_frequent_lines(docs.withColumn("before", docs.text), "site")
+    depleted = cleaned.where("depleted AND before IS NOT NULL").groupBy("site", "before").count()
+    assert {tuple(row) for row in depleted.collect()} == {
+        ("hot", footer, 101),
+        *(("small", text, repeated.count(text)) for text in set(repeated)),
+    }
