@@ -5,19 +5,30 @@ so that a word seen only a few times says next to nothing. A feature then treats
 was never seen with, so the model needs rows only for the pairs of feature and type that occur.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.functions.text import empty_to_null, lower_trimmed, words
-from hoplake.models.folds import counts_outside_fold, fold_of
+from hoplake.models.folds import FOLDS, counts_outside_fold, fold_of
 from hoplake.operators.joins import skew_join
-from hoplake.sources.scratch import materialize
+from hoplake.sources.scratch import materialize_bulky
 
 # How many imaginary listings of the usual mix of types each feature starts with.
 _SMOOTHING = 30.0
 # Every listing has this feature. It puts the commonest type forward and says nothing else.
 _EVERY_LISTING = ""
 _DETAILS = ("address_1", "phone", "website_url", "latitude")
+# How much of the model every task holds at most. The rest reaches its listings through a join.
+_BROADCAST_FEATURES = 10_000
+_BROADCAST_WEIGHTS = 200_000
+# How many scores, one per listing and type, a task works on at a time.
+_SCORES_AT_ONCE = 200_000
+_PREDICTIONS = "id string, known_type string, predicted_type string, confidence double"
 
 
 def predict_types(records: DataFrame) -> DataFrame:
@@ -26,22 +37,22 @@ def predict_types(records: DataFrame) -> DataFrame:
     No row of an id takes part in training the model that scores it, so a confident prediction
     that differs from the known type is a reason to question the listing.
     """
-    listings = materialize(_listings(records))
+    listings = materialize_bulky(_listings(records))
     features = listings.select("id", "known_type", "fold", F.explode("features").alias("feature"))
-    weights = materialize(_weights(features.where(F.isnotnull("known_type"))))
-    score, best = F.col("score"), F.col("best")
-    scored = (
-        skew_join(features, weights, ["feature", "fold"], "left")
-        .groupBy("id", "known_type", "type", "prior")
-        .agg((F.log("prior") + F.sum("lift")).alias("score"))
-        .withColumn("best", F.max(score).over(Window.partitionBy("id")))
+    weights = materialize_bulky(_weights(features.where(F.isnotnull("known_type"))))
+    # A common feature is seen with nearly all types. Joining it would shuffle a row for each
+    # listing and type, so its weights go to the tasks instead.
+    common = F.broadcast(_common_features(weights))
+    shared = records.sparkSession.sparkContext.broadcast(
+        weights.join(common, "feature", "left_semi").toArrow()
     )
-    # The types that none of the listing's features speaks for keep their priors as their odds.
-    unmentioned = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-F.max(best))
-    rank = F.when(score.isNotNull(), F.struct(-F.round(score, 9), "type"))
-    return scored.groupBy("id", "known_type").agg(
-        F.min_by("type", rank).alias("predicted_type"),
-        (1 / (F.sum(F.exp(score - best)) + unmentioned)).alias("confidence"),
+    rare = (
+        skew_join(features.join(common, "feature", "left_anti"), weights, ["feature", "fold"])
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("type", "prior", "lift")).alias("rare"))
+    )
+    return listings.join(rare, "id", "left").mapInArrow(
+        lambda batches: _predict(batches, shared.value), _PREDICTIONS
     )
 
 
@@ -69,16 +80,16 @@ def _listings(records: DataFrame) -> DataFrame:
 
 
 def _weights(examples: DataFrame) -> DataFrame:
-    """Per `feature`, `fold` and `type`: the type's `prior` and the `lift` of its log-odds."""
+    """Per `feature`, `fold` and `type`: its `count`, `prior` and the `lift` of its log-odds."""
     examples = examples.withColumns({"type": F.col("known_type"), "count": F.lit(1)})
-    counts = materialize(counts_outside_fold(examples, ["feature", "type"]))
+    counts = materialize_bulky(counts_outside_fold(examples, ["feature", "type"]))
     is_prior, count = F.col("feature") == _EVERY_LISTING, F.col("count")
     folds = (
         counts.where(is_prior)
         .groupBy("fold")
         .agg(F.sum(count).alias("total"), F.min_by("type", F.struct(-count, "type")).alias("top"))
     )
-    priors = (
+    priors = materialize_bulky(
         counts.where(is_prior)
         .join(F.broadcast(folds), "fold")
         .select("fold", "type", "top", (count / F.col("total")).alias("prior"))
@@ -87,5 +98,75 @@ def _weights(examples: DataFrame) -> DataFrame:
     return (
         skew_join(counts, priors, ["fold", "type"])
         .where(~is_prior | (F.col("type") == F.col("top")))
-        .select("feature", "fold", "type", "prior", lift.alias("lift"))
+        .select("feature", "fold", "type", count, "prior", lift.alias("lift"))
     )
+
+
+def _common_features(weights: DataFrame) -> DataFrame:
+    """The most used features, as many as can be broadcast with all their weights."""
+    most_used = (
+        weights.groupBy("feature")
+        .agg(F.sum("count").alias("uses"), F.count("*").alias("weights"))
+        .orderBy(F.desc("uses"), "feature")
+        .limit(_BROADCAST_FEATURES)
+        .toArrow()
+    )
+    fits = pc.less_equal(pc.cumulative_sum(most_used["weights"]), _BROADCAST_WEIGHTS)
+    return weights.sparkSession.createDataFrame(most_used.filter(fits).select(["feature"]))
+
+
+def _predict(batches: Iterator[pa.RecordBatch], common: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Score listings by the `common` weights of their `features` and by their own `rare` ones."""
+    vocabulary = pc.unique(common["feature"])
+    slots = _positions(common["feature"], vocabulary) * FOLDS + common["fold"].to_numpy()
+    common = common.take(np.argsort(slots)).select(["type", "prior", "lift"])
+    slot_sizes = np.bincount(slots, minlength=(len(vocabulary) + 1) * FOLDS)
+    slot_ends = np.cumsum(slot_sizes)
+
+    for batch in batches:
+        rare = pa.Table.from_struct_array(batch["rare"].flatten()).cast(common.schema)
+        weights = pa.concat_tables([common, rare])
+        types = pc.unique(weights["type"]).sort()
+        columns = _positions(weights["type"], types)
+        priors, lifts = weights["prior"].to_numpy(), weights["lift"].to_numpy()
+        step, next_rare = _SCORES_AT_ONCE // (len(types) + 1) + 1, len(common)
+        for start in range(0, len(batch), step):
+            some = batch.slice(start, step)
+            holders, rare_holders = (
+                pc.list_parent_indices(some[name]).to_numpy() for name in ("features", "rare")
+            )
+            slots = _positions(some["features"].flatten(), vocabulary) * FOLDS
+            slots += some["fold"].to_numpy()[holders]
+            sizes = slot_sizes[slots]
+            used = np.repeat(slot_ends[slots] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+            used = np.append(used, next_rare + np.arange(len(rare_holders)))
+            next_rare += len(rare_holders)
+            cells = np.append(np.repeat(holders, sizes), rare_holders), columns[used]
+            best = _best_types(len(some), types, cells, priors[used], lifts[used])
+            names = ["id", "known_type", "predicted_type", "confidence"]
+            yield pa.record_batch([some["id"], some["known_type"], *best], names)
+
+
+def _best_types(
+    listings: int, types: pa.Array, cells: tuple, priors: np.ndarray, lifts: np.ndarray
+) -> tuple[pa.Array, pa.Array]:
+    """Each listing's likeliest type and its probability, both null if it has no weights.
+
+    `cells` holds the listing and the type that each prior and lift belongs to.
+    """
+    prior, score = np.zeros((2, listings, max(len(types), 1)))
+    prior[cells] = priors
+    np.add.at(score, cells, lifts)
+    score += np.log(prior, where=prior > 0, out=np.full_like(prior, -np.inf))
+    unscored = ~prior.any(axis=1)
+    best = np.where(unscored, 0, score.max(axis=1))
+    # The types that none of the listing's features speaks for keep their priors as their odds.
+    unmentioned = np.maximum(1 - prior.sum(axis=1), 0) * np.exp(-best)
+    confidence = 1 / (np.exp(score - best[:, None]).sum(axis=1) + unmentioned)
+    chosen = pa.array(score.round(9).argmax(axis=1), mask=unscored)
+    return types.take(chosen), pa.array(confidence, mask=unscored)
+
+
+def _positions(values: pa.Array | pa.ChunkedArray, known: pa.Array) -> np.ndarray:
+    """Where each value stands in `known`, or the place after the last if it is not there."""
+    return pc.index_in(values, known).fill_null(len(known)).to_numpy()

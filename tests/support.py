@@ -2,8 +2,9 @@
 
 import io
 import itertools
+import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -74,6 +75,33 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def bytes_moved(spark: SparkSession, folder: Path, job: Callable[[], DataFrame]) -> int:
+    """What a job shuffles, spills and writes, by an event log that is kept in a new `folder`."""
+    folder.mkdir()
+    context, java = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    log = java.org.apache.spark.scheduler.EventLoggingListener(
+        "job", java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        job().write.format("noop").mode("overwrite").save()
+        context.listenerBus().waitUntilEmpty(120_000)
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    lines = (line for path in folder.rglob("events_*") for line in path.read_bytes().splitlines())
+    return sum(
+        task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        + task["Disk Bytes Spilled"]
+        + task["Output Metrics"]["Bytes Written"]
+        for line in lines
+        if (task := json.loads(line).get("Task Metrics"))
+    )
+
+
 @contextmanager
 def stopping_after(
     owner: type, method: str, calls: int, surfaces_as: type[Exception] = RuntimeError

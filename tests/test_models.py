@@ -1,5 +1,7 @@
 """Held-out accuracy, freedom from leaks, and behaviour on next to no data."""
 
+import math
+from collections import Counter
 from datetime import datetime
 
 import numpy as np
@@ -8,11 +10,12 @@ import pytest
 from hoplake.geo.sites import sites
 from hoplake.models import failure_risk, queries, run_duration
 from hoplake.models.brewery_type import predict_types
+from hoplake.models.folds import fold_of
 from hoplake.models.states import predict_states
 from hoplake.models.territories import assign_territories
 from hoplake.sources.tables import load
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, at, frame, record, write_tables
+from tests.support import assert_same_rows, at, bytes_moved, frame, record, write_tables
 
 AWKWARD = awkward_tables(seed=6)
 
@@ -35,6 +38,47 @@ def test_any_number_of_types_is_learned_from_rare_words(spark):
     assert (result.known_type == result.predicted_type).mean() > 0.95
 
 
+def test_more_types_do_not_multiply_the_data_that_is_moved(spark, tmp_path):
+    def moved(types):
+        rows = [record(str(n), name="Ales", brewery_type=f"t{n % types}") for n in range(20_000)]
+        records = frame(spark, "brewery_records", rows)
+        return bytes_moved(spark, tmp_path / str(types), lambda: predict_types(records))
+
+    assert moved(40) < 2 * moved(2)
+
+
+@pytest.mark.parametrize("broadcast_weights", [0, 70, 10_000])
+def test_types_are_those_of_naive_bayes_however_much_is_broadcast(
+    spark, monkeypatch, broadcast_weights
+):
+    monkeypatch.setattr("hoplake.models.brewery_type._BROADCAST_WEIGHTS", broadcast_weights)
+    rows = [
+        record(str(n), name=f"a{n % 7} b{n % 31} c{n}", brewery_type=f"t{n % 7 * n % 4}")
+        for n in range(150)
+    ]
+    records = frame(spark, "brewery_records", rows)
+    folds = dict(records.select("id", fold_of("id")).collect())
+    features = {row["id"]: {*row["name"].split(), "country", "details"} for row in rows}
+
+    def expected(row):
+        others = [other for other in rows if folds[other["id"]] != folds[row["id"]]]
+        seen = Counter((it, one["brewery_type"]) for one in others for it in features[one["id"]])
+        odds = {}
+        for kind, count in sorted(Counter(other["brewery_type"] for other in others).items()):
+            prior = count / len(others)
+            lifts = (1 + seen[it, kind] / (30 * prior) for it in features[row["id"]])
+            odds[kind] = prior * math.prod(lifts)
+        best = max(odds, key=odds.get)
+        return row["id"], row["brewery_type"], best, odds[best] / sum(odds.values())
+
+    assert_same_rows(predict_types(records), map(expected, rows))
+
+
+def test_no_type_is_predicted_without_labels(spark):
+    records = frame(spark, "brewery_records", [record("a", name="Ales", brewery_type="")])
+    assert_same_rows(predict_types(records), [("a", None, None, None)])
+
+
 def test_every_awkward_id_gets_a_type_that_ignores_its_own_label(spark):
     def predict(own_type):
         own_rows = [record("own", name="Unique Words", brewery_type=own_type)] * 50
