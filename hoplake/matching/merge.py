@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hoplake.functions.logic import null_count
 from hoplake.functions.text import phone_digits, website_host
 from hoplake.geo.sites import POINT
+from hoplake.operators.joins import split_by_filter
 from hoplake.sources.scratch import materialize
 
 _MERGED_TOGETHER = (
@@ -34,16 +35,18 @@ def merge_listings(listings: DataFrame, matches: DataFrame) -> DataFrame:
 
     fields = [name for group in _MERGED_TOGETHER for name in group]
     doubles = materialize(matches.where(F.col("listings") > 1))
-    single = cleaned.join(doubles, "id", "left_anti").select("id", F.lit(1), *fields)
+    suspects, cleared = split_by_filter(cleaned, doubles, ["id"])
+    checked = suspects.join(doubles, "id", "left")
+    single = cleared.unionByName(checked.where(F.isnull("listings")).select(*cleared.columns))
     best = [
         F.min_by(F.struct(*group), F.struct(F.isnull(group[0]), "gaps", "id")).alias(group[0])
         for group in _MERGED_TOGETHER
     ]
     return (
-        cleaned.join(doubles, "id")
+        checked.where(F.isnotnull("listings"))
         .withColumn("gaps", null_count(fields))
         .groupBy("brewery_id", "listings")
         .agg(*best)
         .select("brewery_id", "listings", *(f"{lead}.*" for lead, *_ in _MERGED_TOGETHER))
-        .union(single)
+        .union(single.select("id", F.lit(1), *fields))
     )

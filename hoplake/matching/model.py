@@ -7,6 +7,7 @@ evidence counts for nothing. An agreement is discounted by the number of breweri
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,22 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.functions.logic import any_of, constant_array
-from hoplake.matching.evidence import (
-    EVIDENCE,
-    Level,
-    candidate_pairs,
-    compare,
-    compare_unconnected,
-    profiles_of,
-)
+from hoplake.matching.blocks import blocks_of, compare_neighbours, compare_unconnected
+from hoplake.matching.evidence import EVIDENCE, Level, highest_levels, profiles_of
 from hoplake.operators.components import connected_components, label_clusters
-from hoplake.sources.scratch import materialize
+from hoplake.operators.joins import split_by_filter
+from hoplake.sources.scratch import materialize_bulky
 
 log = logging.getLogger(__name__)
 
 # The model is about look-alikes, which agree on one of these. Mere neighbours would swamp them.
 _OWN = ("name", "address", "phone", "website")
 _FITTING_STEPS = 100
+_ROUNDING = 1e-9
 # The fit starts from beliefs that count as some pairs plus a part of the real ones. Without them
 # its two classes would drift, for example to "same building" and "different building".
 _PRIOR_PAIRS = 100
@@ -69,6 +66,16 @@ class MatchModel:
             log_odds += F.least(weight, discounted)
         return 1 / (1 + F.exp(-log_odds))
 
+    def may_reach(self, threshold: float, highest: Sequence[Column]) -> Column:
+        """False only if no pair with these `highest_levels` has a `probability` of `threshold`."""
+        best = np.maximum.accumulate(self.weights(), axis=1)
+        best[:, Level.EQUAL] = best[:, Level.EQUAL].clip(min=0)
+        log_odds = F.lit(self.prior_log_odds())
+        for level, by_level in zip(highest, best.tolist()):
+            log_odds += F.coalesce(F.get(constant_array(by_level, "double"), level), F.lit(0.0))
+        least = min(threshold, 1) - _ROUNDING
+        return log_odds >= (float(np.log(least / (1 - least))) if least > 0 else -np.inf)
+
 
 def fit(compared: DataFrame) -> MatchModel:
     """Expectation maximisation over all compared pairs, counted by their pattern of levels.
@@ -90,9 +97,10 @@ def fit(compared: DataFrame) -> MatchModel:
     return model
 
 
-def looks_alike() -> Column:
-    """Whether a pair with these `levels` is one that the model is about."""
-    return any_of(F.col("levels")[EVIDENCE.index(kind)] > 0 for kind in _OWN)
+def looks_alike(levels: Sequence[Column] | None = None) -> Column:
+    """Whether a pair with these `levels`, by default its column, is one that the model is about."""
+    levels = levels or F.col("levels")
+    return any_of(levels[EVIDENCE.index(kind)] > 0 for kind in _OWN)
 
 
 def learn_and_match(listings: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -102,17 +110,26 @@ def learn_and_match(listings: DataFrame, threshold: float = 0.5) -> DataFrame:
     those that scoring all pairs with a shared value or spot would give.
     """
     profiles = profiles_of(listings)
-    compared = materialize(compare(candidate_pairs(profiles), profiles))
-    model = fit(compared.where(looks_alike()))
+    blocks, highest = blocks_of(profiles), highest_levels()
+    neighbours = compare_neighbours(blocks, looks_alike(highest))
+    compared = materialize_bulky(_look_alikes(neighbours).distinct())
+    model = fit(compared)
     log.info("Match weights by level: %s", dict(zip(EVIDENCE, model.weights().round(1).tolist())))
-    components = materialize(connected_components(_links(compared, model, threshold)))
-    further = _links(compare_unconnected(profiles, components), model, threshold)
-    links = components.toDF("a", "b").union(further)
-    clusters = label_clusters(listings.select("id", F.col("id").alias("node")), links)
+    components = materialize_bulky(connected_components(_links(compared, model, threshold)))
+    further = compare_unconnected(blocks, components, model.may_reach(threshold, highest))
+    links = materialize_bulky(components.toDF("a", "b").union(_links(further, model, threshold)))
+
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"))
+    linked, alone = split_by_filter(profiles.selectExpr("id", "id AS node"), ends, ["node"])
+    clusters = label_clusters(linked, links).union(alone.select("*", F.lit(1)))
     return clusters.toDF("id", "brewery_id", "listings")
 
 
-def _links(compared: DataFrame, model: MatchModel, threshold: float) -> DataFrame:
-    # Spark cannot push the filter through a generator, where it would redo the levels for each use.
+def _look_alikes(compared: DataFrame) -> DataFrame:
+    # Spark cannot push a filter through a generator, where it would redo the levels for each use.
     once = compared.select("a", "b", F.inline(F.array(F.struct("levels", "owners"))))
-    return once.where(looks_alike() & (model.probability() >= threshold)).select("a", "b")
+    return once.where(looks_alike())
+
+
+def _links(compared: DataFrame, model: MatchModel, threshold: float) -> DataFrame:
+    return _look_alikes(compared).where(model.probability() >= threshold).select("a", "b")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoplake.matching import model, rules
 from hoplake.matching.evidence import listings_of
 from hoplake.matching.merge import merge_listings
-from hoplake.sources.scratch import materialize
+from hoplake.sources.scratch import materialize_bulky
 from hoplake.sources.tables import load
 
 
@@ -21,11 +21,11 @@ def similar_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One merged record per brewery, its listings matched by a model learned from the data."""
-    listings = materialize(listings_of(load(spark, data_dir, "brewery_records")))
+    listings = materialize_bulky(listings_of(load(spark, data_dir, "brewery_records")))
     return merge_listings(listings, model.learn_and_match(listings))
 
 
 def listing_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged brewery that each listing id belongs to, for re-keying other tables."""
-    listings = materialize(listings_of(load(spark, data_dir, "brewery_records")))
+    listings = materialize_bulky(listings_of(load(spark, data_dir, "brewery_records")))
     return model.learn_and_match(listings)

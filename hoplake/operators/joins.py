@@ -52,19 +52,27 @@ def split_by_match(
     if stored.count() < filter_from:
         return tuple(skew_join(rows, wanted, keys, how) for how in ("left_semi", "left_anti"))
 
+    passed, stopped = split_by_filter(rows, stored, keys)
+    # An outer join, because Spark would move a semi or anti join ahead of the filter.
+    checked = skew_join(passed, wanted.withColumn("_found", F.lit(1)), keys, "left")
+    matched, strangers = checked.where(F.isnotnull("_found")), checked.where(F.isnull("_found"))
+    return matched.drop("_found"), stopped.union(strangers.drop("_found"))
+
+
+def split_by_filter(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `keys` may occur in a stored table, and those whose keys surely do not.
+
+    A broadcast Bloom filter decides, so `rows` are not shuffled. Equal keys get the same answer.
+    """
     hashed = _key_hash(rows, stored, keys)
     word = F.shiftrightunsigned(hashed, 64 - _FILTER_WORD_BITS).alias("_word")
     bits = single_bit(hashed).bitwiseOR(single_bit(F.shiftright(hashed, 6)))
     words = materialize(stored.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
     probed = rows.select("*", word).join(F.broadcast(words), "_word", "left")
     passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    # An outer join, because Spark would move a semi or anti join ahead of the filter.
-    checked = skew_join(probed.where(passes), wanted.withColumn("_found", F.lit(1)), keys, "left")
-    parts = checked.where(F.isnotnull("_found")), checked.where(F.isnull("_found"))
-    matched, strangers, stopped = (
-        part.drop("_word", "_bits", "_found") for part in (*parts, probed.where(~passes))
-    )
-    return matched, stopped.union(strangers)
+    return tuple(probed.where(side).drop("_word", "_bits") for side in (passes, ~passes))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -3,8 +3,11 @@
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from hoplake.matching import evidence
+from hoplake.matching.blocks import blocks_of, compare_neighbours, compare_unconnected
 from hoplake.matching.evidence import block_keys, candidate_pairs, compare, listings_of, profiles_of
 from hoplake.matching.merge import merge_listings
 from hoplake.matching.model import fit, learn_and_match, looks_alike
@@ -14,7 +17,7 @@ from hoplake.operators.components import label_clusters
 from hoplake.session import overridden
 from hoplake.sources.scratch import materialize
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, frame, record, write_tables
+from tests.support import assert_same_rows, bytes_moved, frame, record, write_tables
 
 
 def listings_of_known_breweries():
@@ -39,6 +42,22 @@ def listings_of_known_breweries():
             )
 
 
+def listings_of_one_town(count, degrees):
+    """Strangers, strewn over a square that is so many degrees wide."""
+    rng = random.Random(3)
+    for number in range(count):
+        word = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12))
+        yield record(
+            f"town{number}.0",
+            name=f"{word} Brewing",
+            address_1=f"{number} Mill St",
+            phone=f"888{number:07}",
+            website_url=f"{word}.example",
+            latitude=str(50 + rng.uniform(0, degrees)),
+            longitude=str(5 + rng.uniform(0, degrees)),
+        )
+
+
 def pairs_in(groups):
     return {pair for group in groups for pair in itertools.combinations(sorted(group), 2)}
 
@@ -130,6 +149,78 @@ def test_breweries_are_those_of_scoring_all_pairs_of_a_block(spark, monkeypatch)
     assert found == dict(clusters.select("id", "cluster_id").collect())
 
 
+@pytest.mark.parametrize("area_listings", [12, 10_000])
+def test_areas_and_crowds_hold_exactly_the_pairs_of_all_blocks(spark, monkeypatch, area_listings):
+    monkeypatch.setattr("hoplake.matching.blocks._AREA_LISTINGS", area_listings)
+    records = [*listings_of_known_breweries(), *listings_of_one_town(200, 0.025)]
+    profiles = profiles_of(listings_of(frame(spark, "brewery_records", records)))
+    blocks = blocks_of(profiles)
+    assert (blocks.crowds is None) == (area_listings > len(records))
+
+    neighbours = compare_neighbours(blocks, F.lit(True)).distinct()
+    assert_same_rows(neighbours, compare(candidate_pairs(profiles), profiles).collect())
+
+    linked = profiles.where("id LIKE 'town1%'").selectExpr("id node", "'town1.0' component")
+    members = materialize(profiles.select("id", F.posexplode(F.array(*block_keys()))))
+    block = ["kind", "block"]
+    pairs = members.toDF("a", *block).join(members.toDF("b", *block), block).select("a", "b")
+    pairs = pairs.where("a < b AND NOT (a LIKE 'town1%' AND b LIKE 'town1%')").distinct()
+    found = compare_unconnected(blocks, materialize(linked), F.lit(True))
+    assert_same_rows(found, compare(pairs, profiles).collect())
+
+
+def test_outlines_rule_out_no_pair_that_could_match(spark):
+    rng = random.Random(5)
+
+    def misspelt(*texts):
+        """One of these made-up texts, damaged on purpose."""
+        letters = list(rng.choice(texts))
+        for _ in range(rng.randrange(4)):
+            at = rng.randrange(len(letters) + 1)
+            letters[at : at + rng.randrange(2)] = rng.choice(["", *"xé港𠮷7 "])
+        return "".join(letters)
+
+    records = [
+        record(
+            str(number),
+            name=misspelt("Copper Kettle Brewing", "Kettle", "Q", "Tap 7", ""),
+            address_1=misspelt("12 Mill Street", "Mill St", "7 12 Quay", ""),
+            city=rng.choice(["T", "T", "U", None]),
+            phone=rng.choice(["5551234567", "+1 555 123 4567", "5557654321", None]),
+            website_url=rng.choice(["a.example", "a.example/b", "c.example", None]),
+            latitude=rng.choice([str(9 + rng.uniform(0, 0.003)), "12", None]),
+            longitude="9",
+        )
+        for number in range(250)
+    ]
+    profiles = profiles_of(listings_of(frame(spark, "brewery_records", records)))
+    outlined = materialize(evidence.with_outline(profiles).select("id", F.struct("*").alias("of")))
+    pairs = outlined.toDF("a", "of_a").crossJoin(outlined.toDF("b", "of_b"))
+    # Sole owners give every pair its highest probability.
+    undiscounted = evidence.compare_profiles(pairs).withColumn("owners", F.lit([1] * 6))
+    compared, highest = materialize(undiscounted), evidence.highest_levels()
+    # The starting beliefs tell pairs apart sharply. A fit on these random rows would not.
+    model = fit(compared.limit(0))
+    tests = [(looks_alike(), looks_alike(highest))]
+    tests += [(model.probability() >= it, model.may_reach(it, highest)) for it in (0.01, 0.5, 0.99)]
+    judged = materialize(compared.join(pairs, ["a", "b"]))
+    for exact, quick in tests:
+        outcomes = judged.select(exact.eqNullSafe(True), quick.eqNullSafe(True)).distinct()
+        assert set(map(tuple, outcomes.collect())) - {(False, True)} == {(True,) * 2, (False,) * 2}
+
+
+def bytes_per_listing(spark, folder, report, count):
+    """What `report` moves for each of `count` listings in a town of fixed size."""
+    folder.mkdir()
+    data_dir = write_tables(folder, brewery_records=listings_of_one_town(count, 0.01))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return bytes_moved(spark, folder / "log", lambda: report(spark, data_dir)) / count
+
+
+def test_merging_a_dense_town_moves_little_data(spark, tmp_path):
+    assert bytes_per_listing(spark, tmp_path / "town", listing_match_model, 1500) < 2000
+
+
 def test_the_pairs_of_a_common_name_are_made_once_and_evenly(spark):
     members = spark.range(3000).select(F.lit("name").alias("item"), "id")
     sizes = members.groupBy("item").agg(F.count("*").alias("ids"))
