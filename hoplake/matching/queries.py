@@ -27,5 +27,4 @@ def listing_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged brewery that each listing id belongs to, for re-keying other tables."""
-    listings = materialize_bulky(listings_of(load(spark, data_dir, "brewery_records")))
-    return model.learn_and_match(listings)
+    return model.learn_and_match(listings_of(load(spark, data_dir, "brewery_records")))

@@ -221,6 +221,14 @@ def test_merging_a_dense_town_moves_little_data(spark, tmp_path):
     assert bytes_per_listing(spark, tmp_path / "town", listing_match_model, 1500) < 2000
 
 
+def test_the_crosswalk_of_a_denser_town_moves_no_more_data_per_listing(spark, tmp_path):
+    sparse, dense = (
+        bytes_per_listing(spark, tmp_path / str(count), listing_crosswalk, count)
+        for count in (500, 2500)
+    )
+    assert dense <= min(sparse, 1500)
+
+
 def test_the_pairs_of_a_common_name_are_made_once_and_evenly(spark):
     members = spark.range(3000).select(F.lit("name").alias("item"), "id")
     sizes = members.groupBy("item").agg(F.count("*").alias("ids"))
