@@ -3,13 +3,14 @@
 The model grows with the corpus, so it is neither pruned nor held in one place. Documents are
 packed into blocks. Each block sends its distinct n-grams, with their counts in its training texts,
 to shards that add them up and answer with the corpus-wide figures. From those a block builds the
-part of the automaton that its texts can reach, and traverses it.
+part of the automaton that its texts can reach, and traverses it. Blocks are stored in buckets, so
+the answers come to them and they are never shuffled.
 
 Smoothing is interpolated absolute discounting (Ney, Essen and Kneser, 1994), down to unigrams
 with half a count added to every token and to one unknown token.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -29,16 +30,16 @@ from hoplake.llm.rows import annotate, document_key
 from hoplake.llm.text import whole_text
 from hoplake.operators.columns import empty_frame
 from hoplake.operators.joins import union_all
-from hoplake.sources.scratch import materialize_bulky
+from hoplake.sources.scratch import materialize_bucketed, materialize_bulky
 
 # Token 0 ends a text. It is also the history of the next text's first token.
 _END = 0
 # The largest shuffles are done in this many passes, so that only part of each is on disk at once.
 _PASSES = 3
 _BLOCK = "training array<boolean>, lengths array<long>, tokens binary, vocabulary binary"
-_REQUEST = "shard long, grams binary, histories binary, counts binary, block long"
-# A reply to a block, or, where `block` is null, a note to a shard of the next shorter n-grams.
-_REPLY = "shard long, block long, counts binary, repeats binary, types long, grams binary"
+_REQUEST = "shard long, grams binary, counts binary, repeats binary, block long"
+_REPLY = "shard long, block long, counts binary, repeats binary, owned binary, types long"
+_NOTES = "block long, places array<int>, repeats array<int>"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
@@ -59,10 +60,14 @@ class Backoff:
 
 
 class _Stream(NamedTuple):
-    """A block's texts end to end, after one leading end token. `hashes` name tokens everywhere."""
+    """A block's texts end to end, after one leading end token.
+
+    `vocabulary` has the hashes that name its tokens everywhere, and `learned` marks training texts.
+    """
 
     tokens: np.ndarray
-    hashes: np.ndarray
+    vocabulary: np.ndarray
+    learned: np.ndarray
     lengths: np.ndarray
 
 
@@ -97,7 +102,8 @@ def score_documents(docs: DataFrame, training: Column, model: Backoff = Backoff(
     blocks = texts.mapInArrow(
         partial(_pack_blocks, model=model), f"keys array<{key_type}>, {_BLOCK}"
     )
-    blocks = materialize_bulky(blocks.withColumn("block", F.monotonically_increasing_id()))
+    blocks = blocks.withColumn("block", F.monotonically_increasing_id())
+    blocks = materialize_bucketed(blocks, "block")
     tokens, train_tokens = (
         blocks.select(F.inline(F.arrays_zip("lengths", "training")))
         .agg(F.sum("lengths"), F.sum(F.when(F.col("training"), F.col("lengths"))))
@@ -126,40 +132,64 @@ def _corpus_counts(blocks: DataFrame, shards: int, order: int) -> DataFrame:
 
     Longer n-grams come first, as they tell the shorter ones how many different tokens follow them.
     """
-    notes, replies = empty_frame(blocks.sparkSession, StructType.fromDDL(_REPLY)), []
-
-    def add_up(requests: pa.Table, own_notes: pa.Table) -> pa.Table:
-        return _add_up(requests, own_notes, shards)
-
+    answers, replies = empty_frame(blocks.sparkSession, StructType.fromDDL(_REPLY)), []
+    notes = empty_frame(blocks.sparkSession, StructType.fromDDL(_NOTES))
     for n in range(order, 0, -1):
-        passes, parts = [], _PASSES if n > 1 else 1
-        for part in range(parts):
-            wanted = range(shards * part // parts, shards * (part + 1) // parts)
-            requests = blocks.mapInArrow(partial(_ask, n=n, shards=shards, wanted=wanted), _REQUEST)
-            due = notes.where(F.col("shard").between(wanted.start, wanted.stop - 1))
-            by_shard = requests.groupBy("shard").cogroup(due.groupBy("shard"))
-            passes.append(materialize_bulky(by_shard.applyInArrow(add_up, _REPLY)))
-        answers = union_all(passes).withColumn("n", F.lit(n))
-        notes = answers.where(F.isnull("block"))
-        replies.append(answers.where(F.isnotnull("block")).drop("grams"))
+        if n > 1:
+            passes = _requests(blocks, notes, n, shards)
+        else:
+            passes = [_per_block(blocks, answers, partial(_ask_tokens, shards=shards), _REQUEST)]
+        answers = union_all(
+            materialize_bulky(requests.groupBy("shard").applyInArrow(_add_up, _REPLY))
+            for requests in passes
+        )
+        replies.append(answers.drop("owned").withColumn("n", F.lit(n)))
+        if n > 2:
+            notes = _per_block(blocks, answers, partial(_note_repeats, n=n, shards=shards), _NOTES)
+            notes = materialize_bucketed(notes, "block")
     return union_all(replies)
 
 
+def _requests(blocks: DataFrame, notes: DataFrame, n: int, shards: int) -> Iterator[DataFrame]:
+    """The blocks' requests for their n-grams, to one range of the shards after the other."""
+    # Notes are far larger in memory than on disk, so their size must not lead to a broadcast.
+    noted = blocks.join(notes.hint("merge"), "block", "left").withColumns(
+        {name: F.coalesce(name, F.array()) for name in ("places", "repeats")}
+    )
+    for part in range(_PASSES):
+        wanted = range(shards * part // _PASSES, shards * (part + 1) // _PASSES)
+        yield noted.mapInArrow(partial(_ask, n=n, shards=shards, wanted=wanted), _REQUEST)
+
+
+def _per_block(
+    blocks: DataFrame,
+    replies: DataFrame,
+    step: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Run `step` on each block and the part of its replies that says which n-grams it owns."""
+    owned = replies.select("block", "shard", "owned").groupBy("block")
+    paired = blocks.groupBy("block").cogroup(owned)
+    return paired.applyInArrow(lambda block, own_replies: step(block, own_replies), schema)
+
+
 def _pack_blocks(batches: Iterator[pa.RecordBatch], model: Backoff) -> Iterator[pa.RecordBatch]:
     def cell(values: pa.Array) -> pa.ListArray:
         return pa.ListArray.from_arrays([0, len(values)], values)
 
     for batch in batches:
         for piece in arrays.pieces(batch["text"], model.block_bytes):
-            words = arrays.lower_words(batch["text"][piece])
+            # With the training texts first, equal counts come in runs, which shuffles compress.
+            texts = batch[piece].sort_by([("training", "descending")])
+            words = arrays.lower_words(texts["text"])
             coded = words.values.cast(pa.binary()).dictionary_encode()
             offsets = words.offsets.to_numpy()
             tokens = np.insert(coded.indices.to_numpy() + 1, offsets, _END)
             hashes = map(xxhash.xxh3_64_intdigest, [b"", *coded.dictionary.to_numpy(False)])
             yield pa.record_batch(
                 {
-                    "keys": cell(batch["key"][piece]),
-                    "training": cell(batch["training"][piece]),
+                    "keys": cell(texts["key"]),
+                    "training": cell(texts["training"]),
                     "lengths": cell(pa.array(np.diff(offsets) + 1, pa.int64())),
                     "tokens": [pa.compress(tokens, "zstd", asbytes=True)],
                     "vocabulary": [np.fromiter(hashes, np.uint64).tobytes()],
@@ -171,17 +201,19 @@ def _stream(blocks: pa.RecordBatch | pa.Table, row: int) -> _Stream:
     lengths, packed = blocks["lengths"][row].values.to_numpy(), blocks["tokens"][row].as_buffer()
     tokens = np.frombuffer(pa.decompress(packed, 4 * (lengths.sum() + 1), "zstd"), np.int32)
     vocabulary = np.frombuffer(blocks["vocabulary"][row].as_py(), np.uint64)
-    return _Stream(tokens, vocabulary.take(tokens), lengths)
+    training = blocks["training"][row].values.to_numpy(zero_copy_only=False)
+    learned = np.append(False, np.repeat(training, lengths))
+    return _Stream(tokens, vocabulary, learned, lengths)
 
 
 def _grams(stream: _Stream, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each place: whether an n-gram of one text ends there, its hash, and its history's."""
-    exists = np.ones(len(stream.tokens), bool)
-    grams, histories = stream.hashes, np.zeros(len(exists), np.uint64)
+    exists, hashes = np.ones(len(stream.tokens), bool), stream.vocabulary.take(stream.tokens)
+    grams, histories = hashes, np.zeros(len(exists), np.uint64)
     for back in range(1, n):
         histories = np.roll(grams, 1)
         grams = arrays.mixed(histories)
-        grams += stream.hashes
+        grams += hashes
         if back < n - 1:
             exists[back:] &= stream.tokens[:-back] != _END
     exists[: n - 1] = False
@@ -194,50 +226,95 @@ def _ask(
     for batch in batches:
         for row in range(batch.num_rows):
             stream = _stream(batch, row)
-            training = batch["training"][row].values.to_numpy(zero_copy_only=False)
-            exists, grams, histories = _grams(stream, n)
+            exists, grams, _ = _grams(stream, n)
             shard = parcels.shard_of(grams, shards)
-            due = np.flatnonzero(exists & (shard >= wanted.start) & (shard < wanted.stop))
+            is_due = exists & (shard >= wanted.start) & (shard < wanted.stop)
+            due = np.flatnonzero(is_due)
             numbers, firsts = arrays.numbered(grams[due])
-            learned = np.append(False, np.repeat(training, stream.lengths))[due]
-            counts = np.bincount(numbers[learned], minlength=len(firsts)).astype(np.uint32)
-            grams, histories = grams[due[firsts]], histories[due[firsts]] * (counts > 0)
-            requests = parcels.deal(
-                parcels.shard_of(grams, shards), grams=grams, histories=histories, counts=counts
-            )
-            sender = pa.repeat(batch["block"][row], len(requests["shard"]))
-            yield pa.record_batch({**requests, "block": sender})
+            counts = np.bincount(numbers[stream.learned[due]], minlength=len(firsts))
 
+            places, noted = (batch[name][row].values.to_numpy() for name in ("places", "repeats"))
+            places, noted = places[is_due[places]], noted[is_due[places]]
+            repeats = np.zeros(len(firsts), np.uint32)
+            repeats[numbers[np.searchsorted(due, places)]] = noted
+            yield _request(batch["block"][row], grams[due[firsts]], counts, repeats, shards)
+
+
+def _ask_tokens(block: pa.Table, bigram_replies: pa.Table, shards: int) -> pa.Table:
+    """The request for a block's vocabulary, which is small enough to be sent in one pass."""
+    stream = _stream(block, 0)
+    places, _, repeats = _repeats(stream, 2, bigram_replies, shards)
+    counts = np.bincount(stream.tokens[stream.learned], minlength=len(stream.vocabulary))
+    repeats = np.bincount(stream.tokens[places], repeats, len(stream.vocabulary))
+    return pa.table(_request(block["block"][0], stream.vocabulary, counts, repeats, shards))
 
-def _add_up(requests: pa.Table, notes: pa.Table, shards: int) -> pa.Table:
+
+def _request(
+    block: pa.Scalar, grams: np.ndarray, counts: np.ndarray, repeats: np.ndarray, shards: int
+) -> pa.RecordBatch:
+    figures = {"counts": counts.astype(np.uint32), "repeats": repeats.astype(np.uint32)}
+    dealt = parcels.deal(parcels.shard_of(grams, shards), grams=grams, **figures)
+    return pa.record_batch({**dealt, "block": pa.repeat(block, len(dealt["shard"]))})
+
+
+def _add_up(requests: pa.Table) -> pa.Table:
     """Reply to each request with the totals of its n-grams, in the order it asked for them.
 
-    A history's different followers are its count less the repeats of its n-grams, so only the few
-    n-grams that repeat need to leave a note.
+    An n-gram is `owned` by just one of the blocks that have it in a training text.
     """
-    asked, noted = (parcels.unpack(rows["grams"], np.uint64) for rows in (requests, notes))
-    numbers, grams = arrays.numbered(np.concatenate([asked, noted]))
-    numbers, noted = np.split(numbers, [len(asked)])
-    counts = np.bincount(numbers, parcels.unpack(requests["counts"], np.uint32), len(grams))
-    repeated = np.bincount(noted, parcels.unpack(notes["repeats"], np.int64), len(grams))
+    numbers, grams = arrays.numbered(parcels.unpack(requests["grams"], np.uint64))
+    own_counts = parcels.unpack(requests["counts"], np.uint32)
+    counts = np.bincount(numbers, own_counts)
+    repeats = np.bincount(numbers, parcels.unpack(requests["repeats"], np.uint32))
+    owners, learned = np.full(len(grams), -1), np.flatnonzero(own_counts)
+    owners[numbers[learned]] = learned
     offsets = arrays.offsets_of(pc.binary_length(requests["grams"]).to_numpy() // 8)
     types = np.zeros(requests.num_rows, np.int64)
     types[:1] = np.count_nonzero(counts)
-    replies = {
-        "shard": requests["shard"],
-        "block": requests["block"],
-        "counts": parcels.pack(counts.astype(np.float32)[numbers], offsets),
-        "repeats": parcels.pack(repeated.astype(np.float32)[numbers], offsets),
-        "types": types,
-    }
+    return pa.table(
+        {
+            "shard": requests["shard"],
+            "block": requests["block"],
+            "counts": parcels.pack(counts.astype(np.float32)[numbers], offsets),
+            "repeats": parcels.pack(repeats.astype(np.float32)[numbers], offsets),
+            "owned": parcels.pack(owners[numbers] == np.arange(len(numbers)), offsets),
+            "types": types,
+        }
+    )
 
-    histories = np.zeros(len(grams), np.uint64)
-    np.maximum.at(histories, numbers, parcels.unpack(requests["histories"], np.uint64))
-    owners, firsts = arrays.numbered(histories[counts > 1])
-    histories = histories[counts > 1][firsts]
-    repeats = np.bincount(owners, counts[counts > 1] - 1).astype(np.int64)
-    new_notes = parcels.deal(parcels.shard_of(histories, shards), grams=histories, repeats=repeats)
-    return pa.concat_tables([pa.table(replies), pa.table(new_notes)], promote_options="default")
+
+def _repeats(
+    stream: _Stream, n: int, replies: pa.Table, shards: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each n-gram with repeats in training: its history's place and hash, and their number.
+
+    Every occurrence of an n-gram is a repeat, but for one in the block that owns it. So over all
+    blocks, a history's different followers are its count less its repeats, and no n-gram needs to
+    take its history along to a shard.
+    """
+    if not replies.num_rows:
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
+    exists, grams, histories = _grams(stream, n)
+    ending_at, places = _listed(exists, grams)
+    asked = parcels.dealing_order(parcels.shard_of(grams[places], shards))
+    repeats = np.bincount(ending_at[exists & stream.learned], minlength=len(places))
+    repeats[asked] -= parcels.unpack(replies.sort_by("shard")["owned"], np.bool_)
+    repeated = np.flatnonzero(repeats)
+    places = places[repeated]
+    return places - 1, histories[places], repeats[repeated]
+
+
+def _note_repeats(block: pa.Table, replies: pa.Table, n: int, shards: int) -> pa.Table:
+    """The block's repeats added up per history, for its requests for the next shorter n-grams."""
+    places, histories, repeats = _repeats(_stream(block, 0), n, replies, shards)
+    numbers, firsts = arrays.numbered(histories)
+    return pa.table(
+        {
+            "block": block["block"],
+            "places": [places[firsts].astype(np.int32)],
+            "repeats": [np.bincount(numbers, repeats).astype(np.int32)],
+        }
+    )
 
 
 def _score_block(
@@ -258,12 +335,24 @@ def _score_block(
     return pa.table({"key": block["keys"][0].values, "n_tokens": stream.lengths, **sums})
 
 
+def _listed(exists: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The `ending_at` and `places` of a level, with n-grams numbered as they first occur."""
+    numbers, firsts = arrays.numbered(grams[exists])
+    ending_at = np.zeros(len(exists), np.int32)
+    ending_at[exists] = numbers
+    return ending_at, np.flatnonzero(exists)[firsts]
+
+
 def _level(stream: _Stream, n: int, replies: pa.Table, shards: int) -> _Level:
     """Replies name no n-gram: listing them again as they were asked for tells which is which."""
-    exists, grams, _ = _grams(stream, n)
-    numbers, firsts = arrays.numbered(grams[exists])
-    ending_at, places = np.zeros(len(exists), np.int32), np.flatnonzero(exists)[firsts]
-    ending_at[exists], grams = numbers, grams[places]
+    if n > 1:
+        exists, grams, _ = _grams(stream, n)
+        ending_at, places = _listed(exists, grams)
+        grams = grams[places]
+    else:
+        # Tokens are already numbered as they first occur.
+        ending_at, grams = stream.tokens, stream.vocabulary
+        places = np.flatnonzero(arrays.starts_run(np.maximum.accumulate(ending_at)))
 
     own = replies.filter(pc.equal(replies["n"], n)).sort_by("shard")
     asked = parcels.dealing_order(parcels.shard_of(grams, shards))

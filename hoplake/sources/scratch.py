@@ -4,11 +4,12 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hoplake.session import overridden, runs_in_one_process
-from hoplake.sources.filesystem import make_temporary_folder
+from hoplake.sources.filesystem import make_temporary_folder, qualified
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _SPARING_DISK = {
@@ -77,3 +78,24 @@ def materialize_bulky(df: DataFrame) -> DataFrame:
     """
     with overridden(df.sparkSession, _SPARING_DISK):
         return materialize(df)
+
+
+def materialize_bucketed(df: DataFrame, key: str) -> DataFrame:
+    """`materialize_bulky`, for a table that is then joined or grouped by `key` without a shuffle.
+
+    It gets one bucket per shuffle partition. A bucket cannot be split, so no key may be hot.
+    """
+    spark = df.sparkSession
+    path = qualified(spark, f"{scratch_folder(spark, 'step')}/rows")
+    name = f"spark_catalog.default.hoplake_step_{uuid4().hex}"
+    buckets = min(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")),
+    )
+    # Only catalog tables have buckets. This one is external, so its files outlast its name.
+    try:
+        with overridden(spark, _SPARING_DISK):
+            df.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from hoplake.llm.arrays import numbered
 from hoplake.llm.automaton import Arcs, Failures, traverse
 from hoplake.llm.ngram_scoring import Backoff, score_documents
-from tests.llm.support import ODD_TEXTS, ascii_words, corpus, in_order
+from tests.llm.support import ODD_TEXTS, ascii_words, corpus, in_order, prose
+from tests.support import bytes_moved
 
 EDGE = None
 
@@ -67,6 +68,29 @@ def test_with_nothing_to_learn_from_every_token_is_the_unknown_one(spark):
     ] == [(0, 0, 0, 0)]
 
 
+def test_repeated_and_unnamed_rows_are_learned_each_time_from_blocks_of_their_own(spark):
+    docs = [(1, "a b c a b d", True)] * 3 + [(1, "a b c", False), (None, "a b e", True)]
+    docs += [(None, None, True), (2, "", True), (3, "b c a b e f", None)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, learn boolean")
+    rows = score_documents(table, F.col("learn"), Backoff(block_bytes=1)).collect()
+    training = [text for _, text, learn in docs if learn]
+    assert Counter(row[:3] for row in rows) == Counter(docs)
+    assert [row.score for row in rows] == pytest.approx(
+        plain_scores([row.text for row in rows], training, 3, 0.9)
+    )
+
+
+def test_an_n_gram_travels_without_its_history(spark, tmp_path):
+    texts, words = 300, 2000
+    docs = corpus(spark, [prose(seed, words) for seed in range(texts)])
+    docs.write.parquet(path := str(tmp_path / "docs"))
+    moved = bytes_moved(
+        spark, tmp_path / "log", lambda: score_documents(spark.read.parquet(path), F.lit(True))
+    )
+    # The hashes of a bigram, a trigram and their two histories alone would take 32 bytes.
+    assert moved < 32 * texts * words
+
+
 def test_the_state_is_carried_across_lanes_and_failure_arcs_add_their_weight():
     # The root reads 0 and 1. State 1 remembers a 1 and has an arc only for another 1.
     arcs = Arcs(*np.array([(0, 0, 0, -1), (0, 1, 1, -2), (1, 1, 1, -4)]).T)

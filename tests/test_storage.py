@@ -11,7 +11,7 @@ from hoplake.sources.changelog import ChangeLog
 from hoplake.sources.jdbc import private_database
 from hoplake.sources.parquet import PartitionedTable
 from hoplake.sources.raw import RawSnapshot, parse_pages
-from hoplake.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope
+from hoplake.sources.scratch import CHECKPOINT_DIR, materialize, materialize_bucketed, scratch_scope
 from tests.support import assert_same_rows, data_files, physical_plan, stopping_after
 
 NULLS = [(None, None)]
@@ -186,6 +186,15 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_go_with_their_scope(spa
     assert outer.is_relative_to(urlparse(shared).path)
 
 
+def test_bucketed_scratch_tables_are_joined_in_place_and_leave_no_name_in_the_catalog(spark):
+    names = spark.sql("SHOW TABLES").collect()
+    left, right = (materialize_bucketed(spark.range(start, 50), "id") for start in (0, 47))
+    joined = left.join(right.hint("merge"), "id")
+    assert "Exchange" not in physical_plan(joined)
+    assert_same_rows(joined, [(47,), (48,), (49,)])
+    assert spark.sql("SHOW TABLES").collect() == names
+
+
 def test_database_reads_are_split_filtered_and_lossless(spark):
     skipped_hour = datetime(2025, 3, 9, 2, 30, 0, 1)
     values = [(-5, "", skipped_hour), (1, None, None), (10**12, "港 " * 20_000, skipped_hour)]
