@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hoplake.functions.sphere import (
@@ -21,6 +21,7 @@ from hoplake.sources.scratch import materialize
 
 # Cubes of level n have the edge 4 ** (1 - n), from the whole globe down to a few micrometres.
 _FINEST_LEVEL = 21
+_LEVELS = range(-1, _FINEST_LEVEL + 1)
 # Covers floating-point error in a search radius; about 0.1 micrometres.
 _SLACK = 2e-14
 _CURVE_BITS = 21
@@ -48,8 +49,8 @@ def nearest_neighbours(
         .agg(F.min("id").alias("first_id"), F.max("id").alias("second_id"))
         .withColumns(unit_vector(*place))
     )
-    points = materialize(_with_search_radius(points))
     is_shared = F.col("first_id") != F.col("second_id")
+    points, searches_per_level = _stored_and_counted(_with_search_radius(points), ~is_shared)
 
     other_id = F.when(F.col("id") == F.col("first_id"), F.col("second_id")).otherwise(
         F.col("first_id")
@@ -57,13 +58,12 @@ def nearest_neighbours(
     shared = skew_join(sites, points.where(is_shared), place).select(
         "id", other_id.alias("nearest_id"), F.lit(0.0).alias("distance_km")
     )
+    if not searches_per_level:
+        return shared
 
     searches = points.where(~is_shared).withColumnRenamed("first_id", "id")
-    candidates = _candidates(searches, points, max_broadcast_searches)
-    # The row without a candidate keeps a site in the result even if it is the only one.
-    no_candidate = F.lit(None).cast("struct<distance_km: double, nearest_id: string>")
     found = (
-        union_all([searches.select("id", no_candidate.alias("candidate")), *candidates])
+        union_all(_candidates(searches, points, searches_per_level, max_broadcast_searches))
         .groupBy("id")
         .agg(F.min("candidate").alias("best"))
         .select("id", "best.nearest_id", "best.distance_km")
@@ -71,6 +71,14 @@ def nearest_neighbours(
     return shared.union(found)
 
 
+def _stored_and_counted(points: DataFrame, searching: Column) -> tuple[DataFrame, dict[int, int]]:
+    """The stored points, and how many are `searching` at each level in use, from a single pass."""
+    sizes = F.array(*(F.count_if(searching & (F.col("level") == n)) for n in _LEVELS))
+    seen = Observation()
+    stored = materialize(points.observe(seen, sizes.alias("sizes")))
+    return stored, {level: size for level, size in zip(_LEVELS, seen.get["sizes"]) if size}
+
+
 def _with_search_radius(points: DataFrame) -> DataFrame:
     """Add `radius`, a chord within which another point lies, and the cube `level` it needs."""
     curve = ["_coarse", "_fine"]
@@ -112,7 +120,9 @@ def _z_order() -> tuple[Column, Column]:
     )
 
 
-def _candidates(searches: DataFrame, points: DataFrame, max_broadcast: int) -> list[DataFrame]:
+def _candidates(
+    searches: DataFrame, points: DataFrame, searches_per_level: dict[int, int], max_broadcast: int
+) -> list[DataFrame]:
     """The points within each search's radius, as `id` and `candidate`.
 
     Points have to be listed once per level in use, but most levels serve only a few outliers.
@@ -120,7 +130,7 @@ def _candidates(searches: DataFrame, points: DataFrame, max_broadcast: int) -> l
     shuffled only for the few busy levels.
     """
     rare, busy, broadcast = [], [], 0
-    for level, count in sorted(searches.groupBy("level").count().collect(), key=lambda row: row[1]):
+    for level, count in sorted(searches_per_level.items(), key=lambda item: item[1]):
         broadcast += count
         (rare if broadcast <= max_broadcast else busy).append(level)
     return [
@@ -154,8 +164,15 @@ def _search(searches: DataFrame, points: DataFrame, levels: list[int], strategy:
     )
     gap = squared_length([F.col(axis) - F.col(f"other_{axis}") for axis in AXES])
     distance = great_circle_km("latitude", "longitude", "other_latitude", "other_longitude")
+    candidate = F.struct(distance.alias("distance_km"), "nearest_id")
+    is_other = (F.col("latitude") != F.col("other_latitude")) | (
+        F.col("longitude") != F.col("other_longitude")
+    )
+    # Only a search of the whole globe may find no other point. Its own, as a null candidate, keeps
+    # the site in the result.
+    is_kept = is_other | (F.col("radius") >= 2)
     return (
         others.join(probes.hint(strategy), "cube")
-        .where((gap <= F.col("radius") * F.col("radius")) & (F.col("id") != F.col("nearest_id")))
-        .select("id", F.struct(distance.alias("distance_km"), "nearest_id").alias("candidate"))
+        .where((gap <= F.col("radius") * F.col("radius")) & is_kept)
+        .select("id", F.when(F.col("id") != F.col("nearest_id"), candidate).alias("candidate"))
     )

@@ -75,8 +75,8 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
-def bytes_moved(spark: SparkSession, folder: Path, job: Callable[[], DataFrame]) -> int:
-    """What a job shuffles, spills and writes, by an event log that is kept in a new `folder`."""
+def task_metrics(spark: SparkSession, folder: Path, job: Callable[[], DataFrame]) -> list[dict]:
+    """The metrics of each of a job's tasks, by an event log that is kept in a new `folder`."""
     folder.mkdir()
     context, java = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false")
@@ -93,12 +93,16 @@ def bytes_moved(spark: SparkSession, folder: Path, job: Callable[[], DataFrame])
         context.removeSparkListener(log)
         log.stop()
     lines = (line for path in folder.rglob("events_*") for line in path.read_bytes().splitlines())
+    return [task for line in lines if (task := json.loads(line).get("Task Metrics"))]
+
+
+def bytes_moved(spark: SparkSession, folder: Path, job: Callable[[], DataFrame]) -> int:
+    """What a job shuffles, spills and writes."""
     return sum(
         task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         + task["Disk Bytes Spilled"]
         + task["Output Metrics"]["Bytes Written"]
-        for line in lines
-        if (task := json.loads(line).get("Task Metrics"))
+        for task in task_metrics(spark, folder, job)
     )
 
 

@@ -10,7 +10,7 @@ from hoplake.geo.queries import map_stratified_sample
 from hoplake.operators.nearest import nearest_neighbours
 from hoplake.operators.proximity import chain_within, count_within
 from hoplake.statements import statement
-from tests.support import assert_same_rows, clusters_of, duckdb_over, great_circle_km
+from tests.support import assert_same_rows, clusters_of, duckdb_over, great_circle_km, task_metrics
 
 
 def scattered_sites() -> dict[str, tuple[float, float]]:
@@ -66,6 +66,28 @@ def test_nearest_neighbours_at_the_edges(spark, sites, nearest):
     assert_same_rows(nearest_neighbours(as_frame(spark, sites)), expected)
 
 
+@pytest.mark.parametrize(
+    "sites, expected",
+    [
+        ([], []),
+        ([("a", 1.0, 2.0)] * 2, [("a", None, None)]),
+        ([("a", 1.0, 2.0), (None, 1.0, 3.0)], [("a", None, None)]),
+    ],
+    ids=["empty", "repeated", "null id"],
+)
+def test_nearest_neighbours_of_odd_rows(spark, sites, expected):
+    table = spark.createDataFrame(sites, "id string, latitude double, longitude double")
+    assert_same_rows(nearest_neighbours(table), expected)
+
+
+def test_the_nearest_search_reads_its_points_only_for_its_joins(spark, tmp_path):
+    sites = as_frame(spark, SITES)
+    tasks = task_metrics(spark, tmp_path / "log", lambda: nearest_neighbours(sites, 100))
+    # Once for the shared points, and for both sides of the joins of the rare and the busy levels.
+    points = len(set(SITES.values()))
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) <= 5 * points
+
+
 @pytest.mark.parametrize("max_points", [12, 2000])
 def test_count_within(spark, max_points):
     neighbours = Counter(a for a, _ in pairs_within(0.5))
