simhash_components: shuffle fingerprints per stem instead of per key

Symptom: Five times the documents took 17 times the shuffle, 11 MB on 0.10 GB and 188 MB on 0.51 GB.
Evidence: The ring grows from 5 to 15 keys between those sizes. Nearly every bucket had one member, so 3.5 million rows were shuffled to count the buckets (49 MB) and again to gather them (81 MB).
Fix: Keys that differ only in their last segment travel as one group, and the task forms their buckets. Oversized groups are cut into parts, and crowded buckets still go through slices. Candidates and pigeonring filtering stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 522 -> 398 s, shuffle 0.28 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 2648 -> 1690 s, shuffle 2.77 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 12.33 -> 12.33 GB, longest task 47 -> 39 s, peak JVM execution memory of a task 302 -> 86 MB; with hot keys, at 0.6 GB of input CPU 484 -> 389 s, shuffle 0.22 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -7,7 +7,6 @@ agree in m - d whole segments; those without such a chain are pruned, and the re
 full. No step loses a pair that is within the distance.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,18 +20,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplake.functions.logic import constant_array
-from hoplake.llm.arrays import lower_words, offsets_of, per_text, ranges, raw_bytes
+from hoplake.llm.arrays import (
+    lower_words,
+    offsets_of,
+    per_text,
+    ranges,
+    raw_bytes,
+    slices_by_weight,
+    starts_run,
+)
 from hoplake.llm.rows import annotate, document_key, rows_of
 from hoplake.llm.tiles import LINKS, links_in_buckets, spanning_links
 from hoplake.operators.components import connected_components
-from hoplake.operators.joins import skew_join
-from hoplake.sources.scratch import materialize
+from hoplake.operators.joins import broadcast_if_small, skew_join
+from hoplake.sources.scratch import materialize, materialize_bulky
 
 BITS = 64
 HASH_SEED = 42
 # The ring gets more segments, and so longer keys, until chance puts no more than this in a bucket.
 CHANCE_BUCKET_SIZE = 16
 _BUCKET_ENTRIES_PER_TASK = 250_000
+# A task searches about one megabyte of fingerprints at once.
+_GROUP_SIZE = 1 << 17
+_MAX_BROADCAST_GROUPS = 500_000
 
 
 @dataclass(frozen=True)
@@ -83,19 +93,27 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 
 
 def close_fingerprints(fingerprints: DataFrame, settings: SimHash, segments: int) -> DataFrame:
-    """Links `a`, `b` that connect the distinct values of `fingerprint` as all close pairs would."""
+    """Links `a`, `b` that connect the distinct values of `fingerprint` as all close pairs would.
+
+    Keys that differ only in their last segment share a stem. A fingerprint is shuffled once per
+    stem, and the task that gets a stem's group forms the keys' buckets itself. Only the members of
+    crowds are shuffled once per key.
+    """
     ring = _ring(segments)
-    keys = [sum(some) for some in combinations(ring, segments - settings.max_distance)]
-    masks = constant_array(np.array(keys, np.uint64).view(np.int64).tolist(), "long")
-    value = F.col("fingerprint")
-    members = fingerprints.select(value, F.explode(masks).alias("mask")).select(
-        F.struct("mask", value.bitwiseAND(F.col("mask")).alias("bits")).alias("bucket"),
-        value.alias("member"),
-    )
-    compare = partial(_links_in_tiles, ring=ring, settings=settings)
-    return links_in_buckets(
-        members, settings.slice_size, lambda tiles: tiles.mapInArrow(compare, LINKS)
-    )
+    stems = constant_array(_keys_by_stem(ring, settings.max_distance), "long")
+    members = _members(fingerprints.withColumn("mask", F.explode(stems)))
+
+    def compare(tiles: DataFrame) -> DataFrame:
+        return tiles.mapInArrow(partial(_links_in_tiles, ring=ring, settings=settings), LINKS)
+
+    if segments == settings.max_distance + 1:
+        return links_in_buckets(members, settings.slice_size, compare)
+    search = partial(_search_groups, ring=ring, settings=settings)
+    found = materialize_bulky(_groups(members).mapInArrow(search, f"{LINKS}, mask long"))
+    links = found.where(F.isnull("mask")).drop("mask")
+    crowds = found.where(F.isnotnull("mask")).select("mask", F.col("a").alias("fingerprint"))
+    dealt = crowds.repartition(crowds.count() // _BUCKET_ENTRIES_PER_TASK + 1, "fingerprint")
+    return links_in_buckets(_members(dealt), settings.slice_size, compare, known=links)
 
 
 def segment_count(fingerprints: int, max_distance: int) -> int:
@@ -127,7 +145,7 @@ def _components(docs: DataFrame, key: Column, settings: SimHash) -> DataFrame:
     count = distinct.count()
     segments = segment_count(count, settings.max_distance)
     # A fingerprint is tiny but enters many buckets, so splitting by bytes gives too few tasks.
-    entries = count * math.comb(segments, settings.max_distance)
+    entries = count * len(_keys_by_stem(_ring(segments), settings.max_distance))
     dealt = distinct.repartition(entries // _BUCKET_ENTRIES_PER_TASK + 1, "fingerprint")
     linked = connected_components(close_fingerprints(dealt, settings, segments))
     placed = skew_join(prints, linked.toDF("fingerprint", "component"), ["fingerprint"], "left")
@@ -142,6 +160,72 @@ def _ring(segments: int) -> list[int]:
     return [(1 << high) - (1 << low) for low, high in pairwise(edges)]
 
 
+def _keys_by_stem(ring: list[int], max_distance: int) -> dict[int, list[int]]:
+    """The bit masks of all keys by that of their stem, as longs. A lone segment is its own stem."""
+    keys = {}
+    for some in combinations(ring, len(ring) - max_distance):
+        stem, key = np.array([sum(some[:-1] or some), sum(some)], np.uint64).view(np.int64).tolist()
+        keys.setdefault(stem, []).append(key)
+    return keys
+
+
+def _members(masked: DataFrame) -> DataFrame:
+    """Each `fingerprint` as a `member` of the `bucket` of those that agree with it under `mask`."""
+    value = F.col("fingerprint")
+    bucket = F.struct("mask", value.bitwiseAND(F.col("mask")).alias("bits"))
+    return masked.select(bucket.alias("bucket"), value.alias("member"))
+
+
+def _groups(members: DataFrame) -> DataFrame:
+    """The `members` that agree in a `stem`. Too large a group is not `whole` but comes in parts."""
+    parts = F.col("parts")
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / _GROUP_SIZE).alias("parts"))
+    large = broadcast_if_small(materialize_bulky(sizes.where(parts > 1)), _MAX_BROADCAST_GROUPS)
+    return (
+        skew_join(members, large, ["bucket"], "left")
+        .groupBy("bucket", F.pmod(F.xxhash64("member"), parts).alias("part"))
+        .agg(F.collect_list("member").alias("members"))
+        .select(F.col("bucket.mask").alias("stem"), F.isnull("part").alias("whole"), "members")
+    )
+
+
+def _search_groups(
+    batches: Iterator[pa.RecordBatch], ring: list[int], settings: SimHash
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for stem, keys in _keys_by_stem(ring, settings.max_distance).items():
+            groups = batch.filter(pc.equal(batch["stem"], stem))
+            sizes = groups["members"].value_lengths().to_numpy()
+            for some in slices_by_weight(sizes, _GROUP_SIZE):
+                prints = groups["members"][some].flatten().to_numpy()
+                whole = np.repeat(groups["whole"][some].to_numpy(False), sizes[some])
+                for key in keys:
+                    yield from _search_buckets(prints, whole, key, ring, settings)
+
+
+def _search_buckets(
+    prints: np.ndarray, whole: np.ndarray, key: int, ring: list[int], settings: SimHash
+) -> Iterator[pa.RecordBatch]:
+    """The links within the buckets of one key, with a null `mask`.
+
+    A bucket that is larger than a slice, or may have members in another part of its group, is not
+    compared here. Each of its members comes back as a link to itself, with the key as `mask`.
+    """
+    order = np.argsort(prints & key)
+    prints = prints[order]
+    sizes = np.diff(np.flatnonzero(starts_run(prints & key)), append=len(prints))
+    fits = (sizes <= settings.slice_size) & whole[order[offsets_of(sizes)[:-1]]]
+    compared = fits & (sizes > 1)
+    members = pa.ListArray.from_arrays(
+        offsets_of(sizes[compared]).astype(np.int32), prints[np.repeat(compared, sizes)]
+    )
+    tiles = pa.record_batch({"members": members, "split": np.zeros(len(members), np.int32)})
+    for links in _links_in_tiles([tiles], ring, settings):
+        yield links.append_column("mask", pa.nulls(len(links), pa.int64()))
+    crowd = prints[np.repeat(~fits, sizes)]
+    yield pa.record_batch({"a": crowd, "b": crowd, "mask": np.full(len(crowd), key, np.int64)})
+
+
 def _links_in_tiles(
     batches: Iterator[pa.RecordBatch], ring: list[int], settings: SimHash
 ) -> Iterator[pa.RecordBatch]:

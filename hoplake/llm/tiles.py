@@ -66,13 +66,17 @@ def tiles(members: DataFrame, slice_size: int, contents: DataFrame | None = None
 
 
 def links_in_buckets(
-    members: DataFrame, slice_size: int, compare: Callable[[DataFrame], DataFrame]
+    members: DataFrame,
+    slice_size: int,
+    compare: Callable[[DataFrame], DataFrame],
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Links that connect each `member` as comparing it with the rest of every `bucket` would.
 
     `compare` turns tiles into links. Each slice is first compared with itself, at linear cost,
     which connects most of a crowd of near copies. Those that end up in their bucket's commonest
     component need not meet each other any more, so only the rest are compared across slices.
+    `known` is a stored table of links found elsewhere. They help with that and are returned too.
     """
     slices, component = F.col("slices"), F.col("component")
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / slice_size).alias("slices"))
@@ -86,6 +90,8 @@ def links_in_buckets(
         .select("members", F.lit(0).alias("split"))
     )
     links = materialize_bulky(compare(single_slices))
+    if known is not None:
+        links = known.union(links)
     if crowded.isEmpty():
         return links
 

@@ -1,5 +1,6 @@
 import itertools
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from hoplake.llm import simhash
 from hoplake.llm.simhash import SimHash
 from hoplake.llm.tiles import links_in_buckets
 from tests.llm.support import ODD_TEXTS, ascii_words, corpus, edited, in_order, prose
-from tests.support import clusters_of
+from tests.support import assert_same_rows, bytes_moved, clusters_of
 
 
 def plain_fingerprint(text, width=4):
@@ -56,6 +57,32 @@ def test_no_link_is_lost_in_a_crowd_that_is_cut_into_slices(spark, distance, seg
     assert clusters_of(prints, links) == clusters_of(prints, expected)
 
 
+def test_longer_keys_and_groups_in_parts_label_odd_rows_as_all_pairs_do(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "segment_count", lambda fingerprints, max_distance: 6)
+    monkeypatch.setattr(simhash, "_GROUP_SIZE", 4)
+    copies = [edited(prose(seed % 3, 400), seed, 1 + seed % 2) for seed in range(60)]
+    docs = list(enumerate([*ODD_TEXTS, *copies]))
+    docs += [docs[20], docs[0], (None, copies[0]), (None, prose("alone", 50)), (9, None)]
+    prints = [plain_fingerprint(text) for _, text in docs]
+    clusters = clusters_of(range(len(docs)), close_pairs(prints, 4))
+
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    assert_same_rows(
+        simhash.label_near_duplicates(table).drop("fingerprint"),
+        [(*docs[row], docs[first][0]) for row, first, _ in clusters],
+    )
+
+
+def test_three_times_the_keys_move_about_the_same_bytes(spark, tmp_path):
+    prints = spark.range(100_000, numPartitions=2).select(F.xxhash64("id").alias("fingerprint"))
+
+    def moved(segments):
+        search = partial(simhash.close_fingerprints, prints, SimHash(), segments)
+        return bytes_moved(spark, tmp_path / str(segments), search)
+
+    assert moved(6) < 1.5 * moved(5)
+
+
 def test_a_crowd_of_near_copies_is_compared_in_linear_time(spark):
     crowd, stranger, slice_size, compared = 3000, -1, 20, []
     members = spark.range(stranger, crowd).select(
